@@ -1,0 +1,51 @@
+"""The few file-system calls that jobs need, on whichever store Hadoop resolves a path to."""
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def join(folder: str, *names: str) -> str:
+    """Append names to a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Tell whether a Spark write to ``folder`` ran to its end."""
+    store, marker = _resolve(spark, join(folder, SUCCESS_MARKER))
+    return store.exists(marker)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Tell a single file from a folder or a pattern."""
+    store, path = _resolve(spark, location)
+    return store.isFile(path)
+
+
+def finished_children(spark: SparkSession, folder: str) -> list[str]:
+    """List the names of the subfolders whose write ran to its end."""
+    store, pattern = _resolve(spark, join(folder, "*", SUCCESS_MARKER))
+    return [marker.getPath().getParent().getName() for marker in store.globStatus(pattern) or []]
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Add up the sizes of the files below ``folder``."""
+    store, path = _resolve(spark, folder)
+    return store.getContentSummary(path).getLength()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run created removed when the application ends."""
+    store, path = _resolve(spark, own_folder)
+    store.deleteOnExit(path)
+
+
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run created."""
+    store, path = _resolve(spark, own_folder)
+    store.delete(path, True)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
