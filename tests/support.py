@@ -2,18 +2,60 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import namedtuple
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wardway import build_session, statements
 from wardway.sources import schemas
 
 TABLE_NAMES = (*schemas.TABLES, "unit_rules")
 
+# Keeps Spark from merging small partitions, so that tiny inputs still cross slice boundaries.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def local_session() -> SparkSession:
+    """A small session, in a zone whose clock changes would expose any use of that zone."""
+    config = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "3g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[4]", config)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@contextmanager
+def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name) for name in config}
+    for name, value in config.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def sql_rows(connection: duckdb.DuckDBPyConnection, name: str, *edits: tuple[str, str]) -> list:
+    """The rows of a named statement as named tuples, after replacing some of its text."""
+    sql = statements.load(name)
+    for old, new in edits:
+        assert old in sql
+        sql = sql.replace(old, new)
+    relation = connection.sql(sql)
+    return list(map(namedtuple("Result", relation.columns)._make, relation.fetchall()))
+
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""

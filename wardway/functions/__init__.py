@@ -1,9 +1,6 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions, built from Spark's own functions.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+Arguments typed ``str`` are column names or SQL expressions. Long expressions are written as SQL
+text throughout the library: that is parsed in one call to the JVM, while the ``Column`` API makes
+several for every operator.
+"""

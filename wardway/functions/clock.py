@@ -9,14 +9,12 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardway.functions import column
-
 MINUTE, HOUR, DAY = 60, 3600, 86400
 
 
 def wall_clock(moment: date) -> Column:
     """A date (its midnight) or a naive datetime as a literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def seconds(count: Column | int) -> Column:
@@ -24,34 +22,33 @@ def seconds(count: Column | int) -> Column:
     return F.expr("INTERVAL 1 SECOND") * count
 
 
-def whole_seconds(start: Column | str, end: Column | str) -> Column:
+def whole_seconds(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end``, truncated toward zero."""
-    return (column(end) - column(start)).cast("long")
+    return F.expr(f"bigint({end} - {start})")
 
 
-def whole_minutes(start: Column | str, end: Column | str) -> Column:
+def whole_minutes(start: str, end: str) -> Column:
     """Minutes from ``start`` to ``end``, truncated toward zero."""
-    return (whole_seconds(start, end) / MINUTE).cast("long")
+    return F.expr(f"bigint({end} - {start}) DIV {MINUTE}")
 
 
-def exact_seconds(start: Column | str, end: Column | str) -> Column:
+def exact_seconds(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end`` with their fraction, as a decimal that sums exactly."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
+    return F.expr(f"CAST({end} - {start} AS decimal(18,6))")
 
 
-def legacy_length(start: Column | str, end: Column | str) -> Column:
+def legacy_length(start: str, end: str) -> Column:
     """A span counted in the largest unit it fills, and truncated: 45 s is 45, 90 min is 1.
 
     Older name-based tables added up such values as if they were all minutes.
     """
-    span = whole_seconds(start, end)
-    length = F.abs(span)
-    unit = F.when(length < MINUTE, 1).when(length < HOUR, MINUTE).when(length < DAY, HOUR)
-    return (span / unit.otherwise(DAY)).cast("long")
+    span = f"bigint({end} - {start})"
+    units = " ".join(f"WHEN abs({span}) >= {unit} THEN {unit}" for unit in (DAY, HOUR, MINUTE))
+    return F.expr(f"{span} DIV CASE {units} ELSE 1 END")
 
 
-def floor_time(moment: Column | str, step_seconds: int) -> Column:
+def floor_time(moment: str, step_seconds: int) -> Column:
     """The start of the slot that holds ``moment``, when slots are counted from its midnight."""
-    midnight = column(moment).cast("date").cast("timestamp_ntz")
-    elapsed = whole_seconds(midnight, moment)
-    return midnight + seconds(elapsed - elapsed % step_seconds)
+    midnight = f"CAST(date({moment}) AS timestamp_ntz)"
+    slots = f"bigint({moment} - {midnight}) DIV {step_seconds:d}"
+    return F.expr(f"{midnight} + INTERVAL {step_seconds:d} SECOND * ({slots})")

@@ -1,33 +1,33 @@
 """Numeric helpers for minutes."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardway.functions import column
-
 TOLERANCE = 1e-9
 """Minutes this close together count as equal; sums of means differ by far less."""
 
+INFINITY = "double('Infinity')"
+
 
-def round_half_even(value: Column | str, digits: int = 1) -> Column:
+def round_half_even(value: str, digits: int = 1) -> Column:
     """Round with halves going to the even digit. Infinity stays.
 
     A value within ``TOLERANCE`` of a half counts as that half, so the result does not depend on
     the order in which the legs of a path were added up.
     """
     scale = 10**digits
-    scaled = column(value) * scale
-    half = F.rint(scaled - 0.5) + 0.5
-    return F.rint(F.when(F.abs(scaled - half) <= TOLERANCE * scale, half).otherwise(scaled)) / scale
+    scaled = f"({value}) * {scale}D"
+    half = f"(rint({scaled} - 0.5D) + 0.5D)"
+    return F.expr(
+        f"rint(IF(abs({scaled} - {half}) <= {TOLERANCE * scale}D, {half}, {scaled})) / {scale}"
+    )
 
 
-def finite(value: Column | str) -> Column:
+def finite(value: str) -> Column:
     """The value, or null where it is Infinity."""
-    return F.when(column(value) < math.inf, column(value))
+    return F.expr(f"IF({value} < {INFINITY}, {value}, NULL)")
 
 
-def presence_flag(value: Column | str) -> Column:
+def presence_flag(value: str) -> Column:
     """1 where there is a value, even a blank one, and 0 where there is none."""
-    return column(value).isNotNull().cast("int")
+    return F.expr(f"int({value} IS NOT NULL)")

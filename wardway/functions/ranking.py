@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 def nulls_last(names: Sequence[str]) -> Column:
     """A struct of the named columns that sorts by each in turn, ascending with nulls last."""
-    fields = ", ".join(f"{name} IS NULL AS {null_flag(name)}, {name}" for name in names)
-    return F.expr(f"struct({fields})")
-
-
-def null_flag(name: str) -> str:
-    """The field that ``nulls_last`` puts before the column ``name``."""
-    return f"no_{name}"
+    return F.expr(_nulls_last(names))
 
 
 def newest_first(time: str, details: Sequence[str]) -> Column:
@@ -26,9 +20,12 @@ def newest_first(time: str, details: Sequence[str]) -> Column:
 
     Rows without a time come last. Ties go to the smallest ``details``, nulls last.
     """
-    return F.struct(
-        F.isnull(time).alias("untimed"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01' - {time} AS age"),
-        F.col(time).alias("at"),
-        nulls_last(details).alias("details"),
+    return F.expr(
+        f"struct({time} IS NULL AS untimed, TIMESTAMP_NTZ '1970-01-01' - {time} AS age,"
+        f" {time} AS at, {_nulls_last(details)} AS details)"
     )
+
+
+def _nulls_last(names: Sequence[str]) -> str:
+    fields = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in names)
+    return f"struct({fields})"

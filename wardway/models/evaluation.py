@@ -12,16 +12,16 @@ from wardway.functions.numbers import finite
 from wardway.models.features import (
     ESTIMATE,
     FEATURES,
+    IS_COMPLETE,
     LABEL,
     Recipe,
     fold_number,
-    is_complete,
     is_train,
 )
 from wardway.models.linear import LinearModel
 from wardway.operators.estimates import estimate_pairs
 from wardway.operators.pairs import PAIR, add_totals, pair_totals
-from wardway.operators.relational import small_table
+from wardway.operators.relational import aggregate
 from wardway.session import materialize, side_by_side
 from wardway.settings import Settings
 
@@ -31,44 +31,45 @@ def with_errors(rows: DataFrame, predictions: Mapping[str, Column]) -> DataFrame
 
     The last is the absolute error as a fraction of the duration. Incomplete rows get nulls.
     """
-    scored = {name: F.when(is_complete(), value) for name, value in predictions.items()}
-    errors = {name: F.abs(F.col(f"preds_{name}") - F.col(LABEL)) for name in predictions}
-    return rows.withColumns({f"preds_{name}": value for name, value in scored.items()}).withColumns(
-        {f"error_{name}": error for name, error in errors.items()}
-        | {f"pct_error_{name}": error / F.col(LABEL) for name, error in errors.items()}
+    complete = F.expr(IS_COMPLETE)
+    scored = {f"preds_{name}": F.when(complete, value) for name, value in predictions.items()}
+    return rows.withColumns(scored).selectExpr(
+        "*",
+        *[f"abs(preds_{name} - {LABEL}) AS error_{name}" for name in predictions],
+        *[f"abs(preds_{name} - {LABEL}) / {LABEL} AS pct_error_{name}" for name in predictions],
     )
 
 
 def compare_predictions(prepared: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
     """One row with the sizes of both sets and the test MAE of each prediction and the lookup."""
     predictions = {**predictions, "lookup": F.col(ESTIMATE)}
-    train = F.col("is_train")
-    errors = [
-        F.avg(F.when(~train, F.col(f"error_{name}"))).alias(f"mae_{name}") for name in predictions
-    ]
-    figures = with_errors(prepared, predictions).agg(
-        F.count_if(is_complete() & train).alias("train_trips"),
-        F.count_if(is_complete() & ~train).alias("test_trips"),
-        F.count_if(~is_complete()).alias("skipped_trips"),
-        *errors,
+    trained = f"count_if({IS_COMPLETE} AND is_train)"
+    return with_errors(prepared, predictions).selectExpr(
+        f"{trained} AS train_trips",
+        f"count_if({IS_COMPLETE} AND NOT is_train) AS test_trips",
+        f"count_if(NOT {IS_COMPLETE}) AS skipped_trips",
+        *[
+            f"IF({trained} > 0, avg(error_{name}) FILTER (WHERE NOT is_train), NULL) AS mae_{name}"
+            for name in predictions
+        ],
     )
-    return figures.withColumn("mae_lookup", F.expr("IF(train_trips > 0, mae_lookup, NULL)"))
 
 
 def errors_by_segment(scored: DataFrame, segments: Sequence[str]) -> DataFrame:
     """The linear model's mean prediction and error for each level of each segment column."""
     measures = [LABEL, "preds_lm", "error_lm"]
-    return (
+    levels = (
         scored.dropna(subset="preds_lm")
-        .select(*measures, *[F.col(name).cast("string") for name in segments])
+        .selectExpr(*measures, *[f"string({name}) AS {name}" for name in segments])
         .unpivot(measures, list(segments), "segment", "level")
-        .groupBy("segment", "level")
-        .agg(
-            F.count("*").alias("trips"),
-            F.avg(LABEL).alias("mean_duration"),
-            F.avg("preds_lm").alias("mean_prediction"),
-            F.avg("error_lm").alias("mae"),
-        )
+    )
+    return aggregate(
+        levels,
+        ["segment", "level"],
+        trips="count(*)",
+        mean_duration=f"avg({LABEL})",
+        mean_prediction="avg(preds_lm)",
+        mae="avg(error_lm)",
     )
 
 
@@ -93,7 +94,7 @@ def cross_validate_linear(trips: DataFrame, settings: Settings, folds: int) -> D
         known = estimates.where(F.col("fold") == fold)
         frame = trips.join(known, PAIR, "left").withColumn("is_train", F.col("own_fold") != fold)
         prepared = Recipe.fit(frame.where("is_train")).apply(frame)
-        model = LinearModel.fit(prepared.where(F.col("is_train") & is_complete()), LABEL, FEATURES)
+        model = LinearModel.fit(prepared.where(f"is_train AND {IS_COMPLETE}"), LABEL, FEATURES)
         figures = compare_predictions(prepared, {"lm": model.prediction()})
         return figures.select(F.lit(fold).alias("fold"), "*").drop("skipped_trips")
 
@@ -101,7 +102,7 @@ def cross_validate_linear(trips: DataFrame, settings: Settings, folds: int) -> D
 
 
 def backtest(trips: DataFrame, settings: Settings, cutoff: date) -> DataFrame:
-    """Estimate from the stored ``trips`` assigned before ``cutoff`` and score the rest by method."""
+    """Estimate from the stored ``trips`` assigned before ``cutoff``; score the rest by method."""
     is_history = F.col("assigned_at") < wall_clock(cutoff)
     estimates = estimate_pairs(materialize(pair_totals(trips.where(is_history))), settings)
     lookup = materialize(estimates.select(*PAIR, "method", finite("estimate").alias("estimate")))

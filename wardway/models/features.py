@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardway.operators.pairs import PAIR
-from wardway.operators.relational import small_table
+from wardway.operators.relational import aggregate, small_table
 from wardway.operators.trips import MISSING_MODE
 from wardway.session import materialize
 from wardway.settings import Settings
@@ -25,6 +25,7 @@ INDICATORS = {
     "request_source_discharge": ("request_source", "Discharge"),
 }
 FEATURES = (ESTIMATE, *INDICATORS, FLAG)
+IS_COMPLETE = "(" + " AND ".join(f"{name} IS NOT NULL" for name in FEATURES) + ")"
 
 # Levels with less than this share of the filled training rows are pooled under one name.
 RARE_SHARE, POOLED = 0.1, "other"
@@ -33,36 +34,22 @@ RARE_SHARE, POOLED = 0.1, "other"
 FREQUENCY_CUT, UNIQUE_PERCENT_CUT = 19, 10
 
 
-def draw(seed: int) -> Column:
-    """A repeatable number in [0, 1) for each request, from the MD5 digest of seed and id.
-
-    Unlike ``randomSplit`` it does not depend on partitioning, row order or any other row.
-    """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("order_id").cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 16**8
-
-
 def is_train(settings: Settings) -> Column:
     """Whether a trip belongs to the training set."""
-    return draw(settings.seed) < settings.train_fraction
+    return F.expr(f"{_draw(settings.seed)} < {settings.train_fraction!r}D")
 
 
 def fold_number(seed: int, folds: int) -> Column:
     """The cross-validation fold of a trip, counted from 1."""
-    return (draw(seed) * folds).cast("int") + 1
+    return F.expr(f"int({_draw(seed)} * {folds:d}) + 1")
 
 
 def model_frame(trips: DataFrame, estimates: DataFrame, settings: Settings) -> DataFrame:
     """Add ``is_train`` and the pair's finite estimate to each trip."""
-    lookup = estimates.select(*PAIR, F.col("estimate").alias(ESTIMATE))
+    lookup = estimates.selectExpr(*PAIR, f"estimate AS {ESTIMATE}")
     return trips.join(lookup, PAIR, "left").withColumn("is_train", is_train(settings))
 
 
-def is_complete() -> Column:
-    """Whether a prepared row has all its features."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
-
-
 def profile_predictors(train: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """One row per predictor: how filled and varied it is, and whether it is ``dropped``.
 
@@ -70,38 +57,34 @@ def profile_predictors(train: DataFrame, predictors: Sequence[str] = PREDICTORS)
     the mean of a numeric predictor.
     """
     counts = _level_counts(train, predictors)
-    filled = F.expr("zeroifnull(sum(trips) FILTER (WHERE level IS NOT NULL))")
-    totals = counts.groupBy("predictor").agg(
-        F.sum("trips").alias("rows"),
-        filled.alias("filled"),
-        F.count("level").alias("distinct_values"),
-        F.expr("double(sum(try_cast(level AS decimal(18,6)) * trips)) AS total"),
-    )
-    rank = F.row_number().over(Window.partitionBy("predictor").orderBy(F.desc("trips"), "level"))
+    rank = "row_number() OVER (PARTITION BY predictor ORDER BY level IS NULL, trips DESC, level)"
     leaders = (
-        counts.where(F.col("level").isNotNull())
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= round(1 / RARE_SHARE))
-        .groupBy("predictor")
-        .agg(F.expr("sort_array(collect_list(struct(trips, level)), false) AS top"))
+        counts.selectExpr("predictor", "struct(trips, level) AS leader", f"{rank} AS rank")
+        .where(f"rank <= {round(1 / RARE_SHARE)}")
+        .where("leader.level IS NOT NULL")
     )
-    ratio = F.expr("get(top, 0).trips / get(top, 1).trips")
-    distinct = F.zeroifnull("distinct_values")
-    lopsided = (ratio > FREQUENCY_CUT) & (distinct * 100 <= F.col("rows") * UNIQUE_PERCENT_CUT)
-    common = F.filter("top", lambda entry: entry.trips / F.col("filled") >= RARE_SHARE)["level"]
-    names = small_table(train.sparkSession, [(name,) for name in predictors], "predictor string")
-    return (
-        names.join(totals, "predictor", "left")
-        .join(leaders, "predictor", "left")
-        .select(
-            "predictor",
-            F.try_divide("filled", "rows").alias("filled_share"),
-            distinct.alias("distinct_values"),
-            ratio.alias("freq_ratio"),
-            ((distinct < 2) | lopsided).alias("dropped"),
-            common.alias("common"),
-            F.try_divide("total", "filled").alias("mean"),
-        )
+    parts = small_table(train.sparkSession, [(name,) for name in predictors], "predictor string")
+    for part in (counts, leaders):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    totals = aggregate(
+        parts,
+        ["predictor"],
+        size="sum(trips)",
+        filled="sum(IF(level IS NULL, 0, trips))",
+        distinct_values="count(level)",
+        total="double(sum(try_cast(level AS decimal(18,6)) * trips))",
+        top="sort_array(collect_list(leader), false)",
+    )
+    ratio = "get(top, 0).trips / get(top, 1).trips"
+    lopsided = f"{ratio} > {FREQUENCY_CUT} AND distinct_values * 100 <= size * {UNIQUE_PERCENT_CUT}"
+    return totals.selectExpr(
+        "predictor",
+        "try_divide(filled, size) AS filled_share",
+        "distinct_values",
+        f"{ratio} AS freq_ratio",
+        f"distinct_values < 2 OR ({lopsided}) AS dropped",
+        f"filter(top, leader -> leader.trips / filled >= {RARE_SHARE}D).level AS common",
+        "try_divide(total, filled) AS mean",
     )
 
 
@@ -110,26 +93,48 @@ def category_levels(train: DataFrame) -> DataFrame:
 
     The first pooled level has no column. That is the baseline, unless it was pooled away itself.
     """
-    counts = _level_counts(train, list(BASELINES)).where(F.col("level").isNotNull())
-    filled = counts.groupBy("predictor").agg(F.sum("trips").alias("filled"))
-    share = F.col("trips") / F.col("filled")
-    pooled = F.when(share < RARE_SHARE, POOLED).otherwise(F.col("level"))
-    levels = counts.join(filled, "predictor").select(
-        "predictor", "level", "trips", share.alias("share"), pooled.alias("pooled_level")
+    counts = materialize(_level_counts(train, list(BASELINES)).dropna())
+    filled = aggregate(counts, ["predictor"], filled="sum(trips)")
+    levels = counts.join(filled, "predictor").selectExpr(
+        "predictor",
+        "level",
+        "trips",
+        "trips / filled AS share",
+        f"IF(trips / filled < {RARE_SHARE}D, '{POOLED}', level) AS pooled_level",
     )
-    baseline = F.create_map(*[F.lit(text) for entry in BASELINES.items() for text in entry])
-    name = F.col("pooled_level")
-    order = Window.partitionBy("predictor").orderBy(
-        name != baseline[F.col("predictor")], name == POOLED, name
+    is_baseline = " OR ".join(
+        f"predictor = '{name}' AND pooled_level = '{level}'" for name, level in BASELINES.items()
     )
+    order = f"NOT ({is_baseline}), pooled_level = '{POOLED}', pooled_level"
     numbered = (
         levels.select("predictor", "pooled_level")
         .distinct()
-        .withColumn("level_no", F.row_number().over(order))
+        .selectExpr("*", f"row_number() OVER (PARTITION BY predictor ORDER BY {order}) AS level_no")
     )
-    dummy = F.when(F.col("level_no") > 1, F.concat_ws("_", "predictor", "pooled_level"))
-    return levels.join(numbered, ["predictor", "pooled_level"]).select(
-        *levels.columns, "level_no", dummy.alias("dummy_column")
+    return levels.join(numbered, ["predictor", "pooled_level"]).selectExpr(
+        *levels.columns,
+        "level_no",
+        "IF(level_no > 1, predictor || '_' || pooled_level, NULL) AS dummy_column",
+    )
+
+
+def dummy_encode(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Every trip's ``value`` in each indicator column that ``category_levels`` gave, in long form.
+
+    A level that training never saw counts as pooled. The value is null where the predictor is.
+    """
+    columns = aggregate(
+        levels,
+        ["predictor"],
+        common="collect_set(pooled_level)",
+        dummies="collect_set(struct(pooled_level, dummy_column)) FILTER (WHERE level_no > 1)",
+    )
+    pooled = f"IF(NOT array_contains(common, level), '{POOLED}', level)"
+    return (
+        rows.unpivot(["order_id", "is_train"], list(BASELINES), "predictor", "level")
+        .join(materialize(columns), "predictor")
+        .selectExpr("order_id", "is_train", f"{pooled} AS own", "inline(dummies)")
+        .selectExpr("order_id", "is_train", "dummy_column", "double(own = pooled_level) AS value")
     )
 
 
@@ -153,7 +158,9 @@ class Recipe:
     def fit(cls, train: DataFrame) -> "Recipe":
         """Learn the recipe from one pass over the training rows."""
         columns = (LABEL, *PREDICTORS)
-        profile = {row.predictor: row for row in profile_predictors(train, columns).collect()}
+        # Of the label only its presence matters here, so its many values are not told apart.
+        profiled = profile_predictors(train.withColumn(LABEL, F.signum(LABEL)), columns)
+        profile = {row.predictor: row for row in profiled.collect()}
         return cls(
             filled_share={name: profile[name].filled_share for name in columns},
             dropped=[name for name in PREDICTORS if profile[name].dropped],
@@ -189,8 +196,16 @@ class Recipe:
         return rows.withColumns({name: value.cast("double") for name, value in features.items()})
 
 
+def _draw(seed: int) -> str:
+    """SQL for a repeatable number in [0, 1) per request, from the MD5 digest of seed and id.
+
+    Unlike ``randomSplit`` it does not depend on partitioning, row order or any other row.
+    """
+    return f"bigint(conv(left(md5('{seed:d}:' || order_id), 8), 16, 10)) / {16**8}"
+
+
 def _level_counts(train: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """A stored count of ``trips`` by ``predictor`` and ``level``, the null level included."""
-    as_text = train.select([F.col(name).cast("string") for name in predictors])
+    """The count of ``trips`` by ``predictor`` and ``level``, the null level included."""
+    as_text = train.selectExpr(*[f"string({name}) AS {name}" for name in predictors])
     values = as_text.unpivot([], list(predictors), "predictor", "level")
-    return materialize(values.groupBy("predictor", "level").agg(F.count("*").alias("trips")))
+    return aggregate(values, ["predictor", "level"], trips="count(*)")

@@ -6,14 +6,15 @@ table. Totals are decimals, so the same trips give the same tree under any parti
 ``pyspark.ml`` cannot promise because it samples its thresholds.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardway.operators.relational import aggregate
 from wardway.session import materialize
 
 ROOT = 1
@@ -58,7 +59,7 @@ class Node:
         return max(0.0, float(self.squares - self.total**2 / self.trips))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Tree:
     """Nodes by id. Node k has the children 2k (feature at most the threshold) and 2k + 1."""
 
@@ -66,11 +67,8 @@ class Tree:
 
     def prediction(self) -> Column:
         """The mean of the leaf that a row reaches, or null if there were no training rows."""
-        return F.expr(self._descend({at: f"{node.mean!r}D" for at, node in self.nodes.items()}))
-
-    def leaf(self) -> Column:
-        """The id of the leaf that a row reaches."""
-        return F.expr(self._descend({at: f"{at}L" for at in self.nodes})).cast("long")
+        means = {at: f"{node.mean!r}D" for at, node in self.nodes.items()}
+        return F.expr(f"double({self.descend(means)})")
 
     def gains(self) -> dict[int, float]:
         """The squared error that each split removes, by node id."""
@@ -120,13 +118,23 @@ class Tree:
         """The node that stands in for one that may have been pruned away."""
         return next(self.nodes[at] for at in _path_to_root(node_id) if at in self.nodes)
 
-    def _descend(self, answers: Mapping[int, str], at: int = ROOT) -> str:
+    def descend(self, answers: Mapping[int, str], at: int = ROOT) -> str:
+        """SQL that takes a row down to its leaf and gives that leaf's entry in ``answers``."""
         node = self.nodes.get(at)
         if node is None or node.feature is None:
-            return answers.get(at, "double(NULL)")
-        low, high = self._descend(answers, 2 * at), self._descend(answers, 2 * at + 1)
+            return answers.get(at, "NULL")
+        low, high = self.descend(answers, 2 * at), self.descend(answers, 2 * at + 1)
         return f"IF({node.feature} <= {node.threshold!r}D, {low}, {high})"
 
+    def split(self, at: int, feature: str, threshold: float, low: Node) -> None:
+        """Give a leaf two children, from the totals of its rows at or below the threshold."""
+        parent = self.nodes[at]
+        self.nodes[at] = replace(parent, feature=feature, threshold=threshold)
+        self.nodes[2 * at] = low
+        self.nodes[2 * at + 1] = Node(
+            parent.trips - low.trips, parent.total - low.total, parent.squares - low.squares
+        )
+
 
 def grow_tree(
     train: DataFrame, label: str, features: Sequence[str], limits: TreeLimits = TreeLimits()
@@ -139,13 +147,15 @@ def grow_fold_trees(
     train: DataFrame, label: str, features: Sequence[str], folds: int, limits: TreeLimits
 ) -> list[Tree]:
     """Grow the tree of all rows and, in the same jobs, one without each ``fold`` from 1 on."""
-    cells = train.groupBy("fold", *features).agg(
-        F.count("*").alias("trips"),
-        F.expr(f"sum(CAST({label} AS decimal(22,12))) AS total"),
-        F.expr(f"sum(CAST({label} * {label} AS decimal(32,12))) AS squares"),
+    cells = aggregate(
+        train,
+        ["fold", *features],
+        trips="count(*)",
+        total=f"sum(CAST({label} AS decimal(22,12)))",
+        squares=f"sum(CAST({label} * {label} AS decimal(32,12)))",
     )
-    samples = F.explode(F.sequence(F.lit(0), F.lit(folds)))
-    cells = materialize(cells).withColumn("sample", samples).where("sample != fold")
+    samples = f"explode(sequence(0, {folds:d})) AS sample"
+    cells = materialize(cells).selectExpr("*", samples).where("sample != fold")
 
     trees = [Tree({}) for _ in range(folds + 1)]
     for sample, *totals in cells.groupBy("sample").sum(*_TOTALS).collect():
@@ -167,20 +177,19 @@ def grow_fold_trees(
             break
         for split in _best_splits(cells, trees, candidates, features, limits.min_leaf):
             if split.gain >= least_gain(split.sample):
-                nodes, at = trees[split.sample].nodes, split.node
-                parent, low = nodes[at], _node(split.trips, split.total, split.squares)
-                nodes[at] = replace(parent, feature=features[split.which], threshold=split.threshold)
-                nodes[2 * at] = low
-                nodes[2 * at + 1] = Node(
-                    parent.trips - low.trips, parent.total - low.total, parent.squares - low.squares
-                )
-                level += [(split.sample, 2 * at), (split.sample, 2 * at + 1)]
+                low = _node(split.trips, split.total, split.squares)
+                trees[split.sample].split(split.node, features[split.which], split.threshold, low)
+                level += [(split.sample, 2 * split.node), (split.sample, 2 * split.node + 1)]
     return trees
 
 
 def leaf_by(number: str, trees: Sequence[Tree]) -> Column:
     """The leaf that a row reaches in the tree whose place in ``trees`` the given column holds."""
-    return F.coalesce(*[F.when(F.col(number) == at, tree.leaf()) for at, tree in enumerate(trees)])
+    cases = [
+        f"WHEN {place} THEN {tree.descend({at: f'{at}L' for at in tree.nodes})}"
+        for place, tree in enumerate(trees)
+    ]
+    return F.expr(f"bigint(CASE {number} {' '.join(cases)} END)")
 
 
 def _best_splits(
@@ -189,40 +198,34 @@ def _best_splits(
     candidates: Sequence[tuple[int, int]],
     features: Sequence[str],
     min_leaf: int,
-) -> list[Row]:
+) -> Iterable[Row]:
     """One row per candidate node: its best split and the totals of the low side."""
     wanted = ", ".join(f"({sample}, {at}L)" for sample, at in candidates)
-    by_value = (
+    axis = ["sample", "node", "which"]
+    # Every step below works on one feature of one node, so they share this shuffle of the cells.
+    values = (
         cells.withColumn("node", leaf_by("sample", trees))
         .where(f"(sample, node) IN ({wanted})")
-        .select("sample", "node", *_TOTALS, F.posexplode(F.array(*features)).alias("which", "value"))
-        .groupBy("sample", "node", "which", "value")
-        .agg(*[F.sum(name).alias(name) for name in _TOTALS])
-    )
-    # These windows span the distinct values of one feature, not trips.
-    whole = Window.partitionBy("sample", "node", "which")
-    ordered = whole.orderBy("value")
-    cuts = by_value.select(
-        "sample",
-        "node",
-        "which",
-        ((F.col("value") + F.lead("value").over(ordered)) / 2).alias("threshold"),
-        *[F.sum(name).over(ordered).alias(name) for name in _TOTALS],
-        F.sum("trips").over(whole).alias("all_trips"),
-        F.sum("total").over(whole).cast("double").alias("all_total"),
+        .selectExpr("*", f"posexplode(array({', '.join(features)})) AS (which, value)")
+        .repartition(*axis)
     )
+    by_value = aggregate(values, [*axis, "value"], **{name: f"sum({name})" for name in _TOTALS})
+    whole = f"PARTITION BY {', '.join(axis)}"
+    cuts = by_value.selectExpr(
+        *axis,
+        f"(value + lead(value) OVER ({whole} ORDER BY value)) / 2 AS threshold",
+        *[f"sum({name}) OVER ({whole} ORDER BY value) AS {name}" for name in _TOTALS],
+        f"sum(trips) OVER ({whole}) AS all_trips",
+        f"double(sum(total) OVER ({whole})) AS all_total",
+    ).where(f"least(trips, all_trips - trips) >= {max(min_leaf, 1):d}")
     gain = (
         "pow(double(total) - all_total * trips / all_trips, 2)"
         " * all_trips / trips / (all_trips - trips)"
     )
-    best = f"min(struct(-({gain}) AS loss, which, threshold, {', '.join(_TOTALS)})) AS best"
-    return (
-        cuts.where(f"least(trips, all_trips - trips) >= {max(min_leaf, 1)}")
-        .groupBy("sample", "node")
-        .agg(F.expr(best))
-        .selectExpr("sample", "node", "-best.loss AS gain", "best.*")
-        .collect()
-    )
+    best = f"max(struct({gain} AS gain, threshold, {', '.join(_TOTALS)}))"
+    per_feature = aggregate(cuts, axis, best=best).selectExpr(*axis, "best.*").collect()
+    ranked = sorted(per_feature, key=lambda split: (split.gain, -split.which))
+    return {(split.sample, split.node): split for split in ranked}.values()
 
 
 def _node(trips: int, total: Decimal, squares: Decimal) -> Node:

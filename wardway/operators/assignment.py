@@ -11,7 +11,7 @@ def solve_slots(pools: pa.Table, costs: pa.Table) -> pa.Table:
 
     ``pools`` has the ``size`` and ``first`` queue position of each slot's offers and demands per
     department. ``costs`` has the ``tenths`` of a minute from a ``dept`` to its ``destinations``.
-    Each row returned pairs a run of queue positions from one ``pool`` of offers with one of demands.
+    Each row returned pairs a run of positions from one ``pool`` of offers with a run of demands.
     """
     pools = pools.sort_by("first")
     slot, is_offer, size, first = (
@@ -27,7 +27,8 @@ def solve_slots(pools: pa.Table, costs: pa.Table) -> pa.Table:
     for members in np.split(np.arange(len(slot)), np.flatnonzero(slot[1:] != slot[:-1]) + 1):
         offers, demands = members[is_offer[members]], members[~is_offer[members]]
         cost = matrix[place[offers, None], place[demands]]
-        for row, column, count in cheapest_flow(cost, size[offers].tolist(), size[demands].tolist()):
+        sent = cheapest_flow(cost, size[offers].tolist(), size[demands].tolist())
+        for row, column, count in sent:
             offer, demand = offers[row], demands[column]
             flows.append((first[offer], waiting[offer], waiting[demand], count, cost[row, column]))
             waiting[offer] += count
@@ -45,7 +46,8 @@ def cheapest_flow(
     pools at a time. An infinite cost forbids a pair. Returns (row, column, units) triples.
     """
     if sum(supply) > sum(demand):
-        return [(row, column, units) for column, row, units in cheapest_flow(cost.T, demand, supply)]
+        mirrored = cheapest_flow(cost.T, demand, supply)
+        return [(row, column, units) for column, row, units in mirrored]
     # One more column takes the unmatched, at a cost above that of any chain of reassignments.
     unmatched = (cost.max(initial=0, where=np.isfinite(cost)) + 1) * (len(supply) + 1)
     cost = np.column_stack([cost, np.full(len(supply), unmatched)])

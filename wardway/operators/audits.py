@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wardway.functions.clock import MINUTE, legacy_length, whole_seconds
 from wardway.functions.names import clean_name
 from wardway.operators.events import (
+    OF_COMPLETED_REQUEST,
     REQUEST,
     STAGES,
     STATUS,
     TIME,
     TRAVEL_STAGES,
-    of_completed_request,
     timed,
     with_departments,
 )
@@ -24,7 +24,7 @@ from wardway.settings import Settings
 from wardway.sources.schemas import EVENT_COLUMNS
 
 
-def judge_events(log: DataFrame, locations: DataFrame) -> DataFrame:
+def classify_events(log: DataFrame, locations: DataFrame) -> DataFrame:
     """The first load of each distinct event, with its number of ``copies`` and its ``outcome``."""
     distinct = log.groupBy(EVENT_COLUMNS).agg(
         F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies")
@@ -40,13 +40,13 @@ def judge_events(log: DataFrame, locations: DataFrame) -> DataFrame:
     return with_departments(distinct, known).select(*distinct.columns, outcome.alias("outcome"))
 
 
-def repeated_rows(log: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of the log beyond the one per event that ``judge_events`` kept.
+def repeated_rows(log: DataFrame, classified: DataFrame) -> DataFrame:
+    """The rows of the log beyond the one per event that ``classify_events`` kept.
 
     Copies are counted per load before they are shuffled and are written out again in chunks, so an
     event that was loaded a billion times burdens no single task.
     """
-    repeated = judged.where("copies > 1").selectExpr(*EVENT_COLUMNS, "loaded_at AS kept_load")
+    repeated = classified.where("copies > 1").selectExpr(*EVENT_COLUMNS, "loaded_at AS kept_load")
     suspects = log.join(repeated.select(REQUEST).distinct(), REQUEST, "left_semi")
     loads = lookup_join(suspects.groupBy(log.columns).count(), repeated, EVENT_COLUMNS, "inner")
     surplus = loads.selectExpr(*log.columns, "count - int(loaded_at <=> kept_load) AS surplus")
@@ -136,7 +136,7 @@ def repeated_keys(lookup: DataFrame, key: str) -> DataFrame:
 
 def handovers(events: DataFrame) -> DataFrame:
     """Completed requests that were not acknowledged, started and completed by one transporter."""
-    travelled = events.where(of_completed_request() & timed(*TRAVEL_STAGES))
+    travelled = events.where(OF_COMPLETED_REQUEST).where(timed(*TRAVEL_STAGES))
     latest = latest_per_status(travelled, TRAVEL_STAGES, ["transporter_id"]).dropna()
     changed = latest.where(
         "acknowledged.details != completed.details OR in_progress.details != completed.details"

@@ -8,7 +8,7 @@ from wardway.functions.ranking import nulls_last
 from wardway.operators.events import REQUEST, STATUS, TIME, timed
 from wardway.operators.ordered import exact_quantiles, with_earlier
 from wardway.operators.pairs import mean_minutes
-from wardway.operators.relational import lookup_join
+from wardway.operators.relational import aggregate, lookup_join
 from wardway.session import materialize
 
 # 2^14 registers: a standard error under 1% in a sketch of about 16 kB.
@@ -17,11 +17,13 @@ SKETCH_PRECISION = 14
 
 def weekly_profile(trips: DataFrame) -> DataFrame:
     """Trips and their minutes per origin, weekday and hour of assignment."""
-    return trips.groupBy("from_dept", "day_assigned", "hour_assigned").agg(
-        F.count("*").alias("trips"),
-        (F.sum("duration_seconds") / MINUTE).alias("total_minutes"),
-        F.avg("ack_to_ip").alias("mean_ack_to_ip"),
-        F.avg("ip_to_completed").alias("mean_ip_to_completed"),
+    return aggregate(
+        trips,
+        ["from_dept", "day_assigned", "hour_assigned"],
+        trips="count(*)",
+        total_minutes=f"sum(duration_seconds) / {MINUTE}",
+        mean_ack_to_ip="avg(ack_to_ip)",
+        mean_ip_to_completed="avg(ip_to_completed)",
     )
 
 
@@ -63,16 +65,16 @@ def request_waits(events: DataFrame) -> DataFrame:
 def wait_summary(waits: DataFrame) -> DataFrame:
     """Counts and the exact mean, median and 90th percentile of waits, by priority and hour."""
     group = ["transport_priority", "hour_opened"]
-    counted = materialize(
-        waits.groupBy("transport_priority", F.hour("opened_at").alias("hour_opened"), "wait_seconds")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("wait", F.col("wait_seconds") / MINUTE)
-    )
-    answered = F.zeroifnull(F.expr("sum(requests) FILTER (WHERE wait IS NOT NULL)"))
-    totals = counted.groupBy(group).agg(
-        F.sum("requests").alias("requests"),
-        answered.alias("acknowledged"),
-        mean_minutes(F.expr("sum(wait_seconds * requests)"), answered).alias("mean_wait"),
+    keys = ["transport_priority", "hour(opened_at) AS hour_opened", "wait_seconds"]
+    counted = materialize(aggregate(waits, keys, requests="count(*)"))
+    counted = counted.withColumn("wait", F.col("wait_seconds") / MINUTE)
+    answered = "sum(IF(wait IS NULL, 0, requests))"
+    totals = aggregate(
+        counted,
+        group,
+        requests="sum(requests)",
+        acknowledged=answered,
+        mean_wait=mean_minutes("sum(wait_seconds * requests)", answered),
     )
     wanted = {"median_wait": 0.5, "p90_wait": 0.9}
     return lookup_join(totals, exact_quantiles(counted, group, "wait", "requests", wanted), group)

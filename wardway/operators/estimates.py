@@ -1,17 +1,15 @@
 """An estimate for every pair of departments: its own mean, else the shortest path over means."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardway.functions.numbers import TOLERANCE, finite, round_half_even
+from wardway.functions.numbers import INFINITY, TOLERANCE, round_half_even
 from wardway.operators import paths
 from wardway.operators.lookups import department_named
 from wardway.operators.pairs import PAIR, supported
 from wardway.operators.relational import join_both_ends, lookup_join
-from wardway.session import materialize
 from wardway.settings import Settings
 
 
@@ -31,29 +29,26 @@ def estimate_pairs(totals: DataFrame, settings: Settings, by: Sequence[str] = ()
     """
     distances = paths.all_pairs(supported_edges(totals, settings, by), by, settings.directed)
     pairs = distances.toDF(*by, *PAIR, "shortest_path_dept").join(totals, [*by, *PAIR], "left")
-    path, same_dept = F.col("shortest_path_dept"), F.col("from_dept") == F.col("to_dept")
-    mean = F.when(supported(settings), F.col("avg_time"))
-    minutes = mean.when(same_dept, float(settings.same_dept_minutes)).otherwise(path)
-    method = (
-        F.when(supported(settings), "history")
-        .when(same_dept, "same_dept")
-        .when(path < math.inf, "path")
-        .otherwise("unreachable")
-    )
-    return pairs.select(
+    method = f"""CASE
+        WHEN {supported(settings)} THEN 'history'
+        WHEN from_dept = to_dept THEN 'same_dept'
+        WHEN shortest_path_dept < {INFINITY} THEN 'path'
+        ELSE 'unreachable'
+    END"""
+    fallback = f"IF(from_dept = to_dept, {settings.same_dept_minutes!r}D, shortest_path_dept)"
+    return pairs.selectExpr(
         *by,
         *PAIR,
-        F.zeroifnull("trips").alias("trips"),
-        mean.alias("avg_time"),
-        path,
-        method.alias("method"),
-        round_half_even(minutes).alias("estimate"),
-    )
+        "coalesce(trips, 0) AS trips",
+        f"IF({supported(settings)}, avg_time, NULL) AS avg_time",
+        "shortest_path_dept",
+        f"{method} AS method",
+    ).withColumn("estimate", round_half_even(f"coalesce(avg_time, {fallback})"))
 
 
 def finite_estimates(estimates: DataFrame) -> DataFrame:
-    """A stored lookup of just the pairs that have a finite ``estimate``."""
-    return materialize(estimates.where(finite("estimate").isNotNull()).select(*PAIR, "estimate"))
+    """Just the pairs that have a finite ``estimate``, as a lookup."""
+    return estimates.where(f"estimate < {INFINITY}").select(*PAIR, "estimate")
 
 
 def label_estimates(
@@ -64,10 +59,10 @@ def label_estimates(
     A pair appears once for each combination of matching lookup rows. Despite its established name,
     ``avg_ip_to_complete`` runs from acknowledgement to completion.
     """
-    minutes = estimates.select(*PAIR, F.col("estimate").alias("avg_ip_to_complete"))
+    minutes = estimates.selectExpr(*PAIR, "estimate AS avg_ip_to_complete")
     named = join_both_ends(minutes, units, "{end}_dept", "dept")
     ruled = lookup_join(named, rules, ["from_unit", "to_unit"])
-    return ruled.withColumn("end_dept", department_named(F.col("final_dest"), settings))
+    return ruled.withColumn("end_dept", F.expr(department_named("final_dest", settings)))
 
 
 def path_error(estimates: DataFrame, low: float = TOLERANCE, high: float = 1.0) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardway.functions.clock import wall_clock
 from wardway.functions.names import clean_name
 from wardway.functions.numbers import presence_flag
 from wardway.operators.relational import join_both_ends, lookup_join
@@ -32,37 +31,36 @@ _SHORT_NAMES = {REQUEST: "order_id", TIME: "datetime"}
 
 def in_region(settings: Settings) -> Column:
     """Whether an event belongs to the chosen hospital, or to any if none is chosen."""
-    region = F.col("region_name")
-    return region.isNotNull() if settings.region is None else region == settings.region
+    if settings.region is None:
+        return F.isnotnull("region_name")
+    return F.col("region_name") == settings.region
 
 
 def select_period(events: DataFrame, settings: Settings) -> DataFrame:
     """Keep the region's events whose day of service lies in the period."""
-    day = F.col("transport_date")
-    in_period = (day >= wall_clock(settings.start)) & (day < wall_clock(settings.end))
-    return events.where(in_region(settings) & in_period)
+    return events.where(in_region(settings)).where(
+        f"transport_date >= TIMESTAMP_NTZ '{settings.start}'"
+        f" AND transport_date < TIMESTAMP_NTZ '{settings.end}'"
+    )
 
 
-def timed(*statuses: str) -> Column:
-    """Whether an event has a time and exactly one of the statuses."""
-    return F.col(STATUS).isin(*statuses) & F.col(TIME).isNotNull()
+def has_status(*statuses: str) -> str:
+    """SQL for whether an event has exactly one of the statuses."""
+    return f"{STATUS} IN ({', '.join(map(repr, statuses))})"
 
 
-def of_completed_request() -> Column:
-    """Whether an event belongs to a request that was carried out."""
-    return F.col("current_status") == "Completed"
+def timed(*statuses: str) -> str:
+    """SQL for whether an event has a time and exactly one of the statuses."""
+    return f"{has_status(*statuses)} AND {TIME} IS NOT NULL"
 
 
-def of_plain_patient_trip() -> Column:
-    """Whether an event times a completed one-way patient trip, with no cancellation or delay."""
-    return (
-        of_completed_request()
-        & F.col(STATUS).isin(*TRAVEL_STAGES)
-        & (F.col("transport_type") == "Patient")
-        & F.isnull("round_trip_yn")
-        & F.isnull("cancel_event_dttm")
-        & F.isnull("transport_delay_reason")
-    )
+OF_COMPLETED_REQUEST = "current_status = 'Completed'"
+
+# An event that times a completed one-way patient trip, and shows no cancellation or delay.
+OF_PLAIN_PATIENT_TRIP = f"""
+    {OF_COMPLETED_REQUEST} AND {has_status(*TRAVEL_STAGES)} AND transport_type = 'Patient'
+    AND round_trip_yn IS NULL AND cancel_event_dttm IS NULL AND transport_delay_reason IS NULL
+"""
 
 
 def with_departments(events: DataFrame, locations: DataFrame) -> DataFrame:
@@ -84,12 +82,11 @@ def enrich_by_id(events: DataFrame, location_map: DataFrame, rules: DataFrame) -
     """
     places = location_map.select("loc", "dept", "loc_desc", "dept_desc", "unit").distinct()
     placed = with_departments(events.select(EXTRACT_COLUMNS).distinct(), places)
-    eligible = of_completed_request() & (F.col(STATUS) != "Pending")
-    for name in ("from_dept", "to_dept", "from_unit", "to_unit"):
-        eligible &= F.col(name).isNotNull()
+    known = [f"{name} IS NOT NULL" for name in ("from_dept", "to_dept", "from_unit", "to_unit")]
+    eligible = " AND ".join([OF_COMPLETED_REQUEST, f"{STATUS} != 'Pending'", *known])
     return (
         lookup_join(placed, rules, ["from_unit", "to_unit"])
-        .withColumn("eligible", eligible.eqNullSafe(True))
+        .withColumn("eligible", F.expr(f"({eligible}) IS TRUE"))
         .withColumnsRenamed(_SHORT_NAMES)
     )
 
@@ -99,7 +96,7 @@ def enrich_by_name(events: DataFrame, location_map: DataFrame, settings: Setting
     cleaned = with_clean_names(events.select(SNAPSHOT_COLUMNS), settings).distinct()
     marks = {
         "addl_requirements_flag": presence_flag("additional_requirements"),
-        "eligible": of_plain_patient_trip().eqNullSafe(True),
+        "eligible": F.expr(f"({OF_PLAIN_PATIENT_TRIP}) IS TRUE"),
     }
     placed = join_both_ends(cleaned, location_map, LOCATION_NAME, "loc")
     return placed.withColumns(marks).withColumnsRenamed(_SHORT_NAMES)

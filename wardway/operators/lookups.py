@@ -38,8 +38,8 @@ def department_by_id(locations: DataFrame, units: DataFrame) -> DataFrame:
     Trips use this form, so that a repeated lookup row cannot count a trip twice.
     """
     listed = locations.selectExpr("location_id AS loc", "department_id AS dept")
-    with_unit = listed.join(units.where(F.col("unit").isNotNull()), "dept", "left_semi")
-    return with_unit.groupBy("loc").agg(F.min("dept").alias("dept"))
+    with_unit = listed.join(units.where("unit IS NOT NULL"), "dept", "left_semi")
+    return with_unit.groupBy("loc").agg(F.expr("min(dept) AS dept"))
 
 
 def location_map_by_name(hierarchy: DataFrame, settings: Settings) -> DataFrame:
@@ -57,30 +57,27 @@ def location_map_by_name(hierarchy: DataFrame, settings: Settings) -> DataFrame:
 
 def department_by_name(hierarchy: DataFrame, settings: Settings) -> DataFrame:
     """One ``dept`` per ``loc``: the first of the name's departments by code point."""
-    named = location_map_by_name(hierarchy, settings).where(F.col("dept").isNotNull())
-    return named.groupBy("loc").agg(F.min("dept").alias("dept"))
+    named = location_map_by_name(hierarchy, settings).where("dept IS NOT NULL")
+    return named.groupBy("loc").agg(F.expr("min(dept) AS dept"))
 
 
-def decode_rule(code: Column | str) -> Column:
+def decode_rule(code: str) -> Column:
     """The meaning of a rule letter, or null for anything that is not exactly one."""
-    meanings = F.create_map(*[F.lit(text) for entry in RULE_CODES.items() for text in entry])
-    return F.try_element_at(meanings, code)
+    cases = " ".join(f"WHEN '{letter}' THEN '{meaning}'" for letter, meaning in RULE_CODES.items())
+    return F.expr(f"CASE {code} {cases} END")
 
 
 def destination_rules(matrix: DataFrame) -> DataFrame:
     """The unit matrix as rows of ``from_unit``, ``to_unit`` and ``final_dest``, empty cells too."""
-    cells = matrix.unpivot("origin", None, "to_unit", "code")
-    return cells.select(
-        F.col("origin").alias("from_unit"), "to_unit", decode_rule("code").alias("final_dest")
-    )
+    cells = matrix.unpivot("origin", None, "to_unit", "code").toDF("from_unit", "to_unit", "code")
+    return cells.withColumn("final_dest", decode_rule("code")).drop("code")
 
 
-def department_named(final_dest: Column, settings: Settings) -> Column:
-    """The department that a decoded rule names, on a row with ``from_dept`` and ``to_dept``."""
+def department_named(final_dest: str, settings: Settings) -> str:
+    """SQL for the department that a decoded rule names, on a row with both ends of a trip."""
     return (
-        F.when(final_dest == "from_dept", F.col("from_dept"))
-        .when(final_dest == "to_dept", F.col("to_dept"))
-        .when(final_dest == "fixed_dept", F.lit(settings.fixed_dept))
+        f"CASE {final_dest} WHEN 'from_dept' THEN from_dept WHEN 'to_dept' THEN to_dept"
+        f" WHEN 'fixed_dept' THEN {settings.fixed_dept:d} END"
     )
 
 
@@ -94,19 +91,17 @@ def with_end_department(
     units, or the rules that start from them, as a set no larger than the rule matrix, so trips
     are neither multiplied nor shuffled.
     """
-    decided = rules.where(F.col("final_dest").isNotNull())
-    leaving = (
-        units.join(decided, F.col("unit") == F.col("from_unit"))
-        .select("dept", F.struct("to_unit", "final_dest").alias("rule"))
+    leaving = units.join(rules.dropna(), F.expr("unit = from_unit")).selectExpr(
+        "dept", "struct(to_unit, final_dest) AS rule"
     )
-    arriving = units.join(decided, F.col("unit") == F.col("to_unit"), "left_semi")
+    arriving = units.join(rules, F.expr("unit = to_unit"), "left_semi").select("dept", "unit")
     departments = (
-        leaving.unionByName(arriving.select("dept", "unit"), allowMissingColumns=True)
+        leaving.unionByName(arriving, allowMissingColumns=True)
         .groupBy("dept")
-        .agg(F.collect_set("rule").alias("rules"), F.collect_set("unit").alias("units"))
+        .agg(F.expr("collect_set(rule) AS rules"), F.expr("collect_set(unit) AS units"))
     )
-    applying = F.filter("from_rules", lambda rule: F.array_contains("to_units", rule.to_unit))
-    named = F.transform(applying, lambda rule: department_named(rule.final_dest, settings))
-    return join_both_ends(trips, materialize(departments), "{end}_dept", "dept").select(
-        *trips.columns, F.coalesce(F.array_min(named), "to_dept").alias("end_dept")
+    applying = "filter(from_rules, rule -> array_contains(to_units, rule.to_unit))"
+    named = f"transform({applying}, rule -> {department_named('rule.final_dest', settings)})"
+    return join_both_ends(trips, materialize(departments), "{end}_dept", "dept").selectExpr(
+        *trips.columns, f"coalesce(array_min({named}), to_dept) AS end_dept"
     )

@@ -6,68 +6,66 @@ size of the log. A busy route is summed before the shuffle and is no hot key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardway.functions import column
 from wardway.functions.clock import MINUTE
 from wardway.functions.names import title_case
 from wardway.operators.ordered import with_position
+from wardway.operators.relational import aggregate
 from wardway.session import materialize
 from wardway.settings import Settings
 
 PAIR = ["from_dept", "to_dept"]
 
 
-def mean_minutes(total_seconds: Column | str, trips: Column | str) -> Column:
-    """A mean from exact integer totals, so that it is the same in any order of summation."""
-    return F.try_divide(total_seconds, column(trips) * MINUTE)
+def mean_minutes(total_seconds: str, trips: str) -> str:
+    """SQL for a mean from exact integer totals, which is the same in any order of summation."""
+    return f"try_divide({total_seconds}, {trips} * {MINUTE})"
 
 
-def supported(settings: Settings) -> Column:
-    """Whether a pair has enough trips for its mean to be trusted."""
-    return F.col("trips") >= settings.min_trips
+def supported(settings: Settings) -> str:
+    """SQL for whether a pair has enough trips for its mean to be trusted."""
+    return f"trips >= {settings.min_trips:d}"
 
 
 def pair_totals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``trips``, ``total_seconds`` and ``avg_time`` per ordered pair and value of ``by``."""
-    each = trips.selectExpr(*by, *PAIR, "1 AS trips", "duration_seconds AS total_seconds")
-    return add_totals(each, by)
+    return _totals(trips, by, "count(*)", "sum(duration_seconds)")
 
 
 def add_totals(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up partial ``pair_totals``, such as those of several months."""
-    totals = parts.groupBy(*by, *PAIR).agg(
-        F.sum("trips").alias("trips"), F.sum("total_seconds").alias("total_seconds")
-    )
-    return totals.withColumn("avg_time", mean_minutes("total_seconds", "trips"))
+    return _totals(parts, by, "sum(trips)", "sum(total_seconds)")
 
 
 def rank_pairs(totals: DataFrame, settings: Settings) -> DataFrame:
     """Mark the supported pairs and number all pairs, busiest first."""
-    marked = totals.select(*PAIR, "trips", "avg_time", supported(settings).alias("supported"))
+    marked = totals.selectExpr(*PAIR, "trips", "avg_time", f"{supported(settings)} AS supported")
     return with_position(marked, [F.desc("trips"), *PAIR], "busy_rank")
 
 
 def compare_undisturbed(trips: DataFrame) -> DataFrame:
     """Each pair's count and mean beside those of its one-way patient trips that were never held."""
-    undisturbed = F.expr("transport_type = 'Patient' AND round_trip_yn IS NULL AND holds = 0")
-    undisturbed_seconds = F.sum(F.when(undisturbed, F.col("duration_seconds")))
-    return trips.groupBy(*PAIR).agg(
-        F.count("*").alias("trips"),
-        mean_minutes(F.sum("duration_seconds"), F.count("*")).alias("avg_time"),
-        F.count_if(undisturbed).alias("undisturbed_trips"),
-        mean_minutes(undisturbed_seconds, F.count_if(undisturbed)).alias("undisturbed_avg_time"),
+    only = "FILTER (WHERE transport_type = 'Patient' AND round_trip_yn IS NULL AND holds = 0)"
+    total, count = "sum(duration_seconds)", "count(*)"
+    return aggregate(
+        trips,
+        PAIR,
+        trips=count,
+        avg_time=mean_minutes(total, count),
+        undisturbed_trips=f"{count} {only}",
+        undisturbed_avg_time=mean_minutes(f"{total} {only}", f"{count} {only}"),
     )
 
 
 def history_coverage(totals: DataFrame, settings: Settings) -> DataFrame:
     """One row with the share of trips, not of pairs, that lie on supported pairs."""
-    counts = totals.agg(
-        F.zeroifnull(F.sum("trips")).alias("trips"),
-        F.count("*").alias("pairs"),
-        F.count_if(supported(settings)).alias("supported_pairs"),
-        F.zeroifnull(F.sum(F.when(supported(settings), F.col("trips")))).alias("supported_trips"),
+    counts = totals.selectExpr(
+        "coalesce(sum(trips), 0) AS trips",
+        "count(*) AS pairs",
+        f"count_if({supported(settings)}) AS supported_pairs",
+        f"coalesce(sum(trips) FILTER (WHERE {supported(settings)}), 0) AS supported_trips",
     )
     return counts.withColumn("coverage", F.try_divide("supported_trips", "trips"))
 
@@ -78,22 +76,21 @@ def duration_histogram(trips: DataFrame, width: int = 1) -> DataFrame:
     Bins are ``width`` minutes wide, centred on multiples of the width and closed on the right.
     """
     step = width * MINUTE
-    center = F.ceil((F.col("duration_seconds") - step // 2) / step) * width
+    center = F.expr(f"ceil((duration_seconds - {step // 2:d}) / {step:d}) * {width:d}")
     bins = pair_totals(trips.withColumn("bin_center", center), ["bin_center"])
     # The window spans a route's bins, not its trips.
-    route = Window.partitionBy(*PAIR)
-    route_mean = mean_minutes(F.sum("total_seconds").over(route), F.sum("trips").over(route))
-    return bins.select(*PAIR, "bin_center", "trips", route_mean.alias("route_mean"))
+    route = "OVER (PARTITION BY from_dept, to_dept)"
+    route_mean = mean_minutes(f"sum(total_seconds) {route}", f"sum(trips) {route}")
+    return bins.selectExpr(*PAIR, "bin_center", "trips", f"{route_mean} AS route_mean")
 
 
 def duration_quantiles(trips: DataFrame, settings: Settings) -> DataFrame:
     """The median, 90th and 99th percentile of each supported pair, within 0.1% in rank."""
-    sketched = trips.groupBy(*PAIR).agg(
-        F.count("*").alias("trips"),
-        F.percentile_approx("duration", [0.5, 0.9, 0.99], 1000).alias("q"),
-    )
-    return sketched.where(supported(settings)).selectExpr(
-        *PAIR, "trips", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
+    quantiles = "percentile_approx(duration, array(0.5, 0.9, 0.99), 1000)"
+    return (
+        aggregate(trips, PAIR, trips="count(*)", q=quantiles)
+        .where(supported(settings))
+        .selectExpr(*PAIR, "trips", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
 
@@ -108,8 +105,7 @@ def select_route(trips: DataFrame, origin: str | None, destination: str | None)
 def titled_histograms(trips: DataFrame) -> DataFrame:
     """Name-based trips per route and whole minute, with a chart title for the route."""
     title = F.concat(title_case("from_dept"), F.lit(" to "), title_case("to_dept"))
-    counted = trips.groupBy(*PAIR, "duration").agg(F.count("*").alias("trips"))
-    return counted.withColumn("title", title)
+    return aggregate(trips, [*PAIR, "duration"], trips="count(*)").withColumn("title", title)
 
 
 def unsupported_departments(totals: DataFrame, settings: Settings) -> DataFrame:
@@ -117,35 +113,38 @@ def unsupported_departments(totals: DataFrame, settings: Settings) -> DataFrame:
     ends = totals.selectExpr(
         "stack(2, from_dept, trips, 0L, to_dept, 0L, trips) AS (dept, leaving, arriving)", "trips"
     )
-    departments = ends.groupBy("dept").agg(
-        F.sum("leaving").alias("trips_from"),
-        F.sum("arriving").alias("trips_to"),
-        F.max("trips").alias("best_pair_trips"),
-    )
-    return departments.where(F.col("best_pair_trips") < settings.min_trips)
+    return aggregate(
+        ends,
+        ["dept"],
+        trips_from="sum(leaving)",
+        trips_to="sum(arriving)",
+        best_pair_trips="max(trips)",
+    ).where(F.col("best_pair_trips") < settings.min_trips)
 
 
 def compare_directions(totals: DataFrame, settings: Settings) -> DataFrame:
     """Both directions of each route that is supported both ways, and the ratio of their means."""
-    directions = {"ab": F.expr("from_dept < to_dept"), "ba": F.expr("from_dept > to_dept")}
-    sides = [
-        F.max(F.when(direction, F.col(source))).alias(f"{prefix}_{suffix}")
-        for suffix, direction in directions.items()
-        for prefix, source in (("trips", "trips"), ("avg", "avg_time"))
-    ]
-    return (
-        totals.where(supported(settings))
-        .groupBy(F.least(*PAIR).alias("dept_a"), F.greatest(*PAIR).alias("dept_b"))
-        .agg(*sides)
-        .dropna(subset=["trips_ab", "trips_ba"])
-        .withColumn("ratio", F.greatest("avg_ab", "avg_ba") / F.least("avg_ab", "avg_ba"))
+    there, back = "FILTER (WHERE from_dept < to_dept)", "FILTER (WHERE from_dept > to_dept)"
+    routes = aggregate(
+        totals.where(supported(settings)),
+        ["least(from_dept, to_dept) AS dept_a", "greatest(from_dept, to_dept) AS dept_b"],
+        trips_ab=f"max(trips) {there}",
+        avg_ab=f"max(avg_time) {there}",
+        trips_ba=f"max(trips) {back}",
+        avg_ba=f"max(avg_time) {back}",
     )
+    ratio = F.expr("greatest(avg_ab, avg_ba) / least(avg_ab, avg_ba)")
+    return routes.dropna().withColumn("ratio", ratio)
 
 
 def within_departments(trips: DataFrame) -> DataFrame:
     """The mean of the trips that stay inside each department, and of all such trips."""
     totals = materialize(pair_totals(trips.where("from_dept = to_dept")))
-    overall = totals.select(mean_minutes(F.sum("total_seconds"), F.sum("trips"))).scalar()
-    return totals.select(
-        F.col("from_dept").alias("dept"), "trips", "avg_time", overall.alias("overall_avg_time")
-    )
+    overall = totals.selectExpr(mean_minutes("sum(total_seconds)", "sum(trips)")).scalar()
+    own = totals.selectExpr("from_dept AS dept", "trips", "avg_time")
+    return own.withColumn("overall_avg_time", overall)
+
+
+def _totals(rows: DataFrame, by: Sequence[str], count: str, total: str) -> DataFrame:
+    mean = mean_minutes(total, count)
+    return aggregate(rows, [*by, *PAIR], trips=count, total_seconds=total, avg_time=mean)

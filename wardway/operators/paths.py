@@ -9,12 +9,13 @@ than once, so pass a stored table.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardway.functions.numbers import INFINITY
 from wardway.operators import tiles
-from wardway.operators.relational import lookup_join
+from wardway.operators.relational import aggregate, lookup_join
 from wardway.session import materialize, ship_with_tasks, task_count
 
 ship_with_tasks(tiles.__name__)
@@ -23,6 +24,8 @@ ship_with_tasks(tiles.__name__)
 SMALLEST_TILE, LARGEST_TILE, PREFERRED_BLOCKS = 256, 2048, 16
 PIVOTS_PER_PLAN = 4
 
+_INVALID = "count_if(minutes IS NULL OR isnan(minutes) OR minutes < 0)"
+
 
 def both_ways(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each edge and its reverse."""
@@ -36,7 +39,7 @@ def both_ways(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def cheapest_steps(edges: DataFrame, directed: bool = False) -> DataFrame:
     """One row per usable step between two different nodes, at the lowest cost on offer."""
     steps = (edges if directed else both_ways(edges)).where("origin != destination")
-    return steps.groupBy("origin", "destination").agg(F.min("minutes").alias("minutes"))
+    return aggregate(steps, ["origin", "destination"], minutes="min(minutes)")
 
 
 def nodes_of(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,17 +57,15 @@ def all_pairs(
     many edges a hub has. A task holds at most three tiles at a time. The number of steps follows
     from the node count, so nothing has to be checked between them.
     """
-    sizes = _edge_ends(edges).groupBy(*by).agg(
-        F.approx_count_distinct("node").alias("nodes"), _invalid_weights()
-    )
-    largest, invalid = sizes.agg(F.max("nodes"), F.sum("invalid")).first()
+    sizes = aggregate(_edge_ends(edges), by, nodes="approx_count_distinct(node)", invalid=_INVALID)
+    largest, invalid = sizes.selectExpr("max(nodes)", "sum(invalid)").first()
     _require_valid(invalid)
     largest = largest or 1
     tile = tile or min(max(SMALLEST_TILE, math.ceil(largest / PREFERRED_BLOCKS)), LARGEST_TILE)
     most_blocks = math.ceil(largest / tile)
 
     if by and most_blocks > 1:
-        own_blocks = sizes.select(*by, F.ceil(F.col("nodes") / tile).cast("int").alias("blocks"))
+        own_blocks = sizes.selectExpr(*by, f"int(ceil(nodes / {tile:d})) AS blocks")
         edges = lookup_join(edges, own_blocks, by)
     else:
         edges = edges.withColumn("blocks", F.lit(most_blocks))
@@ -74,10 +75,11 @@ def all_pairs(
     for pivot in range(most_blocks):
         if pivot and pivot % PIVOTS_PER_PLAN == 0:
             grid = materialize(grid)
-        in_row, in_column = F.col("i") == pivot, F.col("j") == pivot
-        grid = _relax(grid, graph, pivot, down=in_row & in_column, across=in_row & in_column)
+        corner = f"i = {pivot} AND j = {pivot}"
+        grid = _relax(grid, graph, pivot, down=corner, across=corner)
         if most_blocks > 1:
-            grid = _relax(grid, graph, pivot, down=in_row & ~in_column, across=in_column & ~in_row)
+            in_row, in_column = f"i = {pivot} AND j != i", f"j = {pivot} AND i != j"
+            grid = _relax(grid, graph, pivot, down=in_row, across=in_column)
 
     cells = grid.selectExpr(*by, "origins", "destinations", "posexplode(minutes) AS (at, minutes)")
     return cells.selectExpr(
@@ -94,7 +96,7 @@ def from_sources(edges: DataFrame, sources: DataFrame, directed: bool = False) -
     Each pass extends only the paths that the previous one shortened, and offers to the same node
     are reduced to their minimum before the shuffle, so a hub does not become a hot key.
     """
-    _require_valid(edges.agg(_invalid_weights()).first().invalid)
+    _require_valid(edges.selectExpr(_INVALID).first()[0])
     steps = materialize(cheapest_steps(edges, directed).toDF("destination", "onward", "step"))
     known = frontier = sources.distinct().selectExpr(
         "origin", "origin AS destination", "0D AS minutes"
@@ -104,11 +106,11 @@ def from_sources(edges: DataFrame, sources: DataFrame, directed: bool = False) -
             "origin", "onward AS destination", "minutes + step AS offer"
         )
         best = materialize(
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("origin", "destination")
-            .agg(
-                F.least(F.min("minutes"), F.min("offer")).alias("minutes"),
-                (F.min("offer") < F.coalesce(F.min("minutes"), F.lit(math.inf))).alias("shortened"),
+            aggregate(
+                known.unionByName(offers, allowMissingColumns=True),
+                ["origin", "destination"],
+                shortened=f"min(offer) < coalesce(min(minutes), {INFINITY})",
+                minutes="least(min(minutes), min(offer))",
             )
         )
         known, frontier = best.drop("shortened"), best.where("shortened")
@@ -116,11 +118,7 @@ def from_sources(edges: DataFrame, sources: DataFrame, directed: bool = False) -
 
 
 def _edge_ends(edges: DataFrame) -> DataFrame:
-    return edges.withColumn("node", F.explode(F.array("origin", "destination")))
-
-
-def _invalid_weights() -> Column:
-    return F.expr("count_if(minutes IS NULL OR isnan(minutes) OR minutes < 0) AS invalid")
+    return edges.selectExpr("*", "explode(array(origin, destination)) AS node")
 
 
 def _require_valid(invalid: int | None) -> None:
@@ -134,54 +132,51 @@ def _tile_grid(steps: DataFrame, graph: Sequence[str]) -> DataFrame:
     def block(node: str) -> str:
         return f"int(pmod(xxhash64({node}), blocks))"
 
-    nodes = nodes_of(steps, graph).selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    rows = nodes.selectExpr(*graph, f"{block('node')} AS i", "other AS j", "node AS origin")
-    columns = nodes.selectExpr(*graph, "other AS i", f"{block('node')} AS j", "node AS destination")
+    sides = nodes_of(steps, graph).selectExpr(
+        *graph,
+        "node",
+        f"{block('node')} AS own",
+        "explode(sequence(0, blocks - 1)) AS other",
+    )
+    members = sides.selectExpr(
+        *graph,
+        "stack(2, own, other, node, NULL, other, own, NULL, node) AS (i, j, origin, destination)",
+    )
     filled = steps.selectExpr(
         *graph,
         f"{block('origin')} AS i",
         f"{block('destination')} AS j",
         "struct(origin, destination, double(minutes) AS minutes) AS step",
     )
-    gathered = (
-        rows.unionByName(columns, allowMissingColumns=True)
-        .unionByName(filled, allowMissingColumns=True)
-        .groupBy(*graph, "i", "j")
-        .agg(
-            F.sort_array(F.collect_set("origin")).alias("origins"),
-            F.sort_array(F.collect_set("destination")).alias("destinations"),
-            F.collect_list("step").alias("steps"),
-        )
+    gathered = aggregate(
+        members.unionByName(filled, allowMissingColumns=True),
+        [*graph, "i", "j"],
+        origins="sort_array(collect_set(origin))",
+        destinations="sort_array(collect_set(destination))",
+        steps="collect_list(step)",
     )
     cell = (
         "(array_position(origins, step.origin) - 1) * size(destinations)"
         " + array_position(destinations, step.destination) - 1"
     )
-    return gathered.selectExpr(
+    return gathered.where("size(origins) > 0 AND size(destinations) > 0").selectExpr(
         "* EXCEPT (steps)", f"transform(steps, step -> {cell}) AS cells", "steps.minutes"
     )
 
 
-def _relax(
-    grid: DataFrame, graph: Sequence[str], pivot: int, down: Column, across: Column
-) -> DataFrame:
+def _relax(grid: DataFrame, graph: Sequence[str], pivot: int, down: str, across: str) -> DataFrame:
     """Copy the chosen tiles ``down`` their grid column or ``across`` their row, then update."""
-    i, j = F.col("i"), F.col("j")
-    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-
-    def place(row: Column, column: Column) -> Column:
-        return F.named_struct(F.lit("to_i"), row, F.lit("to_j"), column)
-
-    own = F.array(place(i, j))
-    receivers = F.array_union(
-        F.when(down, F.transform(blocks, lambda row: place(row, j))).otherwise(own),
-        F.when(across, F.transform(blocks, lambda column: place(i, column))).otherwise(own),
-    )
+    to_rows = f"IF({down}, sequence(0, blocks - 1), array(i))"
+    to_columns = f"IF({across}, sequence(0, blocks - 1), array(j))"
+    receivers = f"""array_union(
+        transform({to_rows}, other -> struct(other AS to_i, j AS to_j)),
+        transform({to_columns}, other -> struct(i AS to_i, other AS to_j))
+    )"""
     target = [*graph, "to_i", "to_j"]
     schema = grid.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
     return (
-        grid.select("*", F.inline(receivers))
+        grid.selectExpr("*", f"inline({receivers})")
         .repartition(task_count(grid.sparkSession), *target)
         .groupBy(*target)
         .applyInArrow(lambda group: tiles.relax(group, pivot).cast(arrow_schema), schema)

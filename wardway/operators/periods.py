@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardway.functions.clock import wall_clock
 from wardway.operators.events import REQUEST, select_period
-from wardway.operators.pairs import PAIR, add_totals, pair_totals
+from wardway.operators.pairs import add_totals, pair_totals
 from wardway.operators.trips import assess_requests, trips_by_id
 from wardway.session import materialize
 from wardway.settings import Settings

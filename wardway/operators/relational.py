@@ -4,7 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts a side whose stored or measure
 its threshold; beyond that it shuffles, and adaptive execution splits the hot keys.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +18,37 @@ COPIES_PER_CHUNK = 10_000
 SALTS = 16
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """``groupBy`` and ``agg`` with keys and named measures written in SQL."""
+    named = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
+    return rows.groupBy(*map(F.expr, keys)).agg(*named)
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | None = None, how: str = "left"
 ) -> DataFrame:
-    """Join ``lookup`` to ``rows`` with null keys matching each other, and drop its key columns.
+    """Join ``lookup`` to ``rows`` with null keys matching each other.
 
-    ``on`` lists shared key names or maps those of ``rows`` to those of ``lookup``. A key that the
-    lookup repeats repeats the row.
+    The keys are ``on``, or else all shared column names. A key that the lookup repeats repeats the
+    row.
     """
-    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    hidden = {name: f"_lookup_{name}" for name in keys.values()}
-    matches = " AND ".join(f"{left} <=> {hidden[right]}" for left, right in keys.items())
-    return rows.join(lookup.withColumnsRenamed(hidden), F.expr(matches), how).drop(*hidden.values())
+    keys = on or [name for name in rows.columns if name in lookup.columns]
+    hidden = {name: f"_lookup_{name}" for name in keys}
+    renamed = lookup.toDF(*[hidden.get(name, name) for name in lookup.columns])
+    matches = " AND ".join(f"{name} <=> {alias}" for name, alias in hidden.items())
+    return rows.join(renamed, F.expr(matches), how).drop(*hidden.values())
 
 
 def join_both_ends(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
-    """Left-join ``lookup`` for the origin and again for the destination of each row.
+    """Left-join ``lookup`` for the origin and again for the destination; null matches null.
 
     ``key`` names the column of ``rows`` with ``{end}`` standing for 'from' or 'to'. The lookup's
     other columns arrive prefixed with ``from_`` and ``to_``.
     """
     for end in ("from", "to"):
-        prefixed = lookup.toDF(*[f"{end}_{name}" for name in lookup.columns])
-        rows = lookup_join(rows, prefixed, {key.format(end=end): f"{end}_{lookup_key}"})
+        names = ["_key" if name == lookup_key else f"{end}_{name}" for name in lookup.columns]
+        matches = F.expr(f"{key.format(end=end)} <=> _key")
+        rows = rows.join(lookup.toDF(*names), matches, "left").drop("_key")
     return rows
 
 
@@ -51,13 +59,13 @@ def repeat_rows(
 
     A large count is cut into chunks that are spread over tasks before they are expanded.
     """
-    last = F.col(count) - 1
-    chunks = rows.where(last >= 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(chunk)))
+    chunks = rows.where(f"{count} > 0").selectExpr(
+        "*", f"explode(sequence(0, {count} - 1, {chunk:d})) AS _first"
+    )
+    return chunks.repartition(task_count(rows.sparkSession), *chunks.columns).selectExpr(
+        f"* EXCEPT (_first, {count})",
+        f"explode(sequence(_first, least(_first + {chunk:d}, {count}) - 1)) AS {index}",
     )
-    copies = F.sequence("_first", F.least(F.col("_first") + chunk - 1, last))
-    spread = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
-    return spread.withColumn(index, F.explode(copies)).drop("_first", count)
 
 
 def salted_join(
@@ -68,8 +76,8 @@ def salted_join(
     This is for keys that are hot in the join's output but not in its inputs, which adaptive
     execution cannot see. ``other`` is repeated once per salt.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts:d}) AS _salt")
+    repeated = other.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS _salt")
     return salted.join(repeated, [on, "_salt"]).drop("_salt")
 
 

@@ -18,6 +18,9 @@ def relax(group: pa.Table, pivot: int) -> pa.Table:
     places = list(zip(group["i"].to_pylist(), group["j"].to_pylist()))
     tiles = {place: group.slice(row, 1) for row, place in enumerate(places)}
     i, j = group["to_i"][0].as_py(), group["to_j"][0].as_py()
+    if (i, j) not in tiles:
+        # A block that no node was hashed to has no tiles.
+        return group.slice(0, 0).drop_columns(["to_i", "to_j"])
     own = tiles[i, j].drop_columns(["to_i", "to_j"])
 
     if (pivot, pivot) in tiles:

@@ -5,24 +5,23 @@ the log, and because ``min`` also runs before the shuffle, a request with any nu
 leaves each input partition as a single row. Everything after it works within that row.
 """
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardway.functions.clock import MINUTE, legacy_length, whole_minutes, whole_seconds
 from wardway.functions.numbers import presence_flag
-from wardway.functions.ranking import newest_first, null_flag
+from wardway.functions.ranking import newest_first
 from wardway.operators.events import (
+    OF_COMPLETED_REQUEST,
+    OF_PLAIN_PATIENT_TRIP,
     REQUEST,
     STAGES,
     STATUS,
     TIME,
     TRAVEL_STAGES,
-    of_completed_request,
-    of_plain_patient_trip,
+    has_status,
     timed,
     with_clean_names,
     with_departments,
@@ -42,6 +41,7 @@ OUTCOMES = ("not_completed", "unmapped", "missing_status", "split", "held", "not
 
 # The events of one trip must agree in all of these.
 _DETAILS = [name for name in EXTRACT_COLUMNS if name not in (REQUEST, STATUS, TIME)]
+_MAPPED = "from_dept IS NOT NULL AND to_dept IS NOT NULL"
 
 
 def stage_name(status: str) -> str:
@@ -66,7 +66,15 @@ def latest_per_status(
         for status in statuses
     ]
     ranked = events.withColumn("_event", newest_first(TIME, details))
-    return ranked.groupBy(F.col(REQUEST).alias("order_id"), *by).agg(*newest, *also)
+    return ranked.groupBy(F.expr(f"{REQUEST} AS order_id"), *by).agg(*newest, *also)
+
+
+def latest_events(events: DataFrame) -> DataFrame:
+    """The whole newest row of each request and status, whatever the status is called."""
+    newest = events.groupBy(REQUEST, STATUS).agg(F.min(newest_first(TIME, _DETAILS)).alias("kept"))
+    details = [f"kept.details.{name}" for name in _DETAILS]
+    rows = newest.selectExpr(REQUEST, STATUS, f"kept.at AS {TIME}", *details)
+    return rows.select(EXTRACT_COLUMNS)
 
 
 def pivot_statuses(events: DataFrame) -> DataFrame:
@@ -76,12 +84,12 @@ def pivot_statuses(events: DataFrame) -> DataFrame:
     the newest event of some stage.
     """
     stages = [stage_name(status) for status in STAGES]
-    latest = latest_per_status(events.where(F.col(STATUS).isin(*STAGES)), STAGES, _DETAILS)
-    versions = F.array_distinct(F.array(*[f"{stage}.details" for stage in stages]))
+    latest = latest_per_status(events.where(has_status(*STAGES)), STAGES, _DETAILS)
+    versions = ", ".join(f"{stage}.details" for stage in stages)
     times = [f"IF({stage}.details = version, {stage}.at, NULL) AS {stage}_at" for stage in stages]
     return (
-        latest.withColumn("version", F.explode(versions))
-        .where(F.col("version").isNotNull())
+        latest.selectExpr("*", f"explode(array_distinct(array({versions}))) AS version")
+        .where("version IS NOT NULL")
         .selectExpr("order_id", *[f"version.{name}" for name in _DETAILS], *times)
     )
 
@@ -89,7 +97,7 @@ def pivot_statuses(events: DataFrame) -> DataFrame:
 def model_attributes() -> dict[str, Column]:
     """The mode and the requirements flag of a request, as the duration models expect them."""
     return {
-        "transport_mode": F.coalesce("transport_mode", F.lit(MISSING_MODE)),
+        "transport_mode": F.expr(f"coalesce(transport_mode, '{MISSING_MODE}')"),
         "additional_requirements_flag": presence_flag("additional_requirements"),
     }
 
@@ -106,9 +114,8 @@ def assess_requests(
     The outcome is 'trip' or the first rule the request fails: 'missing_status', 'split' (its
     events disagree), 'held' (postponed, delayed and booked ahead) or 'not_positive'.
     """
-    stages = (*REQUIRED_STAGES, *HOLD_STAGES)
-    placed = with_departments(events.where(_wanted(settings) & timed(*stages)), departments)
-    return _assess(placed.where(_mapped()), settings, by, also)
+    usable = events.where(f"{_wanted(settings)} AND {timed(*REQUIRED_STAGES, *HOLD_STAGES)}")
+    return _assess(with_departments(usable, departments).where(_MAPPED), settings, by, also)
 
 
 def trips_by_id(
@@ -120,21 +127,21 @@ def trips_by_id(
     same span as an integer, which sums exactly in any order.
     """
     assessed = assess_requests(events, departments, settings, by)
-    return assessed.where(F.col("outcome") == "trip").drop("outcome")
+    return assessed.where("outcome = 'trip'").drop("outcome")
 
 
 def request_outcomes(events: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
     """The outcome of every request, including 'not_completed' and 'unmapped' ones."""
-    placed = with_departments(events, departments)
-    usable = _wanted(settings) & _mapped()
-    seen = [F.bool_or(_wanted(settings)).alias("wanted"), F.bool_or(usable).alias("mapped")]
-    assessed = _assess(placed.withColumn(STATUS, F.when(usable, F.col(STATUS))), settings, (), seen)
-    outcome = (
-        F.when(F.col("mapped"), F.col("outcome"))
-        .when(F.col("wanted"), "unmapped")
-        .otherwise("not_completed")
+    usable = f"{_wanted(settings)} AND {_MAPPED}"
+    placed = with_departments(events, departments).withColumn(
+        STATUS, F.expr(f"IF({usable}, {STATUS}, NULL)")
+    )
+    seen = [F.expr(f"any({_wanted(settings)}) AS wanted"), F.expr(f"any({usable}) AS mapped")]
+    return _assess(placed, settings, (), seen).selectExpr(
+        "order_id",
+        "CASE WHEN mapped THEN outcome WHEN wanted THEN 'unmapped' ELSE 'not_completed' END"
+        " AS outcome",
     )
-    return assessed.select("order_id", outcome.alias("outcome"))
 
 
 def open_requests(events: DataFrame) -> DataFrame:
@@ -144,33 +151,48 @@ def open_requests(events: DataFrame) -> DataFrame:
     candidates = materialize(events.where(is_open).select(REQUEST).distinct())
     newest = (
         restrict(events, candidates)
-        .groupBy(F.col(REQUEST).alias("order_id"))
+        .groupBy(F.expr(f"{REQUEST} AS order_id"))
         .agg(F.min(newest_first(TIME, details))["details"].alias("details"))
     )
-    latest = newest.select("order_id", *[f"details.{name}" for name in details])
+    latest = newest.selectExpr("order_id", *[f"details.{name}" for name in details])
     return latest.where(is_open).withColumns(model_attributes())
 
 
 def trips_by_name(events: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
     """One row per one-way patient trip, in whole minutes, with departments found by name."""
-    named = with_clean_names(events.where(of_plain_patient_trip()), settings).withColumnsRenamed(
+    travelled = travelled_by_name(events, departments, settings)
+    return with_whole_lengths(travelled, F.lit(settings.legacy_units))
+
+
+def travelled_by_name(events: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
+    """One-way patient requests whose three travel events agree and name known locations."""
+    named = with_clean_names(events.where(OF_PLAIN_PATIENT_TRIP), settings).withColumnsRenamed(
         {"transport_from_location": "from_location", "transport_to_location": "to_location"}
     )
     details = ["from_location", "to_location", "transporter_id"]
     agreeing = latest_per_status(named, TRAVEL_STAGES, details).where(
-        _all(_agrees(status, settings) for status in TRAVEL_STAGES)
+        _agree(TRAVEL_STAGES, details, settings)
     )
-    length = legacy_length if settings.legacy_units else whole_minutes
-    first_leg = length("acknowledged_at", "in_progress_at")
-    second_leg = length("in_progress_at", "completed_at")
-    lengths = {
-        "ack_to_ip": first_leg,
-        "ip_to_completed": second_leg,
-        "duration": first_leg + second_leg,
-        "duration_seconds": (first_leg + second_leg) * MINUTE,
+    requests = _flatten(agreeing, TRAVEL_STAGES, details)
+    return join_both_ends(requests, departments, "{end}_location", "loc").where(_MAPPED)
+
+
+def with_whole_lengths(requests: DataFrame, legacy: Column) -> DataFrame:
+    """Measure both legs in whole minutes, or ``legacy`` units, and keep the positive totals."""
+
+    def length(start: str, end: str) -> Column:
+        return F.when(legacy, legacy_length(start, end)).otherwise(whole_minutes(start, end))
+
+    legs = {
+        "ack_to_ip": length("acknowledged_at", "in_progress_at"),
+        "ip_to_completed": length("in_progress_at", "completed_at"),
     }
-    trips = _flatten(agreeing, TRAVEL_STAGES, details).withColumns(lengths).where("duration > 0")
-    return join_both_ends(trips, departments, "{end}_location", "loc").where(_mapped())
+    total = "(ack_to_ip + ip_to_completed)"
+    return (
+        requests.withColumns(legs)
+        .selectExpr("*", f"{total} AS duration", f"{total} * {MINUTE} AS duration_seconds")
+        .where("duration > 0")
+    )
 
 
 def _assess(
@@ -178,70 +200,62 @@ def _assess(
 ) -> DataFrame:
     details = [*_DETAILS, "from_dept", "to_dept"]
     latest = latest_per_status(placed, (*REQUIRED_STAGES, *HOLD_STAGES), details, by, also)
-    first_leg = whole_seconds("acknowledged.at", "in_progress.at")
-    second_leg = whole_seconds("in_progress.at", "completed.at")
-    holds = sum(
-        (_has_time(status) & _agrees(status, settings)).cast("int") for status in HOLD_STAGES
+    holds = " + ".join(
+        f"int({stage}.at IS NOT NULL AND {stage}.details <=> completed.details)"
+        for stage in map(stage_name, HOLD_STAGES)
     )
-    outcome = (
-        F.when(~_all(map(_has_time, REQUIRED_STAGES)), "missing_status")
-        .when(~_all(_agrees(status, settings) for status in REQUIRED_STAGES), "split")
-        .when(holds >= (1 if settings.drop_any_hold else len(HOLD_STAGES)), "held")
-        .when(first_leg + second_leg <= 0, "not_positive")
-        .otherwise("trip")
-    )
-    measured = latest.withColumns(
-        {
-            "outcome": outcome,
-            "holds": holds,
-            "ack_to_ip": first_leg / MINUTE,
-            "ip_to_completed": second_leg / MINUTE,
-            "duration": first_leg / MINUTE + second_leg / MINUTE,
-            "duration_seconds": first_leg + second_leg,
-            "hour_assigned": F.hour("assigned.at"),
-            "day_assigned": F.dayofweek("assigned.at"),
-        }
+    agreed = _agree(REQUIRED_STAGES, details, settings)
+    flat = _flatten(latest, REQUIRED_STAGES, details, f"{holds} AS holds", f"{agreed} AS agreed")
+    legs = {
+        "first_leg": whole_seconds("acknowledged_at", "in_progress_at"),
+        "second_leg": whole_seconds("in_progress_at", "completed_at"),
+    }
+    return flat.withColumns(legs | model_attributes()).selectExpr(
+        "* EXCEPT (agreed, first_leg, second_leg)",
+        f"first_leg / {MINUTE} AS ack_to_ip",
+        f"second_leg / {MINUTE} AS ip_to_completed",
+        f"first_leg / {MINUTE} + second_leg / {MINUTE} AS duration",
+        "first_leg + second_leg AS duration_seconds",
+        "hour(assigned_at) AS hour_assigned",
+        "dayofweek(assigned_at) AS day_assigned",
+        f"""CASE
+            WHEN assigned_at IS NULL OR first_leg + second_leg IS NULL THEN 'missing_status'
+            WHEN NOT agreed THEN 'split'
+            WHEN holds >= {1 if settings.drop_any_hold else len(HOLD_STAGES)} THEN 'held'
+            WHEN first_leg + second_leg <= 0 THEN 'not_positive'
+            ELSE 'trip'
+        END AS outcome""",
     )
-    return _flatten(measured, REQUIRED_STAGES, details).withColumns(model_attributes())
 
 
-def _flatten(latest: DataFrame, statuses: Sequence[str], details: Sequence[str]) -> DataFrame:
+def _flatten(
+    latest: DataFrame, statuses: Sequence[str], details: Sequence[str], *derived: str
+) -> DataFrame:
     """Replace the event structs by the times of ``statuses`` and the completion's details."""
     structs = set(map(stage_name, STAGES))
     return latest.selectExpr(
         *[name for name in latest.columns if name not in structs and name not in details],
         *[f"{stage}.at AS {stage}_at" for stage in map(stage_name, statuses)],
         *[f"completed.details.{name}" for name in details],
+        *derived,
     )
 
 
-def _wanted(settings: Settings) -> Column:
-    wanted = of_completed_request()
+def _wanted(settings: Settings) -> str:
+    conditions = [OF_COMPLETED_REQUEST]
     if settings.patients_only:
-        wanted &= F.col("transport_type") == "Patient"
+        conditions.append("transport_type = 'Patient'")
     if settings.one_way_only:
-        wanted &= F.isnull("round_trip_yn")
-    return wanted
-
-
-def _mapped() -> Column:
-    return F.col("from_dept").isNotNull() & F.col("to_dept").isNotNull()
+        conditions.append("round_trip_yn IS NULL")
+    return " AND ".join(conditions)
 
 
-def _has_time(status: str) -> Column:
-    return F.col(f"{stage_name(status)}.at").isNotNull()
-
-
-def _agrees(status: str, settings: Settings) -> Column:
-    """Whether the status's event has the same details as the completion, nulls being equal."""
-    if status == "Completed":
-        return F.lit(True)
-    own, final = F.col(f"{stage_name(status)}.details"), F.col("completed.details")
+def _agree(statuses: Sequence[str], details: Sequence[str], settings: Settings) -> str:
+    """SQL for whether these statuses' events have the completion's details, nulls being equal."""
+    compared = ["details"]
     if settings.keep_handovers:
-        worker = ("transporter_id", null_flag("transporter_id"))
-        own, final = own.dropFields(*worker), final.dropFields(*worker)
-    return own.eqNullSafe(final)
-
-
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+        compared = [f"details.{name}" for name in details if name != "transporter_id"]
+    stages = [stage_name(status) for status in statuses if status != "Completed"]
+    return " AND ".join(
+        f"{stage}.{part} <=> completed.{part}" for stage in stages for part in compared
+    )

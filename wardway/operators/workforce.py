@@ -62,14 +62,13 @@ def repositioning(trips: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def daily_workload(trips: DataFrame) -> DataFrame:
     """Trips, busy minutes and utilisation per transporter and day. Overlaps count once."""
-    ordered = with_earlier(_worked(trips), _WORK_DAY, _SEQUENCE, F.max, "completed_at", "busy_until")
-    newly_busy = exact_seconds(
-        F.greatest("acknowledged_at", "busy_until"), F.greatest("completed_at", "busy_until")
-    )
-    span = exact_seconds(F.min("acknowledged_at"), F.max("completed_at"))
+    ordered = with_earlier(_worked(trips), _WORK_DAY, _SEQUENCE, F.max, "completed_at", "until")
+    # A trip adds only the part of it that lies after the end of all earlier ones.
+    added = exact_seconds("greatest(acknowledged_at, until)", "greatest(completed_at, until)")
+    span = exact_seconds("min(acknowledged_at)", "max(completed_at)")
     days = ordered.groupBy(_WORK_DAY).agg(
         F.count("*").alias("trips"),
-        (F.sum(newly_busy).cast("double") / MINUTE).alias("busy_minutes"),
+        (F.sum(added).cast("double") / MINUTE).alias("busy_minutes"),
         (span.cast("double") / MINUTE).alias("span_minutes"),
     )
     return days.withColumn("utilisation", F.col("busy_minutes") / F.col("span_minutes"))

@@ -11,11 +11,13 @@ from wardway.sources.tables import Inputs, read_rule_matrix, read_table
 
 
 class Loader:
-    """Builds the common DataFrames of one job from its inputs and settings."""
+    """Builds the common DataFrames of one job. Tables given by keyword replace its inputs."""
 
-    def __init__(self, spark: SparkSession, inputs: Inputs | str, settings: Settings):
+    def __init__(
+        self, spark: SparkSession, inputs: Inputs | str, settings: Settings, **tables: DataFrame
+    ):
         self.spark, self.inputs, self.settings = spark, inputs, settings
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = tables
 
     def table(self, name: str) -> DataFrame:
         """An input table. Its files are listed and its schema is checked once per job."""

@@ -1,4 +1,4 @@
-"""Jobs that train and judge models of trip duration on top of the pair estimates."""
+"""Jobs that train and assess models of trip duration on top of the pair estimates."""
 
 import logging
 from dataclasses import asdict, dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardway.models import evaluation, features, forest, pruning
-from wardway.models.features import ESTIMATE, FEATURES, LABEL, PREDICTORS, Recipe, is_complete
+from wardway.models.features import ESTIMATE, FEATURES, IS_COMPLETE, LABEL, PREDICTORS, Recipe
 from wardway.models.linear import LinearModel
 from wardway.models.tree import Tree, TreeLimits, grow_tree
 from wardway.operators import trips
@@ -55,12 +55,12 @@ class Study:
     @property
     def train(self) -> DataFrame:
         """The complete training rows."""
-        return self.rows.where(F.col("is_train") & is_complete())
+        return self.rows.where(f"is_train AND {IS_COMPLETE}")
 
     @property
     def test(self) -> DataFrame:
         """All test rows."""
-        return self.rows.where(~F.col("is_train"))
+        return self.rows.where("NOT is_train")
 
     def fit_linear(self) -> LinearModel:
         """Fit the linear model."""
@@ -93,6 +93,15 @@ def category_levels(
     return features.category_levels(train)
 
 
+def dummy_encoded_trips(
+    spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
+) -> DataFrame:
+    """Encode mode and source in all their indicator columns, for trying out further features."""
+    stored = Loader(spark, inputs, settings).stored_trips(*features.BASELINES)
+    rows = stored.withColumn("is_train", features.is_train(settings))
+    return features.dummy_encode(rows, features.category_levels(rows.where("is_train")))
+
+
 def feature_recipe(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -214,7 +223,7 @@ def forest_predictions(
 ) -> DataFrame:
     """Predict test trips with a random forest that also sees the hour and weekday."""
     study = Study.prepare(spark, inputs, settings)
-    test, columns = study.test.where(is_complete()), [*FEATURES, *CLOCK_COLUMNS]
+    test, columns = study.test.where(IS_COMPLETE), [*FEATURES, *CLOCK_COLUMNS]
     scored = forest.forest_predictions(study.train, test, LABEL, columns, settings.seed)
     error = F.abs(F.col("preds_forest") - F.col(LABEL))
     return scored.select("order_id", LABEL, "preds_forest", error.alias("error_forest"))
@@ -249,13 +258,12 @@ def min_trips_sweep(
 
 def save_duration_model(
     spark: SparkSession, inputs: Inputs | str, model_dir: str, settings: Settings = BY_ID
-) -> DataFrame:
-    """Fit and save what scoring needs: estimates, recipe and linear model. Returns the estimates."""
+) -> None:
+    """Fit and save what scoring needs: the estimates, the recipe and the linear model."""
     study = Study.prepare(spark, inputs, settings)
     fitted = {"recipe": asdict(study.recipe), "linear": asdict(study.fit_linear())}
-    saved = sinks.write_table(study.estimates, model_dir, SAVED_ESTIMATES)
+    sinks.write_table(study.estimates, model_dir, SAVED_ESTIMATES)
     sinks.write_document(spark, fitted, model_dir, SAVED_MODEL)
-    return saved
 
 
 def score_with_saved_model(
@@ -268,7 +276,7 @@ def score_with_saved_model(
     load = Loader(spark, inputs, settings)
     waiting = trips.open_requests(load.table("transport_events").where(in_region(settings)))
     known = with_departments(waiting, load.department_by_id()).join(estimates, PAIR, "left")
-    predicted = F.when(is_complete(), model.prediction()).alias("predicted_duration")
+    predicted = F.when(F.expr(IS_COMPLETE), model.prediction()).alias("predicted_duration")
     prepared = recipe.apply(known.withColumn(ESTIMATE, F.col("estimate")))
     return prepared.select("order_id", *PAIR, "estimate", predicted)
 
@@ -290,5 +298,5 @@ def _frame(
 ) -> tuple[DataFrame, DataFrame]:
     load = Loader(spark, inputs, settings)
     stored = load.stored_trips(*_TRIP_COLUMNS)
-    estimates = finite_estimates(load.estimates(stored))
+    estimates = materialize(finite_estimates(load.estimates(stored)))
     return estimates, features.model_frame(stored, estimates, settings)

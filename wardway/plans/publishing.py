@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wardway.operators import estimates, lookups, pairs, periods, trips
 from wardway.operators.pairs import PAIR
+from wardway.operators.relational import aggregate
 from wardway.plans import ingest
 from wardway.plans.loading import Loader
 from wardway.session import materialize, side_by_side
 from wardway.settings import BY_ID, BY_NAME, Settings
-from wardway.sources import folders, incremental, sinks
+from wardway.sources import folders, incremental, schemas, sinks
 from wardway.sources.tables import Inputs
 
 FLAT_FILE = "predicted_transit_times"
@@ -42,11 +43,44 @@ def estimates_by_id(
     This is the main job. It writes ``predicted_transit_times <run date>.csv``; a rerun replaces
     that date's file and no other.
     """
-    table = materialize(_labelled_estimates(Loader(spark, inputs, settings)))
+    load = Loader(spark, inputs, settings)
+    table = materialize(_labelled_estimates(load, load.rules()))
     sinks.write_dated_csv(table, sinks.output_folder(spark, output_dir), FLAT_FILE, run_date)
     return table
 
 
+def estimates_from_mapping_workbook(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    settings: Settings = BY_ID,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    file_name: str | None = None,
+) -> DataFrame:
+    """Publish the id-based estimates with units and rules taken from one mapping workbook.
+
+    Without a ``file_name`` it uses the last workbook by name that has both sheets, so that a new
+    draft of the hand-kept sheets takes effect as soon as it is saved.
+    """
+    folder, run_date = sinks.output_folder(spark, output_dir), run_date or date.today()
+    loaded = folders.join(folder, sinks.dated_name("loaded", run_date))
+    loads = [ingest.dept_sheet_load, ingest.rule_sheet_load]
+    units, rules = side_by_side(spark, lambda job: job(spark, inputs, loaded), loads)
+    usable = units.select("file_name").intersect(rules.select("file_name"))
+    if file_name is not None:
+        usable = usable.where(F.col("file_name") == file_name)
+    chosen = usable.agg(F.max("file_name")).first()[0]
+    if chosen is None:
+        raise LookupError(f"found no {file_name or 'mapping workbook'} with both sheets readable")
+    units = units.where(F.col("file_name") == chosen).select(schemas.DEPT_UNITS.names)
+    rules = rules.where(F.col("file_name") == chosen).select("from_unit", "to_unit", "final_dest")
+
+    load = Loader(spark, inputs, settings, dept_units=units)
+    table = materialize(_labelled_estimates(load, rules))
+    sinks.write_dated_csv(table, folder, FLAT_FILE, run_date)
+    return table
+
+
 def estimates_csv_export(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -58,7 +92,8 @@ def estimates_csv_export(
 
     A ``run_date`` of None means today.
     """
-    table = _labelled_estimates(Loader(spark, inputs, settings))
+    load = Loader(spark, inputs, settings)
+    table = _labelled_estimates(load, load.rules())
     path = sinks.write_dated_csv(table, sinks.output_folder(spark, output_dir), FLAT_FILE, run_date)
     return sinks.read_csv_text(spark, path, table.columns)
 
@@ -92,17 +127,35 @@ def estimates_from_snapshots(
     """
     folder, run_date = sinks.output_folder(spark, output_dir), run_date or date.today()
     loaded = folders.join(folder, sinks.dated_name("loaded", run_date))
-    snapshots, hierarchy = side_by_side(
-        spark,
-        lambda job: job(spark, inputs, loaded),
-        [ingest.snapshot_workbook_load, ingest.hierarchy_csv_load],
-    )
+    loads = [ingest.snapshot_workbook_load, ingest.hierarchy_csv_load]
+    snapshots, hierarchy = side_by_side(spark, lambda job: job(spark, inputs, loaded), loads)
     events = snapshots.dropna(subset="transport_request_id")
     departments = lookups.department_by_name(hierarchy, settings)
     named_trips = trips.trips_by_name(events, departments, settings)
     return _publish_named(named_trips, settings, folder, run_date)
 
 
+def legacy_estimate_drift(
+    spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
+) -> DataFrame:
+    """Set each name-based estimate beside the one that the ``legacy_units`` arithmetic gives.
+
+    This lets a site that switches over reproduce its old table and see which pairs move. An
+    estimate is null where its arithmetic leaves one of the departments without supported pairs.
+    """
+    load = Loader(spark, inputs, settings)
+    travelled = trips.travelled_by_name(load.events(), load.department_by_name(), settings)
+    both = travelled.selectExpr("*", "explode(array(false, true)) AS legacy")
+    measured = trips.with_whole_lengths(both, F.col("legacy"))
+    totals = materialize(pairs.pair_totals(measured, ["legacy"]))
+    return aggregate(
+        estimates.estimate_pairs(totals, settings, ["legacy"]),
+        PAIR,
+        transit_time_pred="max(estimate) FILTER (WHERE NOT legacy)",
+        legacy_transit_time_pred="max(estimate) FILTER (WHERE legacy)",
+    )
+
+
 def estimates_all_regions(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -183,8 +236,8 @@ def estimate_table_merge(
     )
 
 
-def _labelled_estimates(load: Loader) -> DataFrame:
-    units, rules = load.table("dept_units"), load.rules()
+def _labelled_estimates(load: Loader, rules: DataFrame) -> DataFrame:
+    units = load.table("dept_units")
     return estimates.label_estimates(load.estimates(load.trips()), units, rules, load.settings)
 
 

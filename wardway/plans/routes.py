@@ -52,7 +52,7 @@ def route_quantiles_approx(
 def route_asymmetry(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
-    """Compare the two directions of each route, to judge whether paths may ignore direction."""
+    """Compare the two directions of each route, to show whether paths may ignore direction."""
     totals = pairs.pair_totals(Loader(spark, inputs, settings).trips())
     return pairs.compare_directions(totals, settings)
 

@@ -74,6 +74,13 @@ def trips_by_name(
     )
 
 
+def latest_status_events(
+    spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
+) -> DataFrame:
+    """Compact the log to the newest event of each request and status."""
+    return trips.latest_events(Loader(spark, inputs, settings).events())
+
+
 def status_pivot(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:

@@ -114,6 +114,8 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     Raises:
         SchemaError: A declared column is absent. Reading it as nulls would publish wrong results.
     """
+    if df.schema == schema:
+        return df
     present = {name.lower(): name for name in df.columns}
     missing = [name for name in schema.names if name.lower() not in present]
     if missing:

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -78,7 +78,7 @@ def dated_name(prefix: str, run_date: date | None) -> str:
 def write_dated_csv(df: DataFrame, folder: str, prefix: str, run_date: date | None = None) -> str:
     """Write ``df`` as UTF-8 CSV parts with headers into ``folder/<prefix> <date>.csv``."""
     path = folders.join(folder, dated_name(prefix, run_date) + ".csv")
-    texts = df.select([_csv_text(field).alias(field.name) for field in df.schema])
+    texts = df.selectExpr(*map(_csv_text, df.schema))
     replacing(texts).options(**_CSV_DIALECT).csv(path)
     log.info("wrote %s", path)
     return path
@@ -91,11 +91,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return reader.schema(schema).csv(path).fillna("")
 
 
-def _csv_text(field: StructField) -> Column:
-    value = F.col(field.name)
-    text = value.cast("string")
+def _csv_text(field: StructField) -> str:
+    text = f"string({field.name})"
     if field.dataType == DoubleType():
-        # Going through a decimal keeps large and small numbers out of exponent form.
-        digits = F.regexp_replace(value.try_cast("decimal(38,15)").cast("string"), r"\.?0+$", "")
-        text = F.coalesce(digits, F.replace(text, F.lit("Infinity"), F.lit(CSV_INFINITY)))
-    return F.coalesce(text, F.lit(CSV_NULL))
+        # Numbers that would print with an exponent go through a decimal instead.
+        digits = f"IF(contains({text}, 'E'), string(CAST({field.name} AS decimal(38,15))), {text})"
+        trimmed = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {digits}))"
+        text = f"replace({trimmed}, 'Infinity', '{CSV_INFINITY}')"
+    return f"coalesce({text}, '{CSV_NULL}') AS {field.name}"

@@ -66,7 +66,7 @@ def sheet_rows(files: DataFrame, schema: StructType, sheet: str | None = None) -
 def matrix_cells(files: DataFrame, sheet: str, cell_range: str) -> DataFrame:
     """The cells of a labelled matrix in every file, empty ones included.
 
-    ``cell_range``, such as 'A2:M14', takes in the row of column labels and the column of row labels.
+    ``cell_range``, such as 'A2:M14', includes the labels along the top and down the left side.
 
     Returns:
         ``file_name``, ``cell_ref``, ``row_label``, ``column_label``, ``text`` and ``problem``.

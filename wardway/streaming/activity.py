@@ -73,7 +73,7 @@ def stream_transporter_shifts(
     folder = folders.join(sinks.output_folder(spark, output_dir), "transporter_shifts")
     worked = (
         read_events(spark, inputs, pace)
-        .where(timed(*TRAVEL_STAGES) & F.col("transporter_id").isNotNull())
+        .where(f"{timed(*TRAVEL_STAGES)} AND transporter_id IS NOT NULL")
         .select(F.to_date(TIME).alias("day"), "transporter_id", TIME, REQUEST)
     )
     marks = DistinctTable(spark, folders.join(folder, "marks"), worked.schema, ["day", REQUEST])

@@ -74,8 +74,8 @@ def stream_pair_stats(
         counted.replace(batch, old, new)
 
     follow(requests, folder, pace, handle)
-    supported = pairs.supported(settings).alias("supported")
-    return totals.read().select(*PAIR, "trips", "avg_time", supported)
+    supported = f"{pairs.supported(settings)} AS supported"
+    return totals.read().selectExpr(*PAIR, "trips", "avg_time", supported)
 
 
 def _assessed_requests(

@@ -79,10 +79,10 @@ def stream_completion_forecast(
         sinks.write_table(finite_estimates(load.estimates(load.trips())), folder, "estimates")
     estimates = spark.read.parquet(folders.join(folder, "estimates"))
 
-    events = read_events(spark, inputs, pace).where(in_region(settings) & timed("Acknowledged"))
+    events = read_events(spark, inputs, pace).where(in_region(settings))
     expected = F.col(TIME) + seconds(F.round(F.col("estimate") * MINUTE).cast("long"))
     forecasts = (
-        with_departments(events, load.department_by_id())
+        with_departments(events.where(timed("Acknowledged")), load.department_by_id())
         .join(estimates, PAIR, "left")
         .select(
             F.col(REQUEST).alias("order_id"),
@@ -128,7 +128,7 @@ def stream_overdue_requests(
             return
         if then is not None:
             ran_out = F.col(TIME).between(wall_clock(then - allowed), wall_clock(now - allowed))
-            fresh = fresh.union(marks.read(batch).where(timed("Acknowledged") & ran_out))
+            fresh = fresh.union(marks.read(batch).where(timed("Acknowledged")).where(ran_out))
         touched = materialize(fresh.select("order_id").distinct())
         overdue = overdue_acknowledgements(restrict(marks.read(), touched), now, allowed)
         alerts.replace(batch, alerts.read(among=touched), overdue)

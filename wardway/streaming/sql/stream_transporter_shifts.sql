@@ -6,7 +6,8 @@ WITH gaps AS (
   WHERE transporter_id IS NOT NULL AND moment IS NOT NULL
     AND assignment_status IN ('Acknowledged', 'In Progress', 'Completed')
 ), numbered AS (
-  SELECT *, count(*) FILTER (opens_shift) OVER (PARTITION BY transporter_id ORDER BY moment) AS shift
+  SELECT *,
+    count(*) FILTER (opens_shift) OVER (PARTITION BY transporter_id ORDER BY moment) AS shift
   FROM gaps
 )
 SELECT transporter_id, min(moment) AS shift_start, max(moment) AS shift_end,
