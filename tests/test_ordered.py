@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MANY_SLICES, assert_same_rows, configured, rows_of
 from wardway.operators import ordered
-from wardway.operators.relational import lookup_join, repeat_rows, restrict, small_table
+from wardway.operators.relational import lookup_join, narrow_to, repeat_rows, restrict, small_table
 
 
 @pytest.fixture(autouse=True)
@@ -79,3 +79,9 @@ def test_lookup_join_matches_nulls_and_multiplies_by_repeated_keys(spark):
 def test_restrict_keeps_exactly_the_given_keys(spark, rows, keys):
     found = restrict(rows, small_table(spark, [(key,) for key in keys * 2], "key string"))
     assert_same_rows(rows_of(found), [row for row in rows_of(rows) if row[0] in keys])
+
+
+@pytest.mark.parametrize("most_ids, kept", [(2, [3, 6]), (1, [3, 4, 5, 6])])
+def test_too_many_ids_narrow_by_range_instead_of_being_broadcast(spark, most_ids, kept):
+    found = narrow_to(spark.range(10), small_table(spark, [(3,), (6,)], "id bigint"), most_ids)
+    assert sorted(row.id for row in found.collect()) == kept

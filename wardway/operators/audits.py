@@ -9,60 +9,66 @@ from wardway.operators.events import (
     OF_COMPLETED_REQUEST,
     REQUEST,
     STAGES,
-    STATUS,
     TIME,
     TRAVEL_STAGES,
+    has_status,
     timed,
     with_departments,
 )
 from wardway.operators.ordered import with_neighbours
 from wardway.operators.pairs import PAIR
-from wardway.operators.relational import lookup_join, repeat_rows
+from wardway.operators.relational import aggregate, repeat_rows
 from wardway.operators.trips import OUTCOMES, latest_per_status
 from wardway.session import materialize
 from wardway.settings import Settings
 from wardway.sources.schemas import EVENT_COLUMNS
 
 
-def classify_events(log: DataFrame, locations: DataFrame) -> DataFrame:
-    """The first load of each distinct event, with its number of ``copies`` and its ``outcome``."""
-    distinct = log.groupBy(EVENT_COLUMNS).agg(
-        F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies")
-    )
+def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every row of the log with its ``outcome``: 'accepted', or the first reason against it."""
     known = locations.selectExpr("location_id AS loc", "true AS known").dropna().distinct()
-    outcome = (
-        F.when(F.isnull(STATUS) | ~F.col(STATUS).isin(*STAGES), "bad_status")
-        .when(F.isnull(TIME) | F.isnull("transport_date"), "no_time")
-        .when(F.isnull("region_name"), "no_region")
-        .when(F.isnull("from_known") | F.isnull("to_known"), "unknown_location")
-        .otherwise("accepted")
-    )
-    return with_departments(distinct, known).select(*distinct.columns, outcome.alias("outcome"))
-
-
-def repeated_rows(log: DataFrame, classified: DataFrame) -> DataFrame:
-    """The rows of the log beyond the one per event that ``classify_events`` kept.
-
-    Copies are counted per load before they are shuffled and are written out again in chunks, so an
-    event that was loaded a billion times burdens no single task.
+    outcome = f"""CASE
+        WHEN is_repeat THEN 'repeat'
+        WHEN ({has_status(*STAGES)}) IS NOT TRUE THEN 'bad_status'
+        WHEN {TIME} IS NULL OR transport_date IS NULL THEN 'no_time'
+        WHEN region_name IS NULL THEN 'no_region'
+        WHEN from_known AND to_known THEN 'accepted'
+        ELSE 'unknown_location'
+    END"""
+    placed = with_departments(mark_repeats(log), known)
+    return placed.selectExpr(*log.columns, f"{outcome} AS outcome")
+
+
+def mark_repeats(log: DataFrame) -> DataFrame:
+    """Add ``is_repeat``, which is false for just one copy of each event, from its earliest load.
+
+    A row whose hash occurs once is no repeat, so only the few others are compared in full. Their
+    copies are counted per load before the shuffle and written out again in chunks; an event that
+    was loaded a billion times burdens no single task.
     """
-    repeated = classified.where("copies > 1").selectExpr(*EVENT_COLUMNS, "loaded_at AS kept_load")
-    suspects = log.join(repeated.select(REQUEST).distinct(), REQUEST, "left_semi")
-    loads = lookup_join(suspects.groupBy(log.columns).count(), repeated, EVENT_COLUMNS, "inner")
-    surplus = loads.selectExpr(*log.columns, "count - int(loaded_at <=> kept_load) AS surplus")
-    return repeat_rows(surplus, "surplus", "copy").drop("copy")
+    event = ", ".join(EVENT_COLUMNS)
+    hashed = log.selectExpr("*", f"xxhash64({event}) AS digest")
+    shared = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    suspects = hashed.join(shared, "digest", "left_semi")
+    loads = materialize(
+        aggregate(suspects, [f"struct({event}) AS event", "loaded_at"], copies="count(*)")
+    )
+    first_loads = aggregate(loads, ["event"], first_load="min(loaded_at)")
+    compared = repeat_rows(loads.join(first_loads, "event"), "copies", "copy").selectExpr(
+        "event.*", "loaded_at", "copy > 0 OR NOT loaded_at <=> first_load AS is_repeat"
+    )
+    single = hashed.join(shared, "digest", "left_anti")
+    return single.selectExpr(*log.columns, "false AS is_repeat").unionByName(compared)
 
 
 def completeness(rows: DataFrame) -> DataFrame:
     """How many rows have a value, for each column, from a single pass."""
-    filled = F.array(*[F.count(name) for name in rows.columns])
-    counts = rows.agg(F.count("*").alias("total_rows"), filled.alias("filled"))
-    by_column = F.explode(F.map_from_arrays(F.lit(rows.columns), "filled"))
-    return counts.select(by_column.alias("column_name", "filled_rows"), "total_rows").select(
-        "column_name",
-        "total_rows",
-        "filled_rows",
-        F.try_divide("filled_rows", "total_rows").alias("filled_share"),
+    filled = ", ".join(f"'{name}', count({name})" for name in rows.columns)
+    return (
+        rows.selectExpr("count(*) AS total_rows", f"map({filled}) AS filled")
+        .selectExpr("total_rows", "explode(filled) AS (column_name, filled_rows)")
+        .select("column_name", "total_rows", "filled_rows")
+        .withColumn("filled_share", F.try_divide("filled_rows", "total_rows"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardway.functions.names import clean_name
 from wardway.functions.numbers import presence_flag
-from wardway.operators.relational import join_both_ends, lookup_join
+from wardway.operators.relational import distinct_rows, join_both_ends, lookup_join
 from wardway.settings import Settings
 from wardway.sources.schemas import EXTRACT_COLUMNS, SNAPSHOT_COLUMNS
 
@@ -81,7 +81,7 @@ def enrich_by_id(events: DataFrame, location_map: DataFrame, rules: DataFrame) -
     them after the join but keeps the descriptions out of the shuffle.
     """
     places = location_map.select("loc", "dept", "loc_desc", "dept_desc", "unit").distinct()
-    placed = with_departments(events.select(EXTRACT_COLUMNS).distinct(), places)
+    placed = with_departments(distinct_rows(events.selectExpr(*EXTRACT_COLUMNS)), places)
     known = [f"{name} IS NOT NULL" for name in ("from_dept", "to_dept", "from_unit", "to_unit")]
     eligible = " AND ".join([OF_COMPLETED_REQUEST, f"{STATUS} != 'Pending'", *known])
     return (
@@ -93,7 +93,7 @@ def enrich_by_id(events: DataFrame, location_map: DataFrame, rules: DataFrame) -
 
 def enrich_by_name(events: DataFrame, location_map: DataFrame, settings: Settings) -> DataFrame:
     """Distinct events with cleaned names, every matching department and an ``eligible`` mark."""
-    cleaned = with_clean_names(events.select(SNAPSHOT_COLUMNS), settings).distinct()
+    cleaned = distinct_rows(with_clean_names(events.selectExpr(*SNAPSHOT_COLUMNS), settings))
     marks = {
         "addl_requirements_flag": presence_flag("additional_requirements"),
         "eligible": F.expr(f"({OF_PLAIN_PATIENT_TRIP}) IS TRUE"),

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardway.functions.clock import MINUTE, floor_time, seconds
+from wardway.functions.clock import DAY, MINUTE, floor_time, seconds
 from wardway.operators import assignment
 from wardway.operators.ordered import with_position
 from wardway.operators.relational import repeat_rows
@@ -34,10 +34,12 @@ def match_transporters(trips: DataFrame, estimates: DataFrame, slot_minutes: int
     """Make the most matches possible in each slot, and among those the cheapest.
 
     A trip offers its transporter, at ``end_dept``, in the slot of its completion. It demands one,
-    at ``from_dept``, from the slot before its acknowledgement. ``estimates`` holds the finite
-    estimates, to one decimal; other pairs cannot be matched.
+    at ``from_dept``, from the slot before its acknowledgement. ``estimates`` is a stored table of
+    the finite estimates, to one decimal; other pairs cannot be matched.
     """
     length = slot_minutes * MINUTE
+    if length <= 0 or DAY % length:
+        raise ValueError("slots must divide the day evenly")
     slots = {
         "freed": floor_time("completed_at", length),
         "needed": floor_time("acknowledged_at", length) - seconds(length),
@@ -109,5 +111,6 @@ def _chosen_pairs(queue: DataFrame, flows: DataFrame) -> DataFrame:
     positions = repeat_rows(flows, "matches", "nth").selectExpr(
         "first_offer + nth AS offer", "first_demand + nth AS demand", "tenths / 10 AS minutes"
     )
-    paired = positions.join(offers, "offer").join(demands, "demand")
+    # The positions grow with the trips, though Spark would guess their size from the few flows.
+    paired = positions.join(offers.hint("merge"), "offer").join(demands.hint("merge"), "demand")
     return paired.select(*offers.columns[1:], *demands.columns[1:], "minutes")

@@ -4,6 +4,7 @@ All of these read ``edges`` more than once, so pass a stored table.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ def number_nodes(edges: DataFrame) -> DataFrame:
     return with_position(paths.nodes_of(edges).toDF("dept"), ["dept"], "node")
 
 
-def reachable(edges: DataFrame, by: tuple[str, ...] = (), directed: bool = False) -> DataFrame:
-    """The pairs that a path connects, with its length."""
+def reachable(edges: DataFrame, by: Sequence[str] = (), directed: bool = False) -> DataFrame:
+    """The pairs that a path connects, with its length.
+
+    Store the result before an inner join. Spark would guess its size from the far smaller edges.
+    """
     return paths.all_pairs(edges, by, directed).where(F.col("minutes") < math.inf)
 
 
@@ -104,7 +108,7 @@ def nearest_by_unit(edges: DataFrame, units: DataFrame, directed: bool = False)
     members = units.selectExpr("dept AS destination", "unit").dropna().distinct()
     closest = F.min("minutes").over(Window.partitionBy("origin", "unit"))
     return (
-        reachable(edges, directed=directed)
+        materialize(reachable(edges, directed=directed))
         .join(members, "destination")
         .withColumn("closest", closest)
         .where(F.col("minutes") - F.col("closest") <= TOLERANCE)
@@ -115,7 +119,7 @@ def nearest_by_unit(edges: DataFrame, units: DataFrame, directed: bool = False)
 
 def _first_hops(steps: DataFrame, distances: DataFrame) -> DataFrame:
     """Connected pairs with their ``minutes`` and first ``hop``, which a node to itself lacks."""
-    rest = distances.selectExpr("origin AS hop", "destination", "minutes AS rest")
+    rest = materialize(distances.toDF("hop", "destination", "rest"))
     options = salted_join(rest, steps.toDF("origin", "hop", "step"), "hop", spread_by="destination")
     best = options.groupBy(*ENDS).agg(
         F.expr("min(step + rest) AS minutes"), F.expr("min_by(hop, step + rest) AS hop")

@@ -6,11 +6,12 @@ on only what a slice needs from those before it. The order must be unique within
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardway.operators.relational import lookup_join
+from wardway.operators.relational import lookup_join, small_table
 from wardway.session import materialize
 
 ROWS_PER_BLOCK = 100_000
@@ -68,21 +69,26 @@ def with_earlier(
     ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. The result is null without an earlier value.
     """
     sliced = _sliced(rows, [*group, *order])
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy("_slice", *group).orderBy("_serial").rowsBetween(*earlier)
-    # Only a slice's first group can have begun before it, so this has at most a row per slice.
-    carried = (
-        sliced.groupBy("_slice", *group)
-        .agg(combine(value).alias("_part"))
-        .select("_slice", *group, combine("_part").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+    merge_columns, merge_values = _MERGES[combine]
+    parts = sliced.groupBy("_slice", *group).agg(
+        combine(value).alias("_carried"), F.max("_serial").alias("_serial")
     )
-    local = sliced.withColumn("_local", combine(value).over(earlier_rows))
-    merge = {F.sum: _add_present, F.min: F.least, F.max: F.greatest}[combine]
+    # Only a slice's last group can go on in the next, so this is again one row per slice.
+    last_group = F.max_by(F.struct(*group, "_carried"), "_serial")
+    tails = sorted(parts.groupBy("_slice").agg(last_group).collect())
+    carried, so_far = [], {}
+    for (_, tail), (next_slice, _) in pairwise(tails):
+        key = tail[:-1]
+        present = [part for part in (so_far.get(key), tail[-1]) if part is not None]
+        so_far[key] = merge_values(present) if present else None
+        carried.append((next_slice, *key, so_far[key]))
+
+    earlier = Window.partitionBy("_slice", *group).orderBy("_serial")
+    local = combine(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    handed_on = small_table(rows.sparkSession, carried, parts.drop("_serial").schema)
     return (
-        lookup_join(local, F.broadcast(carried), ["_slice", *group])
-        .withColumn(name, merge(F.col("_carried"), F.col("_local")))
+        lookup_join(sliced.withColumn("_local", local), handed_on, ["_slice", *group])
+        .withColumn(name, merge_columns(F.col("_carried"), F.col("_local")))
         .drop("_slice", "_serial", "_carried", "_local")
     )
 
@@ -127,3 +133,7 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
+
+
+# How two partial results of each aggregate are merged: as columns, and as plain values.
+_MERGES = {F.sum: (_add_present, sum), F.min: (F.least, min), F.max: (F.greatest, max)}

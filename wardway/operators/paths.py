@@ -22,7 +22,7 @@ ship_with_tasks(tiles.__name__)
 
 # Nodes along a tile's side. Tiles grow from 0.5 MB to 32 MB before the grid exceeds 16 by 16.
 SMALLEST_TILE, LARGEST_TILE, PREFERRED_BLOCKS = 256, 2048, 16
-PIVOTS_PER_PLAN = 4
+STEPS_PER_PLAN = 4
 
 _INVALID = "count_if(minutes IS NULL OR isnan(minutes) OR minutes < 0)"
 
@@ -73,7 +73,7 @@ def all_pairs(
 
     grid = _tile_grid(edges if directed else both_ways(edges, graph), graph)
     for pivot in range(most_blocks):
-        if pivot and pivot % PIVOTS_PER_PLAN == 0:
+        if pivot and pivot % STEPS_PER_PLAN == 0:
             grid = materialize(grid)
         corner = f"i = {pivot} AND j = {pivot}"
         grid = _relax(grid, graph, pivot, down=corner, across=corner)
@@ -93,28 +93,32 @@ def all_pairs(
 def from_sources(edges: DataFrame, sources: DataFrame, directed: bool = False) -> DataFrame:
     """The shortest ``minutes`` from each ``origin`` in ``sources`` to every node it reaches.
 
-    Each pass extends only the paths that the previous one shortened, and offers to the same node
-    are reduced to their minimum before the shuffle, so a hub does not become a hot key.
+    Each hop extends only the paths that the previous one shortened, and offers to the same node
+    are reduced to their minimum before the shuffle, so a hub does not become a hot key. A few hops
+    run in one plan; then the result is stored and checked for whether anything still moves.
     """
     _require_valid(edges.selectExpr(_INVALID).first()[0])
-    steps = materialize(cheapest_steps(edges, directed).toDF("destination", "onward", "step"))
-    known = frontier = sources.distinct().selectExpr(
-        "origin", "origin AS destination", "0D AS minutes"
+    steps = materialize(cheapest_steps(edges, directed).toDF("here", "onward", "step"))
+    known = sources.distinct().selectExpr(
+        "origin", "origin AS destination", "0D AS minutes", "true AS shortened"
     )
-    while not frontier.isEmpty():
-        offers = frontier.join(steps, "destination").selectExpr(
-            "origin", "onward AS destination", "minutes + step AS offer"
-        )
-        best = materialize(
-            aggregate(
-                known.unionByName(offers, allowMissingColumns=True),
+    while True:
+        for _ in range(STEPS_PER_PLAN):
+            extended = known.join(steps, F.expr("destination = here AND shortened"), "left")
+            offers = extended.selectExpr(
+                "origin",
+                "stack(2, destination, minutes, NULL, onward, NULL, minutes + step)"
+                " AS (destination, so_far, offer)",
+            )
+            known = aggregate(
+                offers.where("destination IS NOT NULL"),
                 ["origin", "destination"],
-                shortened=f"min(offer) < coalesce(min(minutes), {INFINITY})",
-                minutes="least(min(minutes), min(offer))",
+                minutes="least(min(so_far), min(offer))",
+                shortened=f"min(offer) < coalesce(min(so_far), {INFINITY})",
             )
-        )
-        known, frontier = best.drop("shortened"), best.where("shortened")
-    return known
+        known = materialize(known)
+        if known.where("shortened").isEmpty():
+            return known.drop("shortened")
 
 
 def _edge_ends(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardway.functions.clock import wall_clock
 from wardway.operators.events import REQUEST, select_period
 from wardway.operators.pairs import add_totals, pair_totals
+from wardway.operators.relational import narrow_to
 from wardway.operators.trips import assess_requests, trips_by_id
 from wardway.session import materialize
 from wardway.settings import Settings
@@ -44,9 +45,9 @@ def totals_by_period(
     totals = parts.where(F.isnull(REQUEST)).withColumn("period", period).drop("segment", REQUEST)
     straddling = parts.select(REQUEST).dropna()
     if not straddling.isEmpty():
-        copies = events.join(materialize(straddling), REQUEST, "left_semi").withColumn(
-            "period", period
-        )
+        straddling = materialize(straddling)
+        copies = narrow_to(events, straddling).withColumn("period", period)
         redone = trips_by_id(copies, departments, settings, ["period"])
+        redone = redone.join(straddling.toDF("order_id"), "order_id", "left_semi")
         totals = totals.unionByName(pair_totals(redone, ["period"]))
     return add_totals(totals, ["period"])

@@ -1,21 +1,24 @@
 """General joins and row generators.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose stored or measured size is under
-its threshold; beyond that it shuffles, and adaptive execution splits the hot keys.
+No side is broadcast without a check of its size. Mostly that check is Spark's own, on the stored or
+measured size; beyond its threshold it shuffles, and adaptive execution splits the hot keys.
 """
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardway.session import task_count
+from wardway.session import materialize, task_count
+from wardway.sources.schemas import as_struct
 
 COPIES_PER_CHUNK = 10_000
 SALTS = 16
+# 16 MB of 64-bit ids.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -24,6 +27,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*named)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for wide rows. Spark groups by one struct much faster than by many texts."""
+    return rows.selectExpr("struct(*) AS whole").distinct().select("whole.*")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str] | None = None, how: str = "left"
 ) -> DataFrame:
@@ -74,33 +82,52 @@ def salted_join(
     """Inner join that splits every key of ``rows`` by the column ``spread_by``.
 
     This is for keys that are hot in the join's output but not in its inputs, which adaptive
-    execution cannot see. ``other`` is repeated once per salt.
+    execution cannot see. ``other`` is repeated once per salt and stored, which measures its size.
     """
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts:d}) AS _salt")
     repeated = other.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS _salt")
-    return salted.join(repeated, [on, "_salt"]).drop("_salt")
+    return salted.join(materialize(repeated), [on, "_salt"]).drop("_salt")
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that equal some row of the stored table ``keys`` in all its columns.
+    """Keep the rows that equal some row of the stored table ``keys`` in all its columns."""
+    in_range, _ = _key_extent(keys)
+    return lookup_join(rows.where(in_range), keys.distinct(), keys.columns, "left_semi")
+
+
+def narrow_to(rows: DataFrame, ids: DataFrame, most_ids: int = MOST_BROADCAST_IDS) -> DataFrame:
+    """Drop what rows can be dropped without a shuffle, keeping all that have one of the ``ids``.
 
-    The range of each key column is applied as a plain filter first. It reaches the scan, so the
-    files of a large table that hold only older requests or days are skipped.
+    Use it before an aggregation that gives the right answer with or without the other rows. A
+    shuffling semi-join there would send all rows of a hot key to one task before they are reduced.
     """
-    bounds = keys.agg(
-        *[F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in keys.columns]
-    ).first()
-    for field, (low, high, has_null) in zip(keys.schema, bounds):
-        value = F.col(field.name)
-        low, high = (
-            F.lit(None if end is None else str(end)).cast(field.dataType) for end in (low, high)
-        )
-        rows = rows.where(value.between(low, high) | (value.isNull() & F.lit(bool(has_null))))
-    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi")
+    in_range, size = _key_extent(ids)
+    rows = rows.where(in_range)
+    return rows.join(F.broadcast(ids), ids.columns, "left_semi") if size <= most_ids else rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few local rows, such as fitted parameters, that needs no Python worker."""
-    schema = StructType.fromDDL(ddl)
+    schema = as_struct(schema)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _key_extent(keys: DataFrame) -> tuple[Column, int]:
+    """A test for lying within the range of every key column, and the number of keys.
+
+    Unlike a join the test reaches the scan, which skips the files of older requests or days.
+    """
+    extents = [
+        f"struct(string(min({name})), string(max({name})), any({name} IS NULL))"
+        for name in keys.columns
+    ]
+    size, *bounds = keys.selectExpr("count(*)", *extents).first()
+    in_range = F.lit(True)
+    for field, (low, high, has_null) in zip(keys.schema, bounds):
+        value = F.col(field.name)
+        between = value.between(F.lit(low).cast(field.dataType), F.lit(high).cast(field.dataType))
+        in_range &= between | value.isNull() if has_null else between
+    return in_range, size

@@ -26,7 +26,7 @@ from wardway.operators.events import (
     with_clean_names,
     with_departments,
 )
-from wardway.operators.relational import join_both_ends, restrict
+from wardway.operators.relational import join_both_ends, narrow_to
 from wardway.session import materialize
 from wardway.settings import Settings
 from wardway.sources.schemas import EXTRACT_COLUMNS
@@ -41,6 +41,8 @@ OUTCOMES = ("not_completed", "unmapped", "missing_status", "split", "held", "not
 
 # The events of one trip must agree in all of these.
 _DETAILS = [name for name in EXTRACT_COLUMNS if name not in (REQUEST, STATUS, TIME)]
+_PLACED_DETAILS = [*_DETAILS, "from_dept", "to_dept"]
+_TRIP_STAGES = (*REQUIRED_STAGES, *HOLD_STAGES)
 _MAPPED = "from_dept IS NOT NULL AND to_dept IS NOT NULL"
 
 
@@ -114,8 +116,22 @@ def assess_requests(
     The outcome is 'trip' or the first rule the request fails: 'missing_status', 'split' (its
     events disagree), 'held' (postponed, delayed and booked ahead) or 'not_positive'.
     """
-    usable = events.where(f"{_wanted(settings)} AND {timed(*REQUIRED_STAGES, *HOLD_STAGES)}")
-    return _assess(with_departments(usable, departments).where(_MAPPED), settings, by, also)
+    return _assess(_latest_usable(events, departments, settings, by, also), settings)
+
+
+def assess_by_load(
+    events: DataFrame, departments: DataFrame, settings: Settings, load: str
+) -> DataFrame:
+    """``assess_requests`` as of every ``load`` that brought a request a usable event.
+
+    Each load is reduced to a row per request first, so the window spans loads and not events.
+    """
+    so_far = {
+        stage: F.expr(f"min({stage}) OVER (PARTITION BY order_id ORDER BY {load})")
+        for stage in map(stage_name, _TRIP_STAGES)
+    }
+    latest = _latest_usable(events, departments, settings, [load], ())
+    return _assess(latest.withColumns(so_far), settings)
 
 
 def trips_by_id(
@@ -137,7 +153,8 @@ def request_outcomes(events: DataFrame, departments: DataFrame, settings: Settin
         STATUS, F.expr(f"IF({usable}, {STATUS}, NULL)")
     )
     seen = [F.expr(f"any({_wanted(settings)}) AS wanted"), F.expr(f"any({usable}) AS mapped")]
-    return _assess(placed, settings, (), seen).selectExpr(
+    latest = latest_per_status(placed, _TRIP_STAGES, _PLACED_DETAILS, also=seen)
+    return _assess(latest, settings).selectExpr(
         "order_id",
         "CASE WHEN mapped THEN outcome WHEN wanted THEN 'unmapped' ELSE 'not_completed' END"
         " AS outcome",
@@ -150,7 +167,7 @@ def open_requests(events: DataFrame) -> DataFrame:
     is_open = F.col("current_status").isin(*OPEN_STAGES)
     candidates = materialize(events.where(is_open).select(REQUEST).distinct())
     newest = (
-        restrict(events, candidates)
+        narrow_to(events, candidates)
         .groupBy(F.expr(f"{REQUEST} AS order_id"))
         .agg(F.min(newest_first(TIME, details))["details"].alias("details"))
     )
@@ -195,17 +212,27 @@ def with_whole_lengths(requests: DataFrame, legacy: Column) -> DataFrame:
     )
 
 
-def _assess(
-    placed: DataFrame, settings: Settings, by: Sequence[str], also: Sequence[Column]
+def _latest_usable(
+    events: DataFrame,
+    departments: DataFrame,
+    settings: Settings,
+    by: Sequence[str],
+    also: Sequence[Column],
 ) -> DataFrame:
-    details = [*_DETAILS, "from_dept", "to_dept"]
-    latest = latest_per_status(placed, (*REQUIRED_STAGES, *HOLD_STAGES), details, by, also)
+    usable = events.where(f"{_wanted(settings)} AND {timed(*_TRIP_STAGES)}")
+    placed = with_departments(usable, departments).where(_MAPPED)
+    return latest_per_status(placed, _TRIP_STAGES, _PLACED_DETAILS, by, also)
+
+
+def _assess(latest: DataFrame, settings: Settings) -> DataFrame:
     holds = " + ".join(
         f"int({stage}.at IS NOT NULL AND {stage}.details <=> completed.details)"
         for stage in map(stage_name, HOLD_STAGES)
     )
-    agreed = _agree(REQUIRED_STAGES, details, settings)
-    flat = _flatten(latest, REQUIRED_STAGES, details, f"{holds} AS holds", f"{agreed} AS agreed")
+    agreed = _agree(REQUIRED_STAGES, _PLACED_DETAILS, settings)
+    flat = _flatten(
+        latest, REQUIRED_STAGES, _PLACED_DETAILS, f"{holds} AS holds", f"{agreed} AS agreed"
+    )
     legs = {
         "first_leg": whole_seconds("acknowledged_at", "in_progress_at"),
         "second_leg": whole_seconds("in_progress_at", "completed_at"),

@@ -86,12 +86,19 @@ def estimates_csv_export(
     inputs: Inputs | str,
     settings: Settings = BY_ID,
     output_dir: str | None = None,
-    run_date: date | None = BY_ID.end,
 ) -> DataFrame:
-    """Write the flat file of the id-based estimates and return the text that it holds.
+    """Write the flat file under the day on which its period ends, and return the text it holds."""
+    return export_flat_file(spark, inputs, settings, output_dir, run_date=settings.end)
 
-    A ``run_date`` of None means today.
-    """
+
+def export_flat_file(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    settings: Settings = BY_ID,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Write the id-based flat file, dated today by default, and return the text it holds."""
     load = Loader(spark, inputs, settings)
     table = _labelled_estimates(load, load.rules())
     path = sinks.write_dated_csv(table, sinks.output_folder(spark, output_dir), FLAT_FILE, run_date)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardway.operators import demand, matching, pairs, workforce
 from wardway.operators.estimates import finite_estimates
 from wardway.plans.loading import Loader
+from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
 from wardway.sources import sinks
 from wardway.sources.tables import Inputs, read_table
@@ -83,7 +84,7 @@ def transporter_matching(
     """
     load = Loader(spark, inputs, settings)
     trips = load.stored_trips(*_WORK_COLUMNS)
-    costs = finite_estimates(load.estimates(trips))
+    costs = materialize(finite_estimates(load.estimates(trips)))
     matched = matching.match_transporters(load.with_end_department(trips), costs, slot_minutes)
     sinks.write_table(matched.pairs, sinks.output_folder(spark, output_dir), "matched_pairs")
     return matched.slots

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardway.functions.clock import wall_clock
 from wardway.operators import trips
 from wardway.operators.events import REQUEST, STAGES
-from wardway.operators.relational import restrict
+from wardway.operators.relational import narrow_to
 from wardway.plans.loading import Loader
-from wardway.session import materialize, scratch_scope
+from wardway.session import materialize
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources import folders, sinks
 from wardway.sources.incremental import KeyedTable
@@ -47,7 +46,7 @@ LOAD_CUTOFFS = (date(2017, 10, 1), date(2018, 1, 1), date(2018, 4, 1))
 
 def trips_by_id(spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID) -> DataFrame:
     """Make one timed trip per completed request, with departments found by location id."""
-    return Loader(spark, inputs, settings).trips().select(TRIP_COLUMNS)
+    return Loader(spark, inputs, settings).trips().selectExpr(*TRIP_COLUMNS)
 
 
 def trips_by_name(
@@ -108,28 +107,32 @@ def trip_table_upsert(
 
     Batch n holds the rows loaded before the nth of ``cutoffs`` and not earlier; rows without a
     load time count as the first. With ``include_rest`` one last batch takes whatever came later;
-    leave it out to add further cutoffs on later runs. A batch rebuilds only the requests it
-    touches. Finished batches are skipped, so the job resumes where it stopped.
+    leave it out to add further cutoffs on later runs. Finished batches are skipped, so the job
+    resumes where it stopped. One pass rebuilds the requests that the other batches touch, and
+    those are then merged in order.
     """
     load = Loader(spark, inputs, settings)
-    log, departments = load.events(), materialize(load.department_by_id())
-
-    def trips_of(events: DataFrame) -> DataFrame:
-        return trips.trips_by_id(events, departments, settings).select(TRIP_COLUMNS)
-
+    passed = [f"int((loaded_at >= TIMESTAMP_NTZ '{cutoff}') IS TRUE)" for cutoff in cutoffs]
+    log = load.events().withColumn("batch_no", F.expr(" + ".join(["1", *passed])))
     folder = folders.join(sinks.output_folder(spark, output_dir), "trips")
-    table = KeyedTable(spark, folder, trips_of(log).schema, ["order_id"])
-    arrived_by = [
-        F.isnull("loaded_at") | (F.col("loaded_at") < wall_clock(day)) for day in sorted(cutoffs)
-    ]
-    arrived_by += [F.lit(True)] if include_rest else []
-
-    for batch, (earlier, so_far) in enumerate(zip([F.lit(False), *arrived_by], arrived_by), 1):
-        if table.needs(batch):
-            with scratch_scope(spark):
-                touched = materialize(log.where(so_far & ~earlier).select(REQUEST).distinct())
-                rebuilt = trips_of(restrict(log.where(so_far), touched))
-                table.replace(batch, table.read(among=touched.toDF("order_id")), rebuilt)
+    table = KeyedTable(spark, folder, load.trips().selectExpr(*TRIP_COLUMNS).schema, ["order_id"])
+
+    pending = [batch for batch in range(1, len(cutoffs) + 1 + include_rest) if table.needs(batch)]
+    if pending:
+        log = log.where(f"batch_no <= {pending[-1]}")
+        if pending[0] > 1:
+            touched = log.where(f"batch_no >= {pending[0]}").select(REQUEST).distinct()
+            log = narrow_to(log, materialize(touched))
+        assessed = trips.assess_by_load(log, load.department_by_id(), settings, "batch_no")
+        versions = materialize(
+            assessed.where(f"batch_no >= {pending[0]}")
+            .selectExpr("batch_no", "outcome", *TRIP_COLUMNS)
+            .sortWithinPartitions("batch_no", "order_id")
+        )
+        for batch in pending:
+            rebuilt = versions.where(f"batch_no = {batch}")
+            stored = table.read(among=rebuilt.select("order_id"))
+            table.replace(batch, stored, rebuilt.where("outcome = 'trip'"))
     return table.changes().select(
         "batch_no", "order_id", "action", "from_dept", "to_dept", "duration"
     )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardway.operators.relational import lookup_join, restrict
+from wardway.operators.relational import aggregate, distinct_rows, lookup_join, restrict
 from wardway.session import materialize
 from wardway.sources import folders, sinks
+from wardway.sources.schemas import as_struct
 
 BATCHES_PER_SNAPSHOT = 24
 
@@ -22,7 +23,7 @@ class _BatchFolders:
     """Numbered Parquet folders below one root."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
-        self.spark, self.root, self.schema = spark, root, _struct(schema).toNullable()
+        self.spark, self.root, self.schema = spark, root, as_struct(schema)
 
     def finished(self, before: int | None = None) -> list[int]:
         names = folders.finished_children(self.spark, self.root)
@@ -36,7 +37,7 @@ class _BatchFolders:
         return batch not in finished
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        sinks.replacing(rows.select(self.schema.names)).parquet(self._folder(batch))
+        sinks.replacing(rows.selectExpr(*self.schema.names)).parquet(self._folder(batch))
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -70,7 +71,7 @@ class DistinctTable:
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Append the rows that the table does not hold yet, and return them."""
         if self._batches.needs(batch):
-            rows = rows.distinct()
+            rows = distinct_rows(rows)
             if self._batches.finished():
                 rows = materialize(rows)
                 seen = restrict(self.read(), rows.select(self._locate_by))
@@ -94,7 +95,7 @@ class KeyedTable:
         key: Sequence[str],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ):
-        schema = _struct(schema)
+        schema = as_struct(schema)
         self.key = list(key)
         self._columns = schema.names
         self._values = [name for name in schema.names if name not in key]
@@ -114,13 +115,15 @@ class KeyedTable:
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; ``among`` limits them by key columns."""
         snapshot, later = self._parts(before)
-        rows = self._snapshots.read(snapshot).unionByName(self._changes.read(later))
+        rows = self._changes.read(later)
+        if snapshot:
+            rows = rows.union(self._snapshots.read(snapshot))
         if among is not None and (snapshot or later):
             rows = restrict(rows, among)
         if len(snapshot) + len(later) > 1:
-            newest = F.max_by(F.struct("action", *self._values), "batch_no").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.where(F.col("action") != "delete").select(self._columns)
+            newest = f"max_by(struct(action, {', '.join(self._values)}), batch_no)"
+            rows = aggregate(rows, self.key, newest=newest).selectExpr(*self.key, "newest.*")
+        return rows.where("action != 'delete'").selectExpr(*self._columns)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` over any with the same key, without reading the table."""
@@ -128,7 +131,7 @@ class KeyedTable:
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``, recording only what differs."""
-        changed = compare(old, new, self.key).where(F.col("action") != "keep")
+        changed = compare(old, new, self.key).where("action != 'keep'")
         self._commit(batch, changed.select(*self.key, "new.*", "action"))
 
     def _commit(self, batch: int, changes: DataFrame) -> None:
@@ -150,16 +153,15 @@ class KeyedTable:
 
 def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key with its ``old`` and ``new`` values as structs, and the ``action`` between them."""
-    values = F.struct(*[name for name in old.columns if name not in key])
-    action = (
-        F.when(F.isnull("old"), "insert")
-        .when(F.isnull("new"), "delete")
-        .when(F.col("old") == F.col("new"), "keep")
-        .otherwise("update")
+    values = f"struct({', '.join(name for name in old.columns if name not in key)})"
+    action = """CASE
+        WHEN old IS NULL THEN 'insert'
+        WHEN new IS NULL THEN 'delete'
+        WHEN old = new THEN 'keep'
+        ELSE 'update'
+    END"""
+    return (
+        old.selectExpr(*key, f"{values} AS old")
+        .join(new.selectExpr(*key, f"{values} AS new"), list(key), "full")
+        .selectExpr("*", f"{action} AS action")
     )
-    before, after = old.select(*key, values.alias("old")), new.select(*key, values.alias("new"))
-    return before.join(after, list(key), "full").withColumn("action", action)
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -103,6 +103,11 @@ class SchemaError(ValueError):
     """A source does not have the columns that its table declares."""
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """Accept a schema or its DDL text, and allow nulls everywhere, as Parquet does."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
 def rule_matrix(units: Sequence[str]) -> StructType:
     """Schema of the end-location matrix: the origin's unit, then a column per destination unit."""
     return _schema(**dict.fromkeys(["origin", *units], TEXT))

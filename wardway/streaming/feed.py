@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardway.session import scratch_scope
-from wardway.sources import folders, schemas
-from wardway.sources.tables import Inputs, locate
+from wardway.sources import folders
+from wardway.sources.tables import Inputs, locate, read_table
 
 # State is kept for every request ever seen, which would outgrow the executors' heaps.
 _STATE_ON_DISK = {
@@ -16,6 +16,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,15 +40,14 @@ def read_events(spark: SparkSession, inputs: Inputs | str, pace: Pace) -> DataFr
     path = locate(inputs, table)
     if not isinstance(path, str):
         raise TypeError(f"a stream needs {table} as Parquet files")
-    stored = spark.read.parquet(path).schema
+    declared = read_table(spark, inputs, table).schema
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark ignores a file that is over a week older than the newest one it has seen.
-    files = reader.option("maxFileAge", "36500d").parquet(path)
-    return schemas.conform(files, schemas.TABLES[table], table)
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def follow(
