@@ -39,8 +39,9 @@ JOBS: dict[str, Callable] = {
 }
 
 _TABLE_HELP = (
-    "read a table from elsewhere than --data. SOURCE is a Parquet path, csv:PATH, files:PATTERN,"
-    " sheet:PATH[#SHEET], matrix:PATH[#SHEET[#RANGE]] or jdbc:ADDRESS#TABLE[#SPLIT_COLUMN]"
+    "read a table from elsewhere than --data. SOURCE is a Parquet path, catalog:NAME, csv:PATH,"
+    " files:PATTERN, sheet:PATH[#SHEET], matrix:PATH[#SHEET[#RANGE]] or"
+    " jdbc:ADDRESS#TABLE[#SPLIT_COLUMN]"
 )
 
 
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardway").setLevel(logging.INFO)
     job = JOBS[options["job"]]
-    inputs = Inputs(options["data"], dict(options["table"]))
+    inputs = Inputs(options["data"], dict(options["table"]), options["trip_store"])
     result = job(build_session(), inputs, **job_arguments(job, options))
     if result is not None and options["save"]:
         sinks.write_table(result, options["save"], f"{options['job']}_result")
@@ -74,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="NAME=SOURCE",
             help=_TABLE_HELP,
         )
+        command.add_argument("--trip-store", metavar="FOLDER", help="reuse what store_trips wrote")
         command.add_argument("--save", metavar="FOLDER", help="store the result there as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
         for parameter, prefix in _parameters(job):
@@ -106,6 +108,7 @@ def parse_source(text: str) -> tuple[str, str | Reader]:
     if kind == "jdbc":
         return name, readers.DatabaseTable(*source.split("#"))
     reader = {
+        "catalog": readers.CatalogTable,
         "csv": readers.CsvTable,
         "files": readers.Files,
         "sheet": readers.WorkbookSheet,

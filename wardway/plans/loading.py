@@ -1,5 +1,6 @@
 """The steps from the input tables to trips and estimates that most jobs begin with."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardway.operators import estimates, events, lookups, pairs, trips
 from wardway.session import materialize
 from wardway.settings import Settings
+from wardway.sources import folders, sinks
 from wardway.sources.tables import Inputs, read_rule_matrix, read_table
 
+log = logging.getLogger(__name__)
+
+# The two parts of a trip store.
+STORED_TRIPS, TRIP_RULES = "stored_trips", "stored_trip_rules"
+
 
 class Loader:
     """Builds the common DataFrames of one job. Tables given by keyword replace its inputs."""
@@ -49,15 +56,24 @@ class Loader:
         """The one department of each location name."""
         return lookups.department_by_name(self.table("location_hierarchy"), self.settings)
 
-    def trips(self, by: Sequence[str] = ()) -> DataFrame:
-        """Id-based trips."""
+    def trips(self) -> DataFrame:
+        """Id-based trips: those of the trip store if it was made by the same rules, else new."""
+        store = self.inputs.trip_store if isinstance(self.inputs, Inputs) else None
+        if store:
+            if sinks.read_document(self.spark, store, TRIP_RULES) == self.settings.trip_rules():
+                return self.spark.read.parquet(folders.join(store, STORED_TRIPS))
+            log.warning("the trips in %s follow other settings; reading the log instead", store)
+        return self.assemble_trips()
+
+    def assemble_trips(self, by: Sequence[str] = ()) -> DataFrame:
+        """Id-based trips from the log; with ``by``, a request is one per value of those columns."""
         return trips.trips_by_id(self.events(), self.department_by_id(), self.settings, by)
 
     def trips_by_name(self) -> DataFrame:
         """Name-based trips."""
         return trips.trips_by_name(self.events(), self.department_by_name(), self.settings)
 
-    def stored_trips(self, *columns: str) -> DataFrame:
+    def reusable_trips(self, *columns: str) -> DataFrame:
         """Id-based trips for a job that reads them twice: id, pair, seconds and ``columns``."""
         kept = ["order_id", *pairs.PAIR, "duration_seconds", *columns]
         return materialize(self.trips().select(kept))

@@ -97,7 +97,7 @@ def dummy_encoded_trips(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
     """Encode mode and source in all their indicator columns, for trying out further features."""
-    stored = Loader(spark, inputs, settings).stored_trips(*features.BASELINES)
+    stored = Loader(spark, inputs, settings).reusable_trips(*features.BASELINES)
     rows = stored.withColumn("is_train", features.is_train(settings))
     return features.dummy_encode(rows, features.category_levels(rows.where("is_train")))
 
@@ -233,7 +233,7 @@ def linear_cross_validation(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID, folds: int = 4
 ) -> DataFrame:
     """Measure the linear model's error with estimates and features rebuilt in every fold."""
-    stored = Loader(spark, inputs, settings).stored_trips(*_TRIP_COLUMNS)
+    stored = Loader(spark, inputs, settings).reusable_trips(*_TRIP_COLUMNS)
     return evaluation.cross_validate_linear(stored, settings, folds)
 
 
@@ -244,7 +244,7 @@ def estimate_backtest(
     cutoff: date = date(2018, 4, 1),
 ) -> DataFrame:
     """Measure how well the estimates from before ``cutoff`` predict the trips after it."""
-    stored = Loader(spark, inputs, settings).stored_trips(LABEL, "assigned_at")
+    stored = Loader(spark, inputs, settings).reusable_trips(LABEL, "assigned_at")
     return evaluation.backtest(stored, settings, cutoff)
 
 
@@ -252,7 +252,7 @@ def min_trips_sweep(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID, highest: int = 20
 ) -> DataFrame:
     """Show how the minimum number of trips per pair trades coverage against error."""
-    stored = Loader(spark, inputs, settings).stored_trips(LABEL)
+    stored = Loader(spark, inputs, settings).reusable_trips(LABEL)
     return evaluation.sweep_min_trips(stored, settings, highest)
 
 
@@ -297,6 +297,6 @@ def _frame(
     spark: SparkSession, inputs: Inputs | str, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     load = Loader(spark, inputs, settings)
-    stored = load.stored_trips(*_TRIP_COLUMNS)
+    stored = load.reusable_trips(*_TRIP_COLUMNS)
     estimates = materialize(finite_estimates(load.estimates(stored)))
     return estimates, features.model_frame(stored, estimates, settings)

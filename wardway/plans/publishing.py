@@ -175,7 +175,8 @@ def estimates_all_regions(
     that one is computed and replaced.
     """
     by = ["region_name"]
-    totals = materialize(pairs.pair_totals(Loader(spark, inputs, settings).trips(by), by))
+    regional_trips = Loader(spark, inputs, settings).assemble_trips(by)
+    totals = materialize(pairs.pair_totals(regional_trips, by))
     table = materialize(estimates.estimate_pairs(totals, settings, by).select(*by, *_RUN_COLUMNS))
     sinks.write_table(
         table,

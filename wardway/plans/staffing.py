@@ -67,7 +67,7 @@ def transporter_repositioning(
 ) -> DataFrame:
     """Follow each transporter from trip to trip: the idle gap and the estimated walk between."""
     load = Loader(spark, inputs, settings)
-    trips = load.stored_trips(*_WORK_COLUMNS)
+    trips = load.reusable_trips(*_WORK_COLUMNS)
     return workforce.repositioning(load.with_end_department(trips), load.estimates(trips))
 
 
@@ -83,7 +83,7 @@ def transporter_matching(
     Writes the chosen pairs as the table ``matched_pairs`` and returns the figures of each slot.
     """
     load = Loader(spark, inputs, settings)
-    trips = load.stored_trips(*_WORK_COLUMNS)
+    trips = load.reusable_trips(*_WORK_COLUMNS)
     costs = materialize(finite_estimates(load.estimates(trips)))
     matched = matching.match_transporters(load.with_end_department(trips), costs, slot_minutes)
     sinks.write_table(matched.pairs, sinks.output_folder(spark, output_dir), "matched_pairs")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardway.operators import trips
 from wardway.operators.events import REQUEST, STAGES
 from wardway.operators.relational import narrow_to
-from wardway.plans.loading import Loader
+from wardway.plans.loading import STORED_TRIPS, TRIP_RULES, Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources import folders, sinks
@@ -49,6 +49,26 @@ def trips_by_id(spark: SparkSession, inputs: Inputs | str, settings: Settings =
     return Loader(spark, inputs, settings).trips().selectExpr(*TRIP_COLUMNS)
 
 
+def store_trips(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    settings: Settings = BY_ID,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Assemble the id-based trips once, for other jobs to read as ``Inputs.trip_store``.
+
+    Reading and shuffling the log is nearly all of a job's cost, and the trips are a small fraction
+    of its size. The rules they were made by are stored last, so a stopped run is never used.
+    """
+    folder = sinks.output_folder(spark, output_dir)
+    assembled = Loader(spark, inputs, settings).assemble_trips()
+    kept = assembled.selectExpr(*TRIP_COLUMNS, "duration_seconds", "round_trip_yn", "holds")
+    sinks.write_document(spark, {}, folder, TRIP_RULES)
+    stored = sinks.write_table(kept, folder, STORED_TRIPS)
+    sinks.write_document(spark, settings.trip_rules(), folder, TRIP_RULES)
+    return stored
+
+
 def trips_by_name(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
 ) -> DataFrame:

@@ -76,6 +76,12 @@ class Settings:
         if not 0 < self.train_fraction < 1:
             raise ValueError("train_fraction must lie between 0 and 1")
 
+    def trip_rules(self) -> dict[str, str]:
+        """The settings that decide which id-based trips there are, as text."""
+        selection = ("region", "start", "end", "patients_only", "one_way_only")
+        names = (*selection, "drop_any_hold", "keep_handovers")
+        return {name: str(getattr(self, name)) for name in names}
+
 
 BY_ID = Settings()
 """Defaults of the jobs that find departments by location id."""

@@ -24,10 +24,13 @@ class Inputs:
     Attributes:
         folder: Holds ``<table>.parquet`` for every table that ``tables`` does not name.
         tables: A Parquet path or a ``Reader`` by table name.
+        trip_store: The output folder of the job ``store_trips``. Jobs then read their id-based
+            trips from there instead of assembling them from the log again.
     """
 
     folder: str | None = None
     tables: Mapping[str, str | Reader] = field(default_factory=dict)
+    trip_store: str | None = None
 
 
 def locate(inputs: Inputs | str, table: str) -> str | Reader:
