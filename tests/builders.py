@@ -14,8 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import TABLE_NAMES
+from wardway import schemas
 from wardway.settings import UNITS
-from wardway.sources import schemas
 
 DAY = "2017-09-05"
 
@@ -145,3 +145,21 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline=False, properties=
         for part, xml in parts.items():
             archive.writestr(f"xl/{part}", xml)
     return content.getvalue()
+
+
+def as_snapshot(events: Sequence[Mapping], inline=False) -> bytes:
+    """A workbook of log rows, with its columns in reverse order and times as day numbers."""
+    names = schemas.SNAPSHOT_COLUMNS[::-1]
+
+    def cell(value):
+        if isinstance(value, datetime):
+            return (value - datetime(1899, 12, 30)).total_seconds() / 86400
+        return value
+
+    rows = [[cell(row.get(name)) for name in names] for row in events]
+    return workbook({"Log": [[name.upper() for name in names], *rows], "Notes": [["x"]]}, inline)
+
+
+def files(**contents: bytes) -> list[dict]:
+    """Rows of a table of files."""
+    return [{"file_name": name, "file_bytes": content} for name, content in contents.items()]

@@ -4,16 +4,17 @@ import math
 import os
 from collections import namedtuple
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardway import build_session, statements
-from wardway.sources import schemas
+from wardway import build_session, schemas, statements
+from wardway.sources import incremental
 
 TABLE_NAMES = (*schemas.TABLES, "unit_rules")
 
@@ -47,6 +48,18 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def stopping_after(batch: int) -> AbstractContextManager:
+    """Make a job fail right after it has written that batch to the first of its tables."""
+    write = incremental._BatchFolders.write
+
+    def write_then_stop(self, number, rows):
+        write(self, number, rows)
+        if number == batch:
+            raise RuntimeError("made-up power cut")
+
+    return mock.patch.object(incremental._BatchFolders, "write", write_then_stop)
+
+
 def sql_rows(connection: duckdb.DuckDBPyConnection, name: str, *edits: tuple[str, str]) -> list:
     """The rows of a named statement as named tuples, after replacing some of its text."""
     sql = statements.load(name)

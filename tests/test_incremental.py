@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.builders import at, event, trip, write_tables
-from tests.support import assert_same_rows, connect, rows_of, sql_rows
+from tests.support import assert_same_rows, connect, rows_of, sql_rows, stopping_after
 from wardway.operators.relational import small_table
 from wardway.plans.trip_tables import LOAD_CUTOFFS, trip_table_upsert
 from wardway.session import materialize, scratch_scope
@@ -83,6 +83,17 @@ def test_late_events_update_delete_and_restore_a_trip(spark, tmp_path):
     ]
 
 
+def test_a_later_run_merges_what_was_loaded_since_and_a_repeated_one_nothing(spark, tmp_path):
+    def run(events):
+        folder = write_tables(tmp_path / "in", transport_events=events)
+        changes = trip_table_upsert(spark, folder, output_dir=tmp_path)
+        return sorted(rows_of(changes.select("batch_no", "action", "duration")))
+
+    corrected = trip(1) + [event(1, "Completed", "10:20", loaded_at=at("23:30"))]
+    assert run(trip(1)) == [(1, "insert", 10)]
+    assert run(corrected) == run(corrected) == [(1, "insert", 10), (2, "update", 20)]
+
+
 def test_a_resumed_upsert_matches_recomputing_after_every_batch(spark, rough, tmp_path):
     arrived = [f"loaded_at IS NULL OR loaded_at < '{day}'" for day in LOAD_CUTOFFS] + ["true"]
     wanted, old = [], {}
@@ -94,8 +105,8 @@ def test_a_resumed_upsert_matches_recomputing_after_every_batch(spark, rough, tm
             wanted.append((batch, order, action, row.from_dept, row.to_dept, row.duration))
         old = new
 
-    early = {"cutoffs": LOAD_CUTOFFS[:2], "include_rest": False}
-    trip_table_upsert(spark, rough, output_dir=tmp_path, **early)
+    with stopping_after(batch=2), pytest.raises(RuntimeError, match="power cut"):
+        trip_table_upsert(spark, rough, output_dir=tmp_path)
     written = set(tmp_path.rglob("part-*"))
     assert_same_rows(rows_of(trip_table_upsert(spark, rough, output_dir=tmp_path)), wanted)
     assert written < set(tmp_path.rglob("part-*"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.builders import event, write_tables
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, connect, rows_of, sql_rows
 from wardway import Inputs
 from wardway.models.features import FEATURES
 from wardway.plans import modelling
@@ -97,8 +97,11 @@ def test_fit_summary(spark, rough, expected):
     assert_same_rows(rows_of(modelling.linear_fit_summary(spark, rough)), [wanted])
 
 
-def test_the_tree_takes_the_best_split_everywhere(spark, rough, expected):
-    assert_same_rows(rows_of(modelling.tree_nodes(spark, rough)), expected.nodes.values())
+@pytest.mark.parametrize("tables", ["sample", "rough"])
+def test_the_tree_takes_the_best_split_everywhere(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    wanted = Expected(sql_rows(connect(folder), "feature_recipe")).nodes.values()
+    assert_same_rows(rows_of(modelling.tree_nodes(spark, folder)), wanted)
 
 
 def test_importance_adds_up_the_gains_of_each_feature(spark, rough, expected):
@@ -156,7 +159,14 @@ def test_pruning_levels_run_from_the_root_to_the_full_tree(spark, rough):
     assert table.splits.is_monotonic_increasing and table.splits.is_unique
     assert table.complexity.is_monotonic_decreasing
     assert table.train_rel_error.is_monotonic_decreasing
-    assert table.cv_rel_error[table.chosen].item() < 0.9
+    best = table.loc[table.cv_rel_error.idxmin()]
+    good_enough = table[table.cv_rel_error <= best.cv_rel_error + best.cv_std_error]
+    assert table.splits[table.chosen].item() == good_enough.splits.min()
+
+
+def test_the_chosen_tree_beats_the_plain_mean_on_unseen_trips(spark, sample):
+    chosen = modelling.tree_size_selection(spark, sample, folds=3).where("chosen").first()
+    assert chosen.cv_rel_error < 0.9
 
 
 def test_each_fold_is_predicted_from_the_other_folds_alone(spark, rough, duck):

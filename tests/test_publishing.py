@@ -7,9 +7,8 @@ from datetime import date
 
 import pytest
 
-from tests.builders import LOOKUPS, at, event, trip, workbook, write_tables
+from tests.builders import LOOKUPS, as_snapshot, at, event, files, trip, workbook, write_tables
 from tests.support import assert_same_rows, rows_of, sql_rows
-from tests.test_workbooks import as_snapshot, files
 from wardway import BY_ID
 from wardway.operators import estimates, pairs
 from wardway.operators.relational import small_table

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrameReader
 
 from tests.builders import arrow_table, at, event, trip, workbook, write_tables
 from tests.support import assert_same_rows, configured, rows_of
-from wardway import BY_ID, Inputs, Settings
+from wardway import BY_ID, Inputs, Settings, schemas
 from wardway.operators.relational import small_table
 from wardway.plans import enrichment, ingest, publishing
-from wardway.sources import readers, schemas
+from wardway.sources import readers
 from wardway.sources.tables import read_table
 
 

@@ -8,11 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, event, trip, write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, stopping_after
 from wardway import statements
 from wardway.cli import JOBS
-from wardway.sources import incremental
-from wardway.sources.schemas import SchemaError
+from wardway.schemas import SchemaError
 from wardway.streaming import activity, archive, live_trips, requests
 from wardway.streaming.feed import Pace
 
@@ -52,23 +51,12 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_stopped_in_mid_batch_resumes_to_the_batch_result(
-    spark, scattered, duck, tmp_path, monkeypatch, name
-):
-    write = incremental._BatchFolders.write
-
-    def write_then_stop(self, batch, rows):
-        write(self, batch, rows)
-        if batch == 1:
-            raise RuntimeError("made-up power cut")
-
+def test_a_stopped_stream_resumes_to_the_batch_result(spark, scattered, duck, tmp_path, name):
     def run():
         return JOBS[name](spark, scattered, output_dir=tmp_path, pace=Pace(files_per_batch=1))
 
-    monkeypatch.setattr(incremental._BatchFolders, "write", write_then_stop)
-    with pytest.raises(StreamingQueryException, match="power cut"):
+    with stopping_after(batch=1), pytest.raises(StreamingQueryException, match="power cut"):
         run()
-    monkeypatch.undo()
     assert_matches_sql(run(), duck, statements.load(name))
 
 

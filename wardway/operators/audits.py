@@ -19,9 +19,9 @@ from wardway.operators.ordered import with_neighbours
 from wardway.operators.pairs import PAIR
 from wardway.operators.relational import aggregate, repeat_rows
 from wardway.operators.trips import OUTCOMES, latest_per_status
+from wardway.schemas import EVENT_COLUMNS
 from wardway.session import materialize
 from wardway.settings import Settings
-from wardway.sources.schemas import EVENT_COLUMNS
 
 
 def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardway.functions.names import clean_name
 from wardway.functions.numbers import presence_flag
 from wardway.operators.relational import distinct_rows, join_both_ends, lookup_join
+from wardway.schemas import EXTRACT_COLUMNS, SNAPSHOT_COLUMNS
 from wardway.settings import Settings
-from wardway.sources.schemas import EXTRACT_COLUMNS, SNAPSHOT_COLUMNS
 
 REQUEST, STATUS, TIME = "transport_request_id", "assignment_status", "event_instant_local_dttm"
 LOCATION_ID, LOCATION_NAME = "transport_{end}_location_id", "transport_{end}_location"

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardway.schemas import as_struct
 from wardway.session import materialize, task_count
-from wardway.sources.schemas import as_struct
 
 COPIES_PER_CHUNK = 10_000
 SALTS = 16

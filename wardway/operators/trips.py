@@ -27,9 +27,9 @@ from wardway.operators.events import (
     with_departments,
 )
 from wardway.operators.relational import join_both_ends, narrow_to
+from wardway.schemas import EXTRACT_COLUMNS
 from wardway.session import materialize
 from wardway.settings import Settings
-from wardway.sources.schemas import EXTRACT_COLUMNS
 
 REQUIRED_STAGES = ("Assigned", *TRAVEL_STAGES)
 HOLD_STAGES = ("Postponed", "Delayed", "Future")

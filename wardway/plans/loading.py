@@ -5,10 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardway import folders
 from wardway.operators import estimates, events, lookups, pairs, trips
 from wardway.session import materialize
 from wardway.settings import Settings
-from wardway.sources import folders, sinks
+from wardway.sources import sinks
 from wardway.sources.tables import Inputs, read_rule_matrix, read_table
 
 log = logging.getLogger(__name__)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardway import folders
 from wardway.models import evaluation, features, forest, pruning
 from wardway.models.features import ESTIMATE, FEATURES, IS_COMPLETE, LABEL, PREDICTORS, Recipe
 from wardway.models.linear import LinearModel
@@ -20,7 +21,7 @@ from wardway.operators.relational import small_table
 from wardway.plans.loading import Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
-from wardway.sources import folders, sinks
+from wardway.sources import sinks
 from wardway.sources.tables import Inputs
 
 log = logging.getLogger(__name__)

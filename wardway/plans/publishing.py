@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardway import folders, schemas
 from wardway.operators import estimates, lookups, pairs, periods, trips
 from wardway.operators.pairs import PAIR
 from wardway.operators.relational import aggregate
@@ -14,7 +15,7 @@ from wardway.plans import ingest
 from wardway.plans.loading import Loader
 from wardway.session import materialize, side_by_side
 from wardway.settings import BY_ID, BY_NAME, Settings
-from wardway.sources import folders, incremental, schemas, sinks
+from wardway.sources import incremental, sinks
 from wardway.sources.tables import Inputs
 
 FLAT_FILE = "predicted_transit_times"

@@ -1,19 +1,20 @@
 """Jobs that turn status events into one record per request."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardway import folders
 from wardway.operators import trips
 from wardway.operators.events import REQUEST, STAGES
-from wardway.operators.relational import narrow_to
+from wardway.operators.relational import narrow_to, small_table
 from wardway.plans.loading import STORED_TRIPS, TRIP_RULES, Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, BY_NAME, Settings
-from wardway.sources import folders, sinks
-from wardway.sources.incremental import KeyedTable
+from wardway.sources import sinks
+from wardway.sources.incremental import DistinctTable, KeyedTable
 from wardway.sources.tables import Inputs
 
 TRIP_COLUMNS = [
@@ -121,23 +122,22 @@ def trip_table_upsert(
     settings: Settings = BY_ID,
     output_dir: str | None = None,
     cutoffs: Sequence[date] = LOAD_CUTOFFS,
-    include_rest: bool = True,
 ) -> DataFrame:
     """Keep the stored table ``trips`` current, load by load, and return the changes made to it.
 
-    Batch n holds the rows loaded before the nth of ``cutoffs`` and not earlier; rows without a
-    load time count as the first. With ``include_rest`` one last batch takes whatever came later;
-    leave it out to add further cutoffs on later runs. Finished batches are skipped, so the job
-    resumes where it stopped. One pass rebuilds the requests that the other batches touch, and
-    those are then merged in order.
+    The log is cut into batches by ``loaded_at``: at each of the ``cutoffs`` that it has reached,
+    and after its newest row, so a later run adds a batch with what was loaded since. Rows without a
+    load time belong to the first batch. Finished batches are skipped, so the job resumes where it
+    stopped. One pass rebuilds the requests that the others touch; they are then merged in order.
     """
-    load = Loader(spark, inputs, settings)
-    passed = [f"int((loaded_at >= TIMESTAMP_NTZ '{cutoff}') IS TRUE)" for cutoff in cutoffs]
+    load, folder = Loader(spark, inputs, settings), sinks.output_folder(spark, output_dir)
+    ends = _batch_ends(load.table("transport_events"), cutoffs, folder)
+    passed = [f"int((loaded_at >= TIMESTAMP_NTZ '{end}') IS TRUE)" for end in ends]
     log = load.events().withColumn("batch_no", F.expr(" + ".join(["1", *passed])))
-    folder = folders.join(sinks.output_folder(spark, output_dir), "trips")
-    table = KeyedTable(spark, folder, load.trips().selectExpr(*TRIP_COLUMNS).schema, ["order_id"])
+    schema = load.assemble_trips().selectExpr(*TRIP_COLUMNS).schema
+    table = KeyedTable(spark, folders.join(folder, "trips"), schema, ["order_id"])
 
-    pending = [batch for batch in range(1, len(cutoffs) + 1 + include_rest) if table.needs(batch)]
+    pending = [batch for batch in range(1, len(ends) + 1) if table.needs(batch)]
     if pending:
         log = log.where(f"batch_no <= {pending[-1]}")
         if pending[0] > 1:
@@ -156,3 +156,17 @@ def trip_table_upsert(
     return table.changes().select(
         "batch_no", "order_id", "action", "from_dept", "to_dept", "duration"
     )
+
+
+def _batch_ends(log: DataFrame, cutoffs: Sequence[date], folder: str) -> list[datetime]:
+    """The load time before which each batch ends. Once recorded, a batch never changes."""
+    spark, columns = log.sparkSession, "ends_at timestamp_ntz"
+    recorded = DistinctTable(spark, folders.join(folder, "trip_batches"), columns, ["ends_at"])
+    ends = sorted(row.ends_at for row in recorded.read().collect())
+    newest = log.agg(F.max("loaded_at")).first()[0] or datetime(1970, 1, 1)
+    reached = [datetime.combine(day, time.min) for day in sorted(cutoffs) if day <= newest.date()]
+    wanted = [*reached, newest + timedelta(microseconds=1)]
+    added = [end for end in wanted if not ends or end > ends[-1]]
+    if added:
+        recorded.add(len(ends) + 1, small_table(spark, [(end,) for end in added], columns))
+    return ends + added

@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wardway.sources import folders
+from wardway import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

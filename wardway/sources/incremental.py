@@ -2,7 +2,10 @@
 
 Each batch writes one new folder and touches no other. Readers see only folders whose write
 finished, and a batch that already has one is skipped, so repeating a batch changes nothing. The
-bytes written depend on the batch and not on the size of the table. Each table has one writer.
+bytes written depend on the batch and not on the size of the table.
+
+A table has one writer at a time. An object sees the batches that were finished when it was made,
+and those that it writes itself.
 """
 
 from collections.abc import Sequence
@@ -11,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardway import folders
 from wardway.operators.relational import aggregate, distinct_rows, lookup_join, restrict
+from wardway.schemas import as_struct
 from wardway.session import materialize
-from wardway.sources import folders, sinks
-from wardway.sources.schemas import as_struct
+from wardway.sources import sinks
 
 BATCHES_PER_SNAPSHOT = 24
 
@@ -24,11 +28,11 @@ class _BatchFolders:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         self.spark, self.root, self.schema = spark, root, as_struct(schema)
+        names = folders.finished_children(spark, root)
+        self._numbers = sorted(int(name.removeprefix("batch-")) for name in names)
 
     def finished(self, before: int | None = None) -> list[int]:
-        names = folders.finished_children(self.spark, self.root)
-        numbers = sorted(int(name.removeprefix("batch-")) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return [number for number in self._numbers if before is None or number < before]
 
     def needs(self, batch: int) -> bool:
         finished = self.finished()
@@ -38,6 +42,7 @@ class _BatchFolders:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         sinks.replacing(rows.selectExpr(*self.schema.names)).parquet(self._folder(batch))
+        self._numbers.append(batch)
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -139,10 +144,10 @@ class KeyedTable:
             return
         self._changes.write(batch, changes.withColumn("batch_no", F.lit(batch)))
         snapshot, later = self._parts()
-        if len(later) % self._snapshot_every == 0:
-            if self._changes.size(later) >= self._snapshots.size(snapshot):
-                marks = {"batch_no": F.lit(batch), "action": F.lit("keep")}
-                self._snapshots.write(batch, self.read().withColumns(marks))
+        is_due = len(later) % self._snapshot_every == 0
+        if is_due and self._changes.size(later) >= self._snapshots.size(snapshot):
+            marks = {"batch_no": F.lit(batch), "action": F.lit("keep")}
+            self._snapshots.write(batch, self.read().withColumns(marks))
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches after it."""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from wardway import folders
 from wardway.session import shared_folder
-from wardway.sources import folders
 
 log = logging.getLogger(__name__)
 

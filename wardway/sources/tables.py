@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardway.sources import folders, schemas
+from wardway import folders, schemas
 
 
 class Reader(Protocol):

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardway import folders
 from wardway.functions.clock import HOUR, MINUTE, floor_time, seconds
 from wardway.operators import workforce
 from wardway.operators.events import REQUEST, STATUS, TIME, TRAVEL_STAGES, timed
 from wardway.session import materialize
-from wardway.sources import folders, sinks
+from wardway.sources import sinks
 from wardway.sources.incremental import DistinctTable, KeyedTable
 from wardway.sources.tables import Inputs
 from wardway.streaming.feed import Pace, follow, read_events
@@ -84,8 +85,8 @@ def stream_transporter_shifts(
         events = marks.add(batch, rows)
         earliest = events.groupBy("transporter_id").agg(F.min(TIME).alias("earliest"))
         within_reach = F.col("shift_end") >= F.col("earliest") - seconds(gap_minutes * MINUTE)
-        reopened = shifts.read(before=batch).join(earliest, "transporter_id").where(within_reach)
-        reopened = materialize(reopened.drop("earliest"))
+        nearby = shifts.changes().join(earliest, "transporter_id").where(within_reach).select(key)
+        reopened = materialize(shifts.read(before=batch, among=nearby))
         first_start = reopened.agg(F.min("shift_start")).first()[0]
         if first_start is not None:
             since = reopened.groupBy("transporter_id").agg(F.min("shift_start").alias("since"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardway import folders
 from wardway.operators.events import REQUEST
-from wardway.sources import folders, sinks
+from wardway.schemas import EVENT_COLUMNS
+from wardway.sources import sinks
 from wardway.sources.incremental import DistinctTable
-from wardway.sources.schemas import EVENT_COLUMNS
 from wardway.sources.tables import Inputs
 from wardway.streaming.feed import Pace, follow, read_events
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardway import folders
 from wardway.session import scratch_scope
-from wardway.sources import folders
 from wardway.sources.tables import Inputs, locate, read_table
 
 # State is kept for every request ever seen, which would outgrow the executors' heaps.

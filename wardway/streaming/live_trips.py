@@ -7,13 +7,14 @@ stays one row per request however many events arrive.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardway import folders
 from wardway.operators import pairs, trips
 from wardway.operators.events import select_period
 from wardway.operators.pairs import PAIR
 from wardway.plans.loading import Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
-from wardway.sources import folders, sinks
+from wardway.sources import sinks
 from wardway.sources.incremental import KeyedTable
 from wardway.sources.tables import Inputs
 from wardway.streaming.feed import Pace, follow, read_events

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardway import folders
 from wardway.functions.clock import MINUTE, seconds, wall_clock
 from wardway.functions.ranking import newest_first
 from wardway.operators.estimates import finite_estimates
@@ -23,7 +24,7 @@ from wardway.operators.relational import restrict
 from wardway.plans.loading import Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
-from wardway.sources import folders, sinks
+from wardway.sources import sinks
 from wardway.sources.incremental import DistinctTable, KeyedTable
 from wardway.sources.tables import Inputs
 from wardway.streaming.feed import Pace, follow, read_events
