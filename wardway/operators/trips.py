@@ -26,7 +26,7 @@ from wardway.operators.events import (
     with_clean_names,
     with_departments,
 )
-from wardway.operators.relational import join_both_ends, narrow_to
+from wardway.operators.relational import aggregate, join_both_ends, narrow_to
 from wardway.schemas import EXTRACT_COLUMNS
 from wardway.session import materialize
 from wardway.settings import Settings
@@ -85,15 +85,16 @@ def pivot_statuses(events: DataFrame) -> DataFrame:
     A request whose transporter, mode or destination changed has a row for each version that holds
     the newest event of some stage.
     """
-    stages = [stage_name(status) for status in STAGES]
     latest = latest_per_status(events.where(has_status(*STAGES)), STAGES, _DETAILS)
-    versions = ", ".join(f"{stage}.details" for stage in stages)
-    times = [f"IF({stage}.details = version, {stage}.at, NULL) AS {stage}_at" for stage in stages]
-    return (
-        latest.selectExpr("*", f"explode(array_distinct(array({versions}))) AS version")
-        .where("version IS NOT NULL")
-        .selectExpr("order_id", *[f"version.{name}" for name in _DETAILS], *times)
-    )
+    stages = [stage_name(status) for status in STAGES]
+    kept = latest.selectExpr("order_id", f"posexplode(array({', '.join(stages)})) AS (place, kept)")
+    times = {
+        f"{stage}_at": f"max(kept.at) FILTER (WHERE place = {place})"
+        for place, stage in enumerate(stages)
+    }
+    # The rows are still partitioned by request, so this grouping needs no second shuffle.
+    versions = aggregate(kept.dropna(), ["order_id", "kept.details AS details"], **times)
+    return versions.selectExpr("order_id", *[f"details.{name}" for name in _DETAILS], *times)
 
 
 def model_attributes() -> dict[str, Column]:
