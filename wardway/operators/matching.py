@@ -6,7 +6,6 @@ problem than the number of departments allows. Individual trips are paired after
 their positions in one long queue.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,7 +59,7 @@ def match_transporters(trips: DataFrame, estimates: DataFrame, slot_minutes: int
 
 def _solve(pools: DataFrame, estimates: DataFrame) -> DataFrame:
     """Deal the slots out to shards, and give each shard the costs from its offers' departments."""
-    shards = max(task_count(pools.sparkSession), math.ceil(pools.count() / POOLS_PER_SHARD))
+    shards = task_count(pools.sparkSession, pools.count(), POOLS_PER_SHARD)
     sharded = pools.withColumn("shard", F.pmod(F.hash("slot_start"), F.lit(shards)))
     leg = F.struct("to_dept", F.round(F.col("estimate") * 10).cast("long").alias("tenths"))
     legs = estimates.groupBy(F.col("from_dept").alias("dept")).agg(F.collect_list(leg).alias("leg"))

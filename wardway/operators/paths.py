@@ -58,7 +58,7 @@ def all_pairs(
     from the node count, so nothing has to be checked between them.
     """
     sizes = aggregate(_edge_ends(edges), by, nodes="approx_count_distinct(node)", invalid=_INVALID)
-    largest, invalid = sizes.selectExpr("max(nodes)", "sum(invalid)").first()
+    graphs, largest, invalid = sizes.selectExpr("count(*)", "max(nodes)", "sum(invalid)").first()
     _require_valid(invalid)
     largest = largest or 1
     tile = tile or min(max(SMALLEST_TILE, math.ceil(largest / PREFERRED_BLOCKS)), LARGEST_TILE)
@@ -69,17 +69,17 @@ def all_pairs(
         edges = lookup_join(edges, own_blocks, by)
     else:
         edges = edges.withColumn("blocks", F.lit(most_blocks))
-    graph = [*by, "blocks"]
+    graph, tasks = [*by, "blocks"], task_count(edges.sparkSession, graphs * most_blocks**2)
 
     grid = _tile_grid(edges if directed else both_ways(edges, graph), graph)
     for pivot in range(most_blocks):
         if pivot and pivot % STEPS_PER_PLAN == 0:
             grid = materialize(grid)
         corner = f"i = {pivot} AND j = {pivot}"
-        grid = _relax(grid, graph, pivot, down=corner, across=corner)
+        grid = _relax(grid, graph, tasks, pivot, down=corner, across=corner)
         if most_blocks > 1:
             in_row, in_column = f"i = {pivot} AND j != i", f"j = {pivot} AND i != j"
-            grid = _relax(grid, graph, pivot, down=in_row, across=in_column)
+            grid = _relax(grid, graph, tasks, pivot, down=in_row, across=in_column)
 
     cells = grid.selectExpr(*by, "origins", "destinations", "posexplode(minutes) AS (at, minutes)")
     return cells.selectExpr(
@@ -168,7 +168,9 @@ def _tile_grid(steps: DataFrame, graph: Sequence[str]) -> DataFrame:
     )
 
 
-def _relax(grid: DataFrame, graph: Sequence[str], pivot: int, down: str, across: str) -> DataFrame:
+def _relax(
+    grid: DataFrame, graph: Sequence[str], tasks: int, pivot: int, down: str, across: str
+) -> DataFrame:
     """Copy the chosen tiles ``down`` their grid column or ``across`` their row, then update."""
     to_rows = f"IF({down}, sequence(0, blocks - 1), array(i))"
     to_columns = f"IF({across}, sequence(0, blocks - 1), array(j))"
@@ -181,7 +183,7 @@ def _relax(grid: DataFrame, graph: Sequence[str], pivot: int, down: str, across:
     arrow_schema = to_arrow_schema(schema)
     return (
         grid.selectExpr("*", f"inline({receivers})")
-        .repartition(task_count(grid.sparkSession), *target)
+        .repartition(tasks, *target)
         .groupBy(*target)
         .applyInArrow(lambda group: tiles.relax(group, pivot).cast(arrow_schema), schema)
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from wardway.schemas import as_struct
 from wardway.session import materialize, task_count
 
-COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK, COPIES_PER_TASK = 10_000, 1_000_000
 SALTS = 16
 # 16 MB of 64-bit ids.
 MOST_BROADCAST_IDS = 2_000_000
@@ -63,14 +63,15 @@ def join_both_ends(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str
 def repeat_rows(
     rows: DataFrame, count: str, index: str, chunk: int = COPIES_PER_CHUNK
 ) -> DataFrame:
-    """Repeat each row ``count`` times, numbering the copies from 0 in the column ``index``.
+    """Repeat each row of a stored table ``count`` times, with an ``index`` that starts at 0.
 
     A large count is cut into chunks that are spread over tasks before they are expanded.
     """
     chunks = rows.where(f"{count} > 0").selectExpr(
         "*", f"explode(sequence(0, {count} - 1, {chunk:d})) AS _first"
     )
-    return chunks.repartition(task_count(rows.sparkSession), *chunks.columns).selectExpr(
+    tasks = task_count(rows.sparkSession, rows.agg(F.sum(count)).first()[0], COPIES_PER_TASK)
+    return chunks.repartition(tasks, *chunks.columns).selectExpr(
         f"* EXCEPT (_first, {count})",
         f"explode(sequence(_first, least(_first + {chunk:d}, {count}) - 1)) AS {index}",
     )

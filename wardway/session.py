@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space and the intermediate tables kept there."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -90,10 +91,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             folders.remove_now(spark, folder)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that is heavy on CPU but light on bytes, which Spark would coalesce."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def task_count(spark: SparkSession, work: int | None, work_per_task: int = 1) -> int:
+    """Tasks for a stage whose cost is not in its shuffled bytes, which Spark would size it by."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / work_per_task))
 
 
 def side_by_side(

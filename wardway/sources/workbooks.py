@@ -24,6 +24,9 @@ ship_with_tasks(xlsx.__name__)
 # Spreadsheets store a time as days since one of these dates, up to the end of the year 9999.
 DAY_ZERO, DAY_ZERO_1904 = date(1899, 12, 30), date(1904, 1, 1)
 
+# About half a minute of reading.
+BYTES_PER_TASK = 16 * 2**20
+
 _EMPTY = (None, False)
 _ROWS_PER_BATCH = 5_000
 
@@ -120,7 +123,8 @@ def _read_each(
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     # Reading a file costs far more than moving it, so an even spread is worth the shuffle.
-    spread = files.repartition(task_count(files.sparkSession), "file_name")
+    size = files.selectExpr("sum(length(file_bytes))").first()[0]
+    spread = files.repartition(task_count(files.sparkSession, size, BYTES_PER_TASK), "file_name")
     return spread.mapInArrow(in_batches, schema)
 
 
