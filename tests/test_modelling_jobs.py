@@ -1,6 +1,7 @@
 """The modelling jobs against NumPy, on features computed in SQL."""
 
 from collections import defaultdict
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -58,6 +59,8 @@ class Expected:
         self.rows = rows
         _, self.x, self.y = complete(rows, True)
         self.test_ids, self.test_x, self.test_y = complete(rows, False)
+        # The intercept and the features that the recipe did not set to 0 throughout.
+        self.in_fit = with_intercept(self.x).any(axis=0)
         self.coefficients = least_squares(self.x, self.y)
         self.residuals = self.y - with_intercept(self.x) @ self.coefficients
         self.lm = with_intercept(self.test_x) @ self.coefficients
@@ -78,20 +81,21 @@ def expected(duck):
 
 
 def test_coefficients_and_standard_errors(spark, rough, expected):
-    design = with_intercept(expected.x)
-    variance = (expected.residuals**2).sum() / (len(design) - 6)
+    design = with_intercept(expected.x)[:, expected.in_fit]
+    values = expected.coefficients[expected.in_fit]
+    variance = (expected.residuals**2).sum() / (len(design) - len(values))
     errors = np.sqrt(variance * np.linalg.inv(design.T @ design).diagonal())
-    terms = ("intercept", *FEATURES)
-    assert_same_rows(
-        rows_of(modelling.linear_coefficients(spark, rough).drop("p_value")),
-        zip(terms, expected.coefficients, errors, expected.coefficients / errors),
-    )
+    terms = ["intercept", *FEATURES]
+    wanted = list(zip(compress(terms, expected.in_fit), values, errors, values / errors))
+    wanted += [(term, None, None, None) for term in compress(terms, ~expected.in_fit)]
+    assert_same_rows(rows_of(modelling.linear_coefficients(spark, rough).drop("p_value")), wanted)
 
 
 def test_fit_summary(spark, rough, expected):
-    size = len(expected.y)
-    left, total, df = (expected.residuals**2).sum(), expected.y.var() * size, size - 6
-    fit = (1 - left / total, 1 - left / total * (size - 1) / df, (total - left) / 5 / (left / df))
+    size, slopes = len(expected.y), int(expected.in_fit.sum()) - 1
+    left, total, df = (expected.residuals**2).sum(), expected.y.var() * size, size - slopes - 1
+    f_statistic = (total - left) / slopes / (left / df)
+    fit = (1 - left / total, 1 - left / total * (size - 1) / df, f_statistic)
     quartiles = np.quantile(expected.residuals, [0, 0.25, 0.5, 0.75, 1])
     wanted = (size, df, np.sqrt(left / df), *fit, *quartiles)
     assert_same_rows(rows_of(modelling.linear_fit_summary(spark, rough)), [wanted])
@@ -140,7 +144,8 @@ def test_errors_by_segment(spark, rough, duck, expected):
     members = defaultdict(list)
     for order, actual, predicted in zip(expected.test_ids, expected.test_y, expected.lm):
         for segment in ("transport_mode", "request_source", "hour_assigned", "day_assigned"):
-            level = str(getattr(trips[order], segment))
+            value = getattr(trips[order], segment)
+            level = None if value is None else str(value)
             members[segment, level].append((actual, predicted, abs(actual - predicted)))
     wanted = [(*key, len(rows), *np.mean(rows, axis=0)) for key, rows in members.items()]
     assert_same_rows(rows_of(modelling.error_by_segment(spark, rough)), wanted)
@@ -221,7 +226,8 @@ def test_open_requests_are_scored_from_the_saved_model(spark, rough, duck, expec
         pair = departments.get(origin), departments.get(destination)
         indicators = (mode == "Stretcher", mode == "Wheelchair", source == "Discharge", flag)
         predicted = expected.coefficients @ (1, estimates.get(pair, usual), *indicators)
-        wanted.append((order, *pair, estimates.get(pair), predicted if source else None))
+        is_complete = source is not None or not expected.in_fit[4]
+        wanted.append((order, *pair, estimates.get(pair), predicted if is_complete else None))
     assert wanted
     found = modelling.score_open_requests(spark, rough, output_dir=tmp_path)
     assert_same_rows(rows_of(found), wanted)

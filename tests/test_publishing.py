@@ -5,14 +5,15 @@ import math
 from dataclasses import replace
 from datetime import date
 
+import duckdb
 import pytest
 
 from tests.builders import LOOKUPS, as_snapshot, at, event, files, trip, workbook, write_tables
-from tests.support import assert_same_rows, rows_of, sql_rows
-from wardway import BY_ID
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from wardway import BY_ID, statements
 from wardway.operators import estimates, pairs
 from wardway.operators.relational import small_table
-from wardway.plans import publishing
+from wardway.plans import ingest, publishing
 from wardway.sources import sinks
 
 INF = math.inf
@@ -123,6 +124,21 @@ def test_snapshots_give_estimates_despite_split_requests_and_bad_files(spark, tm
     assert (report["trips"], report["coverage"], report["mape"]) == (10, 1.0, None)
 
 
+def test_sample_snapshots_give_the_estimates_of_the_rows_they_hold(spark, sample):
+    connection = duckdb.connect()
+    connection.register("loaded", ingest.snapshot_workbook_load(spark, sample).toArrow())
+    connection.register("location_hierarchy", ingest.hierarchy_csv_load(spark, sample).toArrow())
+    connection.sql(
+        """
+        CREATE VIEW transport_events AS
+        SELECT *, 'Main Region' AS region_name, TIMESTAMP '2017-07-01' AS transport_date
+        FROM loaded WHERE transport_request_id IS NOT NULL
+        """
+    )
+    found = publishing.estimates_from_snapshots(spark, sample)
+    assert_matches_sql(found, connection, statements.load("estimates_by_name"))
+
+
 def test_the_last_usable_mapping_workbook_supplies_units_and_rules(spark, tmp_path):
     def draft(code):
         depts = [["dept", "dept_name", "unit"], [101, "Elm", "ward"], [102, "Scanner", "mri"]]

@@ -44,10 +44,9 @@ def fold_number(seed: int, folds: int) -> Column:
     return F.expr(f"int({_draw(seed)} * {folds:d}) + 1")
 
 
-def model_frame(trips: DataFrame, estimates: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``is_train`` and the pair's finite estimate to each trip."""
-    lookup = estimates.selectExpr(*PAIR, f"estimate AS {ESTIMATE}")
-    return trips.join(lookup, PAIR, "left").withColumn("is_train", is_train(settings))
+def with_estimate(trips: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add the pair's estimate to each trip as a predictor; it is null for a pair without one."""
+    return trips.join(estimates.selectExpr(*PAIR, f"estimate AS {ESTIMATE}"), PAIR, "left")
 
 
 def profile_predictors(train: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardway import folders
 from wardway.operators import estimates, events, lookups, pairs, trips
@@ -74,7 +74,7 @@ class Loader:
         """Name-based trips."""
         return trips.trips_by_name(self.events(), self.department_by_name(), self.settings)
 
-    def reusable_trips(self, *columns: str) -> DataFrame:
+    def reusable_trips(self, *columns: Column | str) -> DataFrame:
         """Id-based trips for a job that reads them twice: id, pair, seconds and ``columns``."""
         kept = ["order_id", *pairs.PAIR, "duration_seconds", *columns]
         return materialize(self.trips().select(kept))

@@ -19,7 +19,7 @@ from wardway.operators.ordered import exact_quantiles
 from wardway.operators.pairs import PAIR
 from wardway.operators.relational import small_table
 from wardway.plans.loading import Loader
-from wardway.session import materialize
+from wardway.session import materialize, side_by_side
 from wardway.settings import BY_ID, Settings
 from wardway.sources import sinks
 from wardway.sources.tables import Inputs
@@ -71,6 +71,11 @@ class Study:
         """Fit the regression tree."""
         return grow_tree(self.train, LABEL, FEATURES)
 
+    def fit_both(self) -> tuple[LinearModel, Tree]:
+        """Fit the linear model and the tree at the same time."""
+        fits = [self.fit_linear, self.fit_tree]
+        return tuple(side_by_side(self.rows.sparkSession, lambda fit: fit(), fits))
+
 
 def model_frame(spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID) -> DataFrame:
     """Join each trip to its pair estimate and assign it repeatably to training or test."""
@@ -181,7 +186,8 @@ def prediction_errors(
 ) -> DataFrame:
     """Score every test trip with both models and give its absolute and relative errors."""
     study = Study.prepare(spark, inputs, settings)
-    models = {"lm": study.fit_linear().prediction(), "tree": study.fit_tree().prediction()}
+    linear, tree = study.fit_both()
+    models = {"lm": linear.prediction(), "tree": tree.prediction()}
     measures = [f"{kind}_{name}" for kind in ("preds", "error", "pct_error") for name in models]
     return evaluation.with_errors(study.test, models).select("order_id", LABEL, *measures)
 
@@ -197,7 +203,7 @@ def model_comparison(
     Writes ``model_report``, with how filled each training column is and a summary of each model.
     """
     study = Study.prepare(spark, inputs, settings)
-    linear, tree = study.fit_linear(), study.fit_tree()
+    linear, tree = study.fit_both()
     report = {
         "filled_share": study.recipe.filled_share,
         "unused_features": study.recipe.unused_features(),
@@ -298,6 +304,6 @@ def _frame(
     spark: SparkSession, inputs: Inputs | str, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     load = Loader(spark, inputs, settings)
-    stored = load.reusable_trips(*_TRIP_COLUMNS)
+    stored = load.reusable_trips(*_TRIP_COLUMNS, features.is_train(settings).alias("is_train"))
     estimates = materialize(finite_estimates(load.estimates(stored)))
-    return estimates, features.model_frame(stored, estimates, settings)
+    return estimates, features.with_estimate(stored, estimates)
