@@ -51,6 +51,16 @@ def test_a_distinct_table_recognises_copies_with_nulls(spark, tmp_path):
     assert table.read().count() == 4
 
 
+def test_a_lookup_opens_only_the_batches_that_reach_its_keys(spark, tmp_path):
+    table = DistinctTable(spark, tmp_path, COLUMNS, ["key"])
+    for batch, keys in enumerate([[1, 2], [], [3, 9], [None], [5, 6]]):
+        table.add(batch, small_table(spark, [(key, "a") for key in keys], COLUMNS))
+    reopened = DistinctTable(spark, tmp_path, COLUMNS, ["key"])
+    found = reopened.since("key", 7, before=5)
+    assert rows_of(found) == [(9, "a")]
+    assert {Path(file).parent.name[-1] for file in found.inputFiles()} == {"2", "3"}
+
+
 def test_scratch_tables_last_as_long_as_their_scope(spark):
     def location(table):
         return Path(urlparse(table.inputFiles()[0]).path)

@@ -42,7 +42,7 @@ def test_the_extract_ignores_column_case_and_time_zone_and_a_rerun_replaces_it(s
     too_late = event(2, "Pending", "10:00", transport_date=at("2018-07-01 00:00"))
     log = arrow_table("transport_events", [in_clock_gap, in_clock_gap, too_late])
     pq.write_table(log.rename_columns(list(map(str.upper, log.column_names))), tmp_path / "log")
-    inputs = Inputs(tables={"transport_events": str(tmp_path / "log")})
+    inputs = Inputs(tables={"transport_events": tmp_path / "log"})
     ingest.event_extract(spark, inputs, output_dir=tmp_path)
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         ingest.event_extract(spark, inputs, output_dir=tmp_path)

@@ -36,7 +36,7 @@ FREQUENCY_CUT, UNIQUE_PERCENT_CUT = 19, 10
 
 def is_train(settings: Settings) -> Column:
     """Whether a trip belongs to the training set."""
-    return F.expr(f"{_draw(settings.seed)} < {settings.train_fraction!r}D")
+    return F.expr(f"{_draw(settings.seed)} < {settings.train_fraction}D")
 
 
 def fold_number(seed: int, folds: int) -> Column:

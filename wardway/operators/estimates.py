@@ -35,7 +35,7 @@ def estimate_pairs(totals: DataFrame, settings: Settings, by: Sequence[str] = ()
         WHEN shortest_path_dept < {INFINITY} THEN 'path'
         ELSE 'unreachable'
     END"""
-    fallback = f"IF(from_dept = to_dept, {settings.same_dept_minutes!r}D, shortest_path_dept)"
+    fallback = f"IF(from_dept = to_dept, {settings.same_dept_minutes}D, shortest_path_dept)"
     return pairs.selectExpr(
         *by,
         *PAIR,

@@ -1,5 +1,6 @@
 """The site values and estimation rules that jobs take as parameters."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -71,6 +72,8 @@ class Settings:
             raise ValueError(f"the period must start before it ends: {self.start} to {self.end}")
         if self.min_trips < 1:
             raise ValueError("min_trips must be at least 1")
+        if not 0 <= self.same_dept_minutes < math.inf:
+            raise ValueError("same_dept_minutes must be finite and not negative")
         if not self.token:
             raise ValueError("token must not be empty")
         if not 0 < self.train_fraction < 1:

@@ -10,7 +10,7 @@ and those that it writes itself.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from wardway.sources import sinks
 
 BATCHES_PER_SNAPSHOT = 24
 
+_BATCH_OF_ROW = "int(regexp_extract(_metadata.file_path, 'batch-([0-9]+)/[^/]+$'))"
+
 
 class _BatchFolders:
     """Numbered Parquet folders below one root."""
@@ -59,8 +61,9 @@ class _BatchFolders:
 class DistinctTable:
     """An append-only table that holds each row once, however late a copy arrives.
 
-    The table is its own memory of what was seen, so there is no streaming state to outgrow. A
-    batch is compared only with the stored rows that share its ``locate_by`` columns.
+    The table is its own memory of what was seen, so there is no streaming state to outgrow. Rows
+    are looked up by the ``locate_by`` columns, which should rise with time as request ids and days
+    do. A lookup then leaves the folders of old batches unopened; it is right in any case.
     """
 
     def __init__(
@@ -68,22 +71,55 @@ class DistinctTable:
     ):
         self._batches = _BatchFolders(spark, folder, schema)
         self._locate_by = list(locate_by)
+        self._extents: dict[int, Row | None] = {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
         return self._batches.read(self._batches.finished(before))
 
+    def since(self, column: str, lowest: object, before: int) -> DataFrame:
+        """The rows of earlier batches whose ``column`` is at least ``lowest``."""
+        return self._reaching(column, lowest, before).where(F.col(column) >= lowest)
+
+    def matching(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows of earlier batches that equal some row of the stored ``keys`` in its columns."""
+        if not self._batches.finished(before):
+            return self.read(before)
+        column = keys.columns[0]
+        lowest = keys.agg(F.min(column)).first()[0]
+        return restrict(self._reaching(column, lowest, before), keys)
+
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Append the rows that the table does not hold yet, and return them."""
         if self._batches.needs(batch):
             rows = distinct_rows(rows)
             if self._batches.finished():
                 rows = materialize(rows)
-                seen = restrict(self.read(), rows.select(self._locate_by))
-                rows = lookup_join(rows, seen, rows.columns, "left_anti")
+                seen = self.matching(rows.select(self._locate_by), batch)
+                rows = lookup_join(rows, seen, how="left_anti")
             self._batches.write(batch, rows.sortWithinPartitions(self._locate_by))
         return self._batches.read([batch])
 
+    def _reaching(self, column: str, lowest: object, before: int) -> DataFrame:
+        """The earlier batches in which ``column`` has a null or reaches ``lowest``."""
+        batches = self._batches.finished(before)
+        self._measure([batch for batch in batches if batch not in self._extents])
+
+        def reaches(extent: Row | None) -> bool:
+            if extent is None:
+                return False
+            highest, has_null = extent[column]
+            return has_null or (lowest is not None and highest >= lowest)
+
+        return self._batches.read([batch for batch in batches if reaches(self._extents[batch])])
+
+    def _measure(self, batches: Sequence[int]) -> None:
+        """Note how far each batch reaches in the ``locate_by`` columns; None for an empty one."""
+        if batches:
+            extents = {key: f"struct(max({key}), any({key} IS NULL))" for key in self._locate_by}
+            measured = aggregate(self._batches.read(batches), [_BATCH_OF_ROW], **extents).collect()
+            self._extents |= dict.fromkeys(batches) | {row[0]: row for row in measured}
+
 
 class KeyedTable:
     """A table with one row per non-null key, stored as the log of its changes.

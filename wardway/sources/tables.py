@@ -1,5 +1,6 @@
 """Where each input table comes from."""
 
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -38,7 +39,8 @@ def locate(inputs: Inputs | str, table: str) -> str | Reader:
     if not isinstance(inputs, Inputs):
         inputs = Inputs(str(inputs))
     if table in inputs.tables:
-        return inputs.tables[table]
+        source = inputs.tables[table]
+        return os.fspath(source) if isinstance(source, os.PathLike) else source
     if inputs.folder is None:
         raise LookupError(f"no source was given for the table {table}")
     return folders.join(inputs.folder, f"{table}.parquet")

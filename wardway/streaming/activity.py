@@ -90,7 +90,7 @@ def stream_transporter_shifts(
         first_start = reopened.agg(F.min("shift_start")).first()[0]
         if first_start is not None:
             since = reopened.groupBy("transporter_id").agg(F.min("shift_start").alias("since"))
-            recent = marks.read(before=batch).where(F.col("day") >= first_start.date())
+            recent = marks.since("day", first_start.date(), before=batch)
             redrawn = recent.join(materialize(since), "transporter_id").where(f"{TIME} >= since")
             events = events.unionByName(redrawn.drop("since"))
         shifts.replace(batch, reopened, workforce.shifts(events, gap_minutes))

@@ -20,7 +20,6 @@ from wardway.operators.events import (
 )
 from wardway.operators.ordered import with_earlier
 from wardway.operators.pairs import PAIR
-from wardway.operators.relational import restrict
 from wardway.plans.loading import Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
@@ -112,8 +111,10 @@ def stream_overdue_requests(
     """
     folder = folders.join(sinks.output_folder(spark, output_dir), "overdue_requests")
     allowed = timedelta(minutes=allowed_minutes)
-    events = read_events(spark, inputs, pace).selectExpr(f"{REQUEST} AS order_id", STATUS, TIME)
-    marks = DistinctTable(spark, folders.join(folder, "marks"), events.schema, ["order_id"])
+    events = read_events(spark, inputs, pace).selectExpr(
+        f"{REQUEST} AS order_id", f"date({TIME}) AS day", STATUS, TIME
+    )
+    marks = DistinctTable(spark, folders.join(folder, "marks"), events.schema, ["order_id", "day"])
     ticks = DistinctTable(spark, folders.join(folder, "clock"), "latest timestamp_ntz", ["latest"])
     key = ["order_id", "acknowledged_at"]
     alerts = KeyedTable(spark, folders.join(folder, "alerts"), _ALERT_COLUMNS, key)
@@ -127,11 +128,14 @@ def stream_overdue_requests(
         then, now = clock(batch), clock(batch + 1)
         if now is None:
             return
+        touched = fresh
         if then is not None:
+            waiting = marks.since("day", (then - allowed).date(), before=batch)
             ran_out = F.col(TIME).between(wall_clock(then - allowed), wall_clock(now - allowed))
-            fresh = fresh.union(marks.read(batch).where(timed("Acknowledged")).where(ran_out))
-        touched = materialize(fresh.select("order_id").distinct())
-        overdue = overdue_acknowledgements(restrict(marks.read(), touched), now, allowed)
+            touched = fresh.union(waiting.where(timed("Acknowledged")).where(ran_out))
+        touched = materialize(touched.select("order_id").distinct())
+        history = fresh.union(marks.matching(touched, before=batch))
+        overdue = overdue_acknowledgements(history, now, allowed)
         alerts.replace(batch, alerts.read(among=touched), overdue)
 
     follow(events, folder, pace, handle)
