@@ -127,6 +127,13 @@ def test_the_tree_respects_node_sizes_and_leaves_a_constant_alone(spark, labels,
     assert [node["trips"] for node in grow_tree(table, "y", ["x"]).describe()] == sizes
 
 
+def test_looking_ahead_keeps_a_weak_split_that_opens_up_strong_ones(spark):
+    rows = [(a, b, 10.0 * (a != b) + 0.5 * a) for a, b in product([0.0, 1.0], repeat=2)] * 20
+    table = small_table(spark, rows, "a double, b double, y double")
+    assert len(grow_tree(table, "y", ["a", "b"]).nodes) == 1
+    assert len(grow_tree(table, "y", ["a", "b"], lookahead=True).nodes) == 7
+
+
 def test_cross_validation_chooses_the_true_number_of_steps(spark):
     random = np.random.default_rng(4)
     x = random.integers(60, size=900).astype(float)

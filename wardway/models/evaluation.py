@@ -74,19 +74,20 @@ def errors_by_segment(scored: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 
 def cross_validate_linear(trips: DataFrame, settings: Settings, folds: int) -> DataFrame:
-    """Test each fold of the stored ``trips`` on estimates, recipe and model made from the others.
+    """Test each fold of the trips on estimates, recipe and model made from the others.
 
     The pair totals of all folds come from one pass, and their networks are solved together.
     """
-    trips = trips.withColumn("own_fold", fold_number(settings.seed, folds))
+    trips = materialize(trips.withColumn("own_fold", fold_number(settings.seed, folds)))
     others = (
         pair_totals(trips, ["own_fold"])
         .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
         .where("fold != own_fold")
     )
+    totals = materialize(add_totals(others, ["fold"]))
     estimates = materialize(
-        estimate_pairs(materialize(add_totals(others, ["fold"])), settings, ["fold"])
-        .join(trips.select(PAIR).distinct(), PAIR, "left_semi")
+        estimate_pairs(totals, settings, ["fold"])
+        .join(totals.select(PAIR), PAIR, "left_semi")
         .select("fold", *PAIR, finite("estimate").alias(ESTIMATE))
     )
 
@@ -106,16 +107,13 @@ def backtest(trips: DataFrame, settings: Settings, cutoff: date) -> DataFrame:
     is_history = F.col("assigned_at") < wall_clock(cutoff)
     estimates = estimate_pairs(materialize(pair_totals(trips.where(is_history))), settings)
     lookup = materialize(estimates.select(*PAIR, "method", finite("estimate").alias("estimate")))
-    return (
-        trips.where(~is_history)
-        .join(lookup, PAIR, "left")
-        .groupBy(F.coalesce("method", F.lit("no_row")).alias("method"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.avg(LABEL).alias("mean_duration"),
-            F.avg("estimate").alias("mean_estimate"),
-            F.avg(F.abs(F.col("estimate") - F.col(LABEL))).alias("mae"),
-        )
+    return aggregate(
+        trips.where(~is_history).join(lookup, PAIR, "left").fillna({"method": "no_row"}),
+        ["method"],
+        trips="count(*)",
+        mean_duration=f"avg({LABEL})",
+        mean_estimate="avg(estimate)",
+        mae=f"avg(abs(estimate - {LABEL}))",
     )
 
 
@@ -127,29 +125,21 @@ def sweep_min_trips(trips: DataFrame, settings: Settings, highest: int) -> DataF
     """
     means = materialize(pair_totals(trips.where(is_train(settings))))
     test = trips.where(~is_train(settings))
-    covered = (
-        test.join(means, PAIR)
-        .groupBy("trips")
-        .agg(F.expr("count(*) AS covered"), F.expr(f"sum(abs({LABEL} - avg_time)) AS error"))
+    covered = aggregate(
+        test.join(means, PAIR), ["trips"], covered="count(*)", error=f"sum(abs({LABEL} - avg_time))"
     )
-    nodes = (
-        means.select(F.explode(F.array(*PAIR)).alias("node"), "trips")
-        .groupBy("node")
-        .agg(F.max("trips").alias("trips"))
-    )
-    everything = test.agg(F.lit(highest).alias("trips"), F.count("*").alias("tested"))
+    ends = means.selectExpr("explode(array(from_dept, to_dept)) AS node", "trips")
+    nodes = aggregate(ends, ["node"], trips="max(trips)")
+    everything = test.selectExpr(f"{highest:d} AS trips", "count(*) AS tested")
     parts = means.selectExpr("trips", "true AS pair")
     for part in (nodes, covered, everything):
         parts = parts.unionByName(part, allowMissingColumns=True)
-    thresholds = F.sequence(F.lit(1), F.least("trips", F.lit(highest)).cast("int"))
-    return (
-        parts.withColumn("min_trips", F.explode(thresholds))
-        .groupBy("min_trips")
-        .agg(
-            F.expr("count(pair) AS supported_pairs"),
-            F.expr("count(node) AS nodes"),
-            F.expr("zeroifnull(sum(covered)) AS covered_trips"),
-            F.expr("try_divide(zeroifnull(sum(covered)), sum(tested)) AS coverage"),
-            F.expr("sum(error) / sum(covered) AS mae"),
-        )
+    return aggregate(
+        parts.selectExpr("*", f"explode(sequence(1, int(least(trips, {highest:d})))) AS min_trips"),
+        ["min_trips"],
+        supported_pairs="count(pair)",
+        nodes="count(node)",
+        covered_trips="zeroifnull(sum(covered))",
+        coverage="try_divide(zeroifnull(sum(covered)), sum(tested))",
+        mae="sum(error) / sum(covered)",
     )

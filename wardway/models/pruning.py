@@ -55,8 +55,7 @@ def _held_out_errors(
     """By level: the mean squared error, its standard error and the MAE over all folds."""
     answers = []
     for fold, tree in enumerate(trees[1:], start=1):
-        sequence = list(tree.pruning_sequence())
-        pruned = [[cut for start, cut in sequence if start <= at][-1] for at in complexities]
+        pruned = tree.pruned(complexities)
         leaves = [at for at, node in tree.nodes.items() if node.feature is None]
         answers += [(fold, leaf, [cut.node_over(leaf).mean for cut in pruned]) for leaf in leaves]
     lookup = small_table(train.sparkSession, answers, "fold int, leaf bigint, means array<double>")

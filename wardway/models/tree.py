@@ -18,6 +18,9 @@ from wardway.operators.relational import aggregate
 from wardway.session import materialize
 
 ROOT = 1
+# When looking ahead, a split is tried if it gains this share of what is required.
+LOOKAHEAD = 0.1
+
 _TOTALS = ("trips", "total", "squares")
 
 
@@ -114,6 +117,11 @@ class Tree:
             tree = Tree(nodes | {weakest: replace(nodes[weakest], feature=None, threshold=None)})
         yield complexity, tree
 
+    def pruned(self, complexities: Sequence[float]) -> list["Tree"]:
+        """The best subtree at each of the complexities."""
+        sequence = list(self.pruning_sequence())
+        return [[tree for start, tree in sequence if start <= at][-1] for at in complexities]
+
     def node_over(self, node_id: int) -> Node:
         """The node that stands in for one that may have been pruned away."""
         return next(self.nodes[at] for at in _path_to_root(node_id) if at in self.nodes)
@@ -137,10 +145,20 @@ class Tree:
 
 
 def grow_tree(
-    train: DataFrame, label: str, features: Sequence[str], limits: TreeLimits = TreeLimits()
+    train: DataFrame,
+    label: str,
+    features: Sequence[str],
+    limits: TreeLimits = TreeLimits(),
+    lookahead: bool = False,
 ) -> Tree:
-    """Keep taking each node's best split while it removes enough squared error."""
-    return grow_fold_trees(train.withColumn("fold", F.lit(1)), label, features, 0, limits)[0]
+    """Keep taking each node's best split while it removes enough squared error.
+
+    With ``lookahead``, weaker splits are tried too, and a subtree stays if its splits remove enough
+    on average.
+    """
+    growing = replace(limits, complexity=limits.complexity * (LOOKAHEAD if lookahead else 1))
+    (tree,) = grow_fold_trees(train.withColumn("fold", F.lit(1)), label, features, 0, growing)
+    return tree.pruned([limits.complexity])[0] if lookahead else tree
 
 
 def grow_fold_trees(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardway.functions.clock import DAY, MINUTE, floor_time, seconds
 from wardway.operators import assignment
 from wardway.operators.ordered import with_position
-from wardway.operators.relational import repeat_rows
+from wardway.operators.relational import aggregate, repeat_rows
 from wardway.session import materialize, ship_with_tasks, task_count
 
 ship_with_tasks(assignment.__name__)
@@ -50,9 +50,7 @@ def match_transporters(trips: DataFrame, estimates: DataFrame, slot_minutes: int
     )
     pool = ["slot_start", "is_offer", "dept"]
     queue = with_position(materialize(sides), [*pool, "order_id"], "position")
-    pools = materialize(
-        queue.groupBy(pool).agg(F.count("*").alias("size"), F.min("position").alias("first"))
-    )
+    pools = materialize(aggregate(queue, pool, size="count(*)", first="min(position)"))
     flows = materialize(_solve(pools, estimates))
     return Matching(_slot_figures(pools, flows), _chosen_pairs(queue, flows))
 
@@ -80,20 +78,15 @@ def _solve(pools: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _slot_figures(pools: DataFrame, flows: DataFrame) -> DataFrame:
-    sent = flows.groupBy(F.col("pool").alias("first")).agg(
-        F.expr("sum(matches) AS matches"), F.expr("sum(matches * tenths) AS tenths")
-    )
-    return (
-        pools.join(sent, "first", "left")
-        .groupBy("slot_start")
-        .agg(
-            F.expr("sum(size) FILTER (WHERE is_offer) AS offers"),
-            F.expr("sum(size) FILTER (WHERE NOT is_offer) AS demands"),
-            F.expr("zeroifnull(sum(matches)) AS matches"),
-            F.expr("zeroifnull(sum(tenths)) / 10 AS total_minutes"),
-        )
-        .dropna()
-    )
+    sent = aggregate(flows, ["pool"], matches="sum(matches)", tenths="sum(matches * tenths)")
+    return aggregate(
+        pools.join(sent, F.expr("first = pool"), "left"),
+        ["slot_start"],
+        offers="sum(size) FILTER (WHERE is_offer)",
+        demands="sum(size) FILTER (WHERE NOT is_offer)",
+        matches="zeroifnull(sum(matches))",
+        total_minutes="zeroifnull(sum(tenths)) / 10",
+    ).dropna()
 
 
 def _chosen_pairs(queue: DataFrame, flows: DataFrame) -> DataFrame:

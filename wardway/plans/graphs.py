@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardway.functions.numbers import finite
-from wardway.operators import network, pairs, paths
-from wardway.operators.pairs import PAIR
-from wardway.operators.relational import join_both_ends
+from wardway.operators import network, paths
+from wardway.operators.pairs import PAIR, mean_minutes
+from wardway.operators.relational import aggregate, join_both_ends
 from wardway.plans.loading import Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
@@ -81,15 +81,17 @@ def location_paths_from_hub(
 
     Here the nodes are single locations, and one trip is enough to make an edge.
     """
-    between_rooms = Loader(spark, inputs, settings).trips().selectExpr(
-        "transport_from_location_id AS from_dept",
-        "transport_to_location_id AS to_dept",
-        "duration_seconds",
+    rooms = ["transport_from_location_id AS origin", "transport_to_location_id AS destination"]
+    routes = aggregate(
+        Loader(spark, inputs, settings).trips(),
+        rooms,
+        minutes=mean_minutes("sum(duration_seconds)", "count(*)"),
+        trips="count(*)",
     )
-    totals = pairs.pair_totals(between_rooms.dropna()).select(*PAIR, "avg_time", "trips")
-    edges = materialize(totals.toDF(*network.ENDS, "minutes", "trips"))
-    arrivals = edges.groupBy(F.col("destination").alias("hub")).agg(F.sum("trips").alias("trips"))
-    hub = materialize(arrivals.orderBy(F.desc("trips"), "hub").limit(1).selectExpr("hub AS origin"))
+    edges = materialize(routes.dropna())
+    arrivals = aggregate(edges, ["destination"], trips="sum(trips)")
+    busiest = arrivals.orderBy(F.desc("trips"), "destination").limit(1)
+    hub = materialize(busiest.selectExpr("destination AS origin"))
     reached = paths.from_sources(edges, hub, settings.directed)
     return (
         paths.nodes_of(edges)

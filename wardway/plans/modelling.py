@@ -40,6 +40,7 @@ _NODE_COLUMNS = (
 class Study:
     """The trips of one run with their prepared features, from which models are fitted."""
 
+    settings: Settings
     estimates: DataFrame
     recipe: Recipe
     rows: DataFrame
@@ -51,7 +52,7 @@ class Study:
         recipe = Recipe.fit(frame.where("is_train"))
         for feature, reason in recipe.unused_features().items():
             log.warning("feature %s is 0 in every row: %s", feature, reason)
-        return cls(estimates, recipe, recipe.apply(frame))
+        return cls(settings, estimates, recipe, recipe.apply(frame))
 
     @property
     def train(self) -> DataFrame:
@@ -69,7 +70,8 @@ class Study:
 
     def fit_tree(self) -> Tree:
         """Fit the regression tree."""
-        return grow_tree(self.train, LABEL, FEATURES)
+        limits = TreeLimits(self.settings.tree_complexity)
+        return grow_tree(self.train, LABEL, FEATURES, limits, self.settings.tree_lookahead)
 
     def fit_both(self) -> tuple[LinearModel, Tree]:
         """Fit the linear model and the tree at the same time."""
@@ -240,8 +242,9 @@ def linear_cross_validation(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID, folds: int = 4
 ) -> DataFrame:
     """Measure the linear model's error with estimates and features rebuilt in every fold."""
-    stored = Loader(spark, inputs, settings).reusable_trips(*_TRIP_COLUMNS)
-    return evaluation.cross_validate_linear(stored, settings, folds)
+    columns = ["order_id", *PAIR, "duration_seconds", *_TRIP_COLUMNS]
+    rows = Loader(spark, inputs, settings).trips().select(columns)
+    return evaluation.cross_validate_linear(rows, settings, folds)
 
 
 def estimate_backtest(

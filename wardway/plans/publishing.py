@@ -44,8 +44,7 @@ def estimates_by_id(
     This is the main job. It writes ``predicted_transit_times <run date>.csv``; a rerun replaces
     that date's file and no other.
     """
-    load = Loader(spark, inputs, settings)
-    table = materialize(_labelled_estimates(load, load.rules()))
+    table = materialize(_labelled_estimates(Loader(spark, inputs, settings)))
     sinks.write_dated_csv(table, sinks.output_folder(spark, output_dir), FLAT_FILE, run_date)
     return table
 
@@ -77,7 +76,8 @@ def estimates_from_mapping_workbook(
     rules = rules.where(F.col("file_name") == chosen).select("from_unit", "to_unit", "final_dest")
 
     load = Loader(spark, inputs, settings, dept_units=units)
-    table = materialize(_labelled_estimates(load, rules))
+    minutes = load.estimates(load.assemble_trips())
+    table = materialize(estimates.label_estimates(minutes, units, rules, settings))
     sinks.write_dated_csv(table, folder, FLAT_FILE, run_date)
     return table
 
@@ -100,8 +100,7 @@ def export_flat_file(
     run_date: date | None = None,
 ) -> DataFrame:
     """Write the id-based flat file, dated today by default, and return the text it holds."""
-    load = Loader(spark, inputs, settings)
-    table = _labelled_estimates(load, load.rules())
+    table = _labelled_estimates(Loader(spark, inputs, settings))
     path = sinks.write_dated_csv(table, sinks.output_folder(spark, output_dir), FLAT_FILE, run_date)
     return sinks.read_csv_text(spark, path, table.columns)
 
@@ -245,8 +244,8 @@ def estimate_table_merge(
     )
 
 
-def _labelled_estimates(load: Loader, rules: DataFrame) -> DataFrame:
-    units = load.table("dept_units")
+def _labelled_estimates(load: Loader) -> DataFrame:
+    units, rules = load.table("dept_units"), load.rules()
     return estimates.label_estimates(load.estimates(load.trips()), units, rules, load.settings)
 
 

@@ -46,6 +46,9 @@ class Settings:
             published tables did (see ``functions.clock.legacy_length``).
         seed: Seed of the training split and of the forest.
         train_fraction: Share of trips that models are trained on.
+        tree_complexity: Share of the root's squared error that a split of the tree must remove.
+        tree_lookahead: Grow the tree further and prune it back, so that a weak split stays if the
+            splits below it make up for it.
     """
 
     region: str | None = "Main Region"
@@ -66,6 +69,8 @@ class Settings:
     legacy_units: bool = False
     seed: int = 22
     train_fraction: float = 0.75
+    tree_complexity: float = 0.01
+    tree_lookahead: bool = False
 
     def __post_init__(self) -> None:
         if self.start >= self.end:

@@ -20,6 +20,7 @@ from wardway.operators.events import (
 )
 from wardway.operators.ordered import with_earlier
 from wardway.operators.pairs import PAIR
+from wardway.operators.relational import small_table
 from wardway.plans.loading import Loader
 from wardway.session import materialize
 from wardway.settings import BY_ID, Settings
@@ -29,6 +30,7 @@ from wardway.sources.tables import Inputs
 from wardway.streaming.feed import Pace, follow, read_events
 
 _ALERT_COLUMNS = "order_id bigint, acknowledged_at timestamp_ntz, completed_at timestamp_ntz"
+_CLOCK_COLUMNS = "name string, latest timestamp_ntz"
 
 
 def stream_request_status(
@@ -115,17 +117,19 @@ def stream_overdue_requests(
         f"{REQUEST} AS order_id", f"date({TIME}) AS day", STATUS, TIME
     )
     marks = DistinctTable(spark, folders.join(folder, "marks"), events.schema, ["order_id", "day"])
-    ticks = DistinctTable(spark, folders.join(folder, "clock"), "latest timestamp_ntz", ["latest"])
+    clock = KeyedTable(spark, folders.join(folder, "clock"), _CLOCK_COLUMNS, ["name"])
     key = ["order_id", "acknowledged_at"]
     alerts = KeyedTable(spark, folders.join(folder, "alerts"), _ALERT_COLUMNS, key)
 
-    def clock(before: int) -> datetime | None:
-        return ticks.read(before).agg(F.max("latest")).first()[0]
+    def advance_clock(rows: DataFrame, batch: int) -> tuple[datetime | None, datetime | None]:
+        then = clock.read(before=batch).agg(F.max("latest")).first()[0]
+        now = max(filter(None, (then, rows.agg(F.max(TIME)).first()[0])), default=None)
+        clock.upsert(batch, small_table(spark, [("event time", now)], _CLOCK_COLUMNS))
+        return then, now
 
     def handle(rows: DataFrame, batch: int) -> None:
         fresh = marks.add(batch, rows.where(timed("Acknowledged", "Completed")))
-        ticks.add(batch, rows.agg(F.max(TIME).alias("latest")))
-        then, now = clock(batch), clock(batch + 1)
+        then, now = advance_clock(rows, batch)
         if now is None:
             return
         touched = fresh
