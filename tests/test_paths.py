@@ -68,6 +68,12 @@ def test_unusable_weights_are_refused(spark, minutes):
         paths.all_pairs(small_table(spark, [(1, 2, minutes)], EDGES))
 
 
+def test_ends_of_different_types_are_refused(spark):
+    edges = small_table(spark, [(1, 2, 3.0)], "origin int, destination bigint, minutes double")
+    with pytest.raises(TypeError):
+        paths.all_pairs(edges, directed=True)
+
+
 @pytest.mark.parametrize("directed", [False, True])
 def test_paths_from_sources_match_brute_force(spark, directed):
     edges, sources = random_edges(4), [(3,), (3,), (7,), (100,)]

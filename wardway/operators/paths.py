@@ -57,8 +57,11 @@ def all_pairs(
     many edges a hub has. A task holds at most three tiles at a time. The number of steps follows
     from the node count, so nothing has to be checked between them.
     """
+    if edges.schema["origin"].dataType != edges.schema["destination"].dataType:
+        raise TypeError("origin and destination must have the same type")
     sizes = aggregate(_edge_ends(edges), by, nodes="approx_count_distinct(node)", invalid=_INVALID)
-    graphs, largest, invalid = sizes.selectExpr("count(*)", "max(nodes)", "sum(invalid)").first()
+    overall = sizes.selectExpr("sum(nodes * nodes)", "max(nodes)", "sum(invalid)")
+    cells, largest, invalid = overall.first()
     _require_valid(invalid)
     largest = largest or 1
     tile = tile or min(max(SMALLEST_TILE, math.ceil(largest / PREFERRED_BLOCKS)), LARGEST_TILE)
@@ -69,7 +72,8 @@ def all_pairs(
         edges = lookup_join(edges, own_blocks, by)
     else:
         edges = edges.withColumn("blocks", F.lit(most_blocks))
-    graph, tasks = [*by, "blocks"], task_count(edges.sparkSession, graphs * most_blocks**2)
+    graph = [*by, "blocks"]
+    tasks = task_count(edges.sparkSession, cells, LARGEST_TILE**2)
 
     grid = _tile_grid(edges if directed else both_ways(edges, graph), graph)
     for pivot in range(most_blocks):
@@ -81,8 +85,8 @@ def all_pairs(
             in_row, in_column = f"i = {pivot} AND j != i", f"j = {pivot} AND i != j"
             grid = _relax(grid, graph, tasks, pivot, down=in_row, across=in_column)
 
-    cells = grid.selectExpr(*by, "origins", "destinations", "posexplode(minutes) AS (at, minutes)")
-    return cells.selectExpr(
+    flat = grid.selectExpr(*by, "origins", "destinations", "posexplode(minutes) AS (at, minutes)")
+    return flat.selectExpr(
         *by,
         "origins[int(at DIV size(destinations))] AS origin",
         "destinations[at % size(destinations)] AS destination",
