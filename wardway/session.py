@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -64,27 +65,21 @@ def materialize(df: DataFrame) -> DataFrame:
     under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise. The folder is made
     here, under a fresh name, and is removed when the application or the ``scratch_scope`` ends.
     """
-    spark = df.sparkSession
-    folder = shared_folder(spark, "scratch")
-    df.write.parquet(folder)
-    scope = _scoped_scratch.get()
-    if scope is None:
-        folders.remove_at_exit(spark, folder)
-    else:
-        scope.append(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _materialize(df, _scoped_scratch.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that ``materialize`` makes in this block once the block ends.
 
-    A stream that runs for months would otherwise pile up the scratch tables of every batch.
+    A stream that runs for months would otherwise pile up the scratch tables of every batch. The
+    block is given a variant of ``materialize`` for a result that has to outlive it.
     """
+    outliving = partial(_materialize, scope=_scoped_scratch.get())
     made_here: list[str] = []
     token = _scoped_scratch.set(made_here)
     try:
-        yield
+        yield outliving
     finally:
         _scoped_scratch.reset(token)
         for folder in made_here:
@@ -108,3 +103,14 @@ def side_by_side(
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _materialize(df: DataFrame, scope: list[str] | None) -> DataFrame:
+    spark = df.sparkSession
+    folder = shared_folder(spark, "scratch")
+    df.write.parquet(folder)
+    if scope is None:
+        folders.remove_at_exit(spark, folder)
+    else:
+        scope.append(folder)
+    return spark.read.schema(df.schema).parquet(folder)
