@@ -135,10 +135,10 @@ def _seams(slices: DataFrame) -> DataFrame:
 
 def _bitmaps(dropped: DataFrame) -> DataFrame:
     words = dropped.groupBy(*DOCUMENT_KEY, F.shiftright("position", 6).alias("place")).agg(
-        F.expr("~bit_or(shiftleft(1L, position % 64))").alias("bits"), F.count("*").alias("lines")
+        F.expr("~bit_or(shiftleft(1L, position % 64))").alias("bits")
     )
     listed = words.groupBy(*DOCUMENT_KEY).agg(
-        F.sum("lines").alias("n_dropped"),
+        F.expr("sum(bit_count(~bits))").alias("n_dropped"),
         F.sort_array(F.collect_list(F.struct("place", "bits"))).alias("words"),
     )
 
