@@ -1,10 +1,11 @@
 """Score documents for several categories of toxicity with a chain of linear classifiers.
 
-Each link of the chain is a sparse logistic regression over word counts and the probabilities of all
+Each link of the chain is a logistic regression over term counts and the probabilities of all
 earlier links. In training, those probabilities are out-of-fold predictions, so that a link learns
-how far to trust the earlier ones on documents that they have not seen.
+how far to trust the earlier ones on documents that they have not seen. The terms of a text are its
+words and their stems, which carry what was learned over to other forms of a word.
 
-Spark picks the vocabulary and counts its words in a bounded sample. Scoring is one pass without a
+Spark picks the vocabulary and counts its terms in a bounded sample. Scoring is one pass without a
 shuffle.
 """
 
@@ -15,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardway.llm import frames
-from wardway.llm.arrays import HashLookup, Ragged
+from wardway.llm.arrays import HashLookup, Ragged, hash_spans
 from wardway.llm.boosted_trees import logistic
+from wardway.llm.shingles import shingle_sets
 from wardway.llm.texts import code_points, folded_words, folding_table, terminated
 from wardway.session import materialize, scratch_scope, ship_with_tasks
 
@@ -32,9 +34,11 @@ CATEGORY_SEEDS = {
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
-_FITTING_STEPS = 400
-# A word must be this many standard errors more common in a category to be a feature.
-_LEAST_ASSOCIATION = 3.0
+STEM_LETTERS = 6
+
+_FITTING_STEPS = 300
+# The G statistic from which a term counts as typical of a category; chance reaches it once in 2,000.
+_LEAST_ASSOCIATION = 12.0
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Design:
 
     @staticmethod
     def of_terms(terms: Ragged, counts: np.ndarray, width: int) -> "Design":
-        """Dampened word counts, so that a word's first use weighs most."""
+        """Dampened term counts, so that a term's first use weighs most."""
         return Design(terms.owners(), terms.values, 1 + np.log(counts), (len(terms), width))
 
     def with_column(self, values: np.ndarray) -> "Design":
@@ -84,15 +88,15 @@ class Link:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that are features, by their hashes."""
+    """The terms that are features, by their hashes."""
 
     folding: np.ndarray
-    words: HashLookup
+    terms: HashLookup
 
     def count(self, block: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The numbers of the known words in each text, and how often each occurs there."""
-        hashes = _word_hashes(self.folding, block)
-        places, numbers = self.words.find(hashes.values)
+        """The numbers of the known terms in each text, and how often each occurs there."""
+        hashes = _term_hashes(self.folding, block)
+        places, numbers = self.terms.find(hashes.values)
         return Ragged(numbers, hashes.at(places).bounds).tally()
 
 
@@ -104,7 +108,7 @@ class Chain:
     links: dict[str, Link]
 
     def __call__(self, block: pa.Array) -> dict:
-        design = Design.of_terms(*self.vocabulary.count(block), len(self.vocabulary.words.hashes))
+        design = Design.of_terms(*self.vocabulary.count(block), len(self.vocabulary.terms.hashes))
         scores = {}
         for category, link in self.links.items():
             scores[f"{category}_score"] = link.probabilities(design)
@@ -120,7 +124,7 @@ def seeded_categories(
     A document is in a category if its ``label`` is 1 and it holds one of the category's words.
     """
 
-    def holds(words: Sequence[str]):
+    def holds(words: Sequence[str]) -> Column:
         found = frames.whole_text().rlike(rf"(?iU)\b({'|'.join(map(re.escape, words))})\b")
         return ((F.col(label) == 1) & found).cast("int")
 
@@ -131,31 +135,33 @@ def fit_chain(
     sample: DataFrame,
     categories: Sequence[str],
     folds: int = 3,
-    vocabulary_size: int = 2048,
-    penalty: float = 0.25,
+    vocabulary_size: int = 4096,
+    penalty: float = 0.05,
 ) -> Chain:
     """Fit one link for each of the 0-or-1 columns ``categories``, in that order.
 
     Args:
-        sample: Bounded training rows, as ``labelled.training_sample`` draws them.
-        folds: The parts into which the sample is cut for the out-of-fold predictions. Equal texts
-            share a part.
-        vocabulary_size: The most words to use. Those most typical of any category are chosen.
-        penalty: The L1 penalty on the weights.
+        sample: Bounded training rows, as ``labelled.training_sample`` draws them. Equally labelled
+            texts with the same least shingle hash, as most near copies have, count once. Otherwise
+            every word of a much-copied toxic text would look toxic.
+        folds: The parts into which the sample is cut for the out-of-fold predictions.
+        vocabulary_size: The most terms to use. Those most typical of any category are chosen.
+        penalty: The L2 penalty on the weights.
     """
     folding = folding_table()
     with scratch_scope(sample.sparkSession):
-        rows = materialize(sample.select("doc_id", "text", F.array(*categories).alias("labels")))
-        words = _typical_words(rows, folding, len(categories), vocabulary_size)
-        vocabulary = Vocabulary(folding, HashLookup(words))
+        rows = materialize(_without_copies(sample, categories))
+        known = _typical_terms(rows, folding, len(categories), vocabulary_size)
+        vocabulary = Vocabulary(folding, HashLookup(known))
         counted = frames.annotate(
             rows, partial(_packed_counts, vocabulary), "terms binary, counts binary"
         )
-        fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-        table = counted.select("doc_id", "labels", "terms", "counts", fold).toArrow()
-    _, labels, terms, counts, fold = (c.combine_chunks() for c in table.sort_by("doc_id").columns)
+        table = counted.selectExpr(
+            "xxhash64(family, labels) AS key", "labels", "terms", "counts", f"pmod(family, {folds})"
+        ).toArrow()
+    _, labels, terms, counts, fold = (c.combine_chunks() for c in table.sort_by("key").columns)
     terms, counts = Ragged.from_binary(terms, np.int32), Ragged.from_binary(counts, np.int32)
-    design = Design.of_terms(terms, counts.values, len(words))
+    design = Design.of_terms(terms, counts.values, len(known))
     targets = labels.flatten().to_numpy().reshape(-1, len(categories)).T
 
     links = {}
@@ -195,43 +201,66 @@ def fit_link(design: Design, target: np.ndarray, used: np.ndarray, penalty: floa
     width = full.shape[1]
     # A bound on the loss's curvature gives each weight a step size of its own.
     steps = 4 / np.maximum(full.transposed_times(used * full.times(np.ones(width))), 1)
+    shrinkage = 1 + steps[:-1] * penalty
     weights = ahead = np.zeros(width)
     for number in range(_FITTING_STEPS):
         errors = used * (logistic(full.times(ahead)) - target)
         moved = ahead - steps * full.transposed_times(errors)
-        moved[:-1] = np.maximum(moved[:-1] - steps[:-1] * penalty, 0)
+        moved[:-1] = np.maximum(moved[:-1] / shrinkage, 0)
         weights, ahead = moved, moved + number / (number + 3) * (moved - weights)
     return Link(weights[:-1], float(weights[-1]))
 
 
-def _typical_words(rows: DataFrame, folding: np.ndarray, categories: int, most: int) -> np.ndarray:
-    """The sorted hashes of the words whose presence goes most strongly with some category."""
+def _without_copies(sample: DataFrame, categories: Sequence[str]) -> DataFrame:
+    rows = sample.select("text", F.array(*categories).alias("labels"))
+    families = frames.annotate(rows, _least_shingles, "family long").groupBy("family", "labels")
+    return families.agg(F.min("text").alias("text"))
+
+
+def _least_shingles(block: pa.Array) -> dict:
+    sets = shingle_sets(block, words=5)
+    firsts = np.append(sets.values.view(np.int64), 0)[sets.bounds[:-1]]
+    return {"family": np.where(sets.sizes > 0, firsts, 0)}
+
+
+def _typical_terms(rows: DataFrame, folding: np.ndarray, categories: int, most: int) -> np.ndarray:
+    """The sorted hashes of the terms whose presence goes most strongly with some category."""
     in_category = [F.sum(F.col("labels")[number]) for number in range(categories)]
     size, *members = rows.agg(F.count("*"), *in_category).first()
-    shares = [(count or 0) / max(size, 1) for count in members]
     uses = F.count("*")
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.coalesce(2 * seen * F.log(F.try_divide(seen, uses * share)), F.lit(0))
+
     scores = [
-        F.try_divide(inside - uses * share, F.sqrt(uses * share * (1 - share)))
-        for inside, share in zip(in_category, shares)
+        F.when(inside > uses * share, surprise(inside, share) + surprise(uses - inside, 1 - share))
+        for inside, share in zip(in_category, [(count or 0) / max(size, 1) for count in members])
     ]
-    listed = frames.annotate(rows, partial(_distinct_words, folding), "words array<long>")
+    listed = frames.annotate(rows, partial(_distinct_terms, folding), "terms array<long>")
     ranked = (
-        listed.select("labels", F.explode("words").alias("word"))
-        .groupBy("word")
+        listed.select("labels", F.explode("terms").alias("term"))
+        .groupBy("term")
         .agg(F.array_max(F.array(*scores)).alias("association"))
         .where(F.col("association") >= _LEAST_ASSOCIATION)
-        .orderBy(F.desc("association"), "word")
+        .orderBy(F.desc("association"), "term")
     )
-    return np.sort(np.array([row.word for row in ranked.take(most)], np.int64).view(np.uint64))
+    return np.sort(np.array([row.term for row in ranked.take(most)], np.int64).view(np.uint64))
 
 
-def _word_hashes(folding: np.ndarray, block: pa.Array) -> Ragged:
-    return folded_words(code_points(terminated(block)), folding).hashes
+def _term_hashes(folding: np.ndarray, block: pa.Array) -> Ragged:
+    """Every word of each text, followed by its stem if that is shorter."""
+    points = code_points(terminated(block))
+    words = folded_words(points, folding)
+    long = np.flatnonzero(words.ends - words.starts > STEM_LETTERS)
+    starts = words.starts[long]
+    stems = hash_spans(folding.take(points.values), starts, starts + STEM_LETTERS)
+    bounds = words.hashes.bounds + words.hashes.at(long).bounds
+    return Ragged(np.insert(words.hashes.values, long + 1, stems), bounds)
 
 
-def _distinct_words(folding: np.ndarray, block: pa.Array) -> dict:
-    words, _ = _word_hashes(folding, block).tally()
-    return {"words": Ragged(words.values.view(np.int64), words.bounds).to_list()}
+def _distinct_terms(folding: np.ndarray, block: pa.Array) -> dict:
+    terms, _ = _term_hashes(folding, block).tally()
+    return {"terms": Ragged(terms.values.view(np.int64), terms.bounds).to_list()}
 
 
 def _packed_counts(vocabulary: Vocabulary, block: pa.Array) -> dict:
