@@ -82,8 +82,8 @@ def test_coverage_of_planted_passages(spark, share_bytes):
 
 def test_tiles_point_into_the_text(spark):
     text = f"é🙂 {passage((25, 40), (0, 10))}!"
-    docs, benchmark = documents(spark, [(0, "before"), (1, text)]).coalesce(1), [(7, " ".join(ITEM))]
-    (leak,) = decontamination.find_leaks(docs, items(spark, benchmark)).collect()
+    docs = documents(spark, [(0, "before"), (1, text)]).coalesce(1)
+    (leak,) = decontamination.find_leaks(docs, items(spark, [(7, " ".join(ITEM))])).collect()
     found = [(text[tile.start : tile.end], tile.item_word, tile.words) for tile in leak.tiles]
     assert found == [(passage((25, 40)), 25, 15), (passage((0, 10)), 0, 10)]
 

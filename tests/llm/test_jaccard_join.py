@@ -53,7 +53,7 @@ def edited(text, seed, edits):
 
 @pytest.fixture(scope="module")
 def tricky():
-    """A crowd of near copies, chains, pairs at the threshold, boilerplate, odd texts and odd ids."""
+    """A crowd of near copies, chains, pairs at the threshold, boilerplate and odd rows."""
     line = [f"w{number}" for number in range(400)]
     texts = [edited(prose(1, 120), seed, seed % 5) for seed in range(70)]
     texts += [" ".join(line[at : at + 60]) for at in range(0, 140, 7)]

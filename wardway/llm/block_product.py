@@ -22,7 +22,7 @@ _THIN_COLUMN, _PANEL_COLUMNS = 4, 2048
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows of the matrix: each set's number, its documents, its size and its shared columns."""
+    """Some rows of the matrix: each set's number, documents, size and shared columns."""
 
     nodes: np.ndarray
     copies: np.ndarray

@@ -27,7 +27,8 @@ class Forest:
     """The nodes of all trees in parallel arrays.
 
     A row moves from a node to ``left[node]``, or to the node after that if its ``feature`` is above
-    the ``threshold``. A leaf leads to itself, so all rows and trees can take ``depth`` steps at once.
+    the ``threshold``. A leaf leads to itself, so all rows and trees can take ``depth`` steps at
+    once.
     """
 
     base: float

@@ -50,7 +50,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], round_trip: bool = False
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of the packed ``ids``. Null is empty; an unknown id is an error."""
+    """Add ``decoded``, the bytes of the packed ``ids``. Null is empty; unknown ids raise."""
     ids = F.coalesce("ids", F.lit(b""))
     kernel = partial(_decode_block, Codec(ranks))
     return frames.annotate(encoded, kernel, "decoded binary", source=ids)

@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     An edge leads from a ``node`` to a smaller ``parent``. In each step, a node's edge to its least
     parent skips on to that parent's least parent, and its other edges move up to join the two trees
     (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019). The
-    edges never grow in number. A hub is only ever a key of an aggregation or of a join of two stored
-    tables, which Spark can split.
+    edges never grow in number. A hub is only ever a key of an aggregation or of a join of two
+    stored tables, which Spark can split.
     """
     edges = materialize(edges.select("node", "parent").distinct())
     while True:

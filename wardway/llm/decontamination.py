@@ -1,12 +1,12 @@
 """Find the documents that give away benchmark items, also with their passages reordered.
 
 Texts are compared as words, without case or punctuation. Seeds of a few words join documents to
-items. Where the shared seeds could cover enough of an item, greedy string tiling settles how much of
-it the document really holds: the longest common passage is marked on both sides, then the longest
-among the words still unmarked, and so on.
+items. Where the shared seeds could cover enough of an item, greedy string tiling settles how much
+of it the document really holds: the longest common passage is marked on both sides, then the
+longest among the words still unmarked, and so on.
 
-The items' seeds are broadcast, so the corpus is never shuffled for the search. A benchmark too large
-for that is searched in shares of bounded size, with one pass over the corpus for each.
+The items' seeds are broadcast, so the corpus is never shuffled for the search. A benchmark too
+large for that is searched in shares of bounded size, with one pass over the corpus for each.
 """
 
 from collections.abc import Iterator
@@ -70,9 +70,9 @@ def find_leaks(
     that is broadcast at once and has no effect on the result.
 
     Returns:
-        ``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and the ``tiles``, longest first. A tile
-        has its ``start`` and ``end`` in code points of the document, its first word in the item and
-        its number of words.
+        ``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and the ``tiles``, longest first. A
+        tile has its ``start`` and ``end`` in code points of the document, its first word in the
+        item and its number of words.
     """
     spark = docs.sparkSession
     rows = docs.select(*frames.document_key(), frames.whole_text().alias("text"))
@@ -89,7 +89,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``contaminated``, the highest ``coverage`` or 0, and ``n_items``."""
+    """Per document: ``doc_id``, ``contaminated``, highest ``coverage`` or 0, and ``n_items``."""
     by_document = leaks.groupBy(F.struct(*DOCUMENT_KEY).alias("key")).agg(
         F.max("coverage").alias("coverage"), F.count("*").alias("n_items")
     )

@@ -46,15 +46,18 @@ def write_shards(
     Every row gains its ``curve_index``, a ``shard`` from 0 and a ``slot`` from 0 within the shard.
     The shards' row counts are at most one apart. Each shard is a folder of files that hold about
     ``run_bytes`` of text or less, and ``folder/shard_manifest`` lists each file's range in every
-    dimension. A null sorts before all values of its dimension. Rows in one cell are ordered by a hash
-    of id and text, and repeated rows get neighbouring slots. A folder that holds shards is refused.
+    dimension. A null sorts before all values of its dimension. Rows in one cell are ordered by a
+    hash of id and text, and repeated rows get neighbouring slots. A folder that holds shards is
+    refused.
 
     Args:
         dimensions: Up to six columns of any ordered type.
         bits: Each dimension is cut into ``2 ** bits`` cells.
     """
     if not (0 < len(dimensions) <= MOST_DIMENSIONS and 0 < bits <= MOST_BITS and shards > 0):
-        raise ValueError(f"use 1 to {MOST_DIMENSIONS} dimensions, 1 to {MOST_BITS} bits and a shard")
+        raise ValueError(
+            f"use 1 to {MOST_DIMENSIONS} dimensions, 1 to {MOST_BITS} bits and at least one shard"
+        )
     spark = docs.sparkSession
     tie = F.xxhash64("doc_id", "text")
     axes = [f"axis_{number}" for number in range(len(dimensions))]

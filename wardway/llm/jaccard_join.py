@@ -5,8 +5,9 @@ transpose. Bounds that follow from the sets' sizes leave only a small part of it
 
 1. ``shingles.screen`` drops the rows with too many shingles of their own, which is most of them.
 2. Equal rows become one, and columns with a single entry are dropped.
-3. Rows are put into blocks of bounded size, alike ones together. Two blocks make a tile only if their
-   sizes are compatible and they meet in one of their rows' rarest columns, as similar rows must.
+3. Rows are put into blocks of bounded size, alike ones together. Two blocks make a tile only if
+   their sizes are compatible and they meet in one of their rows' rarest columns, as similar rows
+   must.
 4. Each tile accumulates its overlap counts and discards the pairs that fall short.
 
 A crowd of n near copies is cut into blocks like anything else. Its tiles are spread over tasks, and
@@ -66,7 +67,8 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different sets: ``doc_id``, ``other_id``, ``overlap`` and ``jaccard``.
 
-    The smallest id among the documents with a set stands for all of them, and comes first in a pair.
+    The smallest id among the documents with a set stands for all of them, and comes first in a
+    pair.
     """
     with _incidence(docs, similarity, block_rows) as (matrix, keep):
         product = partial(block_product.list_links, similarity)
@@ -83,8 +85,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one whole row of each group of linked documents: the one with the smallest id.
 
-    A null id counts as the largest, and equal ids are decided by a hash of the text. Of rows that are
-    equal in both, any one stays.
+    A null id counts as the largest, and equal ids are decided by a hash of the text. Of rows that
+    are equal in both, any one stays.
     """
     stays, repeated = frames.unused_name("stays"), frames.unused_name("repeated")
     with _incidence(docs, similarity, block_rows) as (matrix, keep):
@@ -172,15 +174,16 @@ def _shared_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
     heights = entries.groupBy("shingle").agg(F.count("*").alias("height")).where("height > 1")
     ordered = (
         entries.join(materialize(heights), "shingle")
-        # A node has no more entries than its text has words, so gathering lists early gains nothing.
+        # A node has no more entries than its text has words, so no group here is hot.
         .repartition("node")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("height", "shingle"))).alias("entries"))
         .selectExpr("*", "entries[size(entries) div 2].height AS middle")
     )
     typical = "filter(entries, e -> e.height * 2 > middle AND e.height < middle * 2)"
+    anchor = f"array_min({typical}.shingle) AS anchor"
     return (
-        ordered.selectExpr("node", "entries.shingle columns", f"array_min({typical}.shingle) anchor")
+        ordered.selectExpr("node", "entries.shingle AS columns", anchor)
         .join(sets.select("node", "copies", "size"), "node")
         .where(f"size(columns) >= {similarity.least_overlap('size')}")
     )
@@ -189,8 +192,8 @@ def _shared_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _blocks(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """Gather rows into blocks, each with the columns on which it can meet another block.
 
-    If two rows are similar, the rarest column that they share is among the smaller one's ``offered``
-    columns and among the larger one's ``sought`` columns.
+    If two rows are similar, the rarest column that they share is among the smaller one's
+    ``offered`` columns and among the larger one's ``sought`` columns.
     """
     weight = F.greatest(F.size("columns") / _ENTRIES_PER_ROW, F.lit(1))
     parts = rows.groupBy("anchor").agg(F.ceil(F.sum(weight) / block_rows).alias("parts"))
@@ -240,7 +243,7 @@ def _tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _grouped_members(matrix: _Matrix, similarity: Similarity) -> DataFrame:
-    """The members with their ``n_links`` and their group's ``leader``; both are null without a set."""
+    """The members with their ``n_links`` and their group's ``leader``, null without a set."""
     product = partial(block_product.summarise, similarity)
     summaries = materialize(matrix.tiles.mapInArrow(product, block_product.SUMMARY_FIELDS))
     roots = connected_components(summaries.where("node != parent"))

@@ -56,7 +56,7 @@ def contamination(
 
 
 def quality_verdicts(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
-    """Decide which documents are good enough to keep, by rules and by trees fitted to the labels."""
+    """Decide which documents are worth keeping, by rules and by trees fitted to the labels."""
     docs = read_corpus_table(spark, inputs, "documents")
     model = quality.fit_quality_model(docs, read_corpus_table(spark, inputs, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -13,8 +13,8 @@ def training_sample(
 ) -> DataFrame:
     """Draw ``doc_id``, ``text`` and the 0-or-1 label ``columns`` of some labelled documents.
 
-    At most ``sample_per_class`` have a 1 in some column, and as many have none. Labels with a null id
-    or without a document are left out. Of an id's repeated labels the largest counts; if that is
+    At most ``sample_per_class`` have a 1 in some column, and as many have none. Labels with a null
+    id or without a document are left out. Of an id's repeated labels the largest counts; if that is
     still null in some column, the id is left out. Of its repeated texts the smallest counts.
     """
     merged = (

@@ -1,8 +1,8 @@
 """Identify the language of each text by the nearest of several centroids per language.
 
-A text is the unit vector of the TF-IDF weights of its hashed letter n-grams. Each language has a few
-centroids, found by spherical k-means, so that its registers need not share one average. A text is
-rejected if it lies much further from its nearest centroid than training texts of its length do.
+A text is the unit vector of the TF-IDF weights of its hashed letter n-grams. Each language has a
+few centroids, found by spherical k-means, so that its registers need not share one average. A text
+is rejected if it lies much further from its nearest centroid than training texts of its length do.
 
 Document frequencies and the rejection distances come from all training texts; only the centroids
 are fitted on a sample. Prediction is one pass without a shuffle.

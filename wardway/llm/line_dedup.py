@@ -120,7 +120,7 @@ def _dropped_lines(slices: DataFrame, min_documents: int, keep_first: bool) -> D
 
 
 def _seams(slices: DataFrame) -> DataFrame:
-    """Whole counts for the hashes that may span slices: each slice's first and last, and no more."""
+    """Whole counts for the hashes that may span slices: only each slice's first and last."""
     extremes = F.array(F.min(F.struct(*_HASH)), F.max(F.struct(*_HASH))).alias("ends")
     ends = slices.groupBy("slice").agg(extremes).select(F.inline("ends"))
     return (

@@ -68,16 +68,17 @@ def shingle_sets(block: pa.Array, words: int) -> Ragged:
 
 
 def screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Prove most documents unlike all others: one row per id with ``is_alone`` and, if so, ``size``.
+    """Prove most documents unlike all others: per id, ``is_alone`` and, if so, its ``size``.
 
     A set of size n shares at least m = ceil(threshold * n) shingles with any similar set. So its
-    first n - m + k(n) shingles by hash hold the first k(n) of the shared ones, where k(n) is a sixth
-    of n. The other set has at least m shingles, and likewise lists the first k(m) shared ones. A set
-    that lists more than n - m + k(n) - k(m) shingles which no other lists is therefore alone.
+    first n - m + k(n) shingles by hash hold the first k(n) of the shared ones, where k(n) is a
+    sixth of n. The other set has at least m shingles, and likewise lists the first k(m) shared
+    ones. A set that lists more than n - m + k(n) - k(m) shingles which no other lists is therefore
+    alone.
 
     Only the listed entries are shuffled, packed into parcels by block of columns. A column is sent
-    once per parcel, however many rows have it. Its key within the block is cut to 32 bits, which can
-    only make a shingle look shared. Ids that are null or repeated are never called alone.
+    once per parcel, however many rows have it. Its key within the block is cut to 32 bits, which
+    can only make a shingle look shared. Ids that are null or repeated are never called alone.
     """
     rows = docs.select(frames.document_id(), frames.whole_text().alias("text"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -129,7 +130,7 @@ def _parcels(
 
 
 def _collapse(entries: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep one entry per key, in the given order. A size of 0 marks a key that several rows have."""
+    """Keep one entry per key, in the given order. A size of 0 marks a key of several rows."""
     keys, owners, sizes = map(np.concatenate, zip(*entries))
     order = np.argsort(keys)
     opens = differs_from_previous(keys[order])

@@ -37,7 +37,7 @@ CATEGORY_SEEDS = {
 STEM_LETTERS = 6
 
 _FITTING_STEPS = 300
-# The G statistic from which a term counts as typical of a category; chance reaches it once in 2,000.
+# The G statistic from which a term is typical of a category; chance reaches it once in 2,000.
 _LEAST_ASSOCIATION = 12.0
 
 
