@@ -29,7 +29,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rewritten = rewritten.withField("n_chars", length)
     remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))
-    return _unwrapped(remaining.withColumn("row", F.when(changed, rewritten).otherwise(F.col("row"))))
+    row = F.when(changed, rewritten).otherwise(F.col("row"))
+    return _unwrapped(remaining.withColumn("row", row))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the table ``documents``, each to the Parquet that the last one wrote."""
+    """Apply the ``STAGES`` to ``documents``, each to the Parquet that the one before wrote."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     with scratch_scope(spark) as keep:
         for number, (_, stage) in enumerate(STAGES, 1):
