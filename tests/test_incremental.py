@@ -8,8 +8,8 @@ import pytest
 from tests.builders import at, event, trip, write_tables
 from tests.support import assert_same_rows, connect, rows_of, sql_rows, stopping_after
 from wardway.operators.relational import small_table
-from wardway.plans.trip_tables import LOAD_CUTOFFS, trip_table_upsert
-from wardway.session import materialize, scratch_scope
+from wardway.plans.trip_tables import LOAD_CUTOFFS, read_trip_table, trip_table_upsert, trips_by_id
+from wardway.session import materialize, scratch_scope, side_by_side, tidy
 from wardway.sources.incremental import DistinctTable, KeyedTable
 
 COLUMNS = "key int, value string"
@@ -51,20 +51,53 @@ def test_a_distinct_table_recognises_copies_with_nulls(spark, tmp_path):
     assert table.read().count() == 4
 
 
-def test_a_lookup_opens_only_the_batches_that_reach_its_keys(spark, tmp_path):
+def opened(rows):
+    return {int(Path(file).parent.name[-2:]) for file in rows.inputFiles()}
+
+
+def location(table):
+    return Path(urlparse(table.inputFiles()[0]).path)
+
+
+def test_a_restarted_table_opens_only_the_batches_that_hold_its_keys(spark, tmp_path):
+    def rows(*keys):
+        return small_table(spark, [(key, "a") for key in keys], COLUMNS)
+
     table = DistinctTable(spark, tmp_path, COLUMNS, ["key"])
-    for batch, keys in enumerate([[1, 2], [], [3, 9], [None], [5, 6]]):
-        table.add(batch, small_table(spark, [(key, "a") for key in keys], COLUMNS))
+    for batch, keys in enumerate([[-1, 2], [], [3, 9], [None], [5, 6], [20, 30]]):
+        table.add(batch, rows(*keys))
+    for part in tmp_path.glob("batch-0000000[14]/part-*"):
+        part.write_text("made-up damage that would fail any read")
+    (tmp_path / "batch-00000002" / "_extent.json").unlink()
+
     reopened = DistinctTable(spark, tmp_path, COLUMNS, ["key"])
-    found = reopened.since("key", 7, before=5)
-    assert rows_of(found) == [(9, "a")]
-    assert {Path(file).parent.name[-1] for file in found.inputFiles()} == {"2", "3"}
+    assert opened(reopened.matching(rows(9).select("key"), before=6)) == {2}
+    assert opened(reopened.matching(rows(2, None, 30).select("key"), before=6)) == {0, 3, 5}
+    assert sorted(rows_of(reopened.add(6, rows(-1, 1, 30, 99)))) == [(1, "a"), (99, "a")]
 
 
-def test_scratch_tables_last_as_long_as_their_scope(spark):
-    def location(table):
-        return Path(urlparse(table.inputFiles()[0]).path)
+def test_a_keyed_lookup_opens_only_the_batches_that_hold_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, COLUMNS, ["key"], locate_by=["key"])
+    for batch, row in enumerate([(1, "old"), (5, "other"), (1, "new")]):
+        table.upsert(batch, small_table(spark, [row], COLUMNS))
+    found = table.read(among=small_table(spark, [(1,)], "key int"))
+    assert (rows_of(found), opened(found)) == ([(1, "new")], {0, 2})
+
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    made = []
+
+    @tidy
+    def job(spark):
+        first, second, third = side_by_side(spark, materialize, [spark.range(1)] * 3)
+        made.extend(map(location, (first, second, third)))
+        return second.withColumn("looked_up", third.scalar())
+
+    assert rows_of(job(spark)) == [(0, 0)]
+    assert [path.exists() for path in made] == [False, True, True]
+
+
+def test_scratch_tables_last_as_long_as_their_scope(spark):
     lasting = location(materialize(spark.range(3)))
     with scratch_scope(spark):
         scoped = location(materialize(spark.range(3)))
@@ -93,15 +126,37 @@ def test_late_events_update_delete_and_restore_a_trip(spark, tmp_path):
     ]
 
 
-def test_a_later_run_merges_what_was_loaded_since_and_a_repeated_one_nothing(spark, tmp_path):
-    def run(events):
-        folder = write_tables(tmp_path / "in", transport_events=events)
-        changes = trip_table_upsert(spark, folder, output_dir=tmp_path)
-        return sorted(rows_of(changes.select("batch_no", "action", "duration")))
-
-    corrected = trip(1) + [event(1, "Completed", "10:20", loaded_at=at("23:30"))]
-    assert run(trip(1)) == [(1, "insert", 10)]
-    assert run(corrected) == run(corrected) == [(1, "insert", 10), (2, "update", 20)]
+def upsert(spark, folder, events):
+    """Run the job on a whole log, and check its stored table against assembling the trips anew."""
+    inputs = write_tables(folder / "in", transport_events=events)
+    changes = trip_table_upsert(spark, inputs, output_dir=folder / "out")
+    stored = read_trip_table(spark, folder / "out")
+    assert_same_rows(rows_of(stored), rows_of(trips_by_id(spark, inputs)))
+    return sorted(rows_of(changes.select("batch_no", "order_id", "action", "duration")))
+
+
+def test_a_run_after_each_delivery_gives_the_batches_of_a_single_run(spark, tmp_path):
+    events = trip(1)
+    for number, day in enumerate([None, *LOAD_CUTOFFS], 1):
+        events += [event(1, "Completed", f"10:{number}0", loaded_at=at(f"{day or '23:30'}"))]
+        changes = upsert(spark, tmp_path, events)
+    assert changes == [(1, 1, "insert", 10), *[(n, 1, "update", 10 * n) for n in (2, 3, 4)]]
+    written = set((tmp_path / "out").rglob("part-*"))
+    assert upsert(spark, tmp_path, events) == changes
+    assert set((tmp_path / "out").rglob("part-*")) == written
+
+
+def test_rows_that_join_a_finished_batch_are_merged_under_its_number(spark, tmp_path):
+    events = trip(1) + trip(9000, loaded_at=at("2999-01-01")) + trip(7000)
+    assert [row[:2] for row in upsert(spark, tmp_path, events)] == [(1, 1), (1, 7000), (4, 9000)]
+    events = events[:-4] + trip(2, loaded_at=None) + trip(3) + trip(5000, loaded_at=at("22:00"))
+    events += [*trip(9000, completed="10:05"), event(1, "Completed", "10:20")]
+    assert upsert(spark, tmp_path, events) == [
+        (1, 1, "insert", 20),
+        *[(1, order, "insert", 10) for order in (2, 3, 5000)],
+        (1, 9000, "insert", 5),
+        (4, 9000, "update", 10),
+    ]
 
 
 def test_a_resumed_upsert_matches_recomputing_after_every_batch(spark, rough, tmp_path):

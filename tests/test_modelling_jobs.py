@@ -1,12 +1,14 @@
 """The modelling jobs against NumPy, on features computed in SQL."""
 
+import math
 from collections import defaultdict
 from itertools import compress
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from tests.builders import event, write_tables
+from tests.builders import event, trip, write_tables
 from tests.support import assert_same_rows, connect, rows_of, sql_rows
 from wardway import Inputs
 from wardway.models.features import FEATURES
@@ -29,6 +31,13 @@ def least_squares(x, y):
     return np.linalg.lstsq(with_intercept(x), y, rcond=None)[0]
 
 
+def two_tails(t, df):
+    """The two-sided p-value to six decimals, by summing Student's density."""
+    peak = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
+    points = (np.arange(200_000) + 0.5) / 200_000 * t
+    return round(1 - 2 * abs(t) * peak * np.mean((1 + points**2 / df) ** (-(df + 1) / 2)), 6)
+
+
 def greedy_tree(x, y, least_gain, node=1):
     """Rows of node id, feature, threshold, count, mean and squared error, trying every cut."""
 
@@ -86,9 +95,10 @@ def test_coefficients_and_standard_errors(spark, rough, expected):
     variance = (expected.residuals**2).sum() / (len(design) - len(values))
     errors = np.sqrt(variance * np.linalg.inv(design.T @ design).diagonal())
     terms = ["intercept", *FEATURES]
-    wanted = list(zip(compress(terms, expected.in_fit), values, errors, values / errors))
-    wanted += [(term, None, None, None) for term in compress(terms, ~expected.in_fit)]
-    assert_same_rows(rows_of(modelling.linear_coefficients(spark, rough).drop("p_value")), wanted)
+    p_values = [two_tails(t, len(design) - len(values)) for t in values / errors]
+    wanted = list(zip(compress(terms, expected.in_fit), values, errors, values / errors, p_values))
+    wanted += [(term, None, None, None, None) for term in compress(terms, ~expected.in_fit)]
+    assert_same_rows(rows_of(modelling.linear_coefficients(spark, rough)), wanted)
 
 
 def test_fit_summary(spark, rough, expected):
@@ -139,6 +149,25 @@ def test_the_comparison_and_its_report(spark, rough, expected, tmp_path):
     assert len(report["tree_nodes"]) == len(expected.nodes)
 
 
+def test_an_incomplete_test_trip_can_make_the_errors_missing(spark, rough, expected):
+    (row,) = rows_of(modelling.model_comparison(spark, rough, skip_nulls=False))
+    assert (*row[:2], *row[3:]) == (len(expected.y), len(expected.test_y), None, None, None)
+
+
+def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
+    def inputs(completed):
+        events = [row for order in range(8) for row in trip(order, completed=completed)]
+        waiting = event(9, "Pending", "10:00", current_status="Pending")
+        return write_tables(tmp_path / "in", transport_events=[*events, waiting])
+
+    modelling.save_duration_model(spark, inputs("10:10"), tmp_path)
+    stop = mock.patch.object(sinks, "write_document", side_effect=RuntimeError("made-up power cut"))
+    with stop, pytest.raises(RuntimeError, match="power cut"):
+        modelling.save_duration_model(spark, inputs("10:30"), tmp_path)
+    scored = modelling.score_with_saved_model(spark, tmp_path / "in", tmp_path)
+    assert_same_rows(rows_of(scored), [(9, 101, 102, 10.0, 10.0)])
+
+
 def test_errors_by_segment(spark, rough, duck, expected):
     trips = {row.order_id: row for row in sql_rows(duck, "trips_by_id")}
     members = defaultdict(list)

@@ -109,6 +109,19 @@ def test_student_tails_match_the_tables(df, critical):
     assert student_tails(-critical, df) == pytest.approx(0.05, abs=1e-5)
 
 
+@pytest.mark.parametrize("t", [0, 0.3, 1.519, 2.5, 6, 40, 1e9])
+def test_student_tails_match_closed_forms_and_approach_the_normal_distribution(t):
+    assert student_tails(t, 1) == pytest.approx(1 - math.atan(t) * 2 / math.pi, abs=1e-12)
+    for df in (2, 4, 58, 60, 1000, 100_000):
+        terms = np.cumprod([1, *((k - 1) / k * df / (df + t * t) for k in range(2, df, 2))])
+        exact = 1 - t / math.sqrt(df + t * t) * terms.sum()
+        assert student_tails(t, df) == pytest.approx(exact, abs=1e-10)
+    for df in (10**6, 10**7, 10**7 + 1, 10**10):
+        first_order = (t**3 + t) * math.exp(-t * t / 2) / math.sqrt(8 * math.pi) / df
+        normal = math.erfc(t / math.sqrt(2))
+        assert student_tails(t, df) == pytest.approx(normal + first_order, abs=1e-11)
+
+
 def test_the_tree_finds_a_step_and_stops(spark):
     rows = [(float(x), 5.0 if x <= 20 else 15.0) for x in range(1, 41)]
     tree = grow_tree(small_table(spark, rows, "x double, y double"), "y", ["x"])

@@ -5,14 +5,18 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import write_tables
-from tests.support import TABLE_NAMES, assert_matches_sql, configured, rows_of
-from wardway import BY_ID, Inputs, statements
+from tests.builders import event, files, trip, workbook, write_tables
+from tests.support import MANY_SLICES, TABLE_NAMES, assert_matches_sql, configured, rows_of
+from wardway import BY_ID, Inputs, schemas, statements
 from wardway.cli import JOBS
+from wardway.operators import audits
 from wardway.plans import publishing, routes, trip_tables
 from wardway.session import shared_folder
+from wardway.sources import workbooks
 from wardway.sources.readers import CatalogTable
+from wardway.sources.tables import read_table
 
 REQUEST_SHUFFLE = "Exchange hashpartitioning(transport_request_id"
 
@@ -56,6 +60,43 @@ def test_jobs_reuse_a_trip_store_made_by_the_same_rules(spark, rough, duck, tmp_
         routes.pair_stats(spark, without_log, replace(BY_ID, patients_only=True))
 
 
+def test_a_trip_store_is_passed_over_once_its_log_has_changed(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path / "in", transport_events=trip(1))
+    trip_tables.store_trips(spark, folder, output_dir=tmp_path)
+    inputs = Inputs(folder, trip_store=str(tmp_path))
+    assert "stored_trips" in trip_tables.trips_by_id(spark, inputs).inputFiles()[0]
+    write_tables(tmp_path / "in", transport_events=trip(1) + trip(2))
+    assert trip_tables.trips_by_id(spark, inputs).count() == 2
+    assert "other settings or inputs" in caplog.text
+
+
+def test_validation_scans_the_log_once_and_spreads_a_much_copied_event(spark, tmp_path, plan_of):
+    folder = write_tables(tmp_path / "in", transport_events=[event(1, "Pending", "10:00")])
+    one = read_table(spark, folder, "transport_events")
+    copies = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("n")
+    copies.write.parquet(f"{tmp_path}/log")
+    with configured(spark, MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        locations = read_table(spark, folder, "location_depts")
+        rows = audits.classify_rows(spark.read.parquet(f"{tmp_path}/log"), locations)
+        tasks = rows.groupBy(F.spark_partition_id(), *rows.columns).count()
+        counts = [(row.outcome, row["count"]) for row in tasks.collect()]
+        final_plan = plan_of(tasks).split("== Initial Plan ==")[0]
+    assert final_plan.count(f"{tmp_path}/log") == 1
+    assert ("accepted", 1) in counts and sum(count for _, count in counts) == 200_000
+    assert max(count for _, count in counts) <= 100_000
+
+
+def test_well_split_workbooks_are_parsed_where_they_are_scanned(spark, tmp_path, plan_of):
+    books = files(**{f"book{number}": workbook({"A": [["dept"], [number]]}) for number in range(8)})
+    lone = read_table(spark, write_tables(tmp_path, mapping_workbooks=books), "mapping_workbooks")
+    lone.repartition(8).write.parquet(f"{tmp_path}/split")
+    split, jobs_so_far = spark.read.parquet(f"{tmp_path}/split"), spark.sparkContext.statusTracker()
+    before = set(jobs_so_far.getJobIdsForGroup())
+    plans = [plan_of(workbooks.sheet_rows(each, schemas.DEPT_UNITS)) for each in (lone, split)]
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+    assert set(jobs_so_far.getJobIdsForGroup()) <= before
+
+
 def test_the_main_job_needs_no_broadcast_and_no_strict_casts(spark, rough, duck):
     config = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}
     with configured(spark, config):

@@ -4,6 +4,7 @@ import csv
 import math
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import duckdb
 import pytest
@@ -119,7 +120,7 @@ def test_snapshots_give_estimates_despite_split_requests_and_bad_files(spark, tm
         ("ELM", "FIR", 16),
         ("ELM", "ROOM 2", 12),
     ]
-    assert len(list(csv_records(tmp_path / f"predicted_transit_times {JUNE}.csv"))) == 9
+    assert len(list(csv_records(tmp_path / f"predicted_transit_times_by_name {JUNE}.csv"))) == 9
     report = sinks.read_document(spark, tmp_path, f"run_report {JUNE}")
     assert (report["trips"], report["coverage"], report["mape"]) == (10, 1.0, None)
 
@@ -154,6 +155,57 @@ def test_the_last_usable_mapping_workbook_supplies_units_and_rules(spark, tmp_pa
         publishing.estimates_from_mapping_workbook(spark, folder, file_name="c")
 
 
+def test_unusable_drafts_are_listed_and_passed_over_and_cannot_be_named(spark, tmp_path):
+    def draft(header="unit", unit="ward", labels=("Origin", "ward"), code="A"):
+        depts = [["dept", "dept_name", header], [101, "Elm", unit], [102, "Fir", unit]]
+        return workbook({"Depts": depts, "Unit to Unit": [[], labels, ["ward", code]]})
+
+    drafts = files(
+        a=draft(), b=draft("units"), c=draft(unit=None), d=draft(labels=()), e=draft(code=None)
+    )
+    events, out = five_trips((1, 2), "10:12"), tmp_path / "out"
+    folder = write_tables(tmp_path / "in", transport_events=events, mapping_workbooks=drafts)
+    publish = partial(publishing.estimates_from_mapping_workbook, spark, folder, BY_ID, out, JUNE)
+    assert publish().count() == 4
+    assert dict(rows_of(spark.read.parquet(f"{out}/unusable_workbooks {JUNE}"))) == {
+        "b": "no column unit",
+        "c": "no department has a unit",
+        "d": "the matrix has no labelled rule",
+        "e": "the matrix has no labelled rule",
+    }
+    written = part_names(out)
+    with pytest.raises(LookupError, match="b: no column unit"):
+        publish(file_name="b")
+    assert part_names(out) == written
+
+
+def test_one_kind_of_flat_file_cannot_replace_the_other(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", transport_events=five_trips((1, 2), "10:12"))
+    for job in (publishing.estimates_by_id, publishing.estimates_by_name):
+        job(spark, folder, output_dir=tmp_path, run_date=JUNE)
+    assert [len(next(csv_records(each))) for each in sorted(tmp_path.glob("*.csv"))] == [9, 3]
+
+
+def test_a_region_that_loses_its_support_loses_its_stored_rows(spark, tmp_path):
+    north = [row | {"region_name": "North/East: 1"} for row in five_trips((3, 4), "10:12")]
+    folder = write_tables(tmp_path / "in", transport_events=five_trips((1, 2), "10:12") + north)
+    assert publishing.estimates_all_regions(spark, folder, output_dir=tmp_path).count() == 8
+    stricter = replace(BY_ID, region="North/East: 1", min_trips=6)
+    assert publishing.estimates_all_regions(spark, folder, stricter, tmp_path).isEmpty()
+    stored = spark.read.parquet(f"{tmp_path}/estimates_by_region")
+    assert rows_of(stored.groupBy("region_name").count()) == [("Main Region", 4)]
+
+
+@pytest.mark.parametrize("name", ["estimates_monthly_backfill", "estimate_table_merge"])
+def test_a_folder_that_other_settings_filled_is_refused(spark, tmp_path, name):
+    job, folder = getattr(publishing, name), write_tables(tmp_path / "in", transport_events=[])
+    job(spark, folder, BY_ID, tmp_path)
+    job(spark, folder, replace(BY_ID, seed=1), tmp_path)
+    for other in (replace(BY_ID, region="North Region"), replace(BY_ID, min_trips=6)):
+        with pytest.raises(ValueError, match="other settings"):
+            job(spark, folder, other, tmp_path)
+
+
 def test_legacy_units_shrink_long_legs(spark, tmp_path):
     folder = write_tables(tmp_path, transport_events=five_trips((1, 2), "11:33"))
     assert sorted(rows_of(publishing.legacy_estimate_drift(spark, folder)))[:2] == [

@@ -45,9 +45,12 @@ class Feed:
         self.inputs = write_tables(folder / "in")
 
     def deliver(self, *events):
+        return sorted(rows_of(self.run(*events)))
+
+    def run(self, *events):
         path = self.log / f"{len(list(self.log.iterdir()))}.parquet"
         pq.write_table(arrow_table("transport_events", events), path)
-        return sorted(rows_of(self.job(self.spark, self.inputs, output_dir=self.folder)))
+        return self.job(self.spark, self.inputs, output_dir=self.folder)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -89,6 +92,68 @@ def test_a_late_event_joins_two_shifts(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (archive.stream_event_ingest, "events"),
+        (activity.stream_hourly_demand, "seen hours/changes"),
+        (activity.stream_transporter_shifts, "marks shifts/changes"),
+    ],
+)
+def test_a_restart_reads_no_batch_between_a_late_copy_and_a_new_event(spark, tmp_path, job, tables):
+    old, middle, new = (event(n, "Completed", f"2017-0{n}-05 10:00") for n in (3, 5, 7))
+    feed = Feed(spark, tmp_path, job)
+    feed.deliver(old)
+    feed.deliver(middle)
+    patterns = [f"*/{table}/batch-00000001/part-*" for table in tables.split()]
+    parts = {part: part.read_bytes() for pattern in patterns for part in tmp_path.glob(pattern)}
+    for part in parts:
+        part.write_text("made-up damage that would fail any read")
+    feed.run(old, new)
+    for part, content in parts.items():
+        part.write_bytes(content)
+    assert parts and len(feed.deliver()) == 3
+
+
+def test_a_stream_refuses_a_folder_that_other_settings_filled(spark, tmp_path):
+    feed = Feed(spark, tmp_path, activity.stream_transporter_shifts)
+    feed.deliver()
+    with pytest.raises(ValueError, match="other settings"):
+        activity.stream_transporter_shifts(spark, feed.inputs, tmp_path, gap_minutes=30)
+
+
+def test_the_board_breaks_ties_by_stage_and_then_by_transporter(spark, tmp_path):
+    tied = [event(1, "Acknowledged", "10:00", transporter_id=worker) for worker in (None, 9, 8)]
+    others = [event(1, "Assigned", "10:00"), event(1, "completed", "11:00")]
+    others += [event(2, "Pending", None)]
+    feed = Feed(spark, tmp_path, requests.stream_request_status)
+    assert feed.deliver(event(1, "Pending", "09:00"), *tied, *others) == [
+        (1, "Acknowledged", at("10:00"), 8, at("09:00"))
+    ]
+
+
+def test_an_hour_counts_each_request_and_transporter_once(spark, tmp_path):
+    assert Feed(spark, tmp_path, activity.stream_hourly_demand).deliver(
+        event(1, "Pending", "10:00", transporter_id=None),
+        event(1, "Pending", "10:30"),
+        event(2, "Completed", "10:59:59.9"),
+        event(3, "Assigned", "11:00", transporter_id=None),
+        event(4, "Pending", "12:00", region_name=None),
+    ) == [("Main Region", at("10:00"), 1, 1, 1), ("Main Region", at("11:00"), 0, 0, 0)]
+
+
+def test_a_forecast_adds_the_estimate_to_the_acknowledgement(spark, tmp_path):
+    history = [row for order in range(5) for row in trip(order, completed="10:12:30")]
+    later = {"transport_date": at("2019-01-01"), "current_status": "Acknowledged"}
+    news = [event(7, "Acknowledged", "11:00", (2, 1), **later)]
+    news += [event(8, "Acknowledged", "11:00", (1, 0))]
+    feed = Feed(spark, tmp_path, requests.stream_completion_forecast)
+    assert feed.deliver(*history, *news)[5:] == [
+        (7, at("11:00"), 102, 101, 12.5, at("11:12:30")),
+        (8, at("11:00"), 101, None, None, None),
+    ]
+
+
 def test_a_pair_loses_its_row_when_its_last_trip_is_withdrawn(spark, tmp_path):
     feed = Feed(spark, tmp_path, live_trips.stream_pair_stats)
     assert len(feed.deliver(*trip(1), *trip(2, route=(3, 4)))) == 2

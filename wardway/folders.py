@@ -1,6 +1,10 @@
 """The few file-system calls that jobs need, on whichever store Hadoop resolves a path to."""
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -10,6 +14,18 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def partition(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of one partition, with unsafe characters escaped."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(column, value)
+
+
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    """Tell whether ``folder`` exists and holds another folder."""
+    store, pattern = _resolve(spark, join(folder, "*"))
+    return any(child.isDirectory() for child in store.globStatus(pattern) or [])
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write to ``folder`` ran to its end."""
     store, marker = _resolve(spark, join(folder, SUCCESS_MARKER))
@@ -34,6 +50,37 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return store.getContentSummary(path).getLength()
 
 
+def listing_digest(spark: SparkSession, location: str) -> int | None:
+    """A hash of the paths, sizes and change times of the files at ``location``. None is opened."""
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def write_note(spark: SparkSession, location: str, note: dict) -> None:
+    """Create a small JSON file that appears whole or not at all, without running a job."""
+    store, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    stream = store.create(draft)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    if not store.rename(draft, path):
+        raise OSError(f"could not create {location}")
+
+
+def read_note(spark: SparkSession, location: str) -> dict | None:
+    """Read what ``write_note`` wrote, or None if there is no such file."""
+    store, path = _resolve(spark, location)
+    if not store.exists(path):
+        return None
+    stream = store.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run created removed when the application ends."""
     store, path = _resolve(spark, own_folder)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ORIGIN = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def nulls_last(names: Sequence[str]) -> Column:
     """A struct of the named columns that sorts by each in turn, ascending with nulls last."""
@@ -21,11 +23,21 @@ def newest_first(time: str, details: Sequence[str]) -> Column:
     Rows without a time come last. Ties go to the smallest ``details``, nulls last.
     """
     return F.expr(
-        f"struct({time} IS NULL AS untimed, TIMESTAMP_NTZ '1970-01-01' - {time} AS age,"
+        f"struct({time} IS NULL AS untimed, {_ORIGIN} - {time} AS age,"
         f" {time} AS at, {_nulls_last(details)} AS details)"
     )
 
 
+def youngest_first(time: str, details: Sequence[str]) -> Column:
+    """A slimmer ``newest_first`` for rows that all have a time, which ``time_of`` gives back."""
+    return F.expr(f"struct({_ORIGIN} - {time} AS age, {_nulls_last(details)} AS details)")
+
+
+def time_of(ranked: str) -> str:
+    """SQL for the time in a struct of ``newest_first`` or ``youngest_first``."""
+    return f"{_ORIGIN} - {ranked}.age"
+
+
 def _nulls_last(names: Sequence[str]) -> str:
     fields = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in names)
     return f"struct({fields})"

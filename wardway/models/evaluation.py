@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from wardway.models.features import (
 from wardway.models.linear import LinearModel
 from wardway.operators.estimates import estimate_pairs
 from wardway.operators.pairs import PAIR, add_totals, pair_totals
-from wardway.operators.relational import aggregate
-from wardway.session import materialize, side_by_side
+from wardway.operators.relational import aggregate, small_table
+from wardway.session import materialize
 from wardway.settings import Settings
 
 
@@ -40,18 +39,33 @@ def with_errors(rows: DataFrame, predictions: Mapping[str, Column]) -> DataFrame
     )
 
 
-def compare_predictions(prepared: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
-    """One row with the sizes of both sets and the test MAE of each prediction and the lookup."""
+def compare_predictions(
+    prepared: DataFrame,
+    predictions: Mapping[str, Column],
+    skip_nulls: bool = True,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The sizes of both sets and the test MAE of each prediction and the lookup, in one row.
+
+    Incomplete test rows have no error. They are skipped, or without ``skip_nulls`` make the mean
+    null. ``by`` gives a row per group instead.
+    """
     predictions = {**predictions, "lookup": F.col(ESTIMATE)}
     trained = f"count_if({IS_COMPLETE} AND is_train)"
-    return with_errors(prepared, predictions).selectExpr(
-        f"{trained} AS train_trips",
-        f"count_if({IS_COMPLETE} AND NOT is_train) AS test_trips",
-        f"count_if(NOT {IS_COMPLETE}) AS skipped_trips",
-        *[
-            f"IF({trained} > 0, avg(error_{name}) FILTER (WHERE NOT is_train), NULL) AS mae_{name}"
-            for name in predictions
-        ],
+
+    def test_mean(error: str) -> str:
+        defined = f"{trained} > 0"
+        if not skip_nulls:
+            defined += f" AND count_if({error} IS NULL AND NOT is_train) = 0"
+        return f"IF({defined}, avg({error}) FILTER (WHERE NOT is_train), NULL)"
+
+    return aggregate(
+        with_errors(prepared, predictions),
+        by,
+        train_trips=trained,
+        test_trips=f"count_if({IS_COMPLETE} AND NOT is_train)",
+        skipped_trips=f"count_if(NOT {IS_COMPLETE})",
+        **{f"mae_{name}": test_mean(f"error_{name}") for name in predictions},
     )
 
 
@@ -76,7 +90,8 @@ def errors_by_segment(scored: DataFrame, segments: Sequence[str]) -> DataFrame:
 def cross_validate_linear(trips: DataFrame, settings: Settings, folds: int) -> DataFrame:
     """Test each fold of the trips on estimates, recipe and model made from the others.
 
-    The pair totals of all folds come from one pass, and their networks are solved together.
+    The folds share every pass: one each for the pair totals, the recipes, the models and the
+    errors.
     """
     trips = materialize(trips.withColumn("own_fold", fold_number(settings.seed, folds)))
     others = (
@@ -85,21 +100,34 @@ def cross_validate_linear(trips: DataFrame, settings: Settings, folds: int) -> D
         .where("fold != own_fold")
     )
     totals = materialize(add_totals(others, ["fold"]))
+    by_fold = F.struct("fold", finite("estimate"))
     estimates = materialize(
         estimate_pairs(totals, settings, ["fold"])
         .join(totals.select(PAIR), PAIR, "left_semi")
-        .select("fold", *PAIR, finite("estimate").alias(ESTIMATE))
+        .groupBy(PAIR)
+        .agg(F.map_from_entries(F.collect_list(by_fold)).alias("known"))
+    )
+    numbers, fold = list(range(1, folds + 1)), F.col("fold")
+    frame = (
+        trips.join(estimates, PAIR, "left")
+        .withColumn("fold", F.explode(F.lit(numbers)))
+        .withColumns({ESTIMATE: F.col("known")[fold], "is_train": F.col("own_fold") != fold})
     )
 
-    def evaluate(fold: int) -> DataFrame:
-        known = estimates.where(F.col("fold") == fold)
-        frame = trips.join(known, PAIR, "left").withColumn("is_train", F.col("own_fold") != fold)
-        prepared = Recipe.fit(frame.where("is_train")).apply(frame)
-        model = LinearModel.fit(prepared.where(f"is_train AND {IS_COMPLETE}"), LABEL, FEATURES)
-        figures = compare_predictions(prepared, {"lm": model.prediction()})
-        return figures.select(F.lit(fold).alias("fold"), "*").drop("skipped_trips")
-
-    return reduce(DataFrame.union, side_by_side(trips.sparkSession, evaluate, range(1, folds + 1)))
+    def of_own_fold(values: Sequence[Column]) -> Column:
+        return F.coalesce(*[F.when(fold == n, value) for n, value in zip(numbers, values)])
+
+    recipes = Recipe.fit_each(frame.where("is_train"), numbers)
+    columns = [recipes[number].features() for number in numbers]
+    prepared = frame.withColumns({f: of_own_fold([each[f] for each in columns]) for f in FEATURES})
+    train = prepared.where(f"is_train AND {IS_COMPLETE}")
+    fitted = LinearModel.fit_each(train, LABEL, FEATURES, ["fold"])
+    models = [fitted.get((number,), LinearModel.untrained()) for number in numbers]
+    predictions = {"lm": of_own_fold([model.prediction() for model in models])}
+    # A blank row counts on neither side, but gives its fold a result even without trips.
+    blanks = small_table(trips.sparkSession, [(number,) for number in numbers], "fold int")
+    padded = prepared.unionByName(blanks, allowMissingColumns=True)
+    return compare_predictions(padded, predictions, by=["fold"]).drop("skipped_trips")
 
 
 def backtest(trips: DataFrame, settings: Settings, cutoff: date) -> DataFrame:

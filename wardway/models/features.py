@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardway.operators.pairs import PAIR
@@ -49,25 +49,31 @@ def with_estimate(trips: DataFrame, estimates: DataFrame) -> DataFrame:
     return trips.join(estimates.selectExpr(*PAIR, f"estimate AS {ESTIMATE}"), PAIR, "left")
 
 
-def profile_predictors(train: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+def profile_predictors(
+    train: DataFrame, predictors: Sequence[str] = PREDICTORS, folds: Sequence[int] = ()
+) -> DataFrame:
     """One row per predictor: how filled and varied it is, and whether it is ``dropped``.
 
     ``common`` lists the levels that are not rare, of which there are at most ten, and ``mean`` is
-    the mean of a numeric predictor.
+    the mean of a numeric predictor. With ``folds``, each ``fold`` of the rows is profiled apart.
     """
-    counts = _level_counts(train, predictors)
-    rank = "row_number() OVER (PARTITION BY predictor ORDER BY level IS NULL, trips DESC, level)"
+    by = ["fold"] if folds else []
+    counts, key = _level_counts(train, predictors, by), [*by, "predictor"]
+    order = "level IS NULL, trips DESC, level"
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
     leaders = (
-        counts.selectExpr("predictor", "struct(trips, level) AS leader", f"{rank} AS rank")
+        counts.selectExpr(*key, "struct(trips, level) AS leader", f"{rank} AS rank")
         .where(f"rank <= {round(1 / RARE_SHARE)}")
         .where("leader.level IS NOT NULL")
     )
     parts = small_table(train.sparkSession, [(name,) for name in predictors], "predictor string")
+    if folds:
+        parts = parts.withColumn("fold", F.explode(F.lit(list(folds))))
     for part in (counts, leaders):
         parts = parts.unionByName(part, allowMissingColumns=True)
     totals = aggregate(
         parts,
-        ["predictor"],
+        key,
         size="sum(trips)",
         filled="sum(IF(level IS NULL, 0, trips))",
         distinct_values="count(level)",
@@ -156,12 +162,19 @@ class Recipe:
     @classmethod
     def fit(cls, train: DataFrame) -> "Recipe":
         """Learn the recipe from one pass over the training rows."""
-        columns = (LABEL, *PREDICTORS)
-        # Of the label only its presence matters here, so its many values are not told apart.
-        profiled = profile_predictors(train.withColumn(LABEL, F.signum(LABEL)), columns)
-        profile = {row.predictor: row for row in profiled.collect()}
+        return cls._from_profile(_profile(train))
+
+    @classmethod
+    def fit_each(cls, train: DataFrame, folds: Sequence[int]) -> dict[int, "Recipe"]:
+        """Learn one recipe for each ``fold`` of the training rows, all in one pass."""
+        rows = _profile(train, folds)
+        return {n: cls._from_profile([row for row in rows if row.fold == n]) for n in folds}
+
+    @classmethod
+    def _from_profile(cls, rows: Sequence[Row]) -> "Recipe":
+        profile = {row.predictor: row for row in rows}
         return cls(
-            filled_share={name: profile[name].filled_share for name in columns},
+            filled_share={name: profile[name].filled_share for name in (LABEL, *PREDICTORS)},
             dropped=[name for name in PREDICTORS if profile[name].dropped],
             common_levels={name: sorted(profile[name].common or []) for name in BASELINES},
             mean_estimate=profile[ESTIMATE].mean,
@@ -186,13 +199,17 @@ class Recipe:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the five features. The estimate and the flag replace their raw columns."""
+        return rows.withColumns(self.features())
+
+    def features(self) -> dict[str, Column]:
+        """The five features by name."""
         features = {
             ESTIMATE: F.coalesce(ESTIMATE, F.lit(self.mean_estimate)),
             **{name: self.pooled(source) == level for name, (source, level) in INDICATORS.items()},
             FLAG: F.col(FLAG),
             **dict.fromkeys(self.unused_features(), F.lit(0)),
         }
-        return rows.withColumns({name: value.cast("double") for name, value in features.items()})
+        return {name: value.cast("double") for name, value in features.items()}
 
 
 def _draw(seed: int) -> str:
@@ -203,8 +220,14 @@ def _draw(seed: int) -> str:
     return f"bigint(conv(left(md5('{seed:d}:' || order_id), 8), 16, 10)) / {16**8}"
 
 
-def _level_counts(train: DataFrame, predictors: Sequence[str]) -> DataFrame:
+def _profile(train: DataFrame, folds: Sequence[int] = ()) -> list[Row]:
+    # Of the label only its presence matters here, so its many values are not told apart.
+    signs = train.withColumn(LABEL, F.signum(LABEL))
+    return profile_predictors(signs, (LABEL, *PREDICTORS), folds).collect()
+
+
+def _level_counts(train: DataFrame, predictors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The count of ``trips`` by ``predictor`` and ``level``, the null level included."""
-    as_text = train.selectExpr(*[f"string({name}) AS {name}" for name in predictors])
-    values = as_text.unpivot([], list(predictors), "predictor", "level")
-    return aggregate(values, ["predictor", "level"], trips="count(*)")
+    as_text = train.selectExpr(*by, *[f"string({name}) AS {name}" for name in predictors])
+    values = as_text.unpivot(list(by), list(predictors), "predictor", "level")
+    return aggregate(values, [*by, "predictor", "level"], trips="count(*)")

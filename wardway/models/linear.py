@@ -6,7 +6,7 @@ standard errors once a feature is constant.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -14,8 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardway.operators.relational import aggregate
+
 # Variance below this share of a column's own, or of its squared mean, is rounding noise.
 _NOISE_OF_VARIANCE, _NOISE_OF_MEAN = 1e-11, 1e-20
+_QUADRATURE_NODES = 64
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,27 @@ class LinearModel:
     @classmethod
     def fit(cls, train: DataFrame, label: str, features: Sequence[str]) -> "LinearModel":
         """Fit on rows without nulls. A feature that those before it explain fully is left out."""
-        rows, means, covariance = _moments(train, [*features, label])
+        return cls.fit_each(train, label, features, by=())[()]
+
+    @classmethod
+    def fit_each(
+        cls, train: DataFrame, label: str, features: Sequence[str], by: Sequence[str]
+    ) -> dict[tuple, "LinearModel"]:
+        """Fit one model for each of a few groups, such as folds, in a single pass."""
+        groups = _moments(train, [*features, label], by)
+        return {key: cls._solve(features, *moments) for key, *moments in groups}
+
+    @classmethod
+    def untrained(cls) -> "LinearModel":
+        """The model of no rows, which predicts null."""
+        return cls(0, {}, {}, 0.0, 0.0)
+
+    @classmethod
+    def _solve(
+        cls, features: Sequence[str], rows: int, means: np.ndarray, covariance: np.ndarray
+    ) -> "LinearModel":
         if not rows:
-            return cls(0, {}, {}, 0.0, 0.0)
+            return cls.untrained()
 
         def unexplained(target: int, by: list[int]) -> float:
             shared = covariance[by, target]
@@ -109,28 +130,30 @@ class LinearModel:
 def student_tails(t_value: float, df: int) -> float:
     """The chance that Student's t with ``df`` degrees of freedom is further from 0 than a value.
 
-    Sums the finite series of Abramowitz and Stegun, 26.7.3 and 26.7.4. Past ten million degrees
-    the normal distribution is within 1e-7 and is used instead.
+    With t = sqrt(df) * tan(angle), the angle's density is proportional to cos(angle) ** (df - 1).
+    That is so smooth that one fixed Gauss-Legendre rule integrates it to a dozen digits for any df.
     """
-    if df > 10_000_000:
-        return math.erfc(abs(t_value) / math.sqrt(2))
-    angle = math.atan(abs(t_value) / math.sqrt(df))
-    sine, cosine = math.sin(angle), math.cos(angle)
-    powers = np.arange(2 + df % 2, df - 1, 2)
-    series = 1 + float(np.cumprod((powers - 1) / powers * cosine**2).sum())
-    if df % 2 == 0:
-        return max(0.0, 1 - sine * series)
-    return max(0.0, 1 - (angle + (sine * cosine * series if df > 1 else 0)) * 2 / math.pi)
-
-
-def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    nodes, weights = np.polynomial.legendre.leggauss(_QUADRATURE_NODES)
+    # Beyond twelve standard deviations the density is below 1e-30 of its peak.
+    end = min(math.pi / 2, 12 / math.sqrt(df))
+
+    def mass_from(start: float) -> float:
+        angles = start + (end - start) * (nodes + 1) / 2
+        return (end - start) * float(weights @ np.exp((1 - df) / 2 * np.log1p(np.tan(angles) ** 2)))
+
+    return mass_from(min(math.atan(abs(t_value) / math.sqrt(df)), end)) / mass_from(0)
+
+
+def _moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Iterator[tuple]:
+    """Each group's key, its number of rows, and the means and covariances of its columns."""
     means = ", ".join(f"avg({name})" for name in columns)
     pairs = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2))
-    count, centre, upper = rows.selectExpr("count(*)", f"array({means})", f"array({pairs})").first()
-    covariance = np.zeros((len(columns), len(columns)))
-    above = np.triu_indices(len(columns))
-    covariance[above] = covariance.T[above] = np.array(upper, dtype=float)
-    return count, np.array(centre, dtype=float), covariance
+    groups = aggregate(rows, by, size="count(*)", centre=f"array({means})", upper=f"array({pairs})")
+    for *key, count, centre, upper in groups.collect():
+        covariance = np.zeros((len(columns), len(columns)))
+        above = np.triu_indices(len(columns))
+        covariance[above] = covariance.T[above] = np.array(upper, dtype=float)
+        yield tuple(key), count, np.array(centre, dtype=float), covariance
 
 
 def _ratio(numerator: float | None, denominator: float | None) -> float | None:

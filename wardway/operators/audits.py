@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardway.functions.clock import MINUTE, legacy_length, whole_seconds
 from wardway.functions.names import clean_name
 from wardway.operators.events import (
+    LOCATION_ID,
     OF_COMPLETED_REQUEST,
     REQUEST,
     STAGES,
@@ -13,11 +14,10 @@ from wardway.operators.events import (
     TRAVEL_STAGES,
     has_status,
     timed,
-    with_departments,
 )
 from wardway.operators.ordered import with_neighbours
 from wardway.operators.pairs import PAIR
-from wardway.operators.relational import aggregate, repeat_rows
+from wardway.operators.relational import COPIES_PER_CHUNK, aggregate, join_both_ends
 from wardway.operators.trips import OUTCOMES, latest_per_status
 from wardway.schemas import EVENT_COLUMNS
 from wardway.session import materialize
@@ -25,8 +25,14 @@ from wardway.settings import Settings
 
 
 def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every row of the log with its ``outcome``: 'accepted', or the first reason against it."""
+    """Every row of the log with its ``outcome``: 'accepted', or the first reason against it.
+
+    The log is scanned once, and the copies of an event are counted per load before the shuffle.
+    """
+    event = f"struct({', '.join(EVENT_COLUMNS)}) AS event"
+    loads = aggregate(log, [event, "loaded_at"], copies="count(*)")
     known = locations.selectExpr("location_id AS loc", "true AS known").dropna().distinct()
+    placed = join_both_ends(loads, known, f"event.{LOCATION_ID}", "loc")
     outcome = f"""CASE
         WHEN is_repeat THEN 'repeat'
         WHEN ({has_status(*STAGES)}) IS NOT TRUE THEN 'bad_status'
@@ -35,30 +41,27 @@ def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
         WHEN from_known AND to_known THEN 'accepted'
         ELSE 'unknown_location'
     END"""
-    placed = with_departments(mark_repeats(log), known)
-    return placed.selectExpr(*log.columns, f"{outcome} AS outcome")
+    rows = expand_copies(placed).select("event.*", "*")
+    return rows.selectExpr(*log.columns, f"{outcome} AS outcome")
 
 
-def mark_repeats(log: DataFrame) -> DataFrame:
-    """Add ``is_repeat``, which is false for just one copy of each event, from its earliest load.
+def expand_copies(loads: DataFrame) -> DataFrame:
+    """Write out the ``copies`` of each ``event`` and load, and add ``is_repeat``.
 
-    A row whose hash occurs once is no repeat, so only the few others are compared in full. Their
-    copies are counted per load before the shuffle and written out again in chunks; an event that
-    was loaded a billion times burdens no single task.
+    That is false for just one copy of each event, from its earliest load. The counts are cut into
+    chunks, of which only each load's first has to meet the others, so an event that was loaded a
+    billion times burdens no single task.
     """
-    event = ", ".join(EVENT_COLUMNS)
-    hashed = log.selectExpr("*", f"xxhash64({event}) AS digest")
-    shared = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects = hashed.join(shared, "digest", "left_semi")
-    loads = materialize(
-        aggregate(suspects, [f"struct({event}) AS event", "loaded_at"], copies="count(*)")
-    )
-    first_loads = aggregate(loads, ["event"], first_load="min(loaded_at)")
-    compared = repeat_rows(loads.join(first_loads, "event"), "copies", "copy").selectExpr(
-        "event.*", "loaded_at", "copy > 0 OR NOT loaded_at <=> first_load AS is_repeat"
+    chunks = loads.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK})) AS first")
+    # The hash leads so that sorting seldom has to compare whole events.
+    first_load = "min(loaded_at) OVER (PARTITION BY xxhash64(event), first, event)"
+    copy = f"explode(sequence(first, least(first + {COPIES_PER_CHUNK}, copies) - 1))"
+    return (
+        chunks.selectExpr("*", f"loaded_at <=> {first_load} AS is_earliest")
+        .selectExpr("*", f"{copy} AS copy")
+        .withColumn("is_repeat", F.expr("copy > 0 OR NOT is_earliest"))
+        .drop("copies", "first", "is_earliest", "copy")
     )
-    single = hashed.join(shared, "digest", "left_anti")
-    return single.selectExpr(*log.columns, "false AS is_repeat").unionByName(compared)
 
 
 def completeness(rows: DataFrame) -> DataFrame:

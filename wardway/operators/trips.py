@@ -5,14 +5,14 @@ the log, and because ``min`` also runs before the shuffle, a request with any nu
 leaves each input partition as a single row. Everything after it works within that row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardway.functions.clock import MINUTE, legacy_length, whole_minutes, whole_seconds
 from wardway.functions.numbers import presence_flag
-from wardway.functions.ranking import newest_first
+from wardway.functions.ranking import newest_first, time_of, youngest_first
 from wardway.operators.events import (
     OF_COMPLETED_REQUEST,
     OF_PLAIN_PATIENT_TRIP,
@@ -41,7 +41,6 @@ OUTCOMES = ("not_completed", "unmapped", "missing_status", "split", "held", "not
 
 # The events of one trip must agree in all of these.
 _DETAILS = [name for name in EXTRACT_COLUMNS if name not in (REQUEST, STATUS, TIME)]
-_PLACED_DETAILS = [*_DETAILS, "from_dept", "to_dept"]
 _TRIP_STAGES = (*REQUIRED_STAGES, *HOLD_STAGES)
 _MAPPED = "from_dept IS NOT NULL AND to_dept IS NOT NULL"
 
@@ -57,17 +56,18 @@ def latest_per_status(
     details: Sequence[str],
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
+    rank: Callable[[str, Sequence[str]], Column] = newest_first,
 ) -> DataFrame:
     """One row per request (``order_id``) with the newest event of each status as a struct.
 
-    Each struct holds the time (``at``) and the ``details``, which also break ties. ``by`` adds
+    ``rank`` makes each struct from the time and the ``details``, which also break ties. ``by`` adds
     grouping columns and ``also`` adds aggregates. ``events`` may be a stream.
     """
     newest = [
         F.expr(f"min(_event) FILTER (WHERE {STATUS} = '{status}') AS {stage_name(status)}")
         for status in statuses
     ]
-    ranked = events.withColumn("_event", newest_first(TIME, details))
+    ranked = events.withColumn("_event", rank(TIME, details))
     return ranked.groupBy(F.expr(f"{REQUEST} AS order_id"), *by).agg(*newest, *also)
 
 
@@ -115,9 +115,11 @@ def assess_requests(
     """One row per request with a usable event: its trip columns and its ``outcome``.
 
     The outcome is 'trip' or the first rule the request fails: 'missing_status', 'split' (its
-    events disagree), 'held' (postponed, delayed and booked ahead) or 'not_positive'.
+    events disagree), 'held' (postponed, delayed and booked ahead) or 'not_positive'. The events
+    must already be limited to the region that ``settings`` names.
     """
-    return _assess(_latest_usable(events, departments, settings, by, also), settings)
+    latest = _latest_usable(events, departments, settings, by, also)
+    return _assess(latest, departments, settings)
 
 
 def assess_by_load(
@@ -132,7 +134,7 @@ def assess_by_load(
         for stage in map(stage_name, _TRIP_STAGES)
     }
     latest = _latest_usable(events, departments, settings, [load], ())
-    return _assess(latest.withColumns(so_far), settings)
+    return _assess(latest.withColumns(so_far), departments, settings)
 
 
 def trips_by_id(
@@ -151,11 +153,12 @@ def request_outcomes(events: DataFrame, departments: DataFrame, settings: Settin
     """The outcome of every request, including 'not_completed' and 'unmapped' ones."""
     usable = f"{_wanted(settings)} AND {_MAPPED}"
     placed = with_departments(events, departments).withColumn(
-        STATUS, F.expr(f"IF({usable}, {STATUS}, NULL)")
+        STATUS, F.expr(f"IF({usable} AND {TIME} IS NOT NULL, {STATUS}, NULL)")
     )
     seen = [F.expr(f"any({_wanted(settings)}) AS wanted"), F.expr(f"any({usable}) AS mapped")]
-    latest = latest_per_status(placed, _TRIP_STAGES, _PLACED_DETAILS, also=seen)
-    return _assess(latest, settings).selectExpr(
+    details = _varying_details(settings)
+    latest = latest_per_status(placed, _TRIP_STAGES, details, also=seen, rank=youngest_first)
+    return _assess(latest, departments, settings).selectExpr(
         "order_id",
         "CASE WHEN mapped THEN outcome WHEN wanted THEN 'unmapped' ELSE 'not_completed' END"
         " AS outcome",
@@ -222,23 +225,35 @@ def _latest_usable(
 ) -> DataFrame:
     usable = events.where(f"{_wanted(settings)} AND {timed(*_TRIP_STAGES)}")
     placed = with_departments(usable, departments).where(_MAPPED)
-    return latest_per_status(placed, _TRIP_STAGES, _PLACED_DETAILS, by, also)
+    details = _varying_details(settings)
+    return latest_per_status(placed, _TRIP_STAGES, details, by, also, youngest_first)
 
 
-def _assess(latest: DataFrame, settings: Settings) -> DataFrame:
+def _varying_details(settings: Settings) -> list[str]:
+    """The details in which usable events can differ. Only these are shuffled."""
+    fixed = {
+        "current_status": True,
+        "region_name": settings.region is not None,
+        "transport_type": settings.patients_only,
+        "round_trip_yn": settings.one_way_only,
+    }
+    return [name for name in _DETAILS if not fixed.get(name)]
+
+
+def _assess(latest: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
     holds = " + ".join(
-        f"int({stage}.at IS NOT NULL AND {stage}.details <=> completed.details)"
+        f"int({stage} IS NOT NULL AND {stage}.details <=> completed.details)"
         for stage in map(stage_name, HOLD_STAGES)
     )
-    agreed = _agree(REQUIRED_STAGES, _PLACED_DETAILS, settings)
-    flat = _flatten(
-        latest, REQUIRED_STAGES, _PLACED_DETAILS, f"{holds} AS holds", f"{agreed} AS agreed"
-    )
+    details = _varying_details(settings)
+    agreed = _agree(REQUIRED_STAGES, details, settings)
+    flat = _flatten(latest, REQUIRED_STAGES, details, f"{holds} AS holds", f"{agreed} AS agreed")
+    placed = with_departments(flat, departments)
     legs = {
         "first_leg": whole_seconds("acknowledged_at", "in_progress_at"),
         "second_leg": whole_seconds("in_progress_at", "completed_at"),
     }
-    return flat.withColumns(legs | model_attributes()).selectExpr(
+    return placed.withColumns(legs | model_attributes()).selectExpr(
         "* EXCEPT (agreed, first_leg, second_leg)",
         f"first_leg / {MINUTE} AS ack_to_ip",
         f"second_leg / {MINUTE} AS ip_to_completed",
@@ -263,7 +278,7 @@ def _flatten(
     structs = set(map(stage_name, STAGES))
     return latest.selectExpr(
         *[name for name in latest.columns if name not in structs and name not in details],
-        *[f"{stage}.at AS {stage}_at" for stage in map(stage_name, statuses)],
+        *[f"{time_of(stage)} AS {stage}_at" for stage in map(stage_name, statuses)],
         *[f"completed.details.{name}" for name in details],
         *derived,
     )

@@ -10,12 +10,13 @@ from wardway.operators import network, paths
 from wardway.operators.pairs import PAIR, mean_minutes
 from wardway.operators.relational import aggregate, join_both_ends
 from wardway.plans.loading import Loader
-from wardway.session import materialize
+from wardway.session import materialize, tidy
 from wardway.settings import BY_ID, Settings
 from wardway.sources import sinks
 from wardway.sources.tables import Inputs
 
 
+@tidy
 def graph_edges(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -32,6 +33,7 @@ def graph_edges(
     )
 
 
+@tidy
 def shortest_paths_directed(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def shortest_paths_directed(
     return paths.all_pairs(edges, directed=True).toDF(*PAIR, "minutes")
 
 
+@tidy
 def shortest_path_routes(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -49,6 +52,7 @@ def shortest_path_routes(
     return routes.join(edges, network.ENDS, "left_anti").toDF(*PAIR, "minutes", "hops", "route")
 
 
+@tidy
 def path_holdout_error(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def path_holdout_error(
     return compared.withColumn("ratio", finite("detour_minutes") / F.col("avg_time"))
 
 
+@tidy
 def department_components(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -66,6 +71,7 @@ def department_components(
     return network.components(Loader(spark, inputs, settings).edges())
 
 
+@tidy
 def nearest_unit_department(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -74,6 +80,7 @@ def nearest_unit_department(
     return network.nearest_by_unit(load.edges(), load.table("dept_units"), settings.directed)
 
 
+@tidy
 def location_paths_from_hub(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:

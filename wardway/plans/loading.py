@@ -10,12 +10,12 @@ from wardway.operators import estimates, events, lookups, pairs, trips
 from wardway.session import materialize
 from wardway.settings import Settings
 from wardway.sources import sinks
-from wardway.sources.tables import Inputs, read_rule_matrix, read_table
+from wardway.sources.tables import Inputs, fingerprint, read_rule_matrix, read_table
 
 log = logging.getLogger(__name__)
 
 # The two parts of a trip store.
-STORED_TRIPS, TRIP_RULES = "stored_trips", "stored_trip_rules"
+STORED_TRIPS, TRIP_ORIGIN = "stored_trips", "stored_trip_origin"
 
 
 class Loader:
@@ -58,14 +58,21 @@ class Loader:
         return lookups.department_by_name(self.table("location_hierarchy"), self.settings)
 
     def trips(self) -> DataFrame:
-        """Id-based trips: those of the trip store if it was made by the same rules, else new."""
+        """Id-based trips: those of the trip store if it has the same origin, else new ones."""
         store = self.inputs.trip_store if isinstance(self.inputs, Inputs) else None
         if store:
-            if sinks.read_document(self.spark, store, TRIP_RULES) == self.settings.trip_rules():
+            recorded = sinks.read_document(self.spark, store, TRIP_ORIGIN)
+            if self.trip_origin().items() <= recorded.items():
                 return self.spark.read.parquet(folders.join(store, STORED_TRIPS))
-            log.warning("the trips in %s follow other settings; reading the log instead", store)
+            log.warning("the trips in %s have other settings or inputs; reading the log", store)
         return self.assemble_trips()
 
+    def trip_origin(self) -> dict[str, str]:
+        """The rules of the id-based trips, and the state of each of their tables that is given."""
+        tables = ("transport_events", "location_depts", "dept_units")
+        states = {name: fingerprint(self.spark, self.inputs, name) for name in tables}
+        return self.settings.trip_rules() | {name: state for name, state in states.items() if state}
+
     def assemble_trips(self, by: Sequence[str] = ()) -> DataFrame:
         """Id-based trips from the log; with ``by``, a request is one per value of those columns."""
         return trips.trips_by_id(self.events(), self.department_by_id(), self.settings, by)

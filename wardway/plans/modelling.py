@@ -19,7 +19,7 @@ from wardway.operators.ordered import exact_quantiles
 from wardway.operators.pairs import PAIR
 from wardway.operators.relational import small_table
 from wardway.plans.loading import Loader
-from wardway.session import materialize, side_by_side
+from wardway.session import materialize, side_by_side, tidy
 from wardway.settings import BY_ID, Settings
 from wardway.sources import sinks
 from wardway.sources.tables import Inputs
@@ -49,6 +49,7 @@ class Study:
     def prepare(cls, spark: SparkSession, inputs: Inputs | str, settings: Settings) -> "Study":
         """Go from the input tables to features, with the recipe fitted on training trips only."""
         estimates, frame = _frame(spark, inputs, settings)
+        frame = materialize(frame)
         recipe = Recipe.fit(frame.where("is_train"))
         for feature, reason in recipe.unused_features().items():
             log.warning("feature %s is 0 in every row: %s", feature, reason)
@@ -79,12 +80,14 @@ class Study:
         return tuple(side_by_side(self.rows.sparkSession, lambda fit: fit(), fits))
 
 
+@tidy
 def model_frame(spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID) -> DataFrame:
     """Join each trip to its pair estimate and assign it repeatably to training or test."""
     _, frame = _frame(spark, inputs, settings)
     return frame.select("order_id", "is_train", LABEL, *PREDICTORS)
 
 
+@tidy
 def near_zero_variance(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -93,6 +96,7 @@ def near_zero_variance(
     return features.profile_predictors(frame.where("is_train")).drop("common", "mean")
 
 
+@tidy
 def category_levels(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -101,6 +105,7 @@ def category_levels(
     return features.category_levels(train)
 
 
+@tidy
 def dummy_encoded_trips(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -110,6 +115,7 @@ def dummy_encoded_trips(
     return features.dummy_encode(rows, features.category_levels(rows.where("is_train")))
 
 
+@tidy
 def feature_recipe(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -121,6 +127,7 @@ def feature_recipe(
     return rows.select("order_id", "is_train", LABEL, *FEATURES)
 
 
+@tidy
 def linear_coefficients(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -133,6 +140,7 @@ def linear_coefficients(
     )
 
 
+@tidy
 def linear_fit_summary(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -151,12 +159,14 @@ def linear_fit_summary(
     )
 
 
+@tidy
 def tree_nodes(spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID) -> DataFrame:
     """Fit the regression tree of trip duration and report its nodes."""
     tree = Study.prepare(spark, inputs, settings).fit_tree()
     return small_table(spark, [tuple(node.values()) for node in tree.describe()], _NODE_COLUMNS)
 
 
+@tidy
 def tree_importance(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -166,6 +176,7 @@ def tree_importance(
     return small_table(spark, rows, "feature string, splits bigint, gain double, share double")
 
 
+@tidy
 def tree_size_selection(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -183,6 +194,7 @@ def tree_size_selection(
     return pruning.pruning_table(train, LABEL, FEATURES, folds, TreeLimits(complexity))
 
 
+@tidy
 def prediction_errors(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -194,15 +206,18 @@ def prediction_errors(
     return evaluation.with_errors(study.test, models).select("order_id", LABEL, *measures)
 
 
+@tidy
 def model_comparison(
     spark: SparkSession,
     inputs: Inputs | str,
     settings: Settings = BY_ID,
     output_dir: str | None = None,
+    skip_nulls: bool = True,
 ) -> DataFrame:
     """Train the linear model and the tree, and compare their test error with the lookup's.
 
     Writes ``model_report``, with how filled each training column is and a summary of each model.
+    Without ``skip_nulls``, a single incomplete test trip makes the errors null.
     """
     study = Study.prepare(spark, inputs, settings)
     linear, tree = study.fit_both()
@@ -215,9 +230,10 @@ def model_comparison(
     }
     sinks.write_document(spark, report, sinks.output_folder(spark, output_dir), "model_report")
     predictions = {"lm": linear.prediction(), "tree": tree.prediction()}
-    return evaluation.compare_predictions(study.rows, predictions)
+    return evaluation.compare_predictions(study.rows, predictions, skip_nulls)
 
 
+@tidy
 def error_by_segment(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -227,6 +243,7 @@ def error_by_segment(
     return evaluation.errors_by_segment(scored, [*features.BASELINES, *CLOCK_COLUMNS])
 
 
+@tidy
 def forest_predictions(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -238,6 +255,7 @@ def forest_predictions(
     return scored.select("order_id", LABEL, "preds_forest", error.alias("error_forest"))
 
 
+@tidy
 def linear_cross_validation(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID, folds: int = 4
 ) -> DataFrame:
@@ -247,6 +265,7 @@ def linear_cross_validation(
     return evaluation.cross_validate_linear(rows, settings, folds)
 
 
+@tidy
 def estimate_backtest(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -258,6 +277,7 @@ def estimate_backtest(
     return evaluation.backtest(stored, settings, cutoff)
 
 
+@tidy
 def min_trips_sweep(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID, highest: int = 20
 ) -> DataFrame:
@@ -266,23 +286,32 @@ def min_trips_sweep(
     return evaluation.sweep_min_trips(stored, settings, highest)
 
 
+@tidy
 def save_duration_model(
     spark: SparkSession, inputs: Inputs | str, model_dir: str, settings: Settings = BY_ID
 ) -> None:
-    """Fit and save what scoring needs: the estimates, the recipe and the linear model."""
+    """Fit and save what scoring needs: the estimates, the recipe and the linear model.
+
+    Each run saves a new version, which counts only once both its parts are written.
+    """
     study = Study.prepare(spark, inputs, settings)
     fitted = {"recipe": asdict(study.recipe), "linear": asdict(study.fit_linear())}
-    sinks.write_table(study.estimates, model_dir, SAVED_ESTIMATES)
-    sinks.write_document(spark, fitted, model_dir, SAVED_MODEL)
+    version = str(_last_version(spark, model_dir) + 1)
+    sinks.write_table(study.estimates, folders.join(model_dir, SAVED_ESTIMATES), version)
+    sinks.write_document(spark, fitted, folders.join(model_dir, SAVED_MODEL), version)
 
 
+@tidy
 def score_with_saved_model(
     spark: SparkSession, inputs: Inputs | str, model_dir: str, settings: Settings = BY_ID
 ) -> DataFrame:
     """Predict the duration of the requests that are still open, from a saved model alone."""
-    fitted = sinks.read_document(spark, model_dir, SAVED_MODEL)
+    version = str(_last_version(spark, model_dir))
+    if version == "0":
+        raise LookupError(f"{model_dir} holds no saved model")
+    fitted = sinks.read_document(spark, folders.join(model_dir, SAVED_MODEL), version)
     recipe, model = Recipe(**fitted["recipe"]), LinearModel(**fitted["linear"])
-    estimates = spark.read.parquet(folders.join(model_dir, SAVED_ESTIMATES))
+    estimates = spark.read.parquet(folders.join(model_dir, SAVED_ESTIMATES, version))
     load = Loader(spark, inputs, settings)
     waiting = trips.open_requests(load.table("transport_events").where(in_region(settings)))
     known = with_departments(waiting, load.department_by_id()).join(estimates, PAIR, "left")
@@ -291,6 +320,7 @@ def score_with_saved_model(
     return prepared.select("order_id", *PAIR, "estimate", predicted)
 
 
+@tidy
 def score_open_requests(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -303,6 +333,11 @@ def score_open_requests(
     return score_with_saved_model(spark, inputs, model_dir, settings)
 
 
+def _last_version(spark: SparkSession, model_dir: str) -> int:
+    saved = folders.finished_children(spark, folders.join(model_dir, SAVED_MODEL))
+    return max(map(int, saved), default=0)
+
+
 def _frame(
     spark: SparkSession, inputs: Inputs | str, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:

@@ -13,17 +13,20 @@ from wardway.operators.pairs import PAIR
 from wardway.operators.relational import aggregate
 from wardway.plans import ingest
 from wardway.plans.loading import Loader
-from wardway.session import materialize, side_by_side
+from wardway.session import materialize, side_by_side, tidy
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources import incremental, sinks
-from wardway.sources.tables import Inputs
+from wardway.sources.drafts import review, rule_cells, unit_rows
+from wardway.sources.tables import Inputs, read_table
 
-FLAT_FILE = "predicted_transit_times"
+# The two kinds of flat file have different columns, so neither may replace the other.
+FLAT_FILE, NAMED_FLAT_FILE = "predicted_transit_times", "predicted_transit_times_by_name"
 RUN_REPORT = "run_report"
 
 _RUN_COLUMNS = [*PAIR, "trips", "method", "estimate"]
 
 
+@tidy
 def pair_estimates(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -32,6 +35,7 @@ def pair_estimates(
     return load.estimates(load.trips())
 
 
+@tidy
 def estimates_by_id(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -49,6 +53,7 @@ def estimates_by_id(
     return table
 
 
+@tidy
 def estimates_from_mapping_workbook(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -59,21 +64,26 @@ def estimates_from_mapping_workbook(
 ) -> DataFrame:
     """Publish the id-based estimates with units and rules taken from one mapping workbook.
 
-    Without a ``file_name`` it uses the last workbook by name that has both sheets, so that a new
-    draft of the hand-kept sheets takes effect as soon as it is saved.
+    Without a ``file_name`` it uses the last usable workbook by name, so that a new draft of the
+    hand-kept sheets takes effect as soon as it is saved. A usable one has both sheets, a department
+    with a unit and a labelled rule. The others are listed in ``unusable_workbooks <run date>``.
+    Naming one of them, or having no other, stops the job before it writes anything.
     """
     folder, run_date = sinks.output_folder(spark, output_dir), run_date or date.today()
-    loaded = folders.join(folder, sinks.dated_name("loaded", run_date))
-    loads = [ingest.dept_sheet_load, ingest.rule_sheet_load]
-    units, rules = side_by_side(spark, lambda job: job(spark, inputs, loaded), loads)
-    usable = units.select("file_name").intersect(rules.select("file_name"))
+    files, sheets = read_table(spark, inputs, "mapping_workbooks"), (unit_rows, rule_cells)
     if file_name is not None:
-        usable = usable.where(F.col("file_name") == file_name)
-    chosen = usable.agg(F.max("file_name")).first()[0]
-    if chosen is None:
-        raise LookupError(f"found no {file_name or 'mapping workbook'} with both sheets readable")
-    units = units.where(F.col("file_name") == chosen).select(schemas.DEPT_UNITS.names)
-    rules = rules.where(F.col("file_name") == chosen).select("from_unit", "to_unit", "final_dest")
+        files = files.where(F.col("file_name") == file_name)
+    units, rules = side_by_side(spark, lambda sheet: materialize(sheet(files)), sheets)
+    reviewed = materialize(review(units, rules))
+    best = reviewed.orderBy(F.isnotnull("problem"), F.desc("file_name")).first()
+    chosen, problem = best or (file_name or "mapping_workbooks", "found no such workbook")
+    if problem:
+        raise LookupError(f"{chosen}: {problem}")
+    passed_over = reviewed.dropna(subset="problem")
+    sinks.write_table(passed_over, folder, sinks.dated_name("unusable_workbooks", run_date))
+    in_chosen = F.col("file_name").eqNullSafe(chosen)
+    units = units.where(in_chosen).select(schemas.DEPT_UNITS.names)
+    rules = rules.where(in_chosen).select("from_unit", "to_unit", "final_dest")
 
     load = Loader(spark, inputs, settings, dept_units=units)
     minutes = load.estimates(load.assemble_trips())
@@ -82,6 +92,7 @@ def estimates_from_mapping_workbook(
     return table
 
 
+@tidy
 def estimates_csv_export(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -92,6 +103,7 @@ def estimates_csv_export(
     return export_flat_file(spark, inputs, settings, output_dir, run_date=settings.end)
 
 
+@tidy
 def export_flat_file(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -105,6 +117,7 @@ def export_flat_file(
     return sinks.read_csv_text(spark, path, table.columns)
 
 
+@tidy
 def estimates_by_name(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -114,12 +127,14 @@ def estimates_by_name(
 ) -> DataFrame:
     """Publish the minutes of one-way patient trips for every pair of named departments.
 
-    Writes the dated flat file and, beside it, a report of history coverage and path error.
+    Writes ``predicted_transit_times_by_name <run date>.csv`` and, beside it, a report of history
+    coverage and path error.
     """
     named_trips = Loader(spark, inputs, settings).trips_by_name()
     return _publish_named(named_trips, settings, sinks.output_folder(spark, output_dir), run_date)
 
 
+@tidy
 def estimates_from_snapshots(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -142,6 +157,7 @@ def estimates_from_snapshots(
     return _publish_named(named_trips, settings, folder, run_date)
 
 
+@tidy
 def legacy_estimate_drift(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
 ) -> DataFrame:
@@ -163,6 +179,7 @@ def legacy_estimate_drift(
     )
 
 
+@tidy
 def estimates_all_regions(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -178,16 +195,15 @@ def estimates_all_regions(
     regional_trips = Loader(spark, inputs, settings).assemble_trips(by)
     totals = materialize(pairs.pair_totals(regional_trips, by))
     table = materialize(estimates.estimate_pairs(totals, settings, by).select(*by, *_RUN_COLUMNS))
-    sinks.write_table(
-        table,
-        sinks.output_folder(spark, output_dir),
-        "estimates_by_region",
-        partition_by="region_name",
-        keep_other_partitions=settings.region is not None,
-    )
+    folder, name = sinks.output_folder(spark, output_dir), "estimates_by_region"
+    if settings.region is None:
+        sinks.write_table(table, folder, name, partition_by="region_name")
+    else:
+        sinks.write_partition(table, folder, name, "region_name", settings.region)
     return table
 
 
+@tidy
 def estimates_monthly_backfill(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -198,9 +214,11 @@ def estimates_monthly_backfill(
     """Rebuild the estimates for a series of run dates, each from the twelve months before it.
 
     Writes ``estimate_runs/<run date>`` for each. A date counts as done only once its write has
-    finished; a rerun keeps those and computes the others, all from one pass over the log.
+    finished; a rerun keeps those and computes the others, all from one pass over the log. A folder
+    that was filled with other settings is refused.
     """
     folder = folders.join(sinks.output_folder(spark, output_dir), "estimate_runs")
+    sinks.claim(spark, folder, settings.estimate_rules())
     paths = {day: folders.join(folder, day.isoformat()) for day in run_dates}
     pending = [day for day, path in paths.items() if not folders.is_finished(spark, path)]
     if pending:
@@ -213,6 +231,7 @@ def estimates_monthly_backfill(
     return spark.read.parquet(*paths.values())
 
 
+@tidy
 def estimate_table_merge(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -224,11 +243,13 @@ def estimate_table_merge(
     """Merge a fresh run into the table ``published_estimates`` and report what changed.
 
     The run of ``published_date`` is merged first, unless the table already has it. Each run becomes
-    visible all at once, and merging it a second time changes nothing.
+    visible all at once, and merging it a second time changes nothing. A table that was made with
+    other settings is refused.
     """
     if published_date >= run_date:
         raise ValueError("the fresh run must be later than the published one")
     folder = folders.join(sinks.output_folder(spark, output_dir), "published_estimates")
+    sinks.claim(spark, folder, settings.estimate_rules())
     schema = "from_dept bigint, to_dept bigint, estimate double"
     table = incremental.KeyedTable(spark, folder, schema, PAIR)
     batches = {day: int(f"{day:%Y%m%d}") for day in (published_date, run_date)}
@@ -256,7 +277,7 @@ def _publish_named(
     totals = materialize(pairs.pair_totals(named_trips))
     table = materialize(estimates.estimate_pairs(totals, settings))
     published = table.select(*PAIR, F.col("estimate").alias("transit_time_pred"))
-    sinks.write_dated_csv(published, folder, FLAT_FILE, run_date)
+    sinks.write_dated_csv(published, folder, NAMED_FLAT_FILE, run_date)
 
     coverage, error = pairs.history_coverage(totals, settings), estimates.path_error(table)
     report = coverage.first().asDict() | error.first().asDict()

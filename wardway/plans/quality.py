@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardway.operators import audits, trips
 from wardway.plans.loading import Loader
+from wardway.session import tidy
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources.tables import Inputs, read_table
 
@@ -19,11 +20,13 @@ LOOKUP_KEYS = {
 }
 
 
+@tidy
 def column_completeness(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Profile how well each column of the event log is filled."""
     return audits.completeness(read_table(spark, inputs, "transport_events"))
 
 
+@tidy
 def trip_attrition(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -33,6 +36,7 @@ def trip_attrition(
     return audits.outcome_shares(outcomes)
 
 
+@tidy
 def unmatched_location_ids(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -41,6 +45,7 @@ def unmatched_location_ids(
     return audits.unmatched_ids(load.events(), load.location_map())
 
 
+@tidy
 def unmatched_location_names(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
 ) -> DataFrame:
@@ -49,6 +54,7 @@ def unmatched_location_names(
     return audits.unmatched_names(load.events(), load.department_by_name(), settings)
 
 
+@tidy
 def lookup_key_conflicts(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -63,6 +69,7 @@ def lookup_key_conflicts(
     return reduce(DataFrame.union, map(report, LOOKUP_KEYS))
 
 
+@tidy
 def handover_audit(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -70,6 +77,7 @@ def handover_audit(
     return audits.handovers(Loader(spark, inputs, settings).events())
 
 
+@tidy
 def overlap_audit(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
 ) -> DataFrame:
@@ -77,6 +85,7 @@ def overlap_audit(
     return audits.overlaps(Loader(spark, inputs, settings).trips_by_name())
 
 
+@tidy
 def duration_unit_audit(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
 ) -> DataFrame:
@@ -84,6 +93,7 @@ def duration_unit_audit(
     return audits.legacy_unit_errors(Loader(spark, inputs, settings).trips_by_name())
 
 
+@tidy
 def profile_reconciliation(
     spark: SparkSession, inputs: Inputs | str, by_id: Settings = BY_ID, by_name: Settings = BY_NAME
 ) -> DataFrame:

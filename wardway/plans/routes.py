@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from wardway.operators import estimates, pairs
 from wardway.plans.loading import Loader
-from wardway.session import materialize, side_by_side
+from wardway.session import materialize, side_by_side, tidy
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources.tables import Inputs
 
 
+@tidy
 def pair_stats(spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID) -> DataFrame:
     """Count and average the trips of every department pair, ranked busiest first."""
     totals = materialize(pairs.pair_totals(Loader(spark, inputs, settings).trips()))
     return pairs.rank_pairs(totals, settings)
 
 
+@tidy
 def pair_stats_undisturbed(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def pair_stats_undisturbed(
     return pairs.compare_undisturbed(Loader(spark, inputs, settings).trips())
 
 
+@tidy
 def duration_histogram(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID, width: int = 1
 ) -> DataFrame:
@@ -30,6 +33,7 @@ def duration_histogram(
     return pairs.duration_histogram(Loader(spark, inputs, settings).trips(), width)
 
 
+@tidy
 def named_route_histograms(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -42,6 +46,7 @@ def named_route_histograms(
     return pairs.titled_histograms(pairs.select_route(trips, origin, destination))
 
 
+@tidy
 def route_quantiles_approx(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -49,6 +54,7 @@ def route_quantiles_approx(
     return pairs.duration_quantiles(Loader(spark, inputs, settings).trips(), settings)
 
 
+@tidy
 def route_asymmetry(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -57,6 +63,7 @@ def route_asymmetry(
     return pairs.compare_directions(totals, settings)
 
 
+@tidy
 def same_dept_calibration(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -64,6 +71,7 @@ def same_dept_calibration(
     return pairs.within_departments(Loader(spark, inputs, settings).trips())
 
 
+@tidy
 def departments_without_estimates(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -72,6 +80,7 @@ def departments_without_estimates(
     return pairs.unsupported_departments(totals, settings)
 
 
+@tidy
 def history_coverage(
     spark: SparkSession, inputs: Inputs | str, by_id: Settings = BY_ID, by_name: Settings = BY_NAME
 ) -> DataFrame:
@@ -84,6 +93,7 @@ def history_coverage(
     )
 
 
+@tidy
 def path_mape(
     spark: SparkSession, inputs: Inputs | str, by_id: Settings = BY_ID, by_name: Settings = BY_NAME
 ) -> DataFrame:

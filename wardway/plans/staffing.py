@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardway.operators import demand, matching, pairs, workforce
 from wardway.operators.estimates import finite_estimates
 from wardway.plans.loading import Loader
-from wardway.session import materialize
+from wardway.session import materialize, tidy
 from wardway.settings import BY_ID, Settings
 from wardway.sources import sinks
 from wardway.sources.tables import Inputs, read_table
@@ -13,6 +13,7 @@ from wardway.sources.tables import Inputs, read_table
 _WORK_COLUMNS = ("transporter_id", "acknowledged_at", "completed_at")
 
 
+@tidy
 def weekly_demand_profile(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -20,6 +21,7 @@ def weekly_demand_profile(
     return demand.weekly_profile(Loader(spark, inputs, settings).trips())
 
 
+@tidy
 def request_wait_times(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def request_wait_times(
     return demand.wait_summary(demand.request_waits(Loader(spark, inputs, settings).events()))
 
 
+@tidy
 def peak_concurrent_trips(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -34,11 +37,13 @@ def peak_concurrent_trips(
     return demand.hourly_peaks(Loader(spark, inputs, settings).trips())
 
 
+@tidy
 def distinct_patients_approx(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """Estimate the distinct patients and requests of each hospital, by month and overall."""
     return demand.throughput(read_table(spark, inputs, "transport_events"))
 
 
+@tidy
 def busiest_location_pairs_approx(
     spark: SparkSession, inputs: Inputs | str, min_share: float = 0.001
 ) -> DataFrame:
@@ -46,6 +51,7 @@ def busiest_location_pairs_approx(
     return demand.dominant_routes(read_table(spark, inputs, "transport_events"), min_share)
 
 
+@tidy
 def transporter_daily_workload(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -53,6 +59,7 @@ def transporter_daily_workload(
     return workforce.daily_workload(Loader(spark, inputs, settings).trips())
 
 
+@tidy
 def department_flow_balance(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -62,6 +69,7 @@ def department_flow_balance(
     return workforce.flow_balance(load.with_end_department(routes))
 
 
+@tidy
 def transporter_repositioning(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -71,6 +79,7 @@ def transporter_repositioning(
     return workforce.repositioning(load.with_end_department(trips), load.estimates(trips))
 
 
+@tidy
 def transporter_matching(
     spark: SparkSession,
     inputs: Inputs | str,

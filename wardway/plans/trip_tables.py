@@ -1,20 +1,21 @@
 """Jobs that turn status events into one record per request."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardway import folders
 from wardway.operators import trips
-from wardway.operators.events import REQUEST, STAGES
-from wardway.operators.relational import narrow_to, small_table
-from wardway.plans.loading import STORED_TRIPS, TRIP_RULES, Loader
-from wardway.session import materialize
+from wardway.operators.events import REQUEST, STAGES, STATUS, TIME, with_departments
+from wardway.operators.relational import aggregate, narrow_to
+from wardway.plans.loading import STORED_TRIPS, TRIP_ORIGIN, Loader
+from wardway.session import materialize, tidy
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources import sinks
-from wardway.sources.incremental import DistinctTable, KeyedTable
+from wardway.sources.incremental import KeyedTable, compare
 from wardway.sources.tables import Inputs
 
 TRIP_COLUMNS = [
@@ -43,13 +44,23 @@ TRIP_COLUMNS = [
 ]
 
 LOAD_CUTOFFS = (date(2017, 10, 1), date(2018, 1, 1), date(2018, 4, 1))
+IDS_PER_RANGE = 1024
 
+# A part of the log that is merged as a whole: one batch's rows in one range of request ids.
+_PART = ["load", "id_range"]
+_REPORT = (
+    "load int, id_range bigint, order_id bigint, change string, from_dept bigint, to_dept bigint,"
+    " duration double"
+)
 
+
+@tidy
 def trips_by_id(spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID) -> DataFrame:
     """Make one timed trip per completed request, with departments found by location id."""
     return Loader(spark, inputs, settings).trips().selectExpr(*TRIP_COLUMNS)
 
 
+@tidy
 def store_trips(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -59,17 +70,20 @@ def store_trips(
     """Assemble the id-based trips once, for other jobs to read as ``Inputs.trip_store``.
 
     Reading and shuffling the log is nearly all of a job's cost, and the trips are a small fraction
-    of its size. The rules they were made by are stored last, so a stopped run is never used.
+    of its size. The rules and inputs that they were made from are recorded last, so a stopped run
+    is never used.
     """
     folder = sinks.output_folder(spark, output_dir)
-    assembled = Loader(spark, inputs, settings).assemble_trips()
+    load = Loader(spark, inputs, settings)
+    origin, assembled = load.trip_origin(), load.assemble_trips()
     kept = assembled.selectExpr(*TRIP_COLUMNS, "duration_seconds", "round_trip_yn", "holds")
-    sinks.write_document(spark, {}, folder, TRIP_RULES)
+    sinks.write_document(spark, {}, folder, TRIP_ORIGIN)
     stored = sinks.write_table(kept, folder, STORED_TRIPS)
-    sinks.write_document(spark, settings.trip_rules(), folder, TRIP_RULES)
+    sinks.write_document(spark, origin, folder, TRIP_ORIGIN)
     return stored
 
 
+@tidy
 def trips_by_name(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_NAME
 ) -> DataFrame:
@@ -94,6 +108,7 @@ def trips_by_name(
     )
 
 
+@tidy
 def latest_status_events(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -101,6 +116,7 @@ def latest_status_events(
     return trips.latest_events(Loader(spark, inputs, settings).events())
 
 
+@tidy
 def status_pivot(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
 ) -> DataFrame:
@@ -116,6 +132,7 @@ def status_pivot(
     )
 
 
+@tidy
 def trip_table_upsert(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -125,48 +142,88 @@ def trip_table_upsert(
 ) -> DataFrame:
     """Keep the stored table ``trips`` current, load by load, and return the changes made to it.
 
-    The log is cut into batches by ``loaded_at``: at each of the ``cutoffs`` that it has reached,
-    and after its newest row, so a later run adds a batch with what was loaded since. Rows without a
-    load time belong to the first batch. Finished batches are skipped, so the job resumes where it
-    stopped. One pass rebuilds the requests that the others touch; they are then merged in order.
+    The log is cut into batches by ``loaded_at`` at the ``cutoffs``. Rows without a load time belong
+    to the first. What each finished batch covered is recorded as a checksum per range of request
+    ids. A later run, also after a stop, merges just the ranges whose checksum is new or has
+    changed, under the same batch number. So rows may arrive in any order and with any load time,
+    and the result is always that of a single run over the whole log.
     """
-    load, folder = Loader(spark, inputs, settings), sinks.output_folder(spark, output_dir)
-    ends = _batch_ends(load.table("transport_events"), cutoffs, folder)
-    passed = [f"int((loaded_at >= TIMESTAMP_NTZ '{end}') IS TRUE)" for end in ends]
-    log = load.events().withColumn("batch_no", F.expr(" + ".join(["1", *passed])))
-    schema = load.assemble_trips().selectExpr(*TRIP_COLUMNS).schema
-    table = KeyedTable(spark, folders.join(folder, "trips"), schema, ["order_id"])
-
-    pending = [batch for batch in range(1, len(ends) + 1) if table.needs(batch)]
+    load = Loader(spark, inputs, settings)
+    folder = folders.join(sinks.output_folder(spark, output_dir), "trips")
+    sinks.claim(spark, folder, settings.trip_rules() | {"cutoffs": sorted(map(str, cutoffs))})
+    passed = [f"int((loaded_at >= TIMESTAMP_NTZ '{day}') IS TRUE)" for day in cutoffs]
+    log = load.events().selectExpr("*", f"{' + '.join(['1', *passed])} AS load", _id_range(REQUEST))
+    departments = materialize(load.department_by_id())
+
+    coverage = _coverage(with_departments(log, departments))
+    merged = KeyedTable(spark, folders.join(folder, "merged"), coverage.schema, _PART)
+    stale = materialize(compare(merged.read(), coverage, _PART).where("action != 'keep'"))
+    report = KeyedTable(spark, folders.join(folder, "report"), _REPORT, [*_PART, "order_id"])
+    # One row per batch.
+    pending = sorted(stale.groupBy("load").agg(F.min("id_range"), F.max("id_range")).collect())
     if pending:
-        log = log.where(f"batch_no <= {pending[-1]}")
-        if pending[0] > 1:
-            touched = log.where(f"batch_no >= {pending[0]}").select(REQUEST).distinct()
-            log = narrow_to(log, materialize(touched))
-        assessed = trips.assess_by_load(log, load.department_by_id(), settings, "batch_no")
-        versions = materialize(
-            assessed.where(f"batch_no >= {pending[0]}")
-            .selectExpr("batch_no", "outcome", *TRIP_COLUMNS)
-            .sortWithinPartitions("batch_no", "order_id")
-        )
-        for batch in pending:
-            rebuilt = versions.where(f"batch_no = {batch}")
-            stored = table.read(among=rebuilt.select("order_id"))
-            table.replace(batch, stored, rebuilt.where("outcome = 'trip'"))
-    return table.changes().select(
-        "batch_no", "order_id", "action", "from_dept", "to_dept", "duration"
+        batches, lows, highs = zip(*pending)
+        ids = F.col(REQUEST).between(min(lows), max(highs) + IDS_PER_RANGE - 1)
+        affected = narrow_to(log.where(ids), stale.select("id_range"))
+        versions = materialize(_versions(affected, departments, settings))
+        reported = _changes(versions).join(stale, _PART, "left_semi")
+        report.replace(report.next_batch(), report.read(among=stale.select(_PART)), reported)
+
+        stored = _trip_table(spark, folder, versions.select("id_range", *TRIP_COLUMNS).schema)
+        reached = merged.read().agg(F.max("load")).first()[0] or 0
+        for batch in batches:
+            parts, now = stale.where(f"load = {batch}"), max(batch, reached)
+            current = versions.where(f"is_trip AND load <= {now} AND (until <= {now}) IS NOT TRUE")
+            old = stored.read(among=parts.select("id_range"))
+            stored.replace(stored.next_batch(), old, current.join(parts, "id_range", "left_semi"))
+            merged.record(merged.next_batch(), parts)
+    return report.read().selectExpr(
+        "load AS batch_no", "order_id", "change AS action", "from_dept", "to_dept", "duration"
+    )
+
+
+def read_trip_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current rows of the table that ``trip_table_upsert`` has filled in ``output_dir``."""
+    folder = folders.join(output_dir, "trips")
+    return _trip_table(spark, folder, KeyedTable.schema_at(spark, folder)).read().drop("id_range")
+
+
+def _trip_table(spark: SparkSession, folder: str, schema: StructType) -> KeyedTable:
+    return KeyedTable(spark, folder, schema, ["id_range", "order_id"], locate_by=["id_range"])
+
+
+def _id_range(request: str) -> str:
+    """SQL for the first id of a request's range."""
+    return f"{request} - pmod({request}, {IDS_PER_RANGE}) AS id_range"
+
+
+def _coverage(placed: DataFrame) -> DataFrame:
+    """For each range of ids and each batch with rows in it, the count and checksum up to then."""
+    identity = f"xxhash64({REQUEST}, {STATUS}, {TIME}, transporter_id, from_dept, to_dept)"
+    checksum = f"sum(CAST({identity} AS decimal(38, 0)))"
+    own = aggregate(placed, _PART, events="count(*)", checksum=checksum)
+    so_far = "OVER (PARTITION BY id_range ORDER BY load)"
+    return own.selectExpr(*_PART, *[f"sum({c}) {so_far} AS {c}" for c in ("events", "checksum")])
+
+
+def _versions(log: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
+    """Each request as of each ``load`` that touches it, ``until`` the next, and what changed."""
+    assessed = trips.assess_by_load(log, departments, settings, "load")
+    trip = f"IF(outcome = 'trip', struct({', '.join(TRIP_COLUMNS)}), NULL)"
+    in_order = "OVER (PARTITION BY order_id ORDER BY load)"
+    return assessed.selectExpr(
+        *TRIP_COLUMNS,
+        _id_range("order_id"),
+        "load",
+        "outcome = 'trip' AS is_trip",
+        f"lead(load) {in_order} AS until",
+        f"lag(outcome = 'trip', 1, false) {in_order} AS was_trip",
+        f"NOT {trip} <=> lag({trip}) {in_order} AS is_changed",
     )
 
 
-def _batch_ends(log: DataFrame, cutoffs: Sequence[date], folder: str) -> list[datetime]:
-    """The load time before which each batch ends. Once recorded, a batch never changes."""
-    spark, columns = log.sparkSession, "ends_at timestamp_ntz"
-    recorded = DistinctTable(spark, folders.join(folder, "trip_batches"), columns, ["ends_at"])
-    ends = sorted(row.ends_at for row in recorded.read().collect())
-    newest = log.agg(F.max("loaded_at")).first()[0] or datetime(1970, 1, 1)
-    reached = [datetime.combine(day, time.min) for day in sorted(cutoffs) if day <= newest.date()]
-    wanted = [*reached, newest + timedelta(microseconds=1)]
-    added = [end for end in wanted if not ends or end > ends[-1]]
-    if added:
-        recorded.add(len(ends) + 1, small_table(spark, [(end,) for end in added], columns))
-    return ends + added
+def _changes(versions: DataFrame) -> DataFrame:
+    change = "CASE WHEN NOT is_trip THEN 'delete' WHEN was_trip THEN 'update' ELSE 'insert' END"
+    values = [f"IF(is_trip, {c}, NULL) AS {c}" for c in ("from_dept", "to_dept", "duration")]
+    changed = versions.where("is_changed")
+    return changed.selectExpr(*_PART, "order_id", f"{change} AS change", *values)

@@ -7,8 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import partial
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -86,6 +86,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             folders.remove_now(spark, folder)
 
 
+def tidy(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Have a job of ``(spark, ...)`` remove the scratch tables that its result does not read."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> Result:
+        outer = _scoped_scratch.get()
+        with scratch_scope(spark):
+            result, made = job(spark, *arguments, **options), _scoped_scratch.get()
+            in_use = set(_folders_read(result)) if made and result is not None else set()
+            for folder in [each for each in made if each.rpartition("/")[2] in in_use]:
+                made.remove(folder)
+                _hand_over(spark, folder, outer)
+        return result
+
+    return run
+
+
 def task_count(spark: SparkSession, work: int | None, work_per_task: int = 1) -> int:
     """Tasks for a stage whose cost is not in its shuffled bytes, which Spark would size it by."""
     return max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / work_per_task))
@@ -96,7 +113,10 @@ def side_by_side(
 ) -> list[Result]:
     """Run ``job`` for each item with up to ``width`` submitted to Spark at once, in item order."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
@@ -109,8 +129,27 @@ def _materialize(df: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     folder = shared_folder(spark, "scratch")
     df.write.parquet(folder)
+    _hand_over(spark, folder, scope)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def _folders_read(df: DataFrame) -> Iterator[str]:
+    """The last names of the paths that ``df`` reads. ``inputFiles`` would miss its subqueries."""
+
+    def listed(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = df._jdf.queryExecution().analyzed()
+    for part in [plan, *listed(plan.subqueriesAll())]:
+        for leaf in listed(part.collectLeaves()):
+            source = leaf.relation() if leaf.nodeName() == "LogicalRelation" else None
+            if source and source.getClass().getSimpleName() == "HadoopFsRelation":
+                yield from (path.getName() for path in listed(source.location().rootPaths()))
+
+
+def _hand_over(spark: SparkSession, own_folder: str, scope: list[str] | None) -> None:
+    """Leave the removal of a scratch table to a scope, or else to the end of the application."""
     if scope is None:
-        folders.remove_at_exit(spark, folder)
+        folders.remove_at_exit(spark, own_folder)
     else:
-        scope.append(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+        scope.append(own_folder)

@@ -90,6 +90,15 @@ class Settings:
         names = (*selection, "drop_any_hold", "keep_handovers")
         return {name: str(getattr(self, name)) for name in names}
 
+    def estimate_rules(self) -> dict[str, object]:
+        """The settings that decide the id-based estimates of a period, whichever that is."""
+        rules = {k: value for k, value in self.trip_rules().items() if k not in ("start", "end")}
+        return rules | {
+            "min_trips": self.min_trips,
+            "same_dept_minutes": float(self.same_dept_minutes),
+            "directed": self.directed,
+        }
+
 
 BY_ID = Settings()
 """Defaults of the jobs that find departments by location id."""

@@ -2,7 +2,9 @@
 
 Each batch writes one new folder and touches no other. Readers see only folders whose write
 finished, and a batch that already has one is skipped, so repeating a batch changes nothing. The
-bytes written depend on the batch and not on the size of the table.
+bytes written depend on the batch and not on the size of the table. So do the bytes read: a batch
+keeps a note of the range of its ids or times, and a lookup opens only the batches whose range holds
+one of its keys.
 
 A table has one writer at a time. An object sees the batches that were finished when it was made,
 and those that it writes itself.
@@ -10,7 +12,7 @@ and those that it writes itself.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,20 +20,22 @@ from wardway import folders
 from wardway.operators.relational import aggregate, distinct_rows, lookup_join, restrict
 from wardway.schemas import as_struct
 from wardway.session import materialize
-from wardway.sources import sinks
+from wardway.sources import extents, sinks
 
 BATCHES_PER_SNAPSHOT = 24
 
-_BATCH_OF_ROW = "int(regexp_extract(_metadata.file_path, 'batch-([0-9]+)/[^/]+$'))"
-
 
 class _BatchFolders:
-    """Numbered Parquet folders below one root."""
+    """Numbered Parquet folders below one root, each with its extent in the given ``spans``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, spans: extents.Spans
+    ):
         self.spark, self.root, self.schema = spark, root, as_struct(schema)
         names = folders.finished_children(spark, root)
         self._numbers = sorted(int(name.removeprefix("batch-")) for name in names)
+        self._spans = spans
+        self._extents: dict[int, extents.Extent] = {}
 
     def finished(self, before: int | None = None) -> list[int]:
         return [number for number in self._numbers if before is None or number < before]
@@ -45,6 +49,15 @@ class _BatchFolders:
     def write(self, batch: int, rows: DataFrame) -> None:
         sinks.replacing(rows.selectExpr(*self.schema.names)).parquet(self._folder(batch))
         self._numbers.append(batch)
+        if self._spans:
+            self._extent(batch)
+
+    def holding(self, keys: DataFrame, batches: Sequence[int]) -> Sequence[int]:
+        """Those of the ``batches`` that may hold one of the stored ``keys``."""
+        shared = [name for name in self._spans if name in keys.columns]
+        if not shared or not batches:
+            return batches
+        return extents.reached(keys.select(shared), {each: self._extent(each) for each in batches})
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -54,6 +67,17 @@ class _BatchFolders:
     def size(self, batches: Sequence[int]) -> int:
         return sum(folders.size_in_bytes(self.spark, self._folder(batch)) for batch in batches)
 
+    def _extent(self, batch: int) -> extents.Extent:
+        """A batch's extent, which is measured and noted unless that has been done."""
+        if batch not in self._extents:
+            note = folders.join(self._folder(batch), "_extent.json")
+            extent = folders.read_note(self.spark, note)
+            if extent is None:
+                extent = extents.measure(self.read([batch]), self._spans)
+                folders.write_note(self.spark, note, extent)
+            self._extents[batch] = extent
+        return self._extents[batch]
+
     def _folder(self, batch: int) -> str:
         return folders.join(self.root, f"batch-{batch:08d}")
 
@@ -69,25 +93,19 @@ class DistinctTable:
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, locate_by: Sequence[str]
     ):
-        self._batches = _BatchFolders(spark, folder, schema)
+        spans = extents.spans_of(as_struct(schema), locate_by)
+        self._batches = _BatchFolders(spark, folder, schema, spans)
         self._locate_by = list(locate_by)
-        self._extents: dict[int, Row | None] = {}
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
         return self._batches.read(self._batches.finished(before))
 
-    def since(self, column: str, lowest: object, before: int) -> DataFrame:
-        """The rows of earlier batches whose ``column`` is at least ``lowest``."""
-        return self._reaching(column, lowest, before).where(F.col(column) >= lowest)
-
     def matching(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows of earlier batches that equal some row of the stored ``keys`` in its columns."""
-        if not self._batches.finished(before):
-            return self.read(before)
-        column = keys.columns[0]
-        lowest = keys.agg(F.min(column)).first()[0]
-        return restrict(self._reaching(column, lowest, before), keys)
+        batches = self._batches.holding(keys, self._batches.finished(before))
+        rows = self._batches.read(batches)
+        return restrict(rows, keys) if batches else rows
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Append the rows that the table does not hold yet, and return them."""
@@ -100,32 +118,13 @@ class DistinctTable:
             self._batches.write(batch, rows.sortWithinPartitions(self._locate_by))
         return self._batches.read([batch])
 
-    def _reaching(self, column: str, lowest: object, before: int) -> DataFrame:
-        """The earlier batches in which ``column`` has a null or reaches ``lowest``."""
-        batches = self._batches.finished(before)
-        self._measure([batch for batch in batches if batch not in self._extents])
-
-        def reaches(extent: Row | None) -> bool:
-            if extent is None:
-                return False
-            highest, has_null = extent[column]
-            return has_null or (lowest is not None and highest >= lowest)
-
-        return self._batches.read([batch for batch in batches if reaches(self._extents[batch])])
-
-    def _measure(self, batches: Sequence[int]) -> None:
-        """Note how far each batch reaches in the ``locate_by`` columns; None for an empty one."""
-        if batches:
-            extents = {key: f"struct(max({key}), any({key} IS NULL))" for key in self._locate_by}
-            measured = aggregate(self._batches.read(batches), [_BATCH_OF_ROW], **extents).collect()
-            self._extents |= dict.fromkeys(batches) | {row[0]: row for row in measured}
-
 
 class KeyedTable:
     """A table with one row per non-null key, stored as the log of its changes.
 
     Reading keeps the newest change of each key. So that reads stay short, the table is written out
-    whole whenever the changes since the last such snapshot have outgrown it.
+    whole whenever the changes since the last such snapshot have outgrown it. Lookups skip batches
+    by the key columns in ``locate_by``, and by any further ``spans``.
     """
 
     def __init__(
@@ -135,6 +134,8 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
+        locate_by: Sequence[str] = (),
+        spans: extents.Spans | None = None,
     ):
         schema = as_struct(schema)
         self.key = list(key)
@@ -142,8 +143,23 @@ class KeyedTable:
         self._values = [name for name in schema.names if name not in key]
         self._snapshot_every = snapshot_every
         logged = StructType(list(schema)).add("batch_no", "integer").add("action", "string")
-        self._changes = _BatchFolders(spark, folders.join(folder, "changes"), logged)
-        self._snapshots = _BatchFolders(spark, folders.join(folder, "snapshots"), logged)
+        spans = {**extents.spans_of(schema, locate_by), **(spans or {})}
+        self._changes = _BatchFolders(spark, folders.join(folder, "changes"), logged, spans)
+        self._snapshots = _BatchFolders(spark, folders.join(folder, "snapshots"), logged, {})
+
+    @staticmethod
+    def schema_at(spark: SparkSession, folder: str) -> StructType:
+        """The columns of the table in ``folder``, which must have a finished batch."""
+        changes = folders.join(folder, "changes")
+        finished = folders.finished_children(spark, changes)
+        if not finished:
+            raise LookupError(f"{folder} holds no finished batch")
+        logged = spark.read.parquet(folders.join(changes, finished[0]))
+        return logged.drop("batch_no", "action").schema
+
+    def next_batch(self) -> int:
+        """A number for the next batch, for a caller that does not count them itself."""
+        return 1 + max(self._changes.finished(), default=0)
 
     def needs(self, batch: int) -> bool:
         """Whether the batch is still to be applied."""
@@ -155,24 +171,33 @@ class KeyedTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; ``among`` limits them by key columns."""
-        snapshot, later = self._parts(before)
-        rows = self._changes.read(later)
-        if snapshot:
-            rows = rows.union(self._snapshots.read(snapshot))
-        if among is not None and (snapshot or later):
+        rows, parts = self._versions(before, among)
+        if among is not None and parts:
             rows = restrict(rows, among)
-        if len(snapshot) + len(later) > 1:
+        if parts > 1:
             newest = f"max_by(struct(action, {', '.join(self._values)}), batch_no)"
             rows = aggregate(rows, self.key, newest=newest).selectExpr(*self.key, "newest.*")
         return rows.where("action != 'delete'").selectExpr(*self._columns)
 
+    def versions_near(self, values: DataFrame, before: int) -> DataFrame:
+        """Rows that include all current ones whose spans hold one of the stored ``values``.
+
+        Some may since have changed or been deleted; ``read`` tells by their keys.
+        """
+        rows, _ = self._versions(before, values)
+        return rows.where("action != 'delete'").selectExpr(*self._columns)
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` over any with the same key, without reading the table."""
         self._commit(batch, rows.withColumn("action", F.lit("upsert")))
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``, recording only what differs."""
-        changed = compare(old, new, self.key).where("action != 'keep'")
+        self.record(batch, compare(old, new, self.key))
+
+    def record(self, batch: int, compared: DataFrame) -> None:
+        """Store the differences that ``compare`` found between stored rows and new ones."""
+        changed = compared.where("action != 'keep'")
         self._commit(batch, changed.select(*self.key, "new.*", "action"))
 
     def _commit(self, batch: int, changes: DataFrame) -> None:
@@ -183,7 +208,17 @@ class KeyedTable:
         is_due = len(later) % self._snapshot_every == 0
         if is_due and self._changes.size(later) >= self._snapshots.size(snapshot):
             marks = {"batch_no": F.lit(batch), "action": F.lit("keep")}
-            self._snapshots.write(batch, self.read().withColumns(marks))
+            self._snapshots.write(batch, self.read().withColumns(marks).orderBy(self.key))
+
+    def _versions(self, before: int | None, keys: DataFrame | None) -> tuple[DataFrame, int]:
+        """The rows of the snapshot and the later batches worth opening, and their number."""
+        snapshot, later = self._parts(before)
+        if keys is not None:
+            later = self._changes.holding(keys, later)
+        rows = self._changes.read(later)
+        if snapshot:
+            rows = rows.union(self._snapshots.read(snapshot))
+        return rows, len(snapshot) + len(later)
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches after it."""

@@ -6,7 +6,7 @@ rerun replaces that result and leaves everything else in the folder alone.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -42,21 +42,36 @@ def replacing(df: DataFrame) -> DataFrameWriter:
     )
 
 
+def claim(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
+    """Record the settings that fill ``folder``, and refuse one that was filled by others.
+
+    A job that resumes takes finished parts as they are, which is right only if it made them itself.
+    """
+    wanted = {name: str(value) for name, value in settings.items()}
+    note = folders.join(folder, "_settings.json")
+    recorded = folders.read_note(spark, note)
+    if recorded is None and not folders.has_subfolders(spark, folder):
+        folders.write_note(spark, note, wanted)
+    elif recorded != wanted:
+        raise ValueError(f"{folder} was made with other settings: {recorded}, not {wanted}")
+
+
 def write_table(
-    df: DataFrame,
-    folder: str,
-    name: str,
-    partition_by: str | None = None,
-    keep_other_partitions: bool = False,
+    df: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Write ``df`` as the Parquet table ``folder/name`` and return what is stored there."""
     path = folders.join(folder, name)
-    mode = "dynamic" if keep_other_partitions else "static"
-    replacing(df).option("partitionOverwriteMode", mode).parquet(path, partitionBy=partition_by)
+    replacing(df).option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
     log.info("wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def write_partition(df: DataFrame, folder: str, name: str, column: str, value: str) -> None:
+    """Replace one partition of the table ``folder/name`` by ``df``, even if that has no rows."""
+    partition = folders.partition(df.sparkSession, column, value)
+    write_table(df.drop(column), folders.join(folder, name), partition)
+
+
 def write_document(spark: SparkSession, document: dict, folder: str, name: str) -> None:
     """Write a report or a set of fitted parameters as one line of JSON under ``folder/name``."""
     text = json.dumps(document, default=str)

@@ -52,6 +52,21 @@ def read_table(spark: SparkSession, inputs: Inputs | str, table: str) -> DataFra
     return schemas.conform(_load(spark, locate(inputs, table), schema), schema, table)
 
 
+def fingerprint(spark: SparkSession, inputs: Inputs | str, table: str) -> str | None:
+    """A text that changes when the table does, or None if the table was given no source.
+
+    Parquet is judged by its list of files. Any other source has to be read.
+    """
+    try:
+        source = locate(inputs, table)
+    except LookupError:
+        return None
+    if isinstance(source, str):
+        return f"files {folders.listing_digest(spark, source)}"
+    hashes = "sum(CAST(xxhash64(*) AS decimal(38, 0)))"
+    return f"rows {read_table(spark, inputs, table).selectExpr(hashes).first()[0]}"
+
+
 def read_rule_matrix(spark: SparkSession, inputs: Inputs | str, units: Sequence[str]) -> DataFrame:
     """Read ``unit_rules``. It needs a column for each of ``units`` and may have more."""
     required = schemas.rule_matrix(units)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampNTZType
 
 from wardway.functions.clock import DAY, seconds, wall_clock
-from wardway.session import ship_with_tasks, task_count
+from wardway.session import ship_with_tasks
 from wardway.sources import xlsx
 
 ship_with_tasks(xlsx.__name__)
@@ -24,9 +24,6 @@ ship_with_tasks(xlsx.__name__)
 # Spreadsheets store a time as days since one of these dates, up to the end of the year 9999.
 DAY_ZERO, DAY_ZERO_1904 = date(1899, 12, 30), date(1904, 1, 1)
 
-# About half a minute of reading.
-BYTES_PER_TASK = 16 * 2**20
-
 _EMPTY = (None, False)
 _ROWS_PER_BATCH = 5_000
 
@@ -122,10 +119,12 @@ def _read_each(
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    # Reading a file costs far more than moving it, so an even spread is worth the shuffle.
-    size = files.selectExpr("sum(length(file_bytes))").first()[0]
-    spread = files.repartition(task_count(files.sparkSession, size, BYTES_PER_TASK), "file_name")
-    return spread.mapInArrow(in_batches, schema)
+    # Files are parsed where they are scanned, unless that would leave cores idle.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    files = files.select("file_name", "file_bytes")
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_name")
+    return files.mapInArrow(in_batches, schema)
 
 
 def _typed(text: Column, numeric: Column, kind: DataType) -> Column:

@@ -1,10 +1,12 @@
 """Streams that track hourly demand and transporters' shifts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardway import folders
-from wardway.functions.clock import HOUR, MINUTE, floor_time, seconds
+from wardway.functions.clock import HOUR, MINUTE, floor_time, seconds, wall_clock
 from wardway.operators import workforce
 from wardway.operators.events import REQUEST, STATUS, TIME, TRAVEL_STAGES, timed
 from wardway.session import materialize
@@ -46,7 +48,9 @@ def stream_hourly_demand(
         .where("id IS NOT NULL OR measure = 'transporters'")
     )
     seen = DistinctTable(spark, folders.join(folder, "seen"), sightings.schema, ["day", *_HOUR_KEY])
-    hours = KeyedTable(spark, folders.join(folder, "hours"), _HOUR_COLUMNS, _HOUR_KEY)
+    hours = KeyedTable(
+        spark, folders.join(folder, "hours"), _HOUR_COLUMNS, _HOUR_KEY, locate_by=_HOUR_KEY
+    )
 
     def handle(rows: DataFrame, batch: int) -> None:
         newcomers = seen.add(batch, rows)
@@ -69,31 +73,47 @@ def stream_transporter_shifts(
     """Infer when each transporter is on duty: a shift ends with a gap of over ``gap_minutes``.
 
     A late event may extend a shift or join two. Each batch therefore redraws a transporter's shifts
-    from the first one that its events can touch, and leaves the earlier ones alone.
+    on the days that its events can touch, and leaves the others alone.
     """
     folder = folders.join(sinks.output_folder(spark, output_dir), "transporter_shifts")
+    sinks.claim(spark, folder, {"gap_minutes": gap_minutes})
     worked = (
         read_events(spark, inputs, pace)
         .where(f"{timed(*TRAVEL_STAGES)} AND transporter_id IS NOT NULL")
         .select(F.to_date(TIME).alias("day"), "transporter_id", TIME, REQUEST)
     )
     marks = DistinctTable(spark, folders.join(folder, "marks"), worked.schema, ["day", REQUEST])
-    key = ["transporter_id", "shift_start"]
-    shifts = KeyedTable(spark, folders.join(folder, "shifts"), _SHIFT_COLUMNS, key)
+    key, workday = ["shift_start", "transporter_id"], ["day", "transporter_id"]
+    days = {"day": ("date(shift_start)", "date(shift_end)")}
+    shifts = KeyedTable(
+        spark, folders.join(folder, "shifts"), _SHIFT_COLUMNS, key, locate_by=key, spans=days
+    )
+    gap = seconds(gap_minutes * MINUTE)
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.select("*", _days_between(F.col("shift_start"), F.col("shift_end")))
 
     def handle(rows: DataFrame, batch: int) -> None:
         events = marks.add(batch, rows)
-        earliest = events.groupBy("transporter_id").agg(F.min(TIME).alias("earliest"))
-        within_reach = F.col("shift_end") >= F.col("earliest") - seconds(gap_minutes * MINUTE)
-        nearby = shifts.changes().join(earliest, "transporter_id").where(within_reach).select(key)
+        reach = _days_between(F.col(TIME) - gap, F.col(TIME) + gap)
+        touched = materialize(events.select(reach, "transporter_id").distinct())
+        first_day, last_day = touched.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return
+        in_period = (F.col("shift_end") >= wall_clock(first_day)) & (
+            F.col("shift_start") < wall_clock(last_day + timedelta(days=1))
+        )
+        nearby = by_day(shifts.versions_near(touched, batch).where(in_period))
+        nearby = materialize(nearby.join(touched, workday, "left_semi").select(key))
         reopened = materialize(shifts.read(before=batch, among=nearby))
-        first_start = reopened.agg(F.min("shift_start")).first()[0]
-        if first_start is not None:
-            since = reopened.groupBy("transporter_id").agg(F.min("shift_start").alias("since"))
-            recent = marks.since("day", first_start.date(), before=batch)
-            redrawn = recent.join(materialize(since), "transporter_id").where(f"{TIME} >= since")
-            events = events.unionByName(redrawn.drop("since"))
-        shifts.replace(batch, reopened, workforce.shifts(events, gap_minutes))
+        earlier = marks.matching(by_day(reopened).select(workday), before=batch)
+        within = F.col(TIME).between(F.col("shift_start"), F.col("shift_end"))
+        redrawn = earlier.join(by_day(reopened), workday).where(within).select(events.columns)
+        shifts.replace(batch, reopened, workforce.shifts(events.union(redrawn), gap_minutes))
 
     follow(worked, folder, pace, handle)
     return shifts.read()
+
+
+def _days_between(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day")

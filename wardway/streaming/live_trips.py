@@ -19,6 +19,7 @@ from wardway.sources.incremental import KeyedTable
 from wardway.sources.tables import Inputs
 from wardway.streaming.feed import Pace, follow, read_events
 
+_KEY = ["order_id"]
 _TOTAL_COLUMNS = (
     "from_dept bigint, to_dept bigint, trips bigint, total_seconds bigint, avg_time double"
 )
@@ -33,10 +34,11 @@ def stream_trips(
 ) -> DataFrame:
     """Keep a table of trips current, correcting or withdrawing those that later events change."""
     folder = folders.join(sinks.output_folder(spark, output_dir), "live_trips")
+    sinks.claim(spark, folder, settings.trip_rules())
     columns = ["order_id", "transporter_id", *PAIR, "acknowledged_at", "completed_at", "duration"]
     requests = _assessed_requests(spark, inputs, settings, pace).select(*columns, "outcome")
     schema = requests.select(columns).schema
-    stored = KeyedTable(spark, folders.join(folder, "trips"), schema, ["order_id"])
+    stored = KeyedTable(spark, folders.join(folder, "trips"), schema, _KEY, locate_by=_KEY)
 
     def handle(changed: DataFrame, batch: int) -> None:
         stored.replace(batch, *_before_and_after(stored, changed, batch))
@@ -58,10 +60,11 @@ def stream_pair_stats(
     totals are integers, so any number of corrections leaves no drift.
     """
     folder = folders.join(sinks.output_folder(spark, output_dir), "live_pair_stats")
+    sinks.claim(spark, folder, settings.trip_rules())
     columns = ["order_id", *PAIR, "duration_seconds"]
     requests = _assessed_requests(spark, inputs, settings, pace).select(*columns, "outcome")
     schema = requests.select(columns).schema
-    counted = KeyedTable(spark, folders.join(folder, "counted_trips"), schema, ["order_id"])
+    counted = KeyedTable(spark, folders.join(folder, "counted_trips"), schema, _KEY, locate_by=_KEY)
     totals = KeyedTable(spark, folders.join(folder, "pair_stats"), _TOTAL_COLUMNS, PAIR)
 
     def handle(changed: DataFrame, batch: int) -> None:

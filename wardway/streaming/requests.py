@@ -76,6 +76,7 @@ def stream_completion_forecast(
     The estimates are computed on the first start and stay fixed from then on.
     """
     folder = folders.join(sinks.output_folder(spark, output_dir), "completion_forecast")
+    sinks.claim(spark, folder, settings.trip_rules() | settings.estimate_rules())
     load = Loader(spark, inputs, settings)
     if not folders.is_finished(spark, folders.join(folder, "estimates")):
         sinks.write_table(finite_estimates(load.estimates(load.trips())), folder, "estimates")
@@ -112,6 +113,7 @@ def stream_overdue_requests(
     and at those whose time ran out as the clock moved, and raises or withdraws their alerts.
     """
     folder = folders.join(sinks.output_folder(spark, output_dir), "overdue_requests")
+    sinks.claim(spark, folder, {"allowed_minutes": allowed_minutes})
     allowed = timedelta(minutes=allowed_minutes)
     events = read_events(spark, inputs, pace).selectExpr(
         f"{REQUEST} AS order_id", f"date({TIME}) AS day", STATUS, TIME
@@ -119,7 +121,7 @@ def stream_overdue_requests(
     marks = DistinctTable(spark, folders.join(folder, "marks"), events.schema, ["order_id", "day"])
     clock = KeyedTable(spark, folders.join(folder, "clock"), _CLOCK_COLUMNS, ["name"])
     key = ["order_id", "acknowledged_at"]
-    alerts = KeyedTable(spark, folders.join(folder, "alerts"), _ALERT_COLUMNS, key)
+    alerts = KeyedTable(spark, folders.join(folder, "alerts"), _ALERT_COLUMNS, key, locate_by=key)
 
     def advance_clock(rows: DataFrame, batch: int) -> tuple[datetime | None, datetime | None]:
         then = clock.read(before=batch).agg(F.max("latest")).first()[0]
@@ -134,7 +136,9 @@ def stream_overdue_requests(
             return
         touched = fresh
         if then is not None:
-            waiting = marks.since("day", (then - allowed).date(), before=batch)
+            first, last = (F.lit((time - allowed).date()) for time in (then, now))
+            days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+            waiting = marks.matching(days, before=batch)
             ran_out = F.col(TIME).between(wall_clock(then - allowed), wall_clock(now - allowed))
             touched = fresh.union(waiting.where(timed("Acknowledged")).where(ran_out))
         touched = materialize(touched.select("order_id").distinct())
