@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from wardway.plans import (
@@ -28,15 +28,21 @@ from wardway.streaming import activity, archive, live_trips, requests
 _BATCH = (publishing, ingest, enrichment, trip_tables, routes, graphs, quality, modelling, staffing)
 _STREAMS = (archive, requests, live_trips, activity)
 
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in (*_BATCH, *_STREAMS)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "inputs"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of ``(spark, inputs, ...)`` that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "inputs"]
+    }
+
+
+JOBS = jobs_in(*_BATCH, *_STREAMS)
 
 _TABLE_HELP = (
     "read a table from elsewhere than --data. SOURCE is a Parquet path, catalog:NAME, csv:PATH,"
@@ -45,12 +51,12 @@ _TABLE_HELP = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardway").setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     inputs = Inputs(options["data"], dict(options["table"]), options["trip_store"])
     result = job(build_session(), inputs, **job_arguments(job, options))
     if result is not None and options["save"]:
@@ -59,11 +65,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Describe all jobs and their options."""
-    parser = argparse.ArgumentParser("wardway", description="Run a transit-time job on Spark.")
+    parser = argparse.ArgumentParser("wardway", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", metavar="FOLDER", help="folder of <table>.parquet inputs")
