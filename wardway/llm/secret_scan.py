@@ -18,8 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wardway.llm import frames
 from wardway.llm.arrays import Ragged, ranges, runs
@@ -80,32 +79,21 @@ def step_up(counts: Mapping[int, int], false_discovery_rate: float) -> int:
     return min(rejected, default=TOP_LEVEL + 1)
 
 
-def find_secrets(docs: DataFrame, calibration: Calibration | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, calibration: Calibration | None = None, redact_with: str | None = None
+) -> DataFrame:
     """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each find, by start and then kind.
 
     Places count code points from 0, and ends are exclusive. Finds of the known forms may overlap
     each other; a random token is listed unless one of them covers it. A null or empty text has no
-    finds. Without a ``calibration``, one is made from ``docs``.
+    finds. Without a ``calibration``, one is made from ``docs``. ``redact_with`` also adds
+    ``redacted``, the text with that mark in place of each find, or of several that overlap.
     """
-    kernel = partial(_scan_block, calibration or calibrate(docs))
-    return frames.annotate(docs, kernel, "secrets array<struct<kind:string, start:int, end:int>>")
-
-
-def redact(scanned: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace the ``secrets`` in each ``text`` by ``mark``, once for finds that overlap."""
-
-    def cut(so_far: Column, find: Column) -> Column:
-        reached = so_far["reached"]
-        gap = F.substr("text", reached + 1, find["start"] - reached)
-        added = F.when(find["start"] >= reached, F.concat(gap, F.lit(mark))).otherwise("")
-        done, reached = F.concat(so_far["done"], added), F.greatest(reached, find["end"])
-        return F.struct(done.alias("done"), reached.alias("reached"))
-
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr("text", so_far["reached"] + 1))
-
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("reached"))
-    return scanned.withColumn("text", F.aggregate("secrets", start, cut, finish))
+    fields = "secrets array<struct<kind:string, start:int, end:int>>"
+    if redact_with is not None:
+        fields += ", redacted string"
+    kernel = partial(_scan_block, calibration or calibrate(docs), redact_with)
+    return frames.annotate(docs, kernel, fields)
 
 
 def _test_tokens(data: Ragged, min_length: int) -> dict[str, np.ndarray]:
@@ -142,7 +130,7 @@ def _token_levels(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.record_batch(_test_tokens(data, min_length)).drop_columns(["start", "end"])
 
 
-def _scan_block(calibration: Calibration, block: pa.Array) -> dict:
+def _scan_block(calibration: Calibration, mark: str | None, block: pa.Array) -> dict:
     finds = [[] for _ in range(len(block))]
     for kind, (pattern, least) in KNOWN_FORMS.items():
         # Arrow's matcher is fast but gives no places, so it picks the texts worth a closer look.
@@ -151,7 +139,20 @@ def _scan_block(calibration: Calibration, block: pa.Array) -> dict:
             finds[row] += [(kind, *m.span()) for m in matches if len(m[m.lastindex]) >= least]
     for row, start, end in _random_tokens(calibration, block):
         finds[row].append((RANDOM, start, end))
-    return {"secrets": [list(_without_covered(found)) for found in finds]}
+    secrets = [list(_without_covered(found)) for found in finds]
+    if mark is None:
+        return {"secrets": secrets}
+    redacted = [mark.join(_between(*pair)) for pair in zip(block.to_pylist(), secrets)]
+    return {"secrets": secrets, "redacted": redacted}
+
+
+def _between(text: str, finds: list[tuple[str, int, int]]) -> Iterator[str]:
+    reached = 0
+    for _, start, end in finds:
+        if start >= reached:
+            yield text[reached:start]
+        reached = max(reached, end)
+    yield text[reached:]
 
 
 def _random_tokens(calibration: Calibration, block: pa.Array) -> Iterator[tuple[int, int, int]]:
