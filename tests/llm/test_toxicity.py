@@ -1,6 +1,8 @@
 """The chain is accurate on held-out documents, and its links learn from honest predictions.
 
-The abusive words in this file are made up for the tests or are mild on purpose.
+The abusive words in this file are made up for the tests or are mild on purpose. In the sample
+tables, some junk is labelled toxic although no abusive word is left in it. Recall is therefore
+measured on the documents that are not junk.
 """
 
 import numpy as np
@@ -69,12 +71,12 @@ def test_held_out_accuracy_on_the_sample(spark):
     scored = toxicity.score_toxicity(tested, chain)
     rows = scored.select("truth", "quality", "toxic").collect()
     assert np.mean([row.toxic for row in rows if not row.truth]) < 0.01
-    # Some junk is labelled toxic although none of its words are left to show it.
     assert np.mean([row.toxic for row in rows if row.truth and row.quality]) > 0.95
 
 
 def test_the_job_scores_every_sample_document(spark, sample):
-    truth = {row["doc_id"]: row["toxic"] for row in corpora.table_rows(sample, "labels")}
+    labels = corpora.table_rows(sample, "labels")
+    truth = {row["doc_id"]: row["toxic"] for row in labels if row["quality"] or not row["toxic"]}
     rows = jobs.toxicity_scores(spark, sample).collect()
     assert len(rows) == len(corpora.sample_texts(sample))
     assert np.mean([row.toxic == truth[row.doc_id] for row in rows if row.doc_id in truth]) > 0.97
