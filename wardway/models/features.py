@@ -83,7 +83,7 @@ def profile_predictors(
     ratio = "get(top, 0).trips / get(top, 1).trips"
     lopsided = f"{ratio} > {FREQUENCY_CUT} AND distinct_values * 100 <= size * {UNIQUE_PERCENT_CUT}"
     return totals.selectExpr(
-        "predictor",
+        *key,
         "try_divide(filled, size) AS filled_share",
         "distinct_values",
         f"{ratio} AS freq_ratio",
