@@ -9,7 +9,7 @@ import pytest
 from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
-from wardway.llm import jaccard_join, jobs, shingles
+from wardway.llm import frames, jaccard_join, jobs, shingles
 from wardway.llm.arrays import Ragged, bounds_of
 from wardway.llm.block_product import overlap_counts
 from wardway.llm.components import connected_components
@@ -67,7 +67,8 @@ def tricky():
     return [*enumerate(texts), *odd_ids, *repeats]
 
 
-def test_groups_match_all_pairs_across_small_blocks(spark, tricky):
+def test_groups_match_all_pairs_across_small_blocks(spark, tricky, monkeypatch):
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
     docs = corpora.with_clashes(documents(spark, tricky), "size", "n_links", "node", "open_id")
     config = support.MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with support.configured(spark, config):

@@ -21,6 +21,9 @@ ship_with_tasks(__name__)
 # The columns that tell documents apart even where ids are null or reused.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# About 60 MB of rows that hold two ids and a flag.
+MOST_BROADCAST_ROWS = 1_000_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
@@ -90,6 +93,14 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return joined.withColumns(added).drop(*hidden.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Have a stored table of fixed-width rows broadcast if it has few, and shuffled otherwise.
+
+    The other side is the corpus, whose shuffle is worth avoiding well past Spark's usual limit.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_ROWS else keys
+
+
 def sample_classes(rows: DataFrame, label: str, sizes: Mapping, most: int) -> DataFrame:
     """Draw at most ``most`` distinct rows for each value of ``label``, the same in every run.
 

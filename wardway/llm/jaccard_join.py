@@ -96,7 +96,7 @@ def drop_near_duplicates(
             is_leader.alias(stays), (F.count("*") > 1).alias(repeated)
         )
         verdicts = keep(verdicts.where(f"{repeated} OR NOT {stays}").drop(repeated))
-    judged = frames.attach(docs, verdicts)
+    judged = frames.attach(docs, frames.broadcast_if_few(verdicts))
     kept = judged.where(F.col(stays).isNull())
     if not verdicts.where(stays).isEmpty():
         kept = kept.union(judged.where(stays).dropDuplicates(["doc_id", "text"]))
@@ -130,9 +130,9 @@ def _incidence(
 
 
 def _members(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
-    open_ids = materialize(screened.where("NOT is_alone").selectExpr("doc_id AS open_id"))
+    open_ids = screened.where("NOT is_alone").selectExpr("doc_id AS open_id")
     rows = docs.select(frames.document_id(), "text")
-    rows = rows.join(open_ids, F.expr("doc_id <=> open_id"), "left_semi")
+    rows = rows.join(frames.broadcast_if_few(open_ids), F.expr("doc_id <=> open_id"), "left_semi")
     return rows.select(*frames.document_key(), frames.whole_text().alias("text")).mapInArrow(
         partial(_with_sets, similarity.words),
         "doc_id long, text_hash long, size long, digest binary, shingles array<long>",

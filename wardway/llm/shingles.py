@@ -1,14 +1,14 @@
 """Sets of word shingles, and a screen for the documents whose sets cannot resemble any other."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardway.llm import frames
@@ -22,7 +22,13 @@ ship_with_tasks(__name__)
 TEXT_BYTES_PER_COLUMN_BLOCK = 32 << 20
 
 _ENTRIES_PER_PARCEL_SET = 1 << 20
-_ENTRY_TYPES = {"keys": np.uint32, "owners": np.int64, "sizes": np.int32}
+
+# A parcel holds entries for one block. On the way to a block of columns, an entry's value is the
+# key of its shingle; on the way back to a block of rows, it is a count of unshared shingles.
+_PARCEL_FIELDS = "block int, values binary, owners binary, sizes binary"
+_ENTRY_TYPES = {"values": np.uint32, "owners": np.int64, "sizes": np.int32}
+
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -86,14 +92,16 @@ def screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
         math.ceil(text_bytes / TEXT_BYTES_PER_COLUMN_BLOCK),
         docs.sparkSession.sparkContext.defaultParallelism,
     )
-    parcels = rows.mapInArrow(
-        partial(_parcels, similarity, blocks), "block int, keys binary, owners binary, sizes binary"
-    )
-    unshared = (
-        parcels.repartitionById(blocks, F.col("block"))
-        .groupBy("block")
-        .applyInArrow(_count_unshared, "doc_id long, size long, unshared long")
-    )
+
+    def by_block(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(blocks, F.col("block")).groupBy("block")
+
+    def reply(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_unshared(parcels, blocks)
+
+    listed = rows.mapInArrow(partial(_list_entries, similarity, blocks), _PARCEL_FIELDS)
+    replies = by_block(listed).applyInArrow(reply, _PARCEL_FIELDS)
+    unshared = by_block(replies).applyInArrow(_add_up, "doc_id long, size long, unshared long")
     tallies = (
         docs.select(frames.document_id(), F.lit(1).alias("rows"))
         .unionByName(unshared, allowMissingColumns=True)
@@ -106,7 +114,7 @@ def screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return tallies.selectExpr("doc_id", "size", f"{is_alone} AS is_alone")
 
 
-def _parcels(
+def _list_entries(
     similarity: Similarity, blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     part, whole = similarity.ratio
@@ -123,13 +131,31 @@ def _parcels(
             waiting.append((hashes, np.repeat(doc_ids[block], listed), np.repeat(credited, listed)))
             count += len(hashes)
             if count >= _ENTRIES_PER_PARCEL_SET:
-                yield _pack(waiting, blocks)
+                yield _by_column(waiting, blocks)
                 waiting, count = [], 0
     if count:
-        yield _pack(waiting, blocks)
+        yield _by_column(waiting, blocks)
+
+
+def _by_column(entries: list[Entries], blocks: int) -> pa.RecordBatch:
+    hashes, owners, sizes = _one_per_key(entries)
+    return _pack((hashes, owners, sizes), hashes >> np.uint64(32), blocks)
 
 
-def _collapse(entries: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_unshared(parcels: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """For one block of columns, count by document those that belong to no other."""
+    _, owners, sizes = _gather(parcels, _one_per_key)
+    owners, sizes = owners[sizes > 0], sizes[sizes > 0]
+    counts, owners, sizes = _one_per_owner([(np.ones(len(owners), np.uint32), owners, sizes)])
+    yield _pack((counts, owners, sizes), mix(owners.view(np.uint64)), blocks)
+
+
+def _add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, owners, sizes = (each.astype(np.int64) for each in _gather(parcels, _one_per_owner))
+    yield pa.record_batch({"doc_id": owners, "size": sizes, "unshared": counts})
+
+
+def _one_per_key(entries: list[Entries]) -> Entries:
     """Keep one entry per key, in the given order. A size of 0 marks a key of several rows."""
     keys, owners, sizes = map(np.concatenate, zip(*entries))
     order = np.argsort(keys)
@@ -140,38 +166,37 @@ def _collapse(entries: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return keys[stays], owners[stays], sizes[stays]
 
 
-def _pack(entries: list[tuple], blocks: int) -> pa.RecordBatch:
-    hashes, owners, sizes = _collapse(entries)
-    numbers = (hashes >> np.uint64(32)) % np.uint64(blocks)
+def _one_per_owner(entries: list[Entries]) -> Entries:
+    counts, owners, sizes = map(np.concatenate, zip(*entries))
+    order = np.argsort(owners)
+    firsts = np.flatnonzero(differs_from_previous(owners[order]))
+    return np.add.reduceat(counts[order], firsts), owners[order[firsts]], sizes[order[firsts]]
+
+
+def _pack(entries: Entries, spread: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Deal entries into one parcel per block, by the remainder of ``spread``."""
+    numbers = (spread % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
     # A stable sort leaves a document's entries together, where they compress well.
-    order = np.argsort(numbers.astype(np.min_scalar_type(blocks)), kind="stable")
-    numbers = numbers[order]
-    firsts = np.flatnonzero(differs_from_previous(numbers))
+    order = np.argsort(numbers, kind="stable")
+    firsts = np.flatnonzero(differs_from_previous(numbers[order]))
     packed = {
         name: Ragged(values[order].astype(dtype), np.append(firsts, len(order))).to_binary()
-        for (name, dtype), values in zip(_ENTRY_TYPES.items(), (hashes, owners, sizes))
+        for (name, dtype), values in zip(_ENTRY_TYPES.items(), entries)
     }
-    return pa.record_batch({"block": numbers[firsts].astype(np.int32), **packed})
+    return pa.record_batch({"block": numbers[order[firsts]].astype(np.int32), **packed})
 
 
-def _count_unshared(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one block of columns, count those that belong to a single document."""
+def _gather(
+    parcels: Iterator[pa.RecordBatch], combine: Callable[[list[Entries]], Entries]
+) -> Entries:
+    """Combine a block's parcels as they come, so that a key in all of them takes no room."""
     waiting, count, limit = [], 0, 4 * _ENTRIES_PER_PARCEL_SET
     for batch in parcels:
         columns = _ENTRY_TYPES.items()
         waiting.append([Ragged.from_binary(batch[name], dtype).values for name, dtype in columns])
         count += len(waiting[-1][0])
         if count > limit:
-            waiting = [_collapse(waiting)]
+            waiting = [combine(waiting)]
             count = len(waiting[0][0])
             limit = max(limit, 2 * count)
-    _, owners, sizes = _collapse(waiting)
-    owners, sizes = owners[sizes > 0], sizes[sizes > 0]
-    firsts = np.flatnonzero(differs_from_previous(owners))
-    yield pa.record_batch(
-        {
-            "doc_id": owners[firsts],
-            "size": sizes[firsts].astype(np.int64),
-            "unshared": np.diff(firsts, append=len(owners)),
-        }
-    )
+    return combine(waiting)
