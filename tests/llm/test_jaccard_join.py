@@ -1,7 +1,9 @@
 """The similarity join finds exactly the links that comparing all pairs finds."""
 
+import math
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -76,6 +78,22 @@ def test_groups_match_all_pairs_across_small_blocks(spark, tricky, monkeypatch):
     support.assert_same_rows(support.rows_of(groups), expected_groups(tricky))
 
 
+def test_groups_alone_take_far_fewer_tiles_than_a_crowd_has_pairs_of_blocks(spark, tricky):
+    crowd = [(1000 + seed, edited(prose(11, 150), seed, 1 + seed % 2)) for seed in range(400)]
+    stragglers = [(2000 + seed, edited(crowd[seed][1], -seed, 4)) for seed in range(1, 5)]
+    rows, summaries, tiles = [*tricky, *crowd, *stragglers], jaccard_join._summaries, []
+
+    def counting(some_tiles, similarity):
+        tiles.append(some_tiles.count())
+        return summaries(some_tiles, similarity)
+
+    with mock.patch.object(jaccard_join, "_summaries", counting):
+        docs = documents(spark, rows)
+        groups = jaccard_join.near_duplicate_groups(docs, count_links=False, block_rows=8)
+    support.assert_same_rows(support.rows_of(groups), [row[:3] for row in expected_groups(rows)])
+    assert len(tiles) == 2 and sum(tiles) < math.comb(len(crowd) // 8, 2) / 3
+
+
 def test_the_job_matches_all_pairs_on_the_sample(spark, sample):
     expected = expected_groups(corpora.sample_texts(sample))
     assert any(links for *_, links in expected)

@@ -10,8 +10,10 @@ transpose. Bounds that follow from the sets' sizes leave only a small part of it
    must.
 4. Each tile accumulates its overlap counts and discards the pairs that fall short.
 
-A crowd of n near copies is cut into blocks like anything else. Its tiles are spread over tasks, and
-their number grows with n squared, as its links do.
+A crowd of n near copies is cut into blocks like anything else, and its tiles are spread over tasks.
+To count or list its links takes a number of tiles that grows with n squared, as the links do. If
+only the groups are wanted, a linear number of tiles first connects what it can of each crowd, and
+no further tile is made between rows that are already connected.
 
 Shingles are compared by 64-bit hashes. A null text or one without words has an empty set and is
 linked with nothing. Every row is a document, so repeated rows are linked with each other.
@@ -41,25 +43,31 @@ ship_with_tasks(__name__)
 BLOCK_ROWS = 512
 # A row with more entries than this counts as several towards the size of its block.
 _ENTRIES_PER_ROW = 512
+# Alike rows that fill more blocks than this are a crowd, and worth connecting beforehand.
+_CROWD_BLOCKS = 8
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and is null
-    only if all those ids are. ``n_links`` counts the other documents that are similar to it. Other
-    columns are not returned.
+    only if all those ids are. ``n_links`` counts the other documents that are similar to it, and is
+    left out without ``count_links``. Other columns are not returned.
     """
-    with _incidence(docs, similarity, block_rows) as (matrix, keep):
+    with _incidence(docs, similarity, block_rows, every_link=count_links) as (matrix, keep):
         alone = matrix.screened.where("is_alone").selectExpr(
             "doc_id", "size AS n_shingles", "doc_id AS component_id", "0L AS n_links"
         )
         others = _grouped_members(matrix, similarity).selectExpr(
             "doc_id", "size", "coalesce(leader.doc_id, doc_id)", "coalesce(n_links, 0)"
         )
-        return keep(alone.union(others))
+        groups = alone.union(others)
+        return keep(groups if count_links else groups.drop("n_links"))
 
 
 def similar_pairs(
@@ -70,7 +78,7 @@ def similar_pairs(
     The smallest id among the documents with a set stands for all of them, and comes first in a
     pair.
     """
-    with _incidence(docs, similarity, block_rows) as (matrix, keep):
+    with _incidence(docs, similarity, block_rows, every_link=True) as (matrix, keep):
         product = partial(block_product.list_links, similarity)
         links = matrix.tiles.mapInArrow(product, block_product.LINK_FIELDS)
         for end in ("one", "other"):
@@ -89,7 +97,7 @@ def drop_near_duplicates(
     are equal in both, any one stays.
     """
     stays, repeated = frames.unused_name("stays"), frames.unused_name("repeated")
-    with _incidence(docs, similarity, block_rows) as (matrix, keep):
+    with _incidence(docs, similarity, block_rows, every_link=False) as (matrix, keep):
         linked = _grouped_members(matrix, similarity).where("n_links > 0")
         is_leader = F.expr("any(leader.doc_id <=> doc_id AND leader.text_hash = text_hash)")
         verdicts = linked.groupBy(*DOCUMENT_KEY).agg(
@@ -105,17 +113,21 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class _Matrix:
-    """Every id, the documents that passed the screen, their distinct sets and the tiles."""
+    """Every id, the documents that passed the screen, their distinct sets and the tiles to do.
+
+    ``done`` summarises the tiles that have connected the crowds, if there were any.
+    """
 
     screened: DataFrame
     members: DataFrame
     sets: DataFrame
     tiles: DataFrame
+    done: DataFrame | None
 
 
 @contextmanager
 def _incidence(
-    docs: DataFrame, similarity: Similarity, block_rows: int
+    docs: DataFrame, similarity: Similarity, block_rows: int, every_link: bool
 ) -> Iterator[tuple[_Matrix, Callable[[DataFrame], DataFrame]]]:
     """Build the matrix in scratch tables, and offer a way to store a result beyond them."""
     spark = docs.sparkSession
@@ -123,10 +135,17 @@ def _incidence(
         screened = materialize(screen(docs, similarity))
         members = materialize(_members(docs, screened, similarity))
         sets = materialize(_distinct_sets(members))
-        with scratch_scope(spark) as keep_blocks:
+        with scratch_scope(spark) as keep_longer:
             rows = materialize(_shared_rows(sets, similarity))
-            blocks = keep_blocks(_blocks(rows, similarity, block_rows))
-        yield _Matrix(screened, members, sets, _tiles(blocks, similarity)), keep
+            parts, done = materialize(_parts(rows, block_rows)), None
+            crowds = parts.where(F.col("parts") > _CROWD_BLOCKS)
+            if not every_link and not crowds.isEmpty():
+                done = keep_longer(_summaries(_spanning_tiles(rows, crowds), similarity))
+                rows = materialize(_with_known_groups(rows, done, block_rows))
+                parts = materialize(_parts(rows, block_rows))
+            blocks = keep_longer(_with_meeting_columns(_blocks(rows, parts, "left"), similarity))
+        tiles = _tiles(blocks, similarity, has_known_groups=done is not None)
+        yield _Matrix(screened, members, sets, tiles, done), keep
 
 
 def _members(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,34 +202,62 @@ def _shared_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
     typical = "filter(entries, e -> e.height * 2 > middle AND e.height < middle * 2)"
     anchor = f"array_min({typical}.shingle) AS anchor"
     return (
-        ordered.selectExpr("node", "entries.shingle AS columns", anchor)
+        ordered.selectExpr("node", "entries.shingle AS columns", anchor, "bigint(NULL) AS known")
         .join(sets.select("node", "copies", "size"), "node")
         .where(f"size(columns) >= {similarity.least_overlap('size')}")
     )
 
 
-def _blocks(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """Gather rows into blocks, each with the columns on which it can meet another block.
-
-    If two rows are similar, the rarest column that they share is among the smaller one's
-    ``offered`` columns and among the larger one's ``sought`` columns.
-    """
+def _parts(rows: DataFrame, block_rows: int) -> DataFrame:
+    """The anchors whose rows fill more than one block, with the number of ``parts`` they need."""
     weight = F.greatest(F.size("columns") / _ENTRIES_PER_ROW, F.lit(1))
     parts = rows.groupBy("anchor").agg(F.ceil(F.sum(weight) / block_rows).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    gathered = (
-        rows.join(materialize(parts.where("parts > 1")), "anchor", "left")
-        .withColumn("block", F.xxhash64("anchor", part))
+    return parts.where("parts > 1")
+
+
+def _blocks(rows: DataFrame, parts: DataFrame, how: str) -> DataFrame:
+    """Gather rows into blocks. An inner join takes only the rows of the anchors in ``parts``."""
+    return (
+        rows.join(parts, "anchor", how)
+        .withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
+        .withColumn("block", F.xxhash64("anchor", "part"))
         .repartition("block")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("node", "copies", "size", "columns")).alias("rows"))
+        .agg(
+            F.collect_list(F.struct("node", "copies", "size", "columns")).alias("rows"),
+            *[F.min(name).alias(name) for name in ("anchor", "part", "known")],
+        )
     )
 
+
+def _spanning_tiles(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Tiles that join the blocks of each crowd in a binary tree."""
+    blocks = materialize(_blocks(rows, crowds, "inner"))
+    branches = blocks.where("part > 0").selectExpr("block", "xxhash64(anchor, part div 2)")
+    return _filled(branches, blocks)
+
+
+def _with_known_groups(rows: DataFrame, summaries: DataFrame, block_rows: int) -> DataFrame:
+    """Mark the rows of each large group found so far as ``known``, and block them apart."""
+    roots = connected_components(summaries.where("node != parent"))
+    large = materialize(roots.groupBy("root").count().where(F.col("count") >= block_rows))
+    marked = rows.join(roots.join(large, "root", "left_semi"), "node", "left")
+    apart = {"known": F.col("root"), "anchor": F.xxhash64("anchor", "root")}
+    return marked.withColumns(apart).drop("root")
+
+
+def _with_meeting_columns(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the range of each block's sizes, and the columns on which it can meet another block.
+
+    If two rows are similar, the rarest column that they share is among the smaller one's
+    ``offered`` columns and among the larger one's ``sought`` columns.
+    """
+
     def rarest(least_overlap: Callable[[str], str]) -> str:
         count = f"greatest(int(size(r.columns) - {least_overlap('r.size')} + 1), 0)"
         return f"array_distinct(flatten(transform(rows, r -> slice(r.columns, 1, {count}))))"
 
-    return gathered.selectExpr(
+    return blocks.selectExpr(
         "*",
         "array_min(rows.size) AS smallest",
         "array_max(rows.size) AS largest",
@@ -219,33 +266,51 @@ def _blocks(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
     )
 
 
-def _tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``left`` and ``right`` rows of every tile that may hold a similar pair."""
-    offers = blocks.selectExpr("explode(offered) shingle", "block one", "smallest", "largest")
-    seeks = blocks.selectExpr(
-        "explode(sought) shingle", "block other", "smallest AS least", "largest AS most"
+def _tiles(blocks: DataFrame, similarity: Similarity, has_known_groups: bool) -> DataFrame:
+    """The ``left`` and ``right`` rows of every tile that may hold a link not yet implied."""
+    # Blocks need not meet others of their own party: their known group, or else just themselves.
+    parties = blocks.withColumn("party", F.expr("IF(known IS NULL, block, xxhash64(known))"))
+    offers = parties.selectExpr(
+        "explode(offered) shingle", "block one", "party own_party", "smallest", "largest"
+    )
+    seeks = parties.selectExpr(
+        "explode(sought) shingle", "block other", "party", "smallest least", "largest most"
     )
+    if has_known_groups:
+        # Meeting party by party first keeps the join from pairing all blocks of a crowd.
+        strangers = offers.join(materialize(seeks.select("shingle", "party").distinct()), "shingle")
+        meetings = strangers.where("own_party != party").join(seeks, ["shingle", "party"])
+    else:
+        meetings = offers.join(seeks, "shingle").where("one != other")
     compatible = f"smallest <= most AND largest >= {similarity.least_overlap('least')}"
-    meetings = offers.join(seeks, "shingle").where(f"one != other AND {compatible}")
-    pairs = meetings.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+    pairs = meetings.where(compatible).selectExpr("least(one, other) a", "greatest(one, other) b")
     # Either block may go on the right, so that the tiles of a crowd spread evenly over its blocks.
-    turned = "pmod(xxhash64(low, high), 2) = 0"
-    tiles = materialize(
-        pairs.distinct().selectExpr(
-            f"IF({turned}, low, high) AS left_block", f"IF({turned}, high, low) AS right_block"
-        )
-    )
+    turned = "pmod(xxhash64(a, b), 2) = 0"
+    sides = pairs.distinct().selectExpr(f"IF({turned}, a, b) AS a", f"IF({turned}, b, a) AS b")
+    diagonal = blocks.where("size(rows) > 1 AND known IS NULL").selectExpr("rows AS `left`")
+    return _filled(materialize(sides), blocks).unionByName(diagonal, allowMissingColumns=True)
+
+
+def _filled(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Replace pairs of block numbers by the ``left`` and ``right`` rows of those blocks."""
+    tiles = pairs.toDF("left_block", "right_block")
     for side in ("left", "right"):
         contents = blocks.selectExpr(f"block AS {side}_block", f"rows AS `{side}`")
+        # A shuffle is what spreads the tiles over tasks, however few the pairs are.
         tiles = tiles.join(contents.hint("merge"), f"{side}_block")
-    diagonal = blocks.where("size(rows) > 1").selectExpr("rows AS `left`")
-    return tiles.select("left", "right").unionByName(diagonal, allowMissingColumns=True)
+    return tiles.select("left", "right")
+
+
+def _summaries(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    product = partial(block_product.summarise, similarity)
+    return tiles.mapInArrow(product, block_product.SUMMARY_FIELDS)
 
 
 def _grouped_members(matrix: _Matrix, similarity: Similarity) -> DataFrame:
     """The members with their ``n_links`` and their group's ``leader``, null without a set."""
-    product = partial(block_product.summarise, similarity)
-    summaries = materialize(matrix.tiles.mapInArrow(product, block_product.SUMMARY_FIELDS))
+    summaries = materialize(_summaries(matrix.tiles, similarity))
+    if matrix.done is not None:
+        summaries = summaries.union(matrix.done)
     roots = connected_components(summaries.where("node != parent"))
     links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
     sets = materialize(
