@@ -102,7 +102,8 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Keep the whole rows of the documents without a leak."""
     leaked = frames.unused_name("leaked")
     keys = leaks.select(*DOCUMENT_KEY, F.lit(True).alias(leaked)).distinct()
-    return frames.attach(docs, keys).where(F.col(leaked).isNull()).drop(leaked)
+    judged = frames.attach(docs, frames.broadcast_if_few(keys))
+    return judged.where(F.col(leaked).isNull()).drop(leaked)
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
