@@ -97,7 +97,8 @@ def test_groups_alone_take_far_fewer_tiles_than_a_crowd_has_pairs_of_blocks(spar
 def test_the_job_matches_all_pairs_on_the_sample(spark, sample):
     expected = expected_groups(corpora.sample_texts(sample))
     assert any(links for *_, links in expected)
-    support.assert_same_rows(support.rows_of(jobs.near_duplicates(spark, sample)), expected)
+    groups = jobs.near_duplicates(spark, sample, count_links=True)
+    support.assert_same_rows(support.rows_of(groups), expected)
 
 
 def test_pairs_at_another_width_and_threshold(spark, tricky):

@@ -24,7 +24,8 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 # About 60 MB of rows that hold two ids and a flag.
 MOST_BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Frees the shuffle files of each step as soon as it has stored its result.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
 
@@ -120,14 +121,16 @@ def ship(spark: SparkSession, value: object) -> Broadcast:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each step in this block as soon as it has stored its result."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to the steps that run in this block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @dataclass

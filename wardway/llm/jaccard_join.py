@@ -45,6 +45,8 @@ BLOCK_ROWS = 512
 _ENTRIES_PER_ROW = 512
 # Alike rows that fill more blocks than this are a crowd, and worth connecting beforehand.
 _CROWD_BLOCKS = 8
+# A stored row can be a whole block of 2 MB, so the usual 4,096 rows at a time would be too many.
+_SETTINGS = frames.RELEASE_SHUFFLES | {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 
 
 def near_duplicate_groups(
@@ -75,8 +77,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different sets: ``doc_id``, ``other_id``, ``overlap`` and ``jaccard``.
 
-    The smallest id among the documents with a set stands for all of them, and comes first in a
-    pair.
+    The smallest id of the documents with a set stands for them all. ``doc_id`` is the smaller end.
     """
     with _incidence(docs, similarity, block_rows, every_link=True) as (matrix, keep):
         product = partial(block_product.list_links, similarity)
@@ -131,7 +132,7 @@ def _incidence(
 ) -> Iterator[tuple[_Matrix, Callable[[DataFrame], DataFrame]]]:
     """Build the matrix in scratch tables, and offer a way to store a result beyond them."""
     spark = docs.sparkSession
-    with frames.releasing_shuffles(spark), scratch_scope(spark) as keep:
+    with frames.configured(spark, _SETTINGS), scratch_scope(spark) as keep:
         screened = materialize(screen(docs, similarity))
         members = materialize(_members(docs, screened, similarity))
         sets = materialize(_distinct_sets(members))

@@ -29,11 +29,14 @@ SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
 def near_duplicates(
-    spark: SparkSession, inputs: Inputs | str, similarity: Similarity = Similarity()
+    spark: SparkSession,
+    inputs: Inputs | str,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents whose sets of word shingles are nearly the same."""
     docs = read_corpus_table(spark, inputs, "documents")
-    return jaccard_join.near_duplicate_groups(docs, similarity)
+    return jaccard_join.near_duplicate_groups(docs, similarity, count_links)
 
 
 def languages(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

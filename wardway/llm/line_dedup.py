@@ -43,7 +43,7 @@ def keep_bitmaps(
         after the number of words ``skipped`` before it.
     """
     spark = docs.sparkSession
-    with frames.releasing_shuffles(spark), scratch_scope(spark) as keep:
+    with frames.configured(spark, frames.RELEASE_SHUFFLES), scratch_scope(spark) as keep:
         # Stored first, or choosing the ranges would split and hash all texts a second time.
         lines = materialize(_hashed_lines(docs, min_length))
         ranged = lines.repartitionByRange(*_HASH, *DOCUMENT_KEY)
