@@ -12,13 +12,13 @@ The stream lies in two Parquet tables, so that any store that Spark reaches can
 Parts need not know each other's lengths, so the text is shuffled once and encoded once.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from wardway import folders
 from wardway.llm import frames
 from wardway.llm.arrays import Ragged, bounds_of
 from wardway.llm.patched_blocks import BLOCK_VALUES, pack, unpack
-from wardway.llm.piece_cache import ENCODING_BLOCK_BYTES, TOKEN_ID, PieceCache
-from wardway.llm.texts import text_blocks
+from wardway.llm.piece_cache import ENCODING_BLOCK_BYTES, PieceCache
+from wardway.llm.texts import in_range, text_blocks
 from wardway.operators.relational import small_table
 from wardway.session import ship_with_tasks
 
@@ -42,7 +42,8 @@ _SEGMENT_FIELDS = (
     " block_starts binary, blocks binary"
 )
 _PART_FIELDS = "part int, start long, n_tokens long"
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL, _CACHED_WORDS = 512, 1_000_000
+_SENTENCE_MARKS = b".,;:!?"
 
 
 def write_token_files(
@@ -51,9 +52,9 @@ def write_token_files(
     """Encode every text, append ``end_id`` to it and store all ids in order of ``doc_id``.
 
     ``tokenizer_file`` is a local file of the tokenizers library. ``percentile`` is the share of a
-    block that its bit width has to fit. A null or empty text is just the end id. Null ids come last,
-    and rows with equal ids are ordered by a hash of their text. Other columns are not stored. A
-    folder that already holds a stream is refused.
+    block that its bit width has to fit. A null or empty text is just the end id. Null ids come
+    last, and rows with equal ids are ordered by a hash of their text. Other columns are not stored.
+    A folder that already holds a stream is refused.
     """
     spark = docs.sparkSession
     rows = docs.select(*frames.document_key(), frames.whole_text().alias("text"))
@@ -89,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, first: int, end: int) -> DataFrame:
-    """The ids from position ``first`` up to ``end``, as runs of packed ``ids`` with their ``start``.
+    """The ids from position ``first`` up to ``end``, as runs of ``ids`` with their ``start``.
 
     Only the files and the blocks that hold them are read and unpacked.
     """
@@ -101,22 +102,37 @@ def read_token_range(spark: SparkSession, folder: str, first: int, end: int) ->
 
 
 class WordEncoder:
-    """Runs a tokenizer once per distinct word if it drops white space, else on whole texts."""
+    """Runs a tokenizer once per distinct word, or on whole texts if a probe shows that it must.
+
+    A word starts at ASCII white space, and at a sentence mark that follows an ASCII letter.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._cache = tokenizer, PieceCache()
-        probe = " It's 12 3 ,\t. a\n\nb  \x0b\x0c\r c "
-        self._by_word = self._encode_all([probe]) == [b"".join(self._encode_all(probe.split()))]
+        self._tokenizer, self._cache = tokenizer, PieceCache(_CACHED_WORDS)
+        probe = "It's 12 3 ,\t. a\n\n\nb  \x0b\x0c\r   c... www.example.com, e.g. x;y:z?! "
+        whole = tokenizer.encode(probe, add_special_tokens=False).ids
+        self._by_word = self._encode_words(pa.array([probe])).values.tolist() == whole
 
     def encode(self, block: pa.Array) -> Ragged:
         """The token ids of each text."""
-        if not self._by_word:
-            return self._cache.encode(block, self._encode_all)
-        words = pc.ascii_split_whitespace(block)
-        ids = self._cache.encode(words.flatten(), self._encode_all)
-        return Ragged(ids.values, ids.bounds[words.offsets.to_numpy()])
+        if self._by_word:
+            return self._encode_words(block)
+        return self._cache.encode(block, self._encode_all)
+
+    def _encode_words(self, block: pa.Array) -> Ragged:
+        data = Ragged.from_binary(block)
+        values = data.values
+        opens = (values == ord(" ")) | in_range(values, "\t", "\r")
+        after_letter = in_range(values[:-1] | np.uint8(0x20), "a", "z")
+        for mark in _SENTENCE_MARKS:
+            opens[1:] |= after_letter & (values[1:] == mark)
+        opens[data.bounds[:-1][data.sizes > 0]] = True
+        starts = np.flatnonzero(opens)
+        words = Ragged(values, np.append(starts, len(values))).to_binary().view(pa.string())
+        ids = self._cache.encode(words, self._encode_all)
+        return Ragged(ids.values, ids.bounds[np.searchsorted(starts, data.bounds)])
 
     def _encode_all(self, pieces: list[str]) -> list[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -140,6 +156,8 @@ def _parts(spark: SparkSession, folder: str) -> list:
 def _pack_part(
     encoder: Broadcast, end_id: int, percentile: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, but the tokenizer would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     offset = 0
     for batch in batches:
         for block in text_blocks(batch["text"], ENCODING_BLOCK_BYTES):
