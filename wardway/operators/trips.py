@@ -230,14 +230,9 @@ def _latest_usable(
 
 
 def _varying_details(settings: Settings) -> list[str]:
-    """The details in which usable events can differ. Only these are shuffled."""
-    fixed = {
-        "current_status": True,
-        "region_name": settings.region is not None,
-        "transport_type": settings.patients_only,
-        "round_trip_yn": settings.one_way_only,
-    }
-    return [name for name in _DETAILS if not fixed.get(name)]
+    """The details to shuffle: all but those that the filters make the same for every event."""
+    fixed = ["current_status"] if settings.region is None else ["current_status", "region_name"]
+    return [name for name in _DETAILS if name not in fixed]
 
 
 def _assess(latest: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
@@ -248,7 +243,8 @@ def _assess(latest: DataFrame, departments: DataFrame, settings: Settings) -> Da
     details = _varying_details(settings)
     agreed = _agree(REQUIRED_STAGES, details, settings)
     flat = _flatten(latest, REQUIRED_STAGES, details, f"{holds} AS holds", f"{agreed} AS agreed")
-    placed = with_departments(flat, departments)
+    # With this filter the lookup equals the one before the aggregation, and Spark reuses that.
+    placed = with_departments(flat, departments.where("dept IS NOT NULL"))
     legs = {
         "first_leg": whole_seconds("acknowledged_at", "in_progress_at"),
         "second_leg": whole_seconds("in_progress_at", "completed_at"),
