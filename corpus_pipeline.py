@@ -6,31 +6,36 @@ and repeated ids and ties are treated as the operator behind a stage describes,
 means none out.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardway.llm import byte_bpe, decontamination, jaccard_join, language_id, line_dedup
+from wardway.llm import byte_bpe, decontamination, jaccard_join, line_dedup
 from wardway.llm.corpus import BYTE_RANKS, read_corpus_table, tokenizer_file
-from wardway.session import materialize, scratch_scope
+from wardway.llm.frames import unused_name
+from wardway.llm.language_id import fit_language_model, identify_languages
+from wardway.session import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter and those far from every language that ``lang`` names."""
-    model = language_id.fit_language_model(docs)
-    return _unwrapped(language_id.identify_languages(_wrapped(docs), model).where("NOT rejected"))
+    model = fit_language_model(docs)
+    return _in_place(docs, lambda rows: identify_languages(rows, model).where("NOT rejected"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that ten documents share, and drop the documents that had nothing else."""
-    cleaned = line_dedup.remove_repeated_lines(_wrapped(docs))
-    changed = F.col("n_dropped") > 0
-    rewritten = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rewritten = rewritten.withField("n_chars", length)
-    remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))
-    row = F.when(changed, rewritten).otherwise(F.col("row"))
-    return _unwrapped(remaining.withColumn("row", row))
+
+    def clean(rows: DataFrame) -> DataFrame:
+        untouched = F.col("n_dropped") == 0
+        kept = line_dedup.remove_repeated_lines(rows).where(untouched | F.col("text").rlike(r"\S"))
+        if "n_chars" not in rows.columns:
+            return kept
+        length = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+        return kept.withColumn("n_chars", length)
+
+    return _in_place(docs, clean)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,18 +68,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to ``documents``, each to the Parquet that the one before wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    with scratch_scope(spark) as keep:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            store = keep if number == len(STAGES) else materialize
-            docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return _after(STAGES, spark, sf_dir)
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Put each whole row out of reach of the columns that an operator adds."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of some stages. Each one's input is removed once its output is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    with scratch_scope(spark) as keep:
+        return keep(stage(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
-def _unwrapped(docs: DataFrame) -> DataFrame:
-    return docs.select("row.*")
+def _in_place(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step, but return just the columns of ``docs``, which none of its own may replace."""
+    names = [c if c in ("doc_id", "text", "n_chars") else unused_name("own") for c in docs.columns]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
