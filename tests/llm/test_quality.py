@@ -36,21 +36,21 @@ def no_labels(spark):
     return small_table(spark, [], "doc_id long, quality int")
 
 
-def test_odd_rows_are_judged_by_the_rules_alone_without_labels(spark):
+def test_odd_rows_are_assessed_by_the_rules_alone_without_labels(spark):
     twice = f"{prose(1, 15)} x {prose(1, 15)}"
     texts = [*corpora.ODD_TEXTS, prose(2, 19), prose(2, 20), prose(2, 20), prose(3, 70_000)]
     texts += [f"{twice} {prose(4, size)}" for size in (68, 69)]
     texts += ["a " * 8, "a " * 9, "<a>|b\n \n \n<a>|b\n<A>|b\n<a>|b #*$%&!"]
     rows = [*enumerate(texts), (None, "no id"), (None, "no id")]
     docs = corpora.with_clashes(documents(spark, rows), "kept", "n_words", "quality").coalesce(1)
-    judged = quality.judge_quality(docs, quality.fit_quality_model(docs, no_labels(spark)))
+    assessed = quality.assess_quality(docs, quality.fit_quality_model(docs, no_labels(spark)))
     expected = [(key, *base_counts(text), not base_counts(text)[-1]) for key, text in rows]
-    support.assert_same_rows(support.rows_of(judged.select("doc_id", *BASE, "kept")), expected)
+    support.assert_same_rows(support.rows_of(assessed.select("doc_id", *BASE, "kept")), expected)
 
 
 def test_an_empty_table_has_no_verdicts(spark):
     docs = documents(spark, [])
-    assert quality.judge_quality(docs, quality.fit_quality_model(docs, no_labels(spark))).isEmpty()
+    assert quality.assess_quality(docs, quality.fit_quality_model(docs, no_labels(spark))).isEmpty()
 
 
 def test_the_job_counts_exactly_on_the_sample(spark, sample):
@@ -65,8 +65,8 @@ def test_held_out_accuracy_on_the_sample(spark):
     folder, held_out = support.data_dir("sf0.1"), F.col("doc_id") % 3 == 0
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     model = quality.fit_quality_model(docs, labels.where(~held_out))
-    judged = quality.judge_quality(docs.join(labels.where(held_out), "doc_id"), model)
-    left_to_trees = judged.where("NOT base_failed")
+    assessed = quality.assess_quality(docs.join(labels.where(held_out), "doc_id"), model)
+    left_to_trees = assessed.where("NOT base_failed")
     kept = dict(left_to_trees.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] < 0.02 and kept[1] > 0.99
 

@@ -63,8 +63,8 @@ def quality_verdicts(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     docs = read_corpus_table(spark, inputs, "documents")
     model = quality.fit_quality_model(docs, read_corpus_table(spark, inputs, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_quality(docs, model)
-    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+    assessed = quality.assess_quality(docs, model)
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "quality_score")
 
 
 def shards(

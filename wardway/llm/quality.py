@@ -1,7 +1,7 @@
-"""Judge the quality of documents by two fixed rules and by boosted trees over their statistics.
+"""Assess the quality of documents by two fixed rules and by boosted trees over their statistics.
 
 Words are the stretches between ASCII white space. The trees are fitted on a bounded sample of the
-labelled documents; judging is then one pass without a shuffle.
+labelled documents; assessing is then one pass without a shuffle.
 """
 
 from functools import partial
@@ -82,7 +82,7 @@ def fit_quality_model(
     return fit_forest(features, table["quality"].to_numpy(), directions, boosting)
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     model: Forest,
     min_score: float = 0.5,
