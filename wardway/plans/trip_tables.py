@@ -146,7 +146,8 @@ def trip_table_upsert(
     to the first. What each finished batch covered is recorded as a checksum per range of request
     ids. A later run, also after a stop, merges just the ranges whose checksum is new or has
     changed, under the same batch number. So rows may arrive in any order and with any load time,
-    and the result is always that of a single run over the whole log.
+    and the result is always that of a single run over the whole log. The checksum notices every row
+    that is added or removed, and edits to a status, a time, a transporter or the lookups.
     """
     load = Loader(spark, inputs, settings)
     folder = folders.join(sinks.output_folder(spark, output_dir), "trips")
@@ -199,7 +200,7 @@ def _id_range(request: str) -> str:
 
 def _coverage(placed: DataFrame) -> DataFrame:
     """For each range of ids and each batch with rows in it, the count and checksum up to then."""
-    identity = f"xxhash64({REQUEST}, {STATUS}, {TIME}, transporter_id, from_dept, to_dept)"
+    identity = f"xxhash64(load, {REQUEST}, {STATUS}, {TIME}, transporter_id, from_dept, to_dept)"
     checksum = f"sum(CAST({identity} AS decimal(38, 0)))"
     own = aggregate(placed, _PART, events="count(*)", checksum=checksum)
     so_far = "OVER (PARTITION BY id_range ORDER BY load)"

@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, inputs: Inputs | str, table: str) -> DataFra
 def fingerprint(spark: SparkSession, inputs: Inputs | str, table: str) -> str | None:
     """A text that changes when the table does, or None if the table was given no source.
 
-    Parquet is judged by its list of files. Any other source has to be read.
+    For Parquet, the list of files is enough. Any other source has to be read.
     """
     try:
         source = locate(inputs, table)
