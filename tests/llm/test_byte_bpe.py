@@ -1,6 +1,7 @@
 """Byte-level BPE gives the ids that tiktoken gives, and decodes them to the same bytes."""
 
 import hashlib
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +61,21 @@ def test_long_pieces_and_ties_merge_alike(codec, library):
     assert_encodes_alike(codec, library, [unbroken, corpora.prose(2, 60_000), *runs])
 
 
-def test_a_full_cache_changes_no_result():
-    cache = PieceCache(capacity=4, longest=2)
-    for first in range(5):
-        pieces = [str(7**power) for power in range(first, first + 4)] + list("12345")
-        ids = cache.encode(pa.array(pieces), lambda new: [np.uint32(p).tobytes() for p in new])
-        assert ids.values.tolist() == list(map(int, pieces))
+@pytest.mark.parametrize("bits", [2, 5, 16])
+def test_a_cache_of_any_size_changes_no_result(bits):
+    cache, draw, asked = PieceCache(bits), random.Random(0), []
+    stock = [start + b"\0" * size for start in (b"", b"a", b"b") for size in range(27)]
+
+    def spelled_out(new):
+        asked.extend(piece for piece in new.to_pylist() if len(piece) < 24)
+        data = Ragged.from_binary(new)
+        return Ragged(data.values.astype(np.uint32), data.bounds)
+
+    for _ in range(200):
+        pieces = draw.choices(stock, k=draw.randrange(9))
+        ids = cache.encode(Ragged.from_binary(pa.array(pieces, pa.binary())), spelled_out)
+        assert [bytes(ids[row].tolist()) for row in range(len(ids))] == pieces
+    assert (len(asked) == len(set(asked))) == (bits == 16)
 
 
 def test_an_unknown_id_is_an_error(ranks):

@@ -62,6 +62,11 @@ class Ragged:
         """Keep the values at some ascending places, each in its row."""
         return Ragged(self.values[places], np.searchsorted(places, self.bounds))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """Some whole rows, by their numbers."""
+        places = ranges(self.bounds[rows], self.sizes[rows])
+        return Ragged(self.values[places.values], places.bounds)
+
     def tally(self) -> tuple["Ragged", np.ndarray]:
         """The distinct values of each row in ascending order, and how often each occurs there."""
         values = self.values.copy()

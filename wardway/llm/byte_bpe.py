@@ -94,7 +94,7 @@ class Codec:
         starts = np.concatenate(
             [data.bounds[part.start] + self._starts(block[part]) for part in text_blocks(block)]
         )
-        pieces = Ragged(data.values, np.append(starts, len(data.values))).to_binary()
+        pieces = Ragged(data.values, np.append(starts, len(data.values)))
         ids = self._cache.encode(pieces, self._merge)
         return Ragged(ids.values, ids.bounds[np.searchsorted(starts, data.bounds)])
 
@@ -112,12 +112,13 @@ class Codec:
         first_bytes = np.flatnonzero(~is_continuation(Ragged.from_binary(block).values))
         return first_bytes[self._pretokenizer.piece_starts(code_points(block))]
 
-    def _merge(self, pieces: list[bytes]) -> list[bytes]:
-        ranks = self._ranks
+    def _merge(self, new: pa.Array) -> Ragged:
+        ranks, pieces = self._ranks, new.to_numpy(zero_copy_only=False).tolist()
         short = [piece for piece in pieces if len(piece) <= LONGEST_IN_STEP and piece not in ranks]
         merged = self._merge_in_step(Ragged.from_binary(pa.array(short, pa.binary())))
         done = dict(zip(short, merged.to_binary().to_numpy(zero_copy_only=False)))
-        return [done.get(piece) or self._merge_singly(piece) for piece in pieces]
+        packed = [done.get(piece) or self._merge_singly(piece) for piece in pieces]
+        return Ragged.from_binary(pa.array(packed, pa.large_binary()), TOKEN_ID)
 
     def _merge_in_step(self, pieces: Ragged) -> Ragged:
         """Merge the best pair of every piece at once, until no piece has one."""

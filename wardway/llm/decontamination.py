@@ -82,7 +82,7 @@ def find_leaks(
         for share in _shares(benchmark, share_bytes):
             index = frames.ship(spark, SeedIndex(share, folding, min_match, min_coverage))
             search = partial(_search, index, to_arrow_schema(fields))
-            found = materialize(rows.mapInArrow(search, fields))
+            found = materialize(frames.map_batches(rows, search, fields))
             index.unpersist()
             leaks = found if leaks is None else leaks.union(found)
         return keep(leaks.distinct())
@@ -102,8 +102,8 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Keep the whole rows of the documents without a leak."""
     leaked = frames.unused_name("leaked")
     keys = leaks.select(*DOCUMENT_KEY, F.lit(True).alias(leaked)).distinct()
-    judged = frames.attach(docs, frames.broadcast_if_few(keys))
-    return judged.where(F.col(leaked).isNull()).drop(leaked)
+    marked = frames.attach(docs, frames.broadcast_if_few(keys))
+    return marked.where(F.col(leaked).isNull()).drop(leaked)
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:

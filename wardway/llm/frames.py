@@ -27,6 +27,8 @@ MOST_BROADCAST_ROWS = 1_000_000
 # Frees the shuffle files of each step as soon as it has stored its result.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Kernel = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
@@ -69,6 +71,7 @@ def annotate(
     Only the text, or the given ``source``, crosses over to Python. The kernel is broadcast with the
     model that it holds, whose size the caller bounds.
     """
+    _limit_batches(docs.sparkSession)
     shipped = ship(docs.sparkSession, kernel)
     result = StructType.fromDDL(fields)
     schema = to_arrow_schema(result)
@@ -84,6 +87,12 @@ def annotate(
     return with_fields(docs, once(whole_text() if source is None else source), result.names)
 
 
+def map_batches(rows: DataFrame, function: Callable, fields: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that may be large."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, fields)
+
+
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the other columns of ``facts``, which has at most one row per ``DOCUMENT_KEY``."""
     hidden = {name: unused_name(name) for name in facts.columns}
@@ -133,6 +142,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time from now on, unless it names a size itself.
+
+    Spark's 64 MB would be held several times over, by the JVM and by each of its Python workers.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 @dataclass
 class _WithCode:
     """Broadcasts use plain pickling, which would need this package on the executors."""

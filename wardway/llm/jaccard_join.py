@@ -81,7 +81,7 @@ def similar_pairs(
     """
     with _incidence(docs, similarity, block_rows, every_link=True) as (matrix, keep):
         product = partial(block_product.list_links, similarity)
-        links = matrix.tiles.mapInArrow(product, block_product.LINK_FIELDS)
+        links = frames.map_batches(matrix.tiles, product, block_product.LINK_FIELDS)
         for end in ("one", "other"):
             ids = matrix.sets.selectExpr(f"node AS {end}", f"first.doc_id AS {end}_id")
             links = links.join(ids, end)
@@ -105,10 +105,10 @@ def drop_near_duplicates(
             is_leader.alias(stays), (F.count("*") > 1).alias(repeated)
         )
         verdicts = keep(verdicts.where(f"{repeated} OR NOT {stays}").drop(repeated))
-    judged = frames.attach(docs, frames.broadcast_if_few(verdicts))
-    kept = judged.where(F.col(stays).isNull())
+    marked = frames.attach(docs, frames.broadcast_if_few(verdicts))
+    kept = marked.where(F.col(stays).isNull())
     if not verdicts.where(stays).isEmpty():
-        kept = kept.union(judged.where(stays).dropDuplicates(["doc_id", "text"]))
+        kept = kept.union(marked.where(stays).dropDuplicates(["doc_id", "text"]))
     return kept.drop(stays)
 
 
@@ -153,7 +153,8 @@ def _members(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> Da
     open_ids = screened.where("NOT is_alone").selectExpr("doc_id AS open_id")
     rows = docs.select(frames.document_id(), "text")
     rows = rows.join(frames.broadcast_if_few(open_ids), F.expr("doc_id <=> open_id"), "left_semi")
-    return rows.select(*frames.document_key(), frames.whole_text().alias("text")).mapInArrow(
+    return frames.map_batches(
+        rows.select(*frames.document_key(), frames.whole_text().alias("text")),
         partial(_with_sets, similarity.words),
         "doc_id long, text_hash long, size long, digest binary, shingles array<long>",
     )
@@ -304,7 +305,7 @@ def _filled(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def _summaries(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     product = partial(block_product.summarise, similarity)
-    return tiles.mapInArrow(product, block_product.SUMMARY_FIELDS)
+    return frames.map_batches(tiles, product, block_product.SUMMARY_FIELDS)
 
 
 def _grouped_members(matrix: _Matrix, similarity: Similarity) -> DataFrame:

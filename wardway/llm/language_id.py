@@ -165,7 +165,7 @@ def _document_frequencies(rows: DataFrame, vectorizer: Vectorizer) -> np.ndarray
                 seen += np.bincount(features.values, minlength=width)
         yield pa.record_batch({"feature": np.flatnonzero(seen), "texts": seen[seen > 0]})
 
-    counted = rows.select("text").mapInArrow(count, "feature long, texts long")
+    counted = frames.map_batches(rows.select("text"), count, "feature long, texts long")
     features, totals = counted.groupBy("feature").agg(F.sum("texts")).toArrow().columns
     return np.bincount(features.to_numpy(), totals.to_numpy(), width)
 

@@ -1,12 +1,12 @@
 """Encode each distinct piece of text once per worker. Most of a corpus is repeated words."""
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardway.llm.arrays import Ragged
+from wardway.llm.arrays import Ragged, mix, ranges
 from wardway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -14,27 +14,74 @@ ship_with_tasks(__name__)
 # Token ids travel as little-endian unsigned 32-bit integers, as trainers map them into memory.
 TOKEN_ID = "<u4"
 # Larger blocks than usual, since a piece is looked up only once per block.
-ENCODING_BLOCK_BYTES = 1 << 21
+ENCODING_BLOCK_BYTES = 1 << 20
+
+# A key holds a piece's bytes and, in its last byte, its length plus one.
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 6
 
 
 class PieceCache:
-    """Token ids by piece of text, for ``capacity`` pieces of up to ``longest`` characters."""
-
-    def __init__(self, capacity: int = 600_000, longest: int = 40):
-        self._known: dict = {}
-        self._capacity, self._longest = capacity, longest
-
-    def encode(self, pieces: pa.Array, encode_new: Callable[[list], Iterable[bytes]]) -> Ragged:
-        """The ids of each piece. ``encode_new`` returns the packed ids of those not yet known."""
-        coded = pc.dictionary_encode(pieces)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, encode_new([distinct[place] for place in missing])):
-            packed[place] = ids
-            if len(distinct[place]) <= self._longest:
-                self._known[distinct[place]] = ids
-        if len(self._known) > self._capacity:
-            # Common pieces turn up early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity * 2 // 3))
-        return Ragged.from_binary(pa.array(packed, pa.large_binary()).take(coded.indices), TOKEN_ID)
+    """The token ids of short pieces, in ``2 ** bits`` slots of about 56 bytes each.
+
+    A piece has one slot, chosen by its hash, and takes it over from any other. Keys are compared in
+    full. The ids of all slots share a pool, whose older half is given up when it is full.
+    """
+
+    def __init__(self, bits: int = 20):
+        self._shift = np.uint64(64 - bits)
+        self._keys = np.zeros((1 << bits, _KEY_BYTES // 8), np.uint64)
+        self._starts, self._sizes = np.zeros((2, 1 << bits), np.int32)
+        self._pool, self._used = np.empty(_IDS_PER_SLOT << bits, TOKEN_ID), 0
+
+    def __reduce__(self):
+        """A cache travels empty."""
+        return PieceCache, (64 - int(self._shift),)
+
+    def encode(self, pieces: Ragged, encode_new: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of each piece. ``encode_new`` gives those of the binaries that are not known."""
+        coded = pc.dictionary_encode(pieces.to_binary())
+        keys, fits = _keys_of(Ragged.from_binary(coded.dictionary))
+        slots = (mix(keys[:, 0] + mix(keys[:, 1] + mix(keys[:, 2]))) >> self._shift).view(np.int64)
+        known = fits & (self._keys[slots] == keys).all(axis=1)
+        hits, misses = np.flatnonzero(known), np.flatnonzero(~known)
+        stored, new = self._stored(slots[hits]), encode_new(coded.dictionary.take(misses))
+        self._store(new, np.flatnonzero(fits[misses]), slots[misses], keys[misses])
+
+        rows = np.empty(len(keys), np.int32)
+        rows[np.append(hits, misses)] = np.arange(len(keys))
+        ids = pa.concat_arrays([stored.to_binary(), new.to_binary()])
+        return Ragged.from_binary(ids.take(rows[coded.indices.to_numpy()]), TOKEN_ID)
+
+    def _stored(self, slots: np.ndarray) -> Ragged:
+        places = ranges(self._starts[slots], self._sizes[slots])
+        return Ragged(self._pool[places.values], places.bounds)
+
+    def _store(self, new: Ragged, rows: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> None:
+        rows = rows[np.unique(slots[rows], return_index=True)[1]]
+        ids, slots = new.take(rows), slots[rows]
+        if self._used + len(ids.values) > len(self._pool):
+            self._sweep()
+        if self._used + len(ids.values) <= len(self._pool):
+            self._keys[slots], self._sizes[slots] = keys[rows], ids.sizes
+            self._starts[slots] = self._used + ids.bounds[:-1]
+            self._pool[self._used : self._used + len(ids.values)] = ids.values
+            self._used += len(ids.values)
+
+    def _sweep(self) -> None:
+        """Forget the pieces in the older half of the pool, and move the newer half down."""
+        half = self._used // 2
+        self._keys[self._starts < half] = 0
+        self._starts[:] = np.maximum(self._starts - half, 0)
+        self._pool[: self._used - half] = self._pool[half : self._used]
+        self._used -= half
+
+
+def _keys_of(pieces: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's key as a row of integers, and whether the piece is short enough to have one."""
+    padded = np.append(pieces.values, np.zeros(_KEY_BYTES, np.uint8))
+    sizes = np.minimum(pieces.sizes, _KEY_BYTES).astype(np.uint8)
+    keys = np.lib.stride_tricks.sliding_window_view(padded, _KEY_BYTES)[pieces.bounds[:-1]]
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < sizes[:, None]
+    keys[:, -1] = sizes + 1
+    return keys.view(np.uint64), sizes < _KEY_BYTES

@@ -56,8 +56,10 @@ def calibrate(
     docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = 20
 ) -> Calibration:
     """Test all tokens of at least ``min_length`` characters and set the thresholds from them."""
-    tested = docs.select(frames.whole_text()).mapInArrow(
-        partial(_token_levels, min_length), "encoding int, length_class int, level int"
+    tested = frames.map_batches(
+        docs.select(frames.whole_text()),
+        partial(_token_levels, min_length),
+        "encoding int, length_class int, level int",
     )
     # At most 256 levels for each encoding and power of two.
     histogram = tested.groupBy(*tested.columns).count().collect()

@@ -99,7 +99,7 @@ def screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def reply(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_unshared(parcels, blocks)
 
-    listed = rows.mapInArrow(partial(_list_entries, similarity, blocks), _PARCEL_FIELDS)
+    listed = frames.map_batches(rows, partial(_list_entries, similarity, blocks), _PARCEL_FIELDS)
     replies = by_block(listed).applyInArrow(reply, _PARCEL_FIELDS)
     unshared = by_block(replies).applyInArrow(_add_up, "doc_id long, size long, unshared long")
     tallies = (

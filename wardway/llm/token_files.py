@@ -42,7 +42,7 @@ _SEGMENT_FIELDS = (
     " block_starts binary, blocks binary"
 )
 _PART_FIELDS = "part int, start long, n_tokens long"
-_WORDS_PER_CALL, _CACHED_WORDS = 512, 1_000_000
+_WORDS_PER_CALL, _CACHE_BITS = 512, 21
 _SENTENCE_MARKS = b".,;:!?"
 
 
@@ -69,7 +69,7 @@ def write_token_files(
         "parquet.block.size": 32 << 20,
         "parquet.page.size.row.check.min": 1,
     }
-    writer = ordered.mapInArrow(encode, _SEGMENT_FIELDS).write.options(**options)
+    writer = frames.map_batches(ordered, encode, _SEGMENT_FIELDS).write.options(**options)
     writer.parquet(folders.join(folder, SEGMENTS))
 
     # One row per file.
@@ -86,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     starts = frames.ship(spark, {part: start for part, start, _ in _parts(spark, folder)})
     fields = "doc_id long, start long, n_tokens long, ids binary"
-    return _segments(spark, folder).mapInArrow(partial(_unpack_documents, starts), fields)
+    return frames.map_batches(_segments(spark, folder), partial(_unpack_documents, starts), fields)
 
 
 def read_token_range(spark: SparkSession, folder: str, first: int, end: int) -> DataFrame:
@@ -98,7 +98,8 @@ def read_token_range(spark: SparkSession, folder: str, first: int, end: int) ->
     starts = {part: start for part, start, size in parts if start < end and start + size > first}
     wanted = F.col("part").between(min(starts, default=0), max(starts, default=-1))
     decode = partial(_unpack_range, starts, first, end)
-    return _segments(spark, folder).where(wanted).mapInArrow(decode, "start long, ids binary")
+    segments = _segments(spark, folder).where(wanted)
+    return frames.map_batches(segments, decode, "start long, ids binary")
 
 
 class WordEncoder:
@@ -110,7 +111,7 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._cache = tokenizer, PieceCache(_CACHED_WORDS)
+        self._tokenizer, self._cache = tokenizer, PieceCache(_CACHE_BITS)
         probe = "It's 12 3 ,\t. a\n\n\nb  \x0b\x0c\r   c... www.example.com, e.g. x;y:z?! "
         whole = tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word = self._encode_words(pa.array([probe])).values.tolist() == whole
@@ -119,7 +120,7 @@ class WordEncoder:
         """The token ids of each text."""
         if self._by_word:
             return self._encode_words(block)
-        return self._cache.encode(block, self._encode_all)
+        return self._cache.encode(Ragged.from_binary(block), self._encode_all)
 
     def _encode_words(self, block: pa.Array) -> Ragged:
         data = Ragged.from_binary(block)
@@ -130,19 +131,17 @@ class WordEncoder:
             opens[1:] |= after_letter & (values[1:] == mark)
         opens[data.bounds[:-1][data.sizes > 0]] = True
         starts = np.flatnonzero(opens)
-        words = Ragged(values, np.append(starts, len(values))).to_binary().view(pa.string())
+        words = Ragged(values, np.append(starts, len(values)))
         ids = self._cache.encode(words, self._encode_all)
         return Ragged(ids.values, ids.bounds[np.searchsorted(starts, data.bounds)])
 
-    def _encode_all(self, pieces: list[str]) -> list[bytes]:
+    def _encode_all(self, new: pa.Array) -> Ragged:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        packed = []
+        pieces, lists = new.view(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(pieces), _WORDS_PER_CALL):
-            lists = [each.ids for each in encode(pieces[first : first + _WORDS_PER_CALL])]
-            ids = pa.array(lists, pa.large_list(pa.uint32()))
-            rows = Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()).to_binary()
-            packed += rows.to_numpy(zero_copy_only=False).tolist()
-        return packed
+            lists += [each.ids for each in encode(pieces[first : first + _WORDS_PER_CALL])]
+        ids = pa.array(lists, pa.large_list(pa.uint32()))
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
