@@ -67,6 +67,8 @@ def test_held_out_accuracy_on_the_sample(spark):
     sample = labelled.training_sample(docs, labels.where(~held_out), ["toxic"], 10_000)
     categories = [*toxicity.CATEGORY_SEEDS, "toxic"]
     chain = toxicity.fit_chain(toxicity.seeded_categories(sample, "toxic"), categories)
+    # The seeds are English, but ordinary English words must not become features for that.
+    assert len(chain.vocabulary.terms.hashes) < 500
     tested = docs.join(labels.where(held_out).withColumnRenamed("toxic", "truth"), "doc_id")
     scored = toxicity.score_toxicity(tested, chain)
     rows = scored.select("truth", "quality", "toxic").collect()

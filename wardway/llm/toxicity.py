@@ -37,7 +37,7 @@ CATEGORY_SEEDS = {
 STEM_LETTERS = 6
 
 _FITTING_STEPS = 300
-# The G statistic from which a term is typical of a category; chance reaches it once in 2,000.
+# The G statistic from which a term is typical of toxic texts; chance reaches it once in 2,000.
 _LEAST_ASSOCIATION = 12.0
 
 
@@ -145,13 +145,13 @@ def fit_chain(
             texts with the same least shingle hash, as most near copies have, count once. Otherwise
             every word of a much-copied toxic text would look toxic.
         folds: The parts into which the sample is cut for the out-of-fold predictions.
-        vocabulary_size: The most terms to use. Those most typical of any category are chosen.
+        vocabulary_size: The most terms to use. Those most typical of toxic texts are chosen.
         penalty: The L2 penalty on the weights.
     """
     folding = folding_table()
     with scratch_scope(sample.sparkSession):
         rows = materialize(_without_copies(sample, categories))
-        known = _typical_terms(rows, folding, len(categories), vocabulary_size)
+        known = _typical_terms(rows, folding, vocabulary_size)
         vocabulary = Vocabulary(folding, HashLookup(known))
         counted = frames.annotate(
             rows, partial(_packed_counts, vocabulary), "terms binary, counts binary"
@@ -223,24 +223,23 @@ def _least_shingles(block: pa.Array) -> dict:
     return {"family": np.where(sets.sizes > 0, firsts, 0)}
 
 
-def _typical_terms(rows: DataFrame, folding: np.ndarray, categories: int, most: int) -> np.ndarray:
-    """The sorted hashes of the terms whose presence goes most strongly with some category."""
-    in_category = [F.sum(F.col("labels")[number]) for number in range(categories)]
-    size, *members = rows.agg(F.count("*"), *in_category).first()
-    uses = F.count("*")
+def _typical_terms(rows: DataFrame, folding: np.ndarray, most: int) -> np.ndarray:
+    """The sorted hashes of the terms whose presence goes most strongly with being in any category.
 
-    def surprise(seen: Column, share: float) -> Column:
-        return F.coalesce(2 * seen * F.log(F.try_divide(seen, uses * share)), F.lit(0))
+    Categories are pooled, or one that is labelled in a single language would claim all its words.
+    """
+    uses, toxic = F.count("*"), F.count_if(F.array_max("labels") > 0)
+    share = rows.agg(F.try_divide(toxic, uses)).first()[0] or 0.0
+
+    def surprise(seen: Column, expected_share: float) -> Column:
+        return F.coalesce(2 * seen * F.log(F.try_divide(seen, uses * expected_share)), F.lit(0))
 
-    scores = [
-        F.when(inside > uses * share, surprise(inside, share) + surprise(uses - inside, 1 - share))
-        for inside, share in zip(in_category, [(count or 0) / max(size, 1) for count in members])
-    ]
+    statistic = surprise(toxic, share) + surprise(uses - toxic, 1 - share)
     listed = frames.annotate(rows, partial(_distinct_terms, folding), "terms array<long>")
     ranked = (
         listed.select("labels", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.array_max(F.array(*scores)).alias("association"))
+        .agg(F.when(toxic > uses * share, statistic).alias("association"))
         .where(F.col("association") >= _LEAST_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
     )
