@@ -138,6 +138,17 @@ def test_every_test_trip_is_scored_unless_it_is_incomplete(spark, rough, expecte
     assert_same_rows(rows_of(modelling.prediction_errors(spark, rough)), wanted)
 
 
+def test_one_unscored_trip_makes_the_strict_means_missing(spark, rough, expected):
+    durations = [row.duration for row in expected.rows if not row.is_train]
+    predictions = np.array([expected.lm, expected.tree])
+    errors = abs(predictions - expected.test_y)
+    scores = {"prediction": predictions, "error": errors, "pct_error": errors / expected.test_y}
+    counts = len(durations), len(durations) - len(expected.test_y)
+    wanted = [(name, *counts, *values.mean(axis=1), None, None) for name, values in scores.items()]
+    wanted.append(("duration", len(durations), 0, *[np.mean(durations)] * 4))
+    assert_same_rows(rows_of(modelling.scored_column_means(spark, rough)), wanted)
+
+
 def test_the_comparison_and_its_report(spark, rough, expected, tmp_path):
     sizes = len(expected.y), len(expected.test_y)
     predictions = (expected.lm, expected.tree, expected.test_x[:, 0])

@@ -299,3 +299,57 @@ def test_the_baseline_level_has_no_indicator(run):
         run("dummy_encoded_trips", events, "order_id dummy_column value"),
         [(order, "transport_mode_Bed", value) for order, value in zip(modes, (0.0, 1.0, 1.0, 0.0))],
     )
+
+
+def delayed(order, time, reason, **columns):
+    return event(order, "Delayed", time, transport_delay_reason=reason, **columns)
+
+
+def test_a_delay_runs_from_its_first_report_to_the_next_progress(run):
+    events = [
+        # Under way before the delay, so only the completion ends it: 90 whole seconds.
+        event(1, "In Progress", "09:59"),
+        *[delayed(1, "10:00:00.5", "Lift")] * 2,
+        delayed(1, "10:01", "Nurse"),
+        event(1, "Completed", "10:01:31"),
+        # Goes on in the same instant, and counts although it was canceled.
+        delayed(2, "10:00", "Lift", current_status="Canceled"),
+        event(2, "In Progress", "10:00", current_status="Canceled"),
+        # Never goes on.
+        event(3, "Completed", "09:00"),
+        delayed(3, "10:00", "Lift"),
+        event(3, "In Progress ", "10:05"),
+        # Neither of these counts.
+        delayed(4, None, "Lift"),
+        delayed(5, "10:00", "Lift", region_name="North Region"),
+    ]
+    assert_same_rows(run("delay_reason_impact", events), [(101, "Lift", 3, 2, 1.5, 0.75)])
+
+
+def test_tied_delays_go_to_the_smallest_reason_and_then_origin(run):
+    events = [
+        delayed(1, "10:00", None, route=(1, 2)),
+        delayed(1, "10:00", "bed", route=(2, 1)),
+        delayed(1, "10:00", "Lift", route=(4, 1)),
+        delayed(1, "10:00", "Lift", route=(3, 1)),
+        delayed(1, "10:00", "Lift", route=(None, 1)),
+        delayed(2, "10:00", None, route=(77, 1)),
+        delayed(3, "10:00", "", route=(78, 1)),
+        delayed(4, "10:00", "", route=(79, 1)),
+    ]
+    groups = [(103, "Lift", 1), (None, None, 1), (None, "", 2)]
+    assert_same_rows(run("delay_reason_impact", events), [(*g, 0, None, None) for g in groups])
+
+
+def test_strict_means_equal_the_others_when_every_trip_is_scored(run):
+    events = [row for order in TRAINING for row in trip(order)]
+    events += trip(TESTED[0], completed="10:05") + trip(TESTED[1], completed="10:20")
+    means = {"duration": 12.5, "prediction": 10.0, "error": 7.5, "pct_error": 0.75}
+    wanted = [(measure, 2, 0, *[mean] * 4) for measure, mean in means.items()]
+    assert_same_rows(run("scored_column_means", events), wanted)
+
+
+def test_every_measure_has_a_row_even_without_test_trips(run):
+    events = [row for order in TRAINING for row in trip(order)]
+    measures = ("duration", "prediction", "error", "pct_error")
+    assert_same_rows(run("scored_column_means", events), [(m, 0, 0, *[None] * 4) for m in measures])

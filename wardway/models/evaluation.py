@@ -69,6 +69,34 @@ def compare_predictions(
     )
 
 
+def column_means(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Average the columns of ``with_errors`` in one pass: a row per measure, also without trips.
+
+    Each model has a ``mean_`` that skips missing values, and a ``strict_mean_`` that is missing as
+    soon as one value is.
+    """
+    columns = {
+        "duration": LABEL,
+        "prediction": "preds_{}",
+        "error": "error_{}",
+        "pct_error": "pct_error_{}",
+    }
+
+    def summary(measure: str) -> Column:
+        values = {model: F.col(columns[measure].format(model)) for model in models}
+        missing = F.count("*") - F.count(F.coalesce(*values.values()))
+        means = {model: F.avg(value) for model, value in values.items()}
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count("*").alias("trips"),
+            missing.alias("missing_trips"),
+            *[means[model].alias(f"mean_{model}") for model in models],
+            *[F.when(missing == 0, means[model]).alias(f"strict_mean_{model}") for model in models],
+        )
+
+    return scored.agg(F.array(*map(summary, columns)).alias("rows")).select(F.inline("rows"))
+
+
 def errors_by_segment(scored: DataFrame, segments: Sequence[str]) -> DataFrame:
     """The linear model's mean prediction and error for each level of each segment column."""
     measures = [LABEL, "preds_lm", "error_lm"]

@@ -1,11 +1,13 @@
-"""Where and when transports are needed, and how long requests wait."""
+"""Where and when transports are needed, and how long requests wait or are delayed."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardway.functions.clock import HOUR, MINUTE, floor_time, whole_seconds
 from wardway.functions.ranking import nulls_last
-from wardway.operators.events import REQUEST, STATUS, TIME, timed
+from wardway.operators.events import LOCATION_ID, REQUEST, STATUS, TIME, has_status, timed
 from wardway.operators.ordered import exact_quantiles, with_earlier
 from wardway.operators.pairs import mean_minutes
 from wardway.operators.relational import aggregate, lookup_join
@@ -27,39 +29,75 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def request_waits(events: DataFrame) -> DataFrame:
-    """Each request's priority, opening time and ``wait_seconds`` until it was acknowledged.
+def first_spans(
+    events: DataFrame, opening: str, closing: Sequence[str], details: Sequence[str]
+) -> DataFrame:
+    """Time each request from its first ``opening`` event to the first ``closing`` one from then on.
 
-    A request opens at its first Pending event and waits for the first acknowledgement from then
-    on. One aggregation settles nearly all of them; only those that were acknowledged both before
-    and after opening are looked up again.
+    Returns the opening event's ``details`` (the smallest in a tie, nulls last), ``opened_at`` and
+    ``span_seconds``, which is null if nothing closes the span. One aggregation settles nearly all
+    requests; only those with closing events both before and after opening are looked up again.
     """
-    acknowledged = F.when(F.col(STATUS) == "Acknowledged", F.col(TIME))
-    opening = F.when(F.col(STATUS) == "Pending", nulls_last([TIME, "transport_priority"]))
+    closed = F.when(F.expr(has_status(*closing)), F.col(TIME))
+    first = F.min(F.when(F.col(STATUS) == opening, nulls_last([TIME, *details])))
     requests = materialize(
-        events.where(timed("Pending", "Acknowledged"))
+        events.where(timed(opening, *closing))
         .groupBy(REQUEST)
         .agg(
-            F.min(opening)["transport_priority"].alias("transport_priority"),
-            F.min(opening)[TIME].alias("opened_at"),
-            F.min(acknowledged).alias("first_at"),
-            F.max(acknowledged).alias("last_at"),
+            *[first[name].alias(name) for name in details],
+            first[TIME].alias("opened_at"),
+            F.min(closed).alias("first_at"),
+            F.max(closed).alias("last_at"),
         )
         .dropna(subset="opened_at")
     )
     unsettled = F.expr("(first_at < opened_at AND opened_at <= last_at) IS TRUE")
-    kept = [REQUEST, "transport_priority", "opened_at"]
+    kept = [REQUEST, *details, "opened_at"]
     # Stored before it is grouped, which leaves Spark free to split a hot request in the join.
     answers = materialize(
-        events.where(timed("Acknowledged"))
+        events.where(timed(*closing))
         .select(REQUEST, TIME)
         .join(requests.where(unsettled).select(kept), REQUEST)
         .where(F.col(TIME) >= F.col("opened_at"))
     )
     resolved = answers.groupBy(kept).agg(F.min(TIME).alias("first_at"))
-    wait = F.when(F.expr("first_at >= opened_at"), whole_seconds("opened_at", "first_at"))
+    span = F.when(F.expr("first_at >= opened_at"), whole_seconds("opened_at", "first_at"))
     settled = requests.where(~unsettled).drop("last_at").unionByName(resolved)
-    return settled.select(*kept, wait.alias("wait_seconds"))
+    return settled.select(*kept, span.alias("span_seconds"))
+
+
+def request_waits(events: DataFrame) -> DataFrame:
+    """Each request's priority, opening time and ``wait_seconds`` until it was acknowledged.
+
+    A request opens at its first Pending event and waits for the first acknowledgement from then on.
+    """
+    waits = first_spans(events, "Pending", ["Acknowledged"], ["transport_priority"])
+    return waits.withColumnRenamed("span_seconds", "wait_seconds")
+
+
+def delay_impact(events: DataFrame, departments: DataFrame) -> DataFrame:
+    """Delayed requests and the minutes until they went on, by origin department and reason.
+
+    A request counts once, by its first Delayed event, and goes on when it is next In Progress or
+    Completed. An unknown origin and a missing reason are groups of their own.
+    """
+    reason, origin = "transport_delay_reason", LOCATION_ID.format(end="from")
+    delays = first_spans(events, "Delayed", ["In Progress", "Completed"], [reason, origin])
+    by_location = aggregate(
+        delays,
+        [f"{origin} AS loc", reason],
+        requests="count(*)",
+        resumed="count(span_seconds)",
+        seconds="sum(span_seconds)",
+    )
+    return aggregate(
+        lookup_join(by_location, departments, ["loc"]),
+        ["dept AS from_dept", reason],
+        requests="sum(requests)",
+        resumed="sum(resumed)",
+        total_minutes=f"sum(seconds) / {MINUTE}",
+        mean_minutes=mean_minutes("sum(seconds)", "sum(resumed)"),
+    )
 
 
 def wait_summary(waits: DataFrame) -> DataFrame:

@@ -206,6 +206,14 @@ def prediction_errors(
     return evaluation.with_errors(study.test, models).select("order_id", LABEL, *measures)
 
 
+@tidy
+def scored_column_means(
+    spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
+) -> DataFrame:
+    """Average each column of the scored test trips, both skipping missing values and strictly."""
+    return evaluation.column_means(prediction_errors(spark, inputs, settings), ["lm", "tree"])
+
+
 @tidy
 def model_comparison(
     spark: SparkSession,

@@ -29,6 +29,15 @@ def request_wait_times(
     return demand.wait_summary(demand.request_waits(Loader(spark, inputs, settings).events()))
 
 
+@tidy
+def delay_reason_impact(
+    spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
+) -> DataFrame:
+    """Show where and why transports are reported delayed, and the minutes until they go on."""
+    load = Loader(spark, inputs, settings)
+    return demand.delay_impact(load.events(), load.department_by_id())
+
+
 @tidy
 def peak_concurrent_trips(
     spark: SparkSession, inputs: Inputs | str, settings: Settings = BY_ID
