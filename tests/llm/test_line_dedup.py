@@ -4,11 +4,13 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents
 from wardway.llm import jobs, line_dedup
+from wardway.session import materialize
 
 
 def expected_texts(rows, min_documents=10, min_length=1, keep_first=False):
@@ -44,7 +46,7 @@ def tricky():
 
 
 @pytest.mark.parametrize("options", [(10, 1, False), (9, 3, True), (60, 1, False)])
-def test_lines_are_counted_across_slices(spark, tricky, options):
+def test_lines_are_counted_across_parts(spark, tricky, options):
     docs = corpora.with_clashes(documents(spark, tricky), "n_dropped", "line", "slice", "text_hash")
     with support.configured(spark, support.MANY_SLICES | {"spark.sql.shuffle.partitions": "12"}):
         cleaned = line_dedup.remove_repeated_lines(docs, *options)
@@ -52,6 +54,21 @@ def test_lines_are_counted_across_slices(spark, tricky, options):
     support.assert_same_rows(actual, [(*row, "mine") for row in expected_texts(tricky, *options)])
 
 
+def test_a_line_in_every_document_is_spread_by_the_only_shuffle_of_all_lines(spark):
+    rows = [(n, f"own {n}\nfooter\nmore {n}") for n in range(3000)]
+    docs = documents(spark, rows)
+    with support.configured(spark, support.MANY_SLICES | {"spark.sql.shuffle.partitions": "12"}):
+        lines = materialize(line_dedup._hashed_lines(docs, min_length=1))
+        streamed = line_dedup._streamed(line_dedup._with_parts(lines))
+        plan = streamed._jdf.queryExecution().executedPlan().toString()
+        loads = [size for _, size in streamed.groupBy(F.spark_partition_id()).count().collect()]
+        cleaned = line_dedup.remove_repeated_lines(docs, keep_first=True)
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning(hash" not in plan
+    assert max(loads) < 2 * sum(loads) / 12
+    actual = support.rows_of(cleaned.select("doc_id", "n_lines", "n_dropped", "text"))
+    support.assert_same_rows(actual, expected_texts(rows, keep_first=True))
+
+
 def test_a_bitmap_lists_only_words_with_a_dropped_line(spark, tricky):
     bitmaps = line_dedup.keep_bitmaps(documents(spark, tricky))
     words = [tuple(word) for word in bitmaps.where("doc_id = 200").first().keep_bitmap]

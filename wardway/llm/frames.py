@@ -111,6 +111,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_ROWS else keys
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sample_classes(rows: DataFrame, label: str, sizes: Mapping, most: int) -> DataFrame:
     """Draw at most ``most`` distinct rows for each value of ``label``, the same in every run.
 

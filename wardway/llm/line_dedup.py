@@ -1,9 +1,10 @@
 """Remove the lines that many documents share, such as menus, footers and licence notices.
 
-Only hashes of lines are shuffled. They are range-partitioned by hash and document, which spreads
-even the commonest line over many tasks, and sorted by document and position within a hash. One
-pass over that order counts first occurrences, and the verdicts come back as one small bitmap per
-document. Everything runs in Spark's own functions.
+The hashes of the lines are shuffled once: range-partitioned, and sorted by document and position
+within a hash. One pass over that order counts first occurrences, and the verdicts come back as one
+small bitmap per document. A histogram of all hashes shows beforehand which are too common for one
+task. Their lines are dealt into parts by document, and the parts' counts are added up afterwards.
+Everything runs in Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _HASH = ("hash_high", "hash_low")
 _KEEP_ALL = "-1L"
+# A range of hashes spans about this many bands of the histogram, and this many parts fill one.
+_BANDS_PER_RANGE, _PARTS_PER_RANGE = 16, 4
 
 
 def remove_repeated_lines(
@@ -44,11 +47,12 @@ def keep_bitmaps(
     """
     spark = docs.sparkSession
     with frames.configured(spark, frames.RELEASE_SHUFFLES), scratch_scope(spark) as keep:
-        # Stored first, or choosing the ranges would split and hash all texts a second time.
+        # Stored first, or choosing the parts and ranges would split and hash all texts again.
         lines = materialize(_hashed_lines(docs, min_length))
-        ranged = lines.repartitionByRange(*_HASH, *DOCUMENT_KEY)
-        slices = materialize(ranged.withColumn("slice", F.spark_partition_id()))
-        return keep(_bitmaps(_dropped_lines(slices, min_documents, keep_first)))
+        is_repeated = F.col("documents") >= min_documents
+        runs = _streamed(_with_parts(lines)).where(is_repeated | F.col("part").isNotNull())
+        repeated = _across_parts(materialize(runs), is_repeated).where(is_repeated)
+        return keep(_bitmaps(repeated.where("NOT is_first") if keep_first else repeated))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -102,37 +106,51 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _dropped_lines(slices: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
-    """Stream over each slice in order, count first occurrences, and pick the lines to drop."""
-    order = Window.partitionBy("slice", *_HASH).orderBy(*DOCUMENT_KEY, "position")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _with_parts(lines: DataFrame) -> DataFrame:
+    """Give each line in a crowded band of hashes a ``part`` by its document, and the others null.
+
+    Only ``_PARTS_PER_RANGE`` bands per range can be crowded, which bounds the broadcast.
+    """
+    ranges = frames.shuffle_partitions(lines.sparkSession)
+    lines_per_part = lines.count() // (ranges * _PARTS_PER_RANGE) + 1
+    banded = lines.withColumn("band", F.pmod("hash_high", F.lit(ranges * _BANDS_PER_RANGE)))
+    needs = banded.groupBy("band").agg(F.ceil(F.count("*") / lines_per_part).alias("parts"))
+    marked = banded.join(F.broadcast(needs.where("parts > 1")), "band", "left")
+    return marked.select(*lines.columns, F.pmod(F.xxhash64(*DOCUMENT_KEY), "parts").alias("part"))
+
+
+def _streamed(lines: DataFrame) -> DataFrame:
+    """In each run of one hash and part, mark which line ``is_first`` and count ``documents``."""
+    run, place = [*_HASH, "part"], [*DOCUMENT_KEY, "position"]
+    order = Window.partitionBy(*run).orderBy(*place)
     document = F.struct(*DOCUMENT_KEY)
-    streamed = slices.withColumns(
-        {
-            "first_in_slice": F.row_number().over(order) == 1,
-            "first_in_document": ~document.eqNullSafe(F.lag(document).over(order)),
-        }
-    ).withColumn("documents", F.count_if("first_in_document").over(whole))
-    counted = streamed.join(F.broadcast(_seams(slices)), list(_HASH), "left")
-    repeated = counted.where(F.coalesce("all_documents", "documents") >= min_documents)
-    first = F.col("first_in_slice") & (F.coalesce("first_slice", "slice") == F.col("slice"))
-    return repeated.where(~first) if keep_first else repeated
-
-
-def _seams(slices: DataFrame) -> DataFrame:
-    """Whole counts for the hashes that may span slices: only each slice's first and last."""
-    extremes = F.array(F.min(F.struct(*_HASH)), F.max(F.struct(*_HASH))).alias("ends")
-    ends = slices.groupBy("slice").agg(extremes).select(F.inline("ends"))
+    firsts = {
+        "is_first": F.row_number().over(order) == 1,
+        "opens_document": ~document.eqNullSafe(F.lag(document).over(order)),
+    }
     return (
-        slices.join(F.broadcast(ends), list(_HASH), "left_semi")
-        .groupBy(*_HASH)
-        .agg(
-            F.count_distinct(F.struct(*DOCUMENT_KEY)).alias("all_documents"),
-            F.min("slice").alias("first_slice"),
-        )
+        lines.repartitionByRange(*run)
+        .sortWithinPartitions(*run, *place)
+        .withColumns(firsts)
+        .withColumn("documents", F.count_if("opens_document").over(Window.partitionBy(*run)))
+        .drop("opens_document")
     )
 
 
+def _across_parts(runs: DataFrame, is_repeated: Column) -> DataFrame:
+    """Settle ``is_first`` and ``documents`` for the lines whose fate depends on other parts.
+
+    A part that is repeated by itself sends only its first line, so a common line is no hot key.
+    """
+    is_open = F.col("part").isNotNull() & (F.col("is_first") | ~is_repeated)
+    same_hash = Window.partitionBy(*_HASH)
+    overall = {
+        "is_first": F.row_number().over(same_hash.orderBy(*DOCUMENT_KEY, "position")) == 1,
+        "documents": F.sum(F.when(F.col("is_first"), F.col("documents"))).over(same_hash),
+    }
+    return runs.where(~is_open).union(runs.where(is_open).withColumns(overall))
+
+
 def _bitmaps(dropped: DataFrame) -> DataFrame:
     words = dropped.groupBy(*DOCUMENT_KEY, F.shiftright("position", 6).alias("place")).agg(
         F.expr("~bit_or(shiftleft(1L, position % 64))").alias("bits")
