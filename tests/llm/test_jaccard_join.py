@@ -131,7 +131,9 @@ def test_an_empty_table_has_no_groups(spark):
     assert groups.isEmpty()
 
 
-def test_the_screen_clears_unrelated_texts_despite_a_common_line(spark):
+@pytest.mark.parametrize("block_bytes", [shingles.TEXT_BYTES_PER_COLUMN_BLOCK, 250])
+def test_the_screen_clears_unrelated_texts_despite_a_common_line(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(shingles, "TEXT_BYTES_PER_COLUMN_BLOCK", block_bytes)
     rows = [(seed, f"{prose(0, 12)}\n{prose(seed, 200)}") for seed in range(1, 60)]
     screened = shingles.screen(documents(spark, [*rows, (99, rows[0][1])]), Similarity())
     assert sorted(row.doc_id for row in screened.collect() if not row.is_alone) == [1, 99]

@@ -1,6 +1,5 @@
 """Sets of word shingles, and a screen for the documents whose sets cannot resemble any other."""
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from wardway.llm import frames
 from wardway.llm.arrays import Ragged, RunningHash, differs_from_previous, mix, ranges
 from wardway.llm.texts import spaced_words, terminated, text_blocks
-from wardway.session import ship_with_tasks
+from wardway.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -87,14 +86,13 @@ def screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
     can only make a shingle look shared. Ids that are null or repeated are never called alone.
     """
     rows = docs.select(frames.document_id(), frames.whole_text().alias("text"))
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(
-        math.ceil(text_bytes / TEXT_BYTES_PER_COLUMN_BLOCK),
-        docs.sparkSession.sparkContext.defaultParallelism,
-    )
+    spark, text_bytes = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    blocks = task_count(spark, text_bytes, TEXT_BYTES_PER_COLUMN_BLOCK)
+    # A large corpus has far more blocks than a shuffle should have tasks, so each takes several.
+    tasks = min(blocks, task_count(spark, frames.shuffle_partitions(spark)))
 
     def by_block(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(blocks, F.col("block")).groupBy("block")
+        return parcels.repartitionById(tasks, F.col("block")).groupBy("block")
 
     def reply(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_unshared(parcels, blocks)
