@@ -127,12 +127,13 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
     return df.selectExpr(
         *[
-            f"CAST({_quoted(present[field.name.lower()])} AS {field.dataType.simpleString()})"
-            f" AS {_quoted(field.name)}"
+            f"CAST({quoted(present[field.name.lower()])} AS {field.dataType.simpleString()})"
+            f" AS {quoted(field.name)}"
             for field in schema
         ]
     )
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """Refer to a column whose name may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"

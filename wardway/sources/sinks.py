@@ -1,4 +1,4 @@
-"""Writing results: Parquet tables, small JSON documents and the dated CSV of estimates.
+"""Writing results: Parquet tables, small JSON documents and CSV files.
 
 Every writer takes the job's output folder and writes to a subfolder that it names itself, so a
 rerun replaces that result and leaves everything else in the folder alone.
@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 
 # How the flat file spells a missing and an infinite value.
 CSV_NULL, CSV_INFINITY = "NA", "Inf"
+# How an export spells a time.
+CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# About 160 MB of the event log.
+RECORDS_PER_CSV_FILE = 500_000
 
 _CSV_DIALECT = {
     "header": True,
@@ -99,6 +103,23 @@ def write_dated_csv(df: DataFrame, folder: str, prefix: str, run_date: date | No
     return path
 
 
+def write_csv_export(
+    df: DataFrame, folder: str, name: str, records_per_file: int = RECORDS_PER_CSV_FILE
+) -> str:
+    """Write a whole table as UTF-8 CSV parts with headers into ``folder/<name>.csv``.
+
+    All fields are quoted. Null is 'NA', times have six decimals and text is unchanged. A text may
+    hold line breaks, and a reader then cannot split its file, so each part has at most
+    ``records_per_file`` records.
+    """
+    path = folders.join(folder, f"{name}.csv")
+    formats = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), CSV_TIME)
+    writer = replacing(df).options(**_CSV_DIALECT, **formats, maxRecordsPerFile=records_per_file)
+    writer.csv(path, nullValue=CSV_NULL, quoteAll=True)
+    log.info("wrote %s", path)
+    return path
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back what ``write_dated_csv`` wrote, each field as the text it holds once unquoted."""
     schema = StructType([StructField(name, StringType()) for name in columns])
