@@ -1,4 +1,4 @@
-"""Every corpus job reports on each document of odd tables, and agrees with any SQL it has."""
+"""Every job on texts reports on each document of odd tables, and agrees with any SQL it has."""
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +14,7 @@ from wardway import cli, statements
 from wardway.llm import jobs
 from wardway.llm.corpus import TABLES
 
-JOBS = cli.jobs_in(jobs)
+JOBS = {name: job for name, job in cli.jobs_in(jobs).items() if job is not jobs.whitened_embeddings}
 # Names of the operators' results and working columns, and two that need quoting.
 CLASHES = (
     "band block count curve_index documents held_out ids keep_bitmap kept key lang_pred n_dropped"

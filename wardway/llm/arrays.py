@@ -130,6 +130,23 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mark the places below ``size`` that lie in any of some spans, whose ends are exclusive."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = merged(starts[order], ends[order])[1:]
+    edges = np.concatenate([[0], np.stack([starts, ends], axis=1).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite the overlapping ones of ascending spans: each union's first span, start and end."""
+    reach = np.maximum.accumulate(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] >= reach[:-1]
+    firsts = np.flatnonzero(opens)
+    return firsts, starts[firsts], reach[np.roll(firsts, -1) - 1]
+
+
 def differs_from_previous(values: np.ndarray) -> np.ndarray:
     """Mark the first value of every stretch of equal ones."""
     opens = np.ones(len(values), bool)

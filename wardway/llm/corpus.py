@@ -5,29 +5,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardway import folders
 from wardway.sources.tables import Inputs, locate
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
 
-# A single file between these sizes is worth many tasks, but may be one row group and so one task.
-_LONE_FILE_BYTES = range(4 << 20, 256 << 20)
-
 
 def read_corpus_table(spark: SparkSession, inputs: Inputs | str, table: str) -> DataFrame:
     """Read one of the ``TABLES`` with all the columns that its source has."""
     source = locate(inputs, table)
-    if not isinstance(source, str):
-        return source.load(spark, StructType.fromDDL(TABLES[table]))
-    rows = spark.read.parquet(source)
-    if folders.is_file(spark, source) and folders.size_in_bytes(spark, source) in _LONE_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    if isinstance(source, str):
+        return spark.read.parquet(source)
+    return source.load(spark, StructType.fromDDL(TABLES[table]))
 
 
 def tokenizer_file(name: str) -> str:

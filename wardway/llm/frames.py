@@ -68,23 +68,35 @@ def annotate(
 ) -> DataFrame:
     """Add the columns ``fields``, which ``kernel`` computes for one block of texts at a time.
 
-    Only the text, or the given ``source``, crosses over to Python. The kernel is broadcast with the
-    model that it holds, whose size the caller bounds.
+    Only the text crosses over to Python, or else ``source``: another text, or a struct that starts
+    with one. The kernel is broadcast with the model that it holds, whose size the caller bounds.
     """
-    _limit_batches(docs.sparkSession)
-    shipped = ship(docs.sparkSession, kernel)
+
+    def blocks(batch: pa.Array) -> Iterator[pa.Array]:
+        texts = batch.flatten()[0] if pa.types.is_struct(batch.type) else batch
+        return (batch[block] for block in text_blocks(texts, block_bytes))
+
+    source = whole_text() if source is None else source
+    return annotate_batches(docs, kernel, fields, source, blocks)
+
+
+def annotate_batches(
+    rows: DataFrame, kernel: Kernel, fields: str, source: Column, split: Callable | None = None
+) -> DataFrame:
+    """``annotate`` for a column of any type, a batch or each part that ``split`` gives at once."""
+    _limit_batches(rows.sparkSession)
+    shipped = ship(rows.sparkSession, kernel)
     result = StructType.fromDDL(fields)
     schema = to_arrow_schema(result)
 
     @F.arrow_udf(result)
     def annotate_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for block in text_blocks(batch, block_bytes):
-                yield pa.record_batch(shipped.value(batch[block]), schema).to_struct_array()
+            for block in split(batch) if split else [batch]:
+                yield pa.record_batch(shipped.value(block), schema).to_struct_array()
 
     # Spark would otherwise run the kernel a second time for a filter on its result.
-    once = annotate_blocks.asNondeterministic()
-    return with_fields(docs, once(whole_text() if source is None else source), result.names)
+    return with_fields(rows, annotate_blocks.asNondeterministic()(source), result.names)
 
 
 def map_batches(rows: DataFrame, function: Callable, fields: StructType | str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Each corpus operator as a job over the tables ``documents``, ``labels`` and ``benchmark``.
+"""Each corpus operator as a job over the tables that ``corpus.TABLES`` names.
 
-A job returns one row per document. Long outputs, such as texts and token ids, are reported by their
-digests, so that two runs can be compared without keeping both.
+A job on texts returns one row per document. Long outputs, such as texts and token ids, are reported
+by their digests, so that two runs can be compared without keeping both.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,17 @@ from wardway.llm import (
     language_id,
     line_dedup,
     quality,
+    reports,
     secret_scan,
+    substring_dedup,
     token_files,
     toxicity,
+    whitening,
 )
 from wardway.llm.corpus import BYTE_RANKS, WORD_TOKENIZER, read_corpus_table, tokenizer_file
+from wardway.llm.periodic_runs import RunLimits
 from wardway.llm.shingles import Similarity
+from wardway.llm.winnowing import Winnowing
 from wardway.sources.sinks import output_folder
 from wardway.sources.tables import Inputs
 
@@ -154,3 +159,28 @@ def toxicity_scores(
     chain = toxicity.fit_chain(toxicity.seeded_categories(sample, "toxic"), categories)
     scores = [f"{category}_score" for category in reversed(categories)]
     return toxicity.score_toxicity(docs, chain).select("doc_id", "toxic", *scores)
+
+
+def repeated_passages(
+    spark: SparkSession, inputs: Inputs | str, winnowing: Winnowing = Winnowing()
+) -> DataFrame:
+    """Remove the passages that an earlier document holds, and report what is left of each text."""
+    docs = read_corpus_table(spark, inputs, "documents")
+    cleaned = substring_dedup.remove_repeated_passages(docs, winnowing)
+    digest = reports.words_digest("text").alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def whitened_embeddings(
+    spark: SparkSession, inputs: Inputs | str, components: int = 32, scale: int = 64
+) -> DataFrame:
+    """Give each embedding's coordinates on the principal axes, scaled to unit variance."""
+    embeddings = read_corpus_table(spark, inputs, "embeddings")
+    return whitening.component_report(whitening.quantise(embeddings, scale), components)
+
+
+def looping_texts(
+    spark: SparkSession, inputs: Inputs | str, least: RunLimits = RunLimits()
+) -> DataFrame:
+    """Report the stretches in which each document repeats the same words over and over."""
+    return reports.run_report(read_corpus_table(spark, inputs, "documents"), least)

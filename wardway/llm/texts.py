@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardway.llm.arrays import Ragged, bounds_of, differs_from_previous, hash_spans, runs
+from wardway.llm.arrays import Ragged, bounds_of, covered, differs_from_previous, hash_spans, runs
 from wardway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,6 +87,18 @@ def folded_words(points: Ragged, folding: np.ndarray) -> Words:
     return _words(values, points.bounds, values != 0)
 
 
+def without_words(data: Ragged, words: Words, dropped: np.ndarray) -> pa.Array:
+    """Cut the ``dropped`` words, each with the white space after it, out of terminated texts."""
+    places = np.flatnonzero(dropped)
+    terminators = data.bounds[1:] - 1
+    following = np.append(words.starts, len(data.values))[places + 1]
+    ends = np.minimum(following, terminators[words.hashes.owners_at(places)])
+    gone = covered(len(data.values), words.starts[places], ends)
+    gone[terminators] = True
+    bounds = data.bounds - bounds_of(data.sums(gone))
+    return Ragged(data.values[~gone], bounds).to_binary().view(pa.string())
+
+
 def _words(values: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> Words:
     starts, ends = runs(in_word)
     hashes = Ragged(hash_spans(values, starts, ends), np.searchsorted(starts, bounds))
