@@ -11,6 +11,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from wardway import build_session, schemas, statements
@@ -48,6 +49,17 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def counting_reads(df: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, which add to ``counter`` every time they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
 def stopping_after(batch: int) -> AbstractContextManager:
     """Make a job fail right after it has written that batch to the first of its tables."""
     write = incremental._BatchFolders.write

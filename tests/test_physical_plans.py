@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, files, trip, workbook, write_tables
-from tests.support import MANY_SLICES, TABLE_NAMES, assert_matches_sql, configured, rows_of
+from tests.support import (
+    MANY_SLICES,
+    TABLE_NAMES,
+    assert_matches_sql,
+    configured,
+    counting_reads,
+    rows_of,
+)
 from wardway import BY_ID, Inputs, schemas, statements
 from wardway.cli import JOBS
 from wardway.operators import audits
@@ -70,22 +77,30 @@ def test_a_trip_store_is_passed_over_once_its_log_has_changed(spark, tmp_path, c
     assert "other settings or inputs" in caplog.text
 
 
-def test_validation_scans_the_log_once_and_spreads_a_much_copied_event(spark, tmp_path, plan_of):
+def test_validation_scans_whole_rows_once_and_spreads_a_much_copied_event(spark, tmp_path):
     folder = write_tables(tmp_path / "in", transport_events=[event(1, "Pending", "10:00")])
     one = read_table(spark, folder, "transport_events")
     copies = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("n")
     copies.write.parquet(f"{tmp_path}/log")
+    read = spark.sparkContext.accumulator(0)
+    log = counting_reads(spark.read.parquet(f"{tmp_path}/log"), read)
     with configured(spark, MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         locations = read_table(spark, folder, "location_depts")
-        rows = audits.classify_rows(spark.read.parquet(f"{tmp_path}/log"), locations)
+        rows = audits.classify_rows(log, locations)
+        for_histogram = read.value
         tasks = rows.groupBy(F.spark_partition_id(), *rows.columns).count()
         counts = [(row.outcome, row["count"]) for row in tasks.collect()]
-        final_plan = plan_of(tasks).split("== Initial Plan ==")[0]
-    assert final_plan.count(f"{tmp_path}/log") == 1
+    assert read.value - for_histogram == for_histogram == 200_000
     assert ("accepted", 1) in counts and sum(count for _, count in counts) == 200_000
     assert max(count for _, count in counts) <= 100_000
 
 
+def test_validation_shuffles_an_ordinary_log_once(spark, sample, plan_of):
+    log, locations = (read_table(spark, sample, t) for t in ("transport_events", "location_depts"))
+    plan = plan_of(audits.classify_rows(log, locations))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*event#", plan)) == 1
+
+
 def test_well_split_workbooks_are_parsed_where_they_are_scanned(spark, tmp_path, plan_of):
     books = files(**{f"book{number}": workbook({"A": [["dept"], [number]]}) for number in range(8)})
     lone = read_table(spark, write_tables(tmp_path, mapping_workbooks=books), "mapping_workbooks")

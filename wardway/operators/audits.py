@@ -23,16 +23,39 @@ from wardway.schemas import EVENT_COLUMNS
 from wardway.session import materialize
 from wardway.settings import Settings
 
+_BANDS_PER_TASK = 16
+
 
 def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
     """Every row of the log with its ``outcome``: 'accepted', or the first reason against it.
 
-    The log is scanned once, and the copies of an event are counted per load before the shuffle.
+    Whole rows are scanned once and shuffled once, in an aggregation that lists the loads of each
+    event. Only the events of crowded requests take a second shuffle, which spreads their copies.
     """
-    event = f"struct({', '.join(EVENT_COLUMNS)}) AS event"
-    loads = aggregate(log, [event, "loaded_at"], copies="count(*)")
+    crowded = _crowded_requests(log)
+    rows = log.selectExpr(
+        f"struct({', '.join(EVENT_COLUMNS)}) AS event",
+        "loaded_at",
+        f"{crowded or 'false'} AS is_crowded",
+    )
+    # The hash leads so that sorting seldom has to compare whole events.
+    events = aggregate(
+        rows,
+        ["xxhash64(event)", "event", "IF(is_crowded, loaded_at, NULL) AS loaded_at"],
+        copies="count(*)",
+        loads="collect_list(IF(is_crowded, NULL, struct(isnull(loaded_at) AS last, loaded_at)))",
+    )
     known = locations.selectExpr("location_id AS loc", "true AS known").dropna().distinct()
-    placed = join_both_ends(loads, known, f"event.{LOCATION_ID}", "loc")
+    placed = join_both_ends(events, known, f"event.{LOCATION_ID}", "loc")
+    carried = ["event", "from_known", "to_known"]
+    copies = (
+        placed.where("size(loads) = copies")
+        .selectExpr(*carried, "posexplode(sort_array(loads)) AS (copy, load)")
+        .selectExpr(*carried, "load.loaded_at", "copy > 0 AS is_repeat")
+    )
+    if crowded:
+        counted = placed.where("size(loads) < copies").select(*carried, "loaded_at", "copies")
+        copies = copies.unionByName(expand_copies(counted))
     outcome = f"""CASE
         WHEN is_repeat THEN 'repeat'
         WHEN ({has_status(*STAGES)}) IS NOT TRUE THEN 'bad_status'
@@ -41,8 +64,19 @@ def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
         WHEN from_known AND to_known THEN 'accepted'
         ELSE 'unknown_location'
     END"""
-    rows = expand_copies(placed).select("event.*", "*")
-    return rows.selectExpr(*log.columns, f"{outcome} AS outcome")
+    return copies.select("event.*", "*").selectExpr(*log.columns, f"{outcome} AS outcome")
+
+
+def _crowded_requests(log: DataFrame) -> str | None:
+    """SQL that holds for every request with a large share of a task's rows, if there is any.
+
+    It comes from a histogram of the request ids alone, whose size the session's partitions bound.
+    """
+    bands = _BANDS_PER_TASK * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    band = f"pmod(xxhash64({REQUEST}), {bands})"
+    numbers, sizes = (each.to_numpy() for each in aggregate(log, [band], n="count(*)").toArrow())
+    crowded = numbers[sizes > 2 * sizes.sum() / bands + COPIES_PER_CHUNK]
+    return f"{band} IN ({', '.join(map(str, crowded))})" if len(crowded) else None
 
 
 def expand_copies(loads: DataFrame) -> DataFrame:
@@ -53,7 +87,6 @@ def expand_copies(loads: DataFrame) -> DataFrame:
     billion times burdens no single task.
     """
     chunks = loads.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK})) AS first")
-    # The hash leads so that sorting seldom has to compare whole events.
     first_load = "min(loaded_at) OVER (PARTITION BY xxhash64(event), first, event)"
     copy = f"explode(sequence(first, least(first + {COPIES_PER_CHUNK}, copies) - 1))"
     return (
