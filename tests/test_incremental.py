@@ -159,6 +159,19 @@ def test_rows_that_join_a_finished_batch_are_merged_under_its_number(spark, tmp_
     ]
 
 
+def test_edits_in_place_reach_the_stored_table(spark, tmp_path):
+    before = {1: {"transport_mode": "Bed"}, 9000: {}, 19000: {"transport_mode": "Bed"}}
+    after = {
+        1: {"transport_mode": "Stretcher"},
+        9000: {"current_status": "Canceled"},
+        19000: {"request_source": "Bed"},
+    }
+    for log in (before, after):
+        events = [row for order, columns in log.items() for row in trip(order, **columns)]
+        changes = upsert(spark, tmp_path, events)
+    assert changes == [(1, 1, "insert", 10), (1, 19000, "insert", 10)]
+
+
 def test_a_resumed_upsert_matches_recomputing_after_every_batch(spark, rough, tmp_path):
     arrived = [f"loaded_at IS NULL OR loaded_at < '{day}'" for day in LOAD_CUTOFFS] + ["true"]
     wanted, old = [], {}

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from wardway import folders
 from wardway.operators import trips
-from wardway.operators.events import REQUEST, STAGES, STATUS, TIME, with_departments
+from wardway.operators.events import REQUEST, STAGES, with_departments
 from wardway.operators.relational import aggregate, narrow_to
 from wardway.plans.loading import STORED_TRIPS, TRIP_ORIGIN, Loader
+from wardway.schemas import EXTRACT_COLUMNS
 from wardway.session import materialize, tidy
 from wardway.settings import BY_ID, BY_NAME, Settings
 from wardway.sources import sinks
@@ -147,7 +148,7 @@ def trip_table_upsert(
     ids. A later run, also after a stop, merges just the ranges whose checksum is new or has
     changed, under the same batch number. So rows may arrive in any order and with any load time,
     and the result is always that of a single run over the whole log. The checksum notices every row
-    that is added or removed, and edits to a status, a time, a transporter or the lookups.
+    that is added or removed, and every edit to the lookups or to a column that trips depend on.
     """
     load = Loader(spark, inputs, settings)
     folder = folders.join(sinks.output_folder(spark, output_dir), "trips")
@@ -200,7 +201,9 @@ def _id_range(request: str) -> str:
 
 def _coverage(placed: DataFrame) -> DataFrame:
     """For each range of ids and each batch with rows in it, the count and checksum up to then."""
-    identity = f"xxhash64(load, {REQUEST}, {STATUS}, {TIME}, transporter_id, from_dept, to_dept)"
+    # A hash passes over nulls, and would miss a value that moves to the next column.
+    content = [f"{name}, isnull({name})" for name in (*EXTRACT_COLUMNS, "from_dept", "to_dept")]
+    identity = f"xxhash64(load, {', '.join(content)})"
     checksum = f"sum(CAST({identity} AS decimal(38, 0)))"
     own = aggregate(placed, _PART, events="count(*)", checksum=checksum)
     so_far = "OVER (PARTITION BY id_range ORDER BY load)"
