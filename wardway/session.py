@@ -24,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One job generates more classes than the default of 100, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch is held several times over, by the JVM and by each of its Python workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording a call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
