@@ -1,7 +1,13 @@
 """Language identification is accurate on held-out texts and rejects what it has not learned."""
 
+import math
+import random
+import tracemalloc
 import zlib
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import support
@@ -68,6 +74,75 @@ def test_without_training_rows_only_letterless_texts_are_rejected(spark):
     assert language_id.identify_languages(nothing, untrained).isEmpty()
 
 
+def feature_counts(text):
+    """The 16-bit hashes of each letter alone, with the next character and with both neighbours."""
+    folded, counts = [ord(each.lower()) * each.isalpha() for each in f" {text} "], Counter()
+    for before, letter, after in zip(folded, folded[1:], folded[2:]):
+        running = 0
+        for added in (letter, after, before) if letter else ():
+            running = ((running ^ running >> 15) + added) * 0x9E3779B1 % 2**32
+            counts[running >> 16] += 1
+    return counts
+
+
+def test_scores_and_rejections_match_dense_centroids_in_plain_python(spark):
+    rows = [(n, prose(n, 3 + 9 * n, parts), lang) for lang, parts in SYLLABLES for n in range(6)]
+    frequencies = Counter(feature for _, text, _ in rows for feature in feature_counts(text))
+
+    def vector(text):
+        weights = np.zeros(1 << 16)
+        for feature, count in feature_counts(text).items():
+            idf = 1 + math.log((1 + len(rows)) / (1 + frequencies[feature]))
+            weights[feature] = (1 + math.log(count)) * idf
+        return weights / np.linalg.norm(weights)
+
+    sums = {lang: sum(vector(row[1]) for row in rows if row[2] == lang) for lang, _ in SYLLABLES}
+
+    def nearest(text):
+        score, lang = max((vector(text) @ s / np.linalg.norm(s), lang) for lang, s in sums.items())
+        return lang, sum(map(str.isalpha, text)).bit_length(), score
+
+    trained = [found for _, text, lang in rows if (found := nearest(text))[0] == lang]
+    texts = [prose(77, n, parts) for _, parts in [*SYLLABLES, (None, "xy ba")] for n in (9, 70)]
+    model = language_id.fit_language_model(documents(spark, rows, ", lang string"), 1)
+    for text, row in zip(texts, verdicts(spark, model, texts)):
+        lang, length, score = nearest(text)
+        peers = max(each[:2] for each in trained if each[0] == lang and each[1] <= length)
+        usual = np.mean([each[2] for each in trained if each[:2] == peers])
+        assert (row.lang_pred, row.rejected) == (lang, score < usual / 2)
+        assert row.score == pytest.approx(score, abs=1e-5)
+
+
+def test_300_languages_are_learned_beside_much_repeated_and_mostly_null_ones(spark):
+    def text(language, seed):
+        letters = random.Random(language).sample(range(0x4E00, 0x5E00), 6)
+        return prose(seed, 30, " ".join(map(chr, letters)))
+
+    rows = [(n, text(language, n), f"l{language}") for language in range(300) for n in range(2)]
+    five = documents(spark, [(n, text(300, n), "l300") for n in range(5)], ", lang string")
+    repeated = five.selectExpr("explode(sequence(1L, 30000L))", "text", "lang")
+    unusable = spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, NULL, string(id))", "'l7'")
+    training = documents(spark, rows, ", lang string").union(repeated).union(unusable)
+    model = language_id.fit_language_model(training, sample_per_language=50)
+    found = verdicts(spark, model, [text(language, 9) for language in range(301)])
+    assert [row.lang_pred for row in found if not row.rejected] == [f"l{n}" for n in range(301)]
+    assert model.weights.values.nbytes < 1 << 20
+
+
+def test_a_long_text_is_counted_exactly_in_pieces_of_bounded_memory(model, monkeypatch):
+    texts = ["Ab, cd", prose(1, 60_000, "é日 ba, K"), "", "12 34" * 400]
+    monkeypatch.setattr(language_id, "PIECE_CHARACTERS", 999)
+    block = pa.array(texts)
+    tracemalloc.start()
+    features, counts, letters = model.vectorizer.counts(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = [pair for text in texts for pair in sorted(feature_counts(text).items())]
+    assert list(zip(features.values.tolist(), counts.tolist())) == expected
+    assert letters.tolist() == [sum(map(str.isalpha, text)) for text in texts]
+    assert peak < 6 * block.nbytes
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     folder = support.data_dir("sf0.1")
     truth = {row["doc_id"]: row["lang"] for row in corpora.table_rows(folder, "documents")}

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardway.llm.texts import BLOCK_BYTES, text_blocks
-from wardway.session import ship_with_tasks
+from wardway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -24,6 +24,10 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 # About 60 MB of rows that hold two ids and a flag.
 MOST_BROADCAST_ROWS = 1_000_000
 
+# A key with no more rows than this is not worth splitting.
+LEAST_PART_ROWS = 1000
+_PARTS_PER_TASK = 16
+
 # Frees the shuffle files of each step as soon as it has stored its result.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -123,22 +127,62 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_ROWS else keys
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table of fixed-width rows: broadcast if it has few, else by ``spread_join``."""
+    if lookup.count() <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return spread_join(rows, lookup, on, spread_by, how)
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A join that deals the rows of each hot key into parts, by the columns ``spread_by``.
+
+    A key is hot if it has more rows than a part, of which ``_PARTS_PER_TASK`` make a task's fair
+    share. So the hot keys, which are broadcast, are fewer than the parts. ``counts`` may give the
+    ``count`` of rows by key if that is known.
+    """
+    counts = materialize(rows.groupBy(*on).count()) if counts is None else counts
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    fair = (total or 0) // (_PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    part_rows = max(fair, LEAST_PART_ROWS)
+    if (most or 0) <= part_rows:
+        return rows.join(lookup, on, how)
+    parts, part = unused_name("parts"), unused_name("part")
+    hot = counts.select(*on, F.ceil(F.col("count") / part_rows).alias(parts))
+    hot, needed = F.broadcast(hot.where(F.col(parts) > 1)), F.coalesce(parts, F.lit(1))
+    dealt = rows.join(hot, on, "left").withColumn(part, F.pmod(F.xxhash64(*spread_by), needed))
+    every_part = F.explode(F.sequence(F.lit(0), needed - 1))
+    copied = lookup.join(hot, on, "left").withColumn(part, every_part)
+    return dealt.drop(parts).join(copied.drop(parts), [*on, part], how).drop(part)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_classes(rows: DataFrame, label: str, sizes: Mapping, most: int) -> DataFrame:
-    """Draw at most ``most`` distinct rows for each value of ``label``, the same in every run.
+def sample_classes(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """For each value of ``label``, the ``most`` distinct narrow rows with the smallest hashes.
 
-    ``sizes`` gives the number of rows by label. Each class is thinned out to about twice the bound
-    before the shuffle, so a large class costs no more than a small one.
+    A class with no more than that is drawn whole, however often its rows are repeated. A larger one
+    is thinned out to about twice the bound before its rows are ranked, so none burdens a task.
     """
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**53)) / 2**53
-    rates = [F.lit(part) for value, size in sizes.items() for part in (value, 2 * most / size)]
-    thinned = rows.where(draw < F.create_map(*rates)[F.col(label)] if sizes else F.lit(False))
+    distinct = materialize(rows.distinct())
+    sizes = materialize(distinct.groupBy(label).agg(F.count("*").alias("_size")))
+    draw = F.xxhash64(*rows.columns)
+    sized = look_up(distinct, sizes, [label], rows.columns)
+    thinned = sized.where((draw / 2.0**64 + 0.5) * F.col("_size") <= 2 * most + 100)
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
-    return thinned.distinct().withColumn("_place", place).where(f"_place <= {most}").drop("_place")
+    return thinned.withColumn("_place", place).where(f"_place <= {most}").select(rows.columns)
 
 
 def ship(spark: SparkSession, value: object) -> Broadcast:

@@ -23,8 +23,7 @@ def training_sample(
         .dropna()
         .withColumn("_positive", F.array_max(F.array(*columns)) > 0)
     )
-    sizes = dict(merged.groupBy("_positive").count().collect())
-    drawn = frames.sample_classes(merged, "_positive", sizes, sample_per_class).drop("_positive")
+    drawn = frames.sample_classes(merged, "_positive", sample_per_class).drop("_positive")
     # The ids are drawn first and are few by construction, so the corpus is not shuffled for them.
     rows = docs.select(frames.document_id(), "text").join(F.broadcast(drawn), "doc_id")
     return rows.groupBy("doc_id", *columns).agg(F.min("text").alias("text"))
