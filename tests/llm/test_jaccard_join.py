@@ -6,12 +6,13 @@ from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
-from wardway.llm import frames, jaccard_join, jobs, shingles
+from wardway.llm import frames, jaccard_join, jobs, set_sketches, shingles
 from wardway.llm.arrays import Ragged, bounds_of
 from wardway.llm.block_product import overlap_counts
 from wardway.llm.components import connected_components
@@ -71,6 +72,7 @@ def tricky():
 
 def test_groups_match_all_pairs_across_small_blocks(spark, tricky, monkeypatch):
     monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "LEAST_PART_ROWS", 1)
     docs = corpora.with_clashes(documents(spark, tricky), "size", "n_links", "node", "open_id")
     config = support.MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with support.configured(spark, config):
@@ -94,6 +96,46 @@ def test_groups_alone_take_far_fewer_tiles_than_a_crowd_has_pairs_of_blocks(spar
     assert len(tiles) == 2 and sum(tiles) < math.comb(len(crowd) // 8, 2) / 3
 
 
+def test_tables_of_digits_make_tiles_only_where_there_are_links(spark):
+    texts = [" ".join(random.Random(seed).choices("012345", k=200)) for seed in range(1500)]
+    texts += [f"{texts[seed][: 280 + 8 * seed]} {texts[-seed][: 2 * seed]}" for seed in range(15)]
+    rows, summaries, moved = list(enumerate(texts)), jaccard_join._summaries, []
+
+    def counting(tiles, similarity):
+        moved.append(tiles.where("`right` IS NOT NULL").count())
+        return summaries(tiles, similarity)
+
+    with mock.patch.object(jaccard_join, "_summaries", counting):
+        groups = jaccard_join.near_duplicate_groups(documents(spark, rows), block_rows=32)
+    incidence = np.zeros((len(rows), 6**5), np.float32)
+    for row, text in rows:
+        incidence[row, [int(each.replace(" ", ""), 6) for each in shingle_set(text)]] = 1
+    overlaps, sizes = incidence @ incidence.T, incidence.sum(axis=1).astype(int)
+    linked = 4 * overlaps >= 3 * (np.add.outer(sizes, sizes) - overlaps)
+    expected = [np.arange(len(rows)), sizes, linked.argmax(axis=1), linked.sum(axis=1) - 1]
+    support.assert_same_rows(support.rows_of(groups), np.transpose(expected).tolist())
+    assert 10 < expected[3].sum() < 30 and sum(moved) <= 15
+
+
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_sketches_of_any_widths_keep_every_link_and_few_other_pairs(percent):
+    sizes = [5, 6, 8, *range(20, 300, 9)]
+    texts = [edited(prose(size % 3, size), size, edits) for size in sizes for edits in (0, 0, 2)]
+    sets = shingles.shingle_sets(pa.array(texts), 5)
+    sketches = set_sketches.sketches_of(sets).to_binary().to_pylist()
+    pack = [
+        {"block": row, "size": [len(sets[row])], "sketch": [sketch]}
+        for row, sketch in enumerate(sketches)
+    ]
+    even, odd = pack[::2], pack[1::2]
+    tiles = pa.record_batch({"left": [even, odd, odd], "right": [None, None, even]})
+    found = set_sketches.close_blocks(Similarity(5, percent / 100), [tiles])
+    close = {tuple(sorted(pair.values())) for batch in found for pair in batch.to_pylist()}
+    plain = list(map(shingle_set, texts))
+    assert close >= {link[:2] for link in all_links(plain, percent)}
+    assert sum(not plain[one] & plain[other] for one, other in close) <= 0.05 * len(close)
+
+
 def test_the_job_matches_all_pairs_on_the_sample(spark, sample):
     expected = expected_groups(corpora.sample_texts(sample))
     assert any(links for *_, links in expected)

@@ -8,7 +8,10 @@ transpose. Bounds that follow from the sets' sizes leave only a small part of it
 3. Rows are put into blocks of bounded size, alike ones together. Two blocks make a tile only if
    their sizes are compatible and they meet in one of their rows' rarest columns, as similar rows
    must.
-4. Each tile accumulates its overlap counts and discards the pairs that fall short.
+4. Where even the rarest columns are common, as in tables of numbers, nearly all blocks would meet.
+   So blocks that meet many others are packed, the packs compare ``set_sketches`` of their rows, and
+   only blocks with a pair of rows that the sketches cannot rule out make a tile.
+5. Each tile accumulates its overlap counts and discards the pairs that fall short.
 
 A crowd of n near copies is cut into blocks like anything else, and its tiles are spread over tasks.
 To count or list its links takes a number of tiles that grows with n squared, as the links do. If
@@ -30,12 +33,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardway.llm import block_product, frames
+from wardway.llm import block_product, frames, set_sketches
 from wardway.llm.arrays import Ragged
 from wardway.llm.components import connected_components
 from wardway.llm.frames import DOCUMENT_KEY
 from wardway.llm.shingles import Similarity, screen, shingle_sets
 from wardway.llm.texts import text_blocks
+from wardway.operators.ordered import with_earlier
 from wardway.session import materialize, scratch_scope, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,6 +49,10 @@ BLOCK_ROWS = 512
 _ENTRIES_PER_ROW = 512
 # Alike rows that fill more blocks than this are a crowd, and worth connecting beforehand.
 _CROWD_BLOCKS = 8
+# The most blocks that are paired directly because they meet on one column.
+_QUIET_BLOCKS = 8
+# A sketch takes at most a sixteenth of its row's bytes, so a pack is no larger than a full block.
+_BLOCKS_PER_PACK = 16
 # A stored row can be a whole block of 2 MB, so the usual 4,096 rows at a time would be too many.
 _SETTINGS = frames.RELEASE_SHUFFLES | {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 
@@ -97,14 +105,8 @@ def drop_near_duplicates(
     A null id counts as the largest, and equal ids are decided by a hash of the text. Of rows that
     are equal in both, any one stays.
     """
-    stays, repeated = frames.unused_name("stays"), frames.unused_name("repeated")
-    with _incidence(docs, similarity, block_rows, every_link=False) as (matrix, keep):
-        linked = _grouped_members(matrix, similarity).where("n_links > 0")
-        is_leader = F.expr("any(leader.doc_id <=> doc_id AND leader.text_hash = text_hash)")
-        verdicts = linked.groupBy(*DOCUMENT_KEY).agg(
-            is_leader.alias(stays), (F.count("*") > 1).alias(repeated)
-        )
-        verdicts = keep(verdicts.where(f"{repeated} OR NOT {stays}").drop(repeated))
+    stays = frames.unused_name("stays")
+    verdicts = _verdicts(docs, similarity, block_rows).withColumnRenamed("stays", stays)
     marked = frames.attach(docs, frames.broadcast_if_few(verdicts))
     kept = marked.where(F.col(stays).isNull())
     if not verdicts.where(stays).isEmpty():
@@ -112,6 +114,24 @@ def drop_near_duplicates(
     return kept.drop(stays)
 
 
+def later_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each ``doc_id`` and ``text_hash`` of which ``drop_near_duplicates`` would keep no row."""
+    return _verdicts(docs, similarity, block_rows).where("NOT stays").drop("stays")
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """For each ``DOCUMENT_KEY`` that loses a row, whether one of its rows ``stays``."""
+    with _incidence(docs, similarity, block_rows, every_link=False) as (matrix, keep):
+        linked = _grouped_members(matrix, similarity).where("n_links > 0")
+        is_leader = F.expr("any(leader.doc_id <=> doc_id AND leader.text_hash = text_hash)")
+        verdicts = linked.groupBy(*DOCUMENT_KEY).agg(
+            is_leader.alias("stays"), F.count("*").alias("rows")
+        )
+        return keep(verdicts.where("rows > 1 OR NOT stays").drop("rows"))
+
+
 @dataclass(frozen=True)
 class _Matrix:
     """Every id, the documents that passed the screen, their distinct sets and the tiles to do.
@@ -145,7 +165,7 @@ def _incidence(
                 rows = materialize(_with_known_groups(rows, done, block_rows))
                 parts = materialize(_parts(rows, block_rows))
             blocks = keep_longer(_with_meeting_columns(_blocks(rows, parts, "left"), similarity))
-        tiles = _tiles(blocks, similarity, has_known_groups=done is not None)
+        tiles = _tiles(blocks, similarity, block_rows)
         yield _Matrix(screened, members, sets, tiles, done), keep
 
 
@@ -156,7 +176,8 @@ def _members(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> Da
     return frames.map_batches(
         rows.select(*frames.document_key(), frames.whole_text().alias("text")),
         partial(_with_sets, similarity.words),
-        "doc_id long, text_hash long, size long, digest binary, shingles array<long>",
+        "doc_id long, text_hash long, size long, digest binary, sketch binary,"
+        " shingles array<long>",
     )
 
 
@@ -167,8 +188,9 @@ def _with_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             digests = [hashlib.sha256(sets[row]).digest()[:16] for row in range(len(sets))]
             shingles = Ragged(sets.values.view(np.int64), sets.bounds).to_list()
             keys = {name: batch[name][block] for name in DOCUMENT_KEY}
-            described = {"size": sets.sizes, "digest": digests, "shingles": shingles}
-            yield pa.record_batch(keys | described)
+            sketches = set_sketches.sketches_of(sets).to_binary()
+            described = {"size": sets.sizes, "digest": digests, "sketch": sketches}
+            yield pa.record_batch(keys | described | {"shingles": shingles})
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
@@ -179,7 +201,7 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             F.min(first).alias("first"),
-            F.any_value("shingles").alias("shingles"),
+            *[F.any_value(name).alias(name) for name in ("sketch", "shingles")],
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -192,9 +214,10 @@ def _shared_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
     passes over both stray edits and boilerplate, so near copies mostly agree on it.
     """
     entries = sets.select("node", F.explode("shingles").alias("shingle"))
-    heights = entries.groupBy("shingle").agg(F.count("*").alias("height")).where("height > 1")
+    heights = materialize(entries.groupBy("shingle").count().where("count > 1"))
     ordered = (
-        entries.join(materialize(heights), "shingle")
+        frames.spread_join(entries, heights, ["shingle"], ["node"], counts=heights)
+        .withColumnRenamed("count", "height")
         # A node has no more entries than its text has words, so no group here is hot.
         .repartition("node")
         .groupBy("node")
@@ -205,7 +228,7 @@ def _shared_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
     anchor = f"array_min({typical}.shingle) AS anchor"
     return (
         ordered.selectExpr("node", "entries.shingle AS columns", anchor, "bigint(NULL) AS known")
-        .join(sets.select("node", "copies", "size"), "node")
+        .join(sets.select("node", "copies", "size", "sketch"), "node")
         .where(f"size(columns) >= {similarity.least_overlap('size')}")
     )
 
@@ -227,6 +250,7 @@ def _blocks(rows: DataFrame, parts: DataFrame, how: str) -> DataFrame:
         .groupBy("block")
         .agg(
             F.collect_list(F.struct("node", "copies", "size", "columns")).alias("rows"),
+            F.collect_list(F.struct("size", "sketch")).alias("outlines"),
             *[F.min(name).alias(name) for name in ("anchor", "part", "known")],
         )
     )
@@ -268,36 +292,102 @@ def _with_meeting_columns(blocks: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _tiles(blocks: DataFrame, similarity: Similarity, has_known_groups: bool) -> DataFrame:
+def _tiles(blocks: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """The ``left`` and ``right`` rows of every tile that may hold a link not yet implied."""
-    # Blocks need not meet others of their own party: their known group, or else just themselves.
-    parties = blocks.withColumn("party", F.expr("IF(known IS NULL, block, xxhash64(known))"))
-    offers = parties.selectExpr(
-        "explode(offered) shingle", "block one", "party own_party", "smallest", "largest"
+    posts, pack_rows = _posts(blocks), _BLOCKS_PER_PACK * block_rows
+    columns = posts.groupBy("shingle").agg(F.count("*").alias("count"), F.min("block").alias("hub"))
+    common = materialize(columns.where(F.col("count") > _QUIET_BLOCKS))
+    posts = frames.spread_join(posts, common, ["shingle"], ["block"], "left", counts=common)
+    pairs = _distinct_pairs(_meetings(posts.where("hub IS NULL"), similarity))
+
+    # Packing pays only if a block has more partners than there could be packs to meet.
+    most_partners = max(_QUIET_BLOCKS, blocks.count() // pack_rows)
+    ends = pairs.selectExpr("explode(array(one, other)) block", "least(one, other) hub", "1 weight")
+    ends = ends.union(posts.dropna(subset="hub").select("block", "hub", F.lit(most_partners + 1)))
+    by_block = ends.groupBy("block").agg(F.min("hub").alias("hub"), F.sum("weight").alias("weight"))
+    busy = materialize(by_block.where(F.col("weight") > most_partners).drop("weight"))
+    if not busy.isEmpty():
+        packs = materialize(_packs(blocks.join(busy, "block"), pack_rows))
+        one, other = (pairs.join(busy, F.expr(f"block = {end}"), "anti") for end in pairs.columns)
+        pairs = _distinct_pairs(one.union(other).union(_close_blocks(packs, similarity)))
+    return _with_diagonal(pairs, blocks)
+
+
+def _posts(blocks: DataFrame) -> DataFrame:
+    """A row for each column that a block seeks. Its ``party`` is its known group, or itself."""
+    party = "IF(known IS NULL, block, xxhash64('group', known)) AS party"
+    columns = "posexplode(array_union(offered, sought)) AS (place, shingle)"
+    posts = blocks.selectExpr("block", party, "smallest", "largest", "size(offered) few", columns)
+    return posts.withColumn("is_offered", F.expr("place < few")).drop("place", "few")
+
+
+def _meetings(posts: DataFrame, similarity: Similarity, by_party: bool = False) -> DataFrame:
+    """The blocks of different parties and compatible sizes of which one seeks the other's offer.
+
+    Meeting ``by_party`` first keeps the join from pairing all the blocks of a large party.
+    """
+    offers = posts.where("is_offered").selectExpr(
+        "shingle", "block AS one", "party AS own_party", "smallest AS least", "largest AS most"
     )
-    seeks = parties.selectExpr(
-        "explode(sought) shingle", "block other", "party", "smallest least", "largest most"
+    if by_party:
+        offers = offers.join(materialize(posts.select("shingle", "party").distinct()), "shingle")
+    meetings = offers.join(posts, ["shingle", "party"] if by_party else "shingle")
+    compatible = f"least <= largest AND most >= {similarity.least_overlap('smallest')}"
+    return meetings.where(f"own_party != party AND {compatible}").selectExpr("one", "block other")
+
+
+def _packs(blocks: DataFrame, pack_rows: int) -> DataFrame:
+    """Gather blocks of one known group into blocks of their sketches, by ``hub`` and then by size.
+
+    The hub is the least block that a block meets, so packs of unrelated blocks seldom have to meet.
+    """
+    weights = f"transform(outlines, o -> greatest(o.size, {_ENTRIES_PER_ROW}))"
+    weight = F.expr(f"aggregate({weights}, 0L, (total, each) -> total + each)")
+    order = ["known", "hub", "largest", "block"]
+    pack = f"xxhash64(coalesce(before, 0) div {pack_rows * _ENTRIES_PER_ROW}, known)"
+    return (
+        with_earlier(blocks.drop("rows"), [], order, F.sum, weight, "before")
+        .withColumn("pack", F.expr(pack))
+        .groupBy("pack", "known")
+        .agg(
+            F.collect_list(F.struct("block", "outlines.size", "outlines.sketch")).alias("rows"),
+            F.min("smallest").alias("smallest"),
+            F.max("largest").alias("largest"),
+            *[
+                F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+                for name in ("offered", "sought")
+            ],
+        )
+        .withColumnRenamed("pack", "block")
     )
-    if has_known_groups:
-        # Meeting party by party first keeps the join from pairing all blocks of a crowd.
-        strangers = offers.join(materialize(seeks.select("shingle", "party").distinct()), "shingle")
-        meetings = strangers.where("own_party != party").join(seeks, ["shingle", "party"])
-    else:
-        meetings = offers.join(seeks, "shingle").where("one != other")
-    compatible = f"smallest <= most AND largest >= {similarity.least_overlap('least')}"
-    pairs = meetings.where(compatible).selectExpr("least(one, other) a", "greatest(one, other) b")
+
+
+def _close_blocks(packs: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = _distinct_pairs(_meetings(_posts(packs), similarity, by_party=True))
+    tiles = _with_diagonal(pairs, packs)
+    compare = partial(set_sketches.close_blocks, similarity)
+    return frames.map_batches(tiles, compare, set_sketches.PAIR_FIELDS).where("one != other")
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
     # Either block may go on the right, so that the tiles of a crowd spread evenly over its blocks.
     turned = "pmod(xxhash64(a, b), 2) = 0"
-    sides = pairs.distinct().selectExpr(f"IF({turned}, a, b) AS a", f"IF({turned}, b, a) AS b")
+    return materialize(ordered.selectExpr(f"IF({turned}, a, b) one", f"IF({turned}, b, a) other"))
+
+
+def _with_diagonal(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A tile for each pair of blocks, and one for each block whose own rows may still be apart."""
     diagonal = blocks.where("size(rows) > 1 AND known IS NULL").selectExpr("rows AS `left`")
-    return _filled(materialize(sides), blocks).unionByName(diagonal, allowMissingColumns=True)
+    return _filled(pairs, blocks).unionByName(diagonal, allowMissingColumns=True)
 
 
 def _filled(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Replace pairs of block numbers by the ``left`` and ``right`` rows of those blocks."""
-    tiles = pairs.toDF("left_block", "right_block")
+    tiles = pairs = pairs.toDF("left_block", "right_block")
     for side in ("left", "right"):
         contents = blocks.selectExpr(f"block AS {side}_block", f"rows AS `{side}`")
+        contents = contents.join(pairs, f"{side}_block", "semi")
         # A shuffle is what spreads the tiles over tasks, however few the pairs are.
         tiles = tiles.join(contents.hint("merge"), f"{side}_block")
     return tiles.select("left", "right")
