@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents
-from wardway.llm import jobs, line_dedup
+from wardway.llm import frames, jobs, line_dedup
 from wardway.session import materialize
 
 
@@ -86,3 +86,13 @@ def test_the_job_matches_on_the_sample(spark, sample):
 def test_an_empty_table_stays_empty(spark):
     cleaned = line_dedup.remove_repeated_lines(documents(spark, []))
     assert cleaned.isEmpty() and {"n_lines", "n_dropped"} < set(cleaned.columns)
+
+
+def test_copies_do_not_count_but_lose_what_the_others_share(spark):
+    rows = [(n, f"own {n}\nfooter" + "\nin nine" * (n < 9)) for n in range(10)]
+    rows += [(doc_id, rows[0][1]) for doc_id in [None, *range(10, 40)]]
+    docs = documents(spark, rows)
+    copies = materialize(docs.where("(doc_id < 10) IS NOT TRUE").select(frames.document_key()))
+    cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, copies=copies))
+    expected = [(doc_id, text.replace("\nfooter", "")) for doc_id, text in rows]
+    support.assert_same_rows(support.rows_of(cleaned.select("doc_id", "text")), expected)

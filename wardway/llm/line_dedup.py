@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardway.llm import frames
 from wardway.llm.frames import DOCUMENT_KEY
+from wardway.operators.relational import lookup_join
 from wardway.session import materialize, scratch_scope
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -31,7 +32,11 @@ def remove_repeated_lines(
 
 
 def keep_bitmaps(
-    docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False
+    docs: DataFrame,
+    min_documents: int = 10,
+    min_length: int = 1,
+    keep_first: bool = False,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Decide which lines stay, and return a bitmap for each document that loses any.
 
@@ -40,6 +45,10 @@ def keep_bitmaps(
     documents loses all its lines. With ``keep_first``, its first line by id and position stays.
     Rows with equal id and equal text are one document, and null ids sort first.
 
+    ``copies`` is a stored table of the ``doc_id`` and ``text_hash`` of documents that do not count
+    and are never first, so that a much-copied text is not mistaken for boilerplate. They still lose
+    the lines that the others make repeated.
+
     Returns:
         ``doc_id``, ``text_hash``, ``n_dropped`` and ``keep_bitmap``. The bitmap has a 1 for each
         line that stays, in words of 64 bits. It lists only the words with a 0, each as ``bits``
@@ -47,11 +56,12 @@ def keep_bitmaps(
     """
     spark = docs.sparkSession
     with frames.configured(spark, frames.RELEASE_SHUFFLES), scratch_scope(spark) as keep:
-        # Stored first, or choosing the parts and ranges would split and hash all texts again.
-        lines = materialize(_hashed_lines(docs, min_length))
-        is_repeated = F.col("documents") >= min_documents
-        runs = _streamed(_with_parts(lines)).where(is_repeated | F.col("part").isNotNull())
-        repeated = _across_parts(materialize(runs), is_repeated).where(is_repeated)
+        lines = _hashed_lines(docs, min_length)
+        if copies is None:
+            # Stored first, or choosing the parts and ranges would split and hash all texts again.
+            repeated = _repeated(materialize(lines), min_documents)
+        else:
+            repeated = _repeated_beyond_copies(lines, min_documents, copies)
         return keep(_bitmaps(repeated.where("NOT is_first") if keep_first else repeated))
 
 
@@ -106,6 +116,24 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _repeated(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The stored lines whose key enough documents have. One line of each key ``is_first``."""
+    is_repeated = F.col("documents") >= min_documents
+    runs = _streamed(_with_parts(lines)).where(is_repeated | F.col("part").isNotNull())
+    return _across_parts(materialize(runs), is_repeated).where(is_repeated)
+
+
+def _repeated_beyond_copies(lines: DataFrame, min_documents: int, copies: DataFrame) -> DataFrame:
+    flags = frames.broadcast_if_few(copies.select(*DOCUMENT_KEY, F.lit(True).alias("is_copy")))
+    flagged = materialize(lookup_join(lines, flags, DOCUMENT_KEY))
+    repeated = _repeated(flagged.where("is_copy IS NULL").drop("is_copy"), min_documents)
+    keys = materialize(repeated.where("is_first").select(*_HASH))
+    in_copies = frames.look_up(flagged.where("is_copy"), keys, list(_HASH), DOCUMENT_KEY)
+    return repeated.select(*lines.columns, "is_first").union(
+        in_copies.select(*lines.columns, F.lit(False))
+    )
+
+
 def _with_parts(lines: DataFrame) -> DataFrame:
     """Give each line in a crowded band of hashes a ``part`` by its document, and the others null.
 
