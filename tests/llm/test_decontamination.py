@@ -1,6 +1,8 @@
 """Greedy string tiling marks what an exhaustive search marks, and catches reordered passages."""
 
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,8 +12,9 @@ from hypothesis import strategies as st
 from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
-from wardway.llm import decontamination, jobs
+from wardway.llm import decontamination, frames, jobs
 from wardway.llm.arrays import mix
+from wardway.llm.seed_join import candidate_pairs
 from wardway.operators.relational import small_table
 
 ITEM = [f"q{number}" for number in range(40)]
@@ -33,6 +36,21 @@ def exhaustive_tiles(item, text, min_match):
         item[one : one + size] = text[other : other + size] = [None] * size
 
 
+def expected_leaks(docs, benchmark, min_match=4, min_coverage=0.5):
+    """Tile every document with every item, all in scripts with spaces."""
+    for doc_id, text in set(docs):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        spelled = f" {' '.join(words)} "
+        for item_id, item_text in set(benchmark):
+            item = re.findall(r"[^\W_]+", (item_text or "").lower())
+            least = min(min_match, len(item))
+            seeds = (" ".join(item[at : at + least]) for at in range(len(item) - least + 1))
+            if item and any(f" {seed} " in spelled for seed in seeds):
+                coverage = sum(tile[2] for tile in exhaustive_tiles(item, words, least)) / len(item)
+                if coverage >= min_coverage:
+                    yield doc_id, item_id, coverage
+
+
 def passage(*bounds):
     return " between ".join(" ".join(ITEM[first:end]) for first, end in bounds)
 
@@ -49,8 +67,8 @@ def test_tiling_matches_an_exhaustive_search(item, text, min_match):
     assert tiles == exhaustive_tiles(item, text, min_match)
 
 
-@pytest.mark.parametrize("share_bytes", [1 << 20, 150])
-def test_coverage_of_planted_passages(spark, share_bytes):
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8])
+def test_coverage_of_planted_passages(spark, filter_bytes):
     cases = [
         (1, f"{prose(1, 50_000)} {passage((0, 40))}", 1.0),
         (2, passage((30, 40), (0, 12), (24, 30), (12, 24)), 1.0),
@@ -62,14 +80,21 @@ def test_coverage_of_planted_passages(spark, share_bytes):
         (6, passage(*[(at, at + 3) for at in range(0, 39, 3)]), 0.0),
         (7, "ho " * 4, 0.0),
         (8, "ho " * 30_000, 1.0),
-        (9, "too short", 0.0),
+        (9, "Not too short, this.", 1.0),
+        (10, "short too", 0.0),
+        (11, "前言：地球到月球的平均距离是多少公里？答案如下", 1.0),
+        (12, "平均距离是多少公里，从地球到月球的", 1.0),
+        (13, "地球和月球之间的距离", 0.0),
+        (14, "คำถามเมืองหลวงของประเทศไทยคืออะไรครับ", 1.0),
+        (15, "ประเทศลาว อะไร เมืองเก่า หลวงพ่อ", 0.0),
         (None, passage((5, 35)), 0.75),
         *[(20, text, 0.0) for text in corpora.ODD_TEXTS],
     ]
     docs = documents(spark, [case[:2] for case in cases])
     docs = corpora.with_clashes(docs, "coverage", "item_id", "key", "leaked")
     rows = [(1, passage((0, 40)))] * 2 + [(None, "ho " * 12), (3, None), (4, "too short")]
-    leaks = decontamination.find_leaks(docs, items(spark, rows), share_bytes=share_bytes)
+    rows += [(5, "地球到月球的平均距离是多少公里？"), (6, "เมืองหลวงของประเทศไทยคืออะไร"), (7, "?!")]
+    leaks = decontamination.find_leaks(docs, items(spark, rows), filter_bytes=filter_bytes)
     support.assert_same_rows(
         support.rows_of(decontamination.contamination_report(docs, leaks)),
         [(doc_id, share > 0, share, int(share > 0)) for doc_id, _, share in cases],
@@ -80,6 +105,36 @@ def test_coverage_of_planted_passages(spark, share_bytes):
     )
 
 
+def test_common_seeds_and_shuffled_joins_lose_no_leak(spark, monkeypatch):
+    draw = random.Random(0)
+    docs = [(n, " ".join(draw.choices("abcd", [6, 3, 1, 1], k=n % 40))) for n in range(240)]
+    rows = [(n, " ".join(draw.choices("abcd", [3, 2, 1, 1], k=2 + n))) for n in range(24)]
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "LEAST_PART_ROWS", 1)
+    leaks = decontamination.find_leaks(documents(spark, docs), items(spark, rows), min_coverage=0.7)
+    expected = list(expected_leaks(docs, rows, min_coverage=0.7))
+    assert len(expected) > 100
+    support.assert_same_rows(support.rows_of(leaks.drop("text_hash", "tiles")), expected)
+
+
+@pytest.mark.parametrize("size", [1, 40_000])
+def test_a_larger_benchmark_adds_no_scan_and_a_stock_phrase_no_pair(spark, monkeypatch, size):
+    stock, read, pairs = "which of the following is true", spark.sparkContext.accumulator(0), []
+
+    def recording(*arguments):
+        pairs.append((found := candidate_pairs(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(decontamination, "candidate_pairs", recording)
+    words = "array_join(transform(sequence(1, 24), n -> concat('w', id, 'x', n)), ' ')"
+    benchmark = spark.range(size).selectExpr("id AS item_id", f"'{stock} ' || {words} AS text")
+    rows = [(n, f"{stock} {prose(n, 30)}") for n in range(99)] + [(99, benchmark.first().text)]
+    docs = documents(spark, rows)
+    leaks = decontamination.find_leaks(support.counting_reads(docs, read), benchmark)
+    assert [(row.doc_id, row.item_id) for row in leaks.collect()] == [(99, 0)]
+    assert (read.value, pairs) == (2 * len(rows), [1])
+
+
 def test_tiles_point_into_the_text(spark):
     text = f"é🙂 {passage((25, 40), (0, 10))}!"
     docs = documents(spark, [(0, "before"), (1, text)]).coalesce(1)
@@ -102,5 +157,11 @@ def test_the_job_marks_the_sample_documents_that_quote_an_item(spark, sample):
     rows = corpora.table_rows(sample, "benchmark")
     quotes = set().union(*(runs_of_eight(row["text"]) for row in rows))
     quoting = {key for key, text in corpora.sample_texts(sample) if quotes & runs_of_eight(text)}
-    marked = {row.doc_id for row in jobs.contamination(spark, sample).collect() if row.contaminated}
-    assert quoting and marked == quoting
+    marked = [row for row in jobs.contamination(spark, sample).collect() if row.contaminated]
+    assert quoting and {row.doc_id for row in marked} == quoting
+
+    shares = defaultdict(list)
+    benchmark = [(row["item_id"], row["text"]) for row in rows]
+    for doc_id, _, coverage in expected_leaks(corpora.sample_texts(sample), benchmark):
+        shares[doc_id].append(coverage)
+    support.assert_same_rows(marked, [(key, True, max(s), len(s)) for key, s in shares.items()])

@@ -1,57 +1,38 @@
 """Find the documents that give away benchmark items, also with their passages reordered.
 
-Texts are compared as words, without case or punctuation. Seeds of a few words join documents to
-items. Where the shared seeds could cover enough of an item, greedy string tiling settles how much
-of it the document really holds: the longest common passage is marked on both sides, then the
-longest among the words still unmarked, and so on.
-
-The items' seeds are broadcast, so the corpus is never shuffled for the search. A benchmark too
-large for that is searched in shares of bounded size, with one pass over the corpus for each.
+Texts are compared as tokens: words without case or punctuation, or single letters in the scripts
+that are written without spaces. ``seed_join`` pairs documents with items by their shared seeds.
+Where those could cover enough of an item, greedy string tiling settles how much of it the document
+really holds: the longest common passage is marked on both sides, then the longest among the tokens
+still unmarked, and so on.
+
+The corpus is read twice, however large the benchmark is: for its seeds, and for the texts of the
+candidates. No item passes through the submitting process.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wardway.llm import frames
-from wardway.llm.arrays import (
-    HashLookup,
-    Ragged,
-    RunningHash,
-    bounds_of,
-    differs_from_previous,
-    find,
-    ranges,
-    window_starts,
-)
+from wardway.llm.arrays import RunningHash, bounds_of, find
 from wardway.llm.frames import DOCUMENT_KEY
-from wardway.llm.texts import (
-    Words,
-    code_points,
-    folded_words,
-    folding_table,
-    terminated,
-    text_blocks,
-)
-from wardway.operators.ordered import with_earlier
-from wardway.session import materialize, scratch_scope, ship_with_tasks
+from wardway.llm.seed_join import Tokenizer, candidate_pairs
+from wardway.session import materialize, scratch_scope, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 _LEAK_FIELDS = (
-    "doc_id long, text_hash long, item_id long, coverage double,"
-    " tiles array<struct<start:int, end:int, item_word:int, words:int>>"
+    "leaks array<struct<item_id:long, coverage:double,"
+    " tiles:array<struct<start:int, end:int, item_word:int, words:int>>>>"
 )
-# What an item costs in an index besides its text.
-_BYTES_PER_ITEM = 16
+# A document meets its candidate items in batches of this many.
+_ITEMS_PER_BATCH = 256
+_PAIRS_PER_TASK = 50_000
 
 
 def find_leaks(
@@ -59,33 +40,44 @@ def find_leaks(
     benchmark: DataFrame,
     min_match: int = 4,
     min_coverage: float = 0.5,
-    share_bytes: int = 16 << 20,
+    min_item_tokens: int = 1,
+    filter_bytes: int = 32 << 20,
 ) -> DataFrame:
     """List each pair of a document and a benchmark item (``item_id``, ``text``) that it gives away.
 
     That is so when common passages of at least ``min_match`` words, none overlapping another, cover
-    at least ``min_coverage`` of the item's words. A text of fewer words, or a null one, therefore
-    matches nothing. Of equally long passages, the first in the item and then in the document is
-    taken. Repeated rows on either side give one pair. ``share_bytes`` bounds the benchmark text
-    that is broadcast at once and has no effect on the result.
+    at least ``min_coverage`` of the item's tokens. A shorter item must be there whole. So an item
+    that a document quotes is always found, unless it is null or has no letter or digit. Of equally
+    long passages, the first in the item and then in the document is taken. Repeated rows on either
+    side give one pair.
+
+    Args:
+        min_item_tokens: Raise it to pass over items such as 'Yes', which many documents hold.
+        filter_bytes: Bounds the filter of seeds that is broadcast. It has no effect on the result.
 
     Returns:
         ``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and the ``tiles``, longest first. A
-        tile has its ``start`` and ``end`` in code points of the document, its first word in the
-        item and its number of words.
+        tile has its ``start`` and ``end`` in code points of the document, its first token in the
+        item and its number of tokens.
     """
-    spark = docs.sparkSession
-    rows = docs.select(*frames.document_key(), frames.whole_text().alias("text"))
-    fields, folding = StructType.fromDDL(_LEAK_FIELDS), folding_table()
-    with scratch_scope(spark) as keep:
-        leaks = None
-        for share in _shares(benchmark, share_bytes):
-            index = frames.ship(spark, SeedIndex(share, folding, min_match, min_coverage))
-            search = partial(_search, index, to_arrow_schema(fields))
-            found = materialize(frames.map_batches(rows, search, fields))
-            index.unpersist()
-            leaks = found if leaks is None else leaks.union(found)
-        return keep(leaks.distinct())
+    if min(min_match, min_item_tokens) < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("matches and items need a token, and the coverage must be in (0, 1]")
+    tokenizer = Tokenizer()
+    with scratch_scope(docs.sparkSession) as keep:
+        items = frames.annotate(
+            benchmark.select(F.col("item_id").cast("long"), "text").distinct(),
+            partial(tokenizer.describe_items, min_match),
+            "tokens binary, n_tokens int, width int, seeds array<long>",
+        ).where(F.col("n_tokens") >= min_item_tokens)
+        items = materialize(items.drop("text").withColumn("item", F.monotonically_increasing_id()))
+        pairs = candidate_pairs(docs, items, tokenizer, min_coverage, filter_bytes)
+        tiled = frames.annotate(
+            _with_texts(pairs, docs),
+            partial(_tile_block, tokenizer, min_coverage),
+            _LEAK_FIELDS,
+            source=F.struct(frames.whole_text().alias("text"), "items"),
+        )
+        return keep(tiled.select(*DOCUMENT_KEY, F.inline("leaks")).distinct())
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -140,57 +132,6 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tup
     return tiles
 
 
-class SeedIndex:
-    """The words of some benchmark items, and where each seed of ``min_match`` words occurs."""
-
-    def __init__(self, items: pa.Table, folding: np.ndarray, min_match: int, min_coverage: float):
-        self._folding, self._min_match, self._min_coverage = folding, min_match, min_coverage
-        self._item_ids = items["item_id"].to_pylist()
-        self._words = self._split(items["text"].combine_chunks())[1].hashes
-        starts, seeds = self._seeds_of(self._words)
-        order = np.argsort(seeds)
-        self._seeds, self._starts = HashLookup(seeds[order]), starts.values[order]
-
-    def leaks(self, block: pa.Array) -> Iterator[tuple[int, int, float, list]]:
-        """The row, item id, coverage and tiles of each leak in a block of texts."""
-        points, words = self._split(block)
-        starts, seeds = self._seeds_of(words.hashes)
-        places, slots = self._seeds.find(seeds)
-        shared = Ragged(slots, starts.at(places).bounds)
-        for row in np.flatnonzero(shared.sizes).tolist():
-            first_word, first_point = words.hashes.bounds[row], points.bounds[row]
-            for item in self._reachable_items(np.unique(shared[row])):
-                tiles = greedy_tiles(self._words[item], words.hashes[row], self._min_match)
-                coverage = sum(length for _, _, length in tiles) / len(self._words[item])
-                if coverage >= self._min_coverage:
-                    begins, ends = words.starts[first_word:], words.ends[first_word:]
-                    spans = [
-                        (begins[at] - first_point, ends[at + size - 1] - first_point, word, size)
-                        for word, at, size in tiles
-                    ]
-                    yield row, self._item_ids[item], coverage, spans
-
-    def _reachable_items(self, slots: np.ndarray) -> list[int]:
-        """The items of which enough words lie under these seeds. Tiles can cover no others."""
-        hashes = self._seeds.hashes
-        counts = np.searchsorted(hashes, hashes[slots], "right") - slots
-        starts = np.sort(self._starts[ranges(slots, counts).values])
-        reach = np.minimum(np.diff(starts, append=len(self._words.values)), self._min_match)
-        owners = self._words.owners_at(starts)
-        firsts = np.flatnonzero(differs_from_previous(owners))
-        items, bounds = owners[firsts], self._words.bounds
-        shares = np.add.reduceat(reach, firsts) / (bounds[items + 1] - bounds[items])
-        return items[shares >= self._min_coverage].tolist()
-
-    def _split(self, block: pa.Array) -> tuple[Ragged, Words]:
-        points = code_points(terminated(block))
-        return points, folded_words(points, self._folding)
-
-    def _seeds_of(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
-        starts = window_starts(words, self._min_match)
-        return starts, RunningHash(words.values).windows(self._min_match)[starts.values]
-
-
 class _Side:
     """One of the two sequences under tiling, with the words that tiles have marked."""
 
@@ -206,31 +147,36 @@ class _Side:
         return starts, self._hashes.windows(length)[starts]
 
 
-def _shares(benchmark: DataFrame, share_bytes: int) -> Iterator[pa.Table]:
-    """Fetch the items in shares that exceed ``share_bytes`` by less than one item."""
-    items = benchmark.select(F.col("item_id").cast("long"), frames.whole_text().alias("text"))
-    size = F.octet_length("text") + _BYTES_PER_ITEM
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= share_bytes:
-        yield items.toArrow()
-        return
-    placed = with_earlier(items.distinct(), [], items.columns, F.sum, size, "offset")
-    placed = materialize(placed.fillna({"offset": 0}))
-    for first, end in pairwise(range(0, total + share_bytes, share_bytes)):
-        share = placed.where(F.col("offset").between(first, end - 1)).toArrow()
-        if share.num_rows:
-            yield share
-
-
-def _search(
-    index: Broadcast, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch["text"]):
-            doc_ids, text_hashes, block_texts = batch[block].columns
-            leaks = [
-                (doc_ids[row].as_py(), text_hashes[row].as_py(), *leak)
-                for row, *leak in index.value.leaks(block_texts)
-            ]
-            if leaks:
-                yield pa.record_batch(list(map(list, zip(*leaks))), schema)
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of each candidate document with a batch of its candidate ``items``."""
+    tasks = task_count(docs.sparkSession, pairs.count(), _PAIRS_PER_TASK)
+    place = F.row_number().over(Window.partitionBy("key").orderBy("item"))
+    batches = (
+        pairs.withColumn("key", F.struct(*DOCUMENT_KEY))
+        .repartition(tasks, "key")
+        .withColumn("batch", F.ceil(place / _ITEMS_PER_BATCH))
+        .groupBy("key", "batch")
+        .agg(F.collect_list(F.struct("item_id", "tokens", "width")).alias("items"))
+    )
+    wanted = materialize(pairs.select(F.struct(*DOCUMENT_KEY).alias("key")).distinct())
+    texts = docs.select(F.struct(*frames.document_key()).alias("key"), "text")
+    texts = texts.join(frames.broadcast_if_few(wanted), "key", "semi").repartition(tasks, "key")
+    return texts.join(batches.hint("merge"), "key").select("key.*", "text", "items")
+
+
+def _tile_block(tokenizer: Tokenizer, min_coverage: float, block: pa.StructArray) -> dict:
+    texts, batches = block.flatten()
+    points, words = tokenizer.split(texts)
+
+    def leaks(row: int, items: list[dict]) -> Iterator[tuple]:
+        own = slice(*words.hashes.bounds[row : row + 2])
+        starts, ends = words.starts[own] - points.bounds[row], words.ends[own] - points.bounds[row]
+        for item in items:
+            tokens = np.frombuffer(item["tokens"], np.uint64)
+            tiles = greedy_tiles(tokens, words.hashes[row], item["width"])
+            coverage = sum(size for _, _, size in tiles) / len(tokens)
+            if coverage >= min_coverage:
+                spans = [(starts[at], ends[at + size - 1], word, size) for word, at, size in tiles]
+                yield item["item_id"], coverage, spans
+
+    return {"leaks": [list(leaks(*each)) for each in enumerate(batches.to_pylist())]}
