@@ -1,17 +1,22 @@
 """The chain is accurate on held-out documents, and its links learn from honest predictions.
 
 The abusive words in this file are made up for the tests or are mild on purpose. In the sample
-tables, some junk is labelled toxic although no abusive word is left in it. Recall is therefore
-measured on the documents that are not junk.
+tables, some junk is labelled toxic although no abusive word is left in it. Recall over all
+labelled documents is therefore lower than over those that are not junk.
 """
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
-from wardway.llm import jobs, labelled, toxicity
+from wardway.llm import jobs, labelled, linear_links, term_clusters, toxicity
 from wardway.llm.corpus import read_corpus_table
 
 CATEGORIES = ["slur", "threat", "toxic"]
@@ -40,23 +45,61 @@ def test_categories_are_told_apart_in_odd_rows(spark):
 
 def test_out_of_fold_predictions_cannot_recall_their_own_labels():
     rows = np.arange(90)
-    design = toxicity.Design(rows, rows, np.full(90, 3.0), (90, 90))
+    design = linear_links.Design(rows, rows, np.full(90, 3.0), (90, 90))
     target = rows % 2
-    recalled = toxicity.fit_link(design, target, np.ones(90), 0.01).probabilities(design)
+    recalled = linear_links.fit_link(design, target, np.ones(90), 0.01).probabilities(design)
     assert np.array_equal(recalled > 0.5, target)
-    assert np.allclose(toxicity.out_of_fold(design, target, rows % 3, 0.01).std(), 0, atol=1e-6)
-
-
-def test_seeds_name_the_category_of_toxic_rows_only(spark):
-    rows = [(1, "A Fool.", 1), (2, "a fool", 0), (3, "foolproof trash", 1), (4, None, 1)]
-    seeded = toxicity.seeded_categories(documents(spark, rows, ", toxic int"), "toxic")
-    found = [(row.insult, row.contempt) for row in sorted(seeded.collect())]
-    assert found == [(1, 0), (0, 0), (0, 1), (0, 0)]
+    unseen = linear_links.out_of_fold(design, target, np.ones(90), rows % 3, 0.01)
+    assert np.allclose(unseen.std(), 0, atol=1e-6)
+
+
+def test_a_link_reaches_the_optimum_of_plain_projected_descent():
+    draw = np.random.default_rng(0)
+    matrix, used = draw.random((80, 5)) * (draw.random((80, 5)) < 0.5), draw.random(80)
+    target = draw.random(80) < 0.3 + matrix @ [0.6, 0.4, -0.4, 0, 0.2]
+    weights, intercept = np.zeros(5), 0.0
+    for _ in range(5000):
+        errors = used * (1 / (1 + np.exp(-matrix @ weights - intercept)) - target)
+        weights = np.maximum(weights - 0.05 * (errors @ matrix + 0.5 * weights), 0)
+        intercept -= 0.05 * errors.sum()
+    design = linear_links.Design(*np.nonzero(matrix), matrix[matrix > 0], matrix.shape)
+    link = linear_links.fit_link(design, target, used, 0.5)
+    np.testing.assert_allclose([*link.weights, link.intercept], [*weights, intercept], atol=1e-5)
+
+
+def test_terms_that_go_together_form_a_group_and_a_text_may_be_in_two():
+    matrix = np.array([[2, 1, 0, 0, 0]] * 9 + [[0, 0, 1, 3, 0]] * 4 + [[1, 0, 0, 1, 0], [0] * 5])
+    evidence = linear_links.Design(*np.nonzero(matrix), matrix[matrix > 0], matrix.shape)
+    groups = term_clusters.cluster_terms(evidence, np.ones(15), 2)
+    assert [terms.tolist() for terms in groups] == [[0, 1], [3, 2]]
+    members = term_clusters.memberships(evidence, groups).T.tolist()
+    assert members == [[True, False]] * 9 + [[False, True]] * 4 + [[True] * 2, [False] * 2]
+
+
+def test_copies_share_a_weight_and_scores_match_a_chain_in_plain_python(spark):
+    footer, endings = prose(0, 12), ["", "grubnik grubniks", "smashify"]
+    texts = [f"{prose(n + 1, 20)} {endings[n % 3]}\n{footer}" for n in range(90)]
+    rows = [(n, text, n % 3 % 2, n % 3 // 2) for n, text in enumerate(texts)]
+    copies = [(100 + n, f"{prose(99, 80)} grubnik {n // 2}", 1, 0) for n in range(8)]
+    sample = documents(spark, [(*row, max(row[2:])) for row in rows + copies], COLUMNS)
+    training = toxicity.TrainingSet.of(sample, CATEGORIES, toxicity.Training())
+    assert Counter(training.weights.tolist()) == {1: 90, 1 / 8: 8}
+    assert len(set(training.fold[training.weights < 1])) == 1
+
+    chain = training.chain(dict(zip(CATEGORIES, training.labels)), 0.05)
+    for row in toxicity.score_toxicity(sample, chain).collect():
+        words = re.findall(r"[^\W_]+", row.text.lower())
+        counts = Counter(words + [word[:6] for word in words if len(word) > 6])
+        uses = [counts[training.spellings[term]] for term in range(len(training.spellings))]
+        inputs = [1 + math.log(count) if count else 0 for count in uses]
+        for category, link in chain.links.items():
+            inputs.append(1 / (1 + math.exp(-link.intercept - np.dot(inputs, link.weights))))
+            assert row[f"{category}_score"] == pytest.approx(inputs[-1])
 
 
 def test_without_training_rows_nothing_is_toxic(spark):
     nothing = documents(spark, [], COLUMNS)
-    chain = toxicity.fit_chain(nothing, CATEGORIES)
+    chain = toxicity.discover_chain(nothing, "toxic")
     assert not toxicity.score_toxicity(documents(spark, [(1, "grubnik")]), chain).first().toxic
     assert toxicity.score_toxicity(nothing, chain).isEmpty()
 
@@ -65,16 +108,25 @@ def test_held_out_accuracy_on_the_sample(spark):
     folder, held_out = support.data_dir("sf0.1"), F.col("doc_id") % 3 == 0
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     sample = labelled.training_sample(docs, labels.where(~held_out), ["toxic"], 10_000)
-    categories = [*toxicity.CATEGORY_SEEDS, "toxic"]
-    chain = toxicity.fit_chain(toxicity.seeded_categories(sample, "toxic"), categories)
-    # The seeds are English, but ordinary English words must not become features for that.
+    chain = toxicity.discover_chain(sample, "toxic")
+    # A category may be one language's abuse, but that language's ordinary words are no features.
     assert len(chain.vocabulary.terms.hashes) < 500
     tested = docs.join(labels.where(held_out).withColumnRenamed("toxic", "truth"), "doc_id")
     scored = toxicity.score_toxicity(tested, chain)
-    rows = scored.select("truth", "quality", "toxic").collect()
+    rows = scored.drop("text").collect()
     assert np.mean([row.toxic for row in rows if not row.truth]) < 0.01
     assert np.mean([row.toxic for row in rows if row.truth and row.quality]) > 0.95
 
+    recall, main_categories = {}, set()
+    for language in ("de", "en", "es", "fr"):
+        toxic = [row for row in rows if row.truth and row.lang == language]
+        caught = [row for row in toxic if row.toxic]
+        recall[language] = len(caught) / len(toxic)
+        assert np.mean([max(row[f"{k}_score"] for k in chain.names) > 0.5 for row in caught]) > 0.9
+        main_categories.add(Counter(row.category for row in caught).most_common(1)[0][0])
+    print("held-out recall:", recall, "categories:", chain.names)
+    assert min(recall.values()) >= 0.7 and main_categories == set(chain.names.values()), recall
+
 
 def test_the_job_scores_every_sample_document(spark, sample):
     labels = corpora.table_rows(sample, "labels")

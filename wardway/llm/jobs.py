@@ -149,16 +149,16 @@ def byte_tokens(spark: SparkSession, inputs: Inputs | str, ranks: str | None = N
 
 
 def toxicity_scores(
-    spark: SparkSession, inputs: Inputs | str, sample_per_class: int = 10_000
+    spark: SparkSession, inputs: Inputs | str, sample_per_class: int = 10_000, categories: int = 4
 ) -> DataFrame:
-    """Score every document for insult, then contempt, then toxicity of any kind."""
+    """Find the categories of the toxic examples, and score every document for each and for all."""
     docs = read_corpus_table(spark, inputs, "documents")
     labels = read_corpus_table(spark, inputs, "labels")
     sample = labelled.training_sample(docs, labels, ["toxic"], sample_per_class)
-    categories = [*toxicity.CATEGORY_SEEDS, "toxic"]
-    chain = toxicity.fit_chain(toxicity.seeded_categories(sample, "toxic"), categories)
-    scores = [f"{category}_score" for category in reversed(categories)]
-    return toxicity.score_toxicity(docs, chain).select("doc_id", "toxic", *scores)
+    chain = toxicity.discover_chain(sample, "toxic", categories)
+    *scores, overall = (f"{link}_score" for link in chain.links)
+    scored = toxicity.score_toxicity(docs, chain)
+    return scored.select("doc_id", "toxic", overall, "category", *scores)
 
 
 def repeated_passages(

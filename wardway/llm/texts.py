@@ -78,13 +78,9 @@ def spaced_words(data: Ragged, lower_ascii: bool = False) -> Words:
     values = data.values
     if lower_ascii:
         values = values | (in_range(values, "A", "Z").view(np.uint8) * np.uint8(0x20))
-    return _words(values, data.bounds, (values != ord(" ")) & ~in_range(values, "\t", "\r"))
-
-
-def folded_words(points: Ragged, folding: np.ndarray) -> Words:
-    """The words in the code points of terminated texts, without case or punctuation."""
-    values = folding.take(points.values)
-    return _words(values, points.bounds, values != 0)
+    starts, ends = runs((values != ord(" ")) & ~in_range(values, "\t", "\r"))
+    hashes = Ragged(hash_spans(values, starts, ends), np.searchsorted(starts, data.bounds))
+    return Words(hashes, starts, ends)
 
 
 def without_words(data: Ragged, words: Words, dropped: np.ndarray) -> pa.Array:
@@ -97,9 +93,3 @@ def without_words(data: Ragged, words: Words, dropped: np.ndarray) -> pa.Array:
     gone[terminators] = True
     bounds = data.bounds - bounds_of(data.sums(gone))
     return Ragged(data.values[~gone], bounds).to_binary().view(pa.string())
-
-
-def _words(values: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> Words:
-    starts, ends = runs(in_word)
-    hashes = Ragged(hash_spans(values, starts, ends), np.searchsorted(starts, bounds))
-    return Words(hashes, starts, ends)

@@ -5,13 +5,13 @@ earlier links. In training, those probabilities are out-of-fold predictions, so
 how far to trust the earlier ones on documents that they have not seen. The terms of a text are its
 words and their stems, which carry what was learned over to other forms of a word.
 
+The categories are label columns, or else are found by clustering the terms of the toxic texts.
 Spark picks the vocabulary and counts its terms in a bounded sample. Scoring is one pass without a
 shuffle.
 """
 
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -20,70 +20,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardway.llm import frames
-from wardway.llm.arrays import HashLookup, Ragged, hash_spans
-from wardway.llm.boosted_trees import logistic
-from wardway.llm.shingles import shingle_sets
-from wardway.llm.texts import code_points, folded_words, folding_table, terminated
+from wardway.llm.arrays import HashLookup, Ragged, hash_spans, runs
+from wardway.llm.jaccard_join import near_duplicate_groups
+from wardway.llm.linear_links import Design, Link, fit_link, out_of_fold
+from wardway.llm.term_clusters import cluster_terms, memberships
+from wardway.llm.texts import Words, code_points, folding_table, terminated
 from wardway.session import materialize, scratch_scope, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# English words that tell which kind of abuse a text that is known to be toxic holds.
-CATEGORY_SEEDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
-
 STEM_LETTERS = 6
+# A category that was found by clustering is named after this many of its terms.
+TERMS_PER_NAME = 3
 
-_FITTING_STEPS = 300
 # The G statistic from which a term is typical of toxic texts; chance reaches it once in 2,000.
 _LEAST_ASSOCIATION = 12.0
 
 
 @dataclass(frozen=True)
-class Design:
-    """A sparse matrix of ``shape``, as the row, the column and the value of each entry."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
-
-    @staticmethod
-    def of_terms(terms: Ragged, counts: np.ndarray, width: int) -> "Design":
-        """Dampened term counts, so that a term's first use weighs most."""
-        return Design(terms.owners(), terms.values, 1 + np.log(counts), (len(terms), width))
-
-    def with_column(self, values: np.ndarray) -> "Design":
-        """Append one full column."""
-        height, width = self.shape
-        return Design(
-            np.append(self.rows, np.arange(height)),
-            np.append(self.columns, np.full(height, width)),
-            np.append(self.values, values),
-            (height, width + 1),
-        )
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a vector of one weight per column."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
-
-    def transposed_times(self, weights: np.ndarray) -> np.ndarray:
-        """The product of the transpose with a vector of one weight per row."""
-        return np.bincount(self.columns, self.values * weights[self.rows], self.shape[1])
-
-
-@dataclass(frozen=True)
-class Link:
-    """A logistic regression."""
+class Training:
+    """How a chain is fitted.
 
-    weights: np.ndarray
-    intercept: float
+    Attributes:
+        folds: The parts into which the sample is cut for the out-of-fold predictions.
+        vocabulary_size: The most terms to use. Those most typical of toxic texts are chosen.
+        penalty: The L2 penalty on the weights.
+    """
 
-    def probabilities(self, design: Design) -> np.ndarray:
-        """The probability of the link's category for each row."""
-        return logistic(design.times(self.weights) + self.intercept)
+    folds: int = 3
+    vocabulary_size: int = 4096
+    penalty: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -95,17 +61,18 @@ class Vocabulary:
 
     def count(self, block: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The numbers of the known terms in each text, and how often each occurs there."""
-        hashes = _term_hashes(self.folding, block)
+        hashes = _terms(self.folding, block)[1].hashes
         places, numbers = self.terms.find(hashes.values)
         return Ragged(numbers, hashes.at(places).bounds).tally()
 
 
 @dataclass(frozen=True)
 class Chain:
-    """One link per category, in the order in which they are applied."""
+    """One link per category, in the order in which they are applied, and any readable names."""
 
     vocabulary: Vocabulary
     links: dict[str, Link]
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def __call__(self, block: pa.Array) -> dict:
         design = Design.of_terms(*self.vocabulary.count(block), len(self.vocabulary.terms.hashes))
@@ -116,111 +83,111 @@ class Chain:
         return scores
 
 
-def seeded_categories(
-    sample: DataFrame, label: str, seeds: Mapping[str, Sequence[str]] = CATEGORY_SEEDS
-) -> DataFrame:
-    """Add a 0-or-1 column per category, for data that was labelled only as toxic or not.
+@dataclass(frozen=True)
+class TrainingSet:
+    """The term counts of every row of a sample, with its labels, its weight and its fold.
 
-    A document is in a category if its ``label`` is 1 and it holds one of the category's words.
+    Equally labelled exact and near copies share a weight of 1, or every word of a much-copied toxic
+    text would look toxic. Copies also share a fold, so that none is predicted from another.
     """
 
-    def holds(words: Sequence[str]) -> Column:
-        found = frames.whole_text().rlike(rf"(?iU)\b({'|'.join(map(re.escape, words))})\b")
-        return ((F.col(label) == 1) & found).cast("int")
+    vocabulary: Vocabulary
+    spellings: dict[int, str]
+    design: Design
+    labels: np.ndarray
+    weights: np.ndarray
+    fold: np.ndarray
+
+    @staticmethod
+    def of(sample: DataFrame, columns: Sequence[str], training: Training) -> "TrainingSet":
+        """Count the bounded rows that ``labelled.training_sample`` draws."""
+        folding = folding_table()
+        with scratch_scope(sample.sparkSession):
+            rows = _with_weights(sample, columns)
+            known = _typical_terms(rows, folding, training.vocabulary_size)
+            vocabulary = Vocabulary(folding, HashLookup(known))
+            fields = "terms binary, counts binary, spellings array<struct<term:int, text:string>>"
+            counted = frames.annotate(rows, partial(_packed_counts, vocabulary), fields)
+            table = counted.withColumn("key", F.xxhash64("text", "labels")).drop("text").toArrow()
+        table = table.sort_by("key")
+        found = {name: table[name].combine_chunks() for name in table.column_names}
+        terms, counts = (Ragged.from_binary(found[name], np.int32) for name in ("terms", "counts"))
+        return TrainingSet(
+            vocabulary,
+            {each["term"]: each["text"] for each in found["spellings"].flatten().to_pylist()},
+            Design.of_terms(terms, counts.values, len(known)),
+            found["labels"].flatten().to_numpy().reshape(-1, len(columns)).T,
+            found["weight"].to_numpy(),
+            found["family"].to_numpy() % training.folds,
+        )
 
-    return sample.withColumns({category: holds(words) for category, words in seeds.items()})
+    def chain(self, targets: Mapping[str, np.ndarray], penalty: float) -> Chain:
+        """Fit a link for each target, on the terms and on the predictions of the earlier links."""
+        design, links = self.design, {}
+        for category, target in targets.items():
+            links[category] = fit_link(design, target, self.weights, penalty)
+            if len(links) < len(targets):
+                unseen = out_of_fold(design, target, self.weights, self.fold, penalty)
+                design = design.with_column(unseen)
+        return Chain(self.vocabulary, links)
 
 
 def fit_chain(
-    sample: DataFrame,
-    categories: Sequence[str],
-    folds: int = 3,
-    vocabulary_size: int = 4096,
-    penalty: float = 0.05,
+    sample: DataFrame, categories: Sequence[str], training: Training = Training()
 ) -> Chain:
-    """Fit one link for each of the 0-or-1 columns ``categories``, in that order.
-
-    Args:
-        sample: Bounded training rows, as ``labelled.training_sample`` draws them. Equally labelled
-            texts with the same least shingle hash, as most near copies have, count once. Otherwise
-            every word of a much-copied toxic text would look toxic.
-        folds: The parts into which the sample is cut for the out-of-fold predictions.
-        vocabulary_size: The most terms to use. Those most typical of toxic texts are chosen.
-        penalty: The L2 penalty on the weights.
-    """
-    folding = folding_table()
-    with scratch_scope(sample.sparkSession):
-        rows = materialize(_without_copies(sample, categories))
-        known = _typical_terms(rows, folding, vocabulary_size)
-        vocabulary = Vocabulary(folding, HashLookup(known))
-        counted = frames.annotate(
-            rows, partial(_packed_counts, vocabulary), "terms binary, counts binary"
-        )
-        table = counted.selectExpr(
-            "xxhash64(family, labels) AS key", "labels", "terms", "counts", f"pmod(family, {folds})"
-        ).toArrow()
-    _, labels, terms, counts, fold = (c.combine_chunks() for c in table.sort_by("key").columns)
-    terms, counts = Ragged.from_binary(terms, np.int32), Ragged.from_binary(counts, np.int32)
-    design = Design.of_terms(terms, counts.values, len(known))
-    targets = labels.flatten().to_numpy().reshape(-1, len(categories)).T
-
-    links = {}
-    for category, target in zip(categories, targets):
-        links[category] = fit_link(design, target, np.ones(len(target)), penalty)
-        if len(links) < len(categories):
-            design = design.with_column(out_of_fold(design, target, fold.to_numpy(), penalty))
-    return Chain(vocabulary, links)
+    """Fit one link for each of the 0-or-1 columns ``categories``, in that order."""
+    rows = TrainingSet.of(sample, categories, training)
+    return rows.chain(dict(zip(categories, rows.labels)), training.penalty)
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
-    """Add each category's probability as ``<category>_score``, and the verdict ``toxic``.
+def discover_chain(
+    sample: DataFrame, label: str, categories: int = 4, training: Training = Training()
+) -> Chain:
+    """Fit the links ``category_1`` and so on, and last ``label``, from that one 0-or-1 column.
 
-    A document is toxic if the chain's last probability is above ``threshold``. A null or empty text
-    scores like one without a known word. A chain fitted on no rows finds nothing toxic.
+    A first regression shows which terms count against a text. Those that the same toxic texts use
+    form a category, which is named after its commonest terms. If there are fewer such groups than
+    ``categories``, the remaining links learn that no text is in them.
     """
-    names = [f"{category}_score" for category in chain.links]
-    scored = frames.annotate(docs, chain, ", ".join(f"`{name}` double" for name in names))
-    return scored.withColumn("toxic", F.col(names[-1]) > threshold)
-
+    rows = TrainingSet.of(sample, [label], training)
+    design, (is_toxic,) = rows.design, rows.labels
+    first = fit_link(design, is_toxic, rows.weights, training.penalty)
+    evidence = design.scaled(first.weights[design.columns] * is_toxic[design.rows])
+    groups = cluster_terms(evidence, rows.weights, categories)
+    keys = [f"category_{number + 1}" for number in range(categories)]
+    targets = dict.fromkeys(keys, 0 * is_toxic) | dict(zip(keys, memberships(evidence, groups)))
+    names = [", ".join(rows.spellings[term] for term in terms[:TERMS_PER_NAME]) for terms in groups]
+    chain = rows.chain(targets | {label: is_toxic}, training.penalty)
+    return replace(chain, names=dict(zip(keys, names)))
 
-def out_of_fold(design: Design, target: np.ndarray, fold: np.ndarray, penalty: float) -> np.ndarray:
-    """Predict each row by a link that was fitted on the other folds only."""
-    predictions = np.zeros(len(target))
-    for number in np.unique(fold):
-        link = fit_link(design, target, (fold != number).astype(float), penalty)
-        predictions[fold == number] = link.probabilities(design)[fold == number]
-    return predictions
 
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+    """Add each link's probability as ``<link>_score``, the verdict ``toxic`` and its ``category``.
 
-def fit_link(design: Design, target: np.ndarray, used: np.ndarray, penalty: float) -> Link:
-    """Fit a link on the rows where ``used`` is 1, by accelerated proximal gradient steps.
-
-    Weights cannot be negative, so no amount of harmless text around abuse lowers its score.
+    A document is toxic if the chain's last probability is above ``threshold``. Its category is then
+    the name of the likeliest earlier link, the first in a tie, and otherwise null. A null or empty
+    text scores like one without a known word. A chain fitted on no rows finds nothing toxic.
     """
-    full = design.with_column(np.ones(len(target)))
-    width = full.shape[1]
-    # A bound on the loss's curvature gives each weight a step size of its own.
-    steps = 4 / np.maximum(full.transposed_times(used * full.times(np.ones(width))), 1)
-    shrinkage = 1 + steps[:-1] * penalty
-    weights = ahead = np.zeros(width)
-    for number in range(_FITTING_STEPS):
-        errors = used * (logistic(full.times(ahead)) - target)
-        moved = ahead - steps * full.transposed_times(errors)
-        moved[:-1] = np.maximum(moved[:-1] / shrinkage, 0)
-        weights, ahead = moved, moved + number / (number + 3) * (moved - weights)
-    return Link(weights[:-1], float(weights[-1]))
-
-
-def _without_copies(sample: DataFrame, categories: Sequence[str]) -> DataFrame:
-    rows = sample.select("text", F.array(*categories).alias("labels"))
-    families = frames.annotate(rows, _least_shingles, "family long").groupBy("family", "labels")
-    return families.agg(F.min("text").alias("text"))
-
-
-def _least_shingles(block: pa.Array) -> dict:
-    sets = shingle_sets(block, words=5)
-    firsts = np.append(sets.values.view(np.int64), 0)[sets.bounds[:-1]]
-    return {"family": np.where(sets.sizes > 0, firsts, 0)}
+    *earlier, last = chain.links
+    scored = frames.annotate(docs, chain, ", ".join(f"`{key}_score` double" for key in chain.links))
+    scores = F.array(*[f"`{key}_score`" for key in earlier]).cast("array<double>")
+    names = F.lit([chain.names.get(key, key) for key in earlier]).cast("array<string>")
+    likeliest = F.get(names, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+    toxic = F.col(f"`{last}_score`") > threshold
+    return scored.withColumns({"toxic": toxic, "category": F.when(toxic, likeliest)})
+
+
+def _with_weights(sample: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row's ``text`` and ``labels``, its ``family`` of near copies and its ``weight``."""
+    labels = F.array(*columns).alias("labels")
+    rows = materialize(sample.select(F.xxhash64("text").alias("doc_id"), "text", labels))
+    groups = near_duplicate_groups(rows, count_links=False)
+    families = groups.selectExpr("doc_id", "component_id AS family").distinct()
+    copies = rows.groupBy("doc_id", "labels").count().join(families, "doc_id")
+    weights = copies.groupBy("family", "labels").agg((1 / F.sum("count")).alias("weight"))
+    weighted = materialize(copies.drop("count").join(F.broadcast(weights), ["family", "labels"]))
+    # Neither broadcast has more rows than the sample.
+    return rows.join(F.broadcast(weighted), ["doc_id", "labels"])
 
 
 def _typical_terms(rows: DataFrame, folding: np.ndarray, most: int) -> np.ndarray:
@@ -228,7 +195,10 @@ def _typical_terms(rows: DataFrame, folding: np.ndarray, most: int) -> np.ndarra
 
     Categories are pooled, or one that is labelled in a single language would claim all its words.
     """
-    uses, toxic = F.count("*"), F.count_if(F.array_max("labels") > 0)
+    # Decimals add up alike in any order, so the same terms are chosen in every run.
+    weight = F.col("weight").cast("decimal(8, 7)")
+    uses = F.sum(weight).cast("double")
+    toxic = F.sum(F.when(F.array_max("labels") > 0, weight)).cast("double")
     share = rows.agg(F.try_divide(toxic, uses)).first()[0] or 0.0
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -237,7 +207,7 @@ def _typical_terms(rows: DataFrame, folding: np.ndarray, most: int) -> np.ndarra
     statistic = surprise(toxic, share) + surprise(uses - toxic, 1 - share)
     listed = frames.annotate(rows, partial(_distinct_terms, folding), "terms array<long>")
     ranked = (
-        listed.select("labels", F.explode("terms").alias("term"))
+        listed.select("labels", "weight", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.when(toxic > uses * share, statistic).alias("association"))
         .where(F.col("association") >= _LEAST_ASSOCIATION)
@@ -246,25 +216,34 @@ def _typical_terms(rows: DataFrame, folding: np.ndarray, most: int) -> np.ndarra
     return np.sort(np.array([row.term for row in ranked.take(most)], np.int64).view(np.uint64))
 
 
-def _term_hashes(folding: np.ndarray, block: pa.Array) -> Ragged:
-    """Every word of each text, followed by its stem if that is shorter."""
+def _terms(folding: np.ndarray, block: pa.Array) -> tuple[np.ndarray, Words]:
+    """The folded code points of a block, and every word followed by its stem if that is shorter."""
     points = code_points(terminated(block))
-    words = folded_words(points, folding)
-    long = np.flatnonzero(words.ends - words.starts > STEM_LETTERS)
-    starts = words.starts[long]
-    stems = hash_spans(folding.take(points.values), starts, starts + STEM_LETTERS)
-    bounds = words.hashes.bounds + words.hashes.at(long).bounds
-    return Ragged(np.insert(words.hashes.values, long + 1, stems), bounds)
+    folded = folding.take(points.values)
+    starts, ends = runs(folded != 0)
+    long = np.flatnonzero(ends - starts > STEM_LETTERS)
+    ends = np.insert(ends, long + 1, starts[long] + STEM_LETTERS)
+    starts = np.insert(starts, long + 1, starts[long])
+    hashes = Ragged(hash_spans(folded, starts, ends), starts.searchsorted(points.bounds))
+    return folded, Words(hashes, starts, ends)
 
 
 def _distinct_terms(folding: np.ndarray, block: pa.Array) -> dict:
-    terms, _ = _term_hashes(folding, block).tally()
+    terms, _ = _terms(folding, block)[1].hashes.tally()
     return {"terms": Ragged(terms.values.view(np.int64), terms.bounds).to_list()}
 
 
 def _packed_counts(vocabulary: Vocabulary, block: pa.Array) -> dict:
+    """Each text's terms and counts. The first text also spells out all the block's terms."""
     terms, counts = vocabulary.count(block)
+    folded, words = _terms(vocabulary.folding, block)
+    places, numbers = vocabulary.terms.find(words.hashes.values)
+    spellings = [
+        (number, folded[words.starts[at] : words.ends[at]].tobytes().decode("utf-32-le"))
+        for number, at in dict(zip(numbers.tolist(), places.tolist())).items()
+    ]
     return {
         "terms": Ragged(terms.values.astype(np.int32), terms.bounds).to_binary(),
         "counts": Ragged(counts.astype(np.int32), terms.bounds).to_binary(),
+        "spellings": [spellings, *[[]] * (len(block) - 1)],
     }
