@@ -10,20 +10,24 @@ from wardway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+VOWELS = "aeiou"
+CONSONANTS = "".join(letter for letter in ascii_lowercase if letter not in VOWELS)
+
 # The encodings that keys are written in, smallest first, each as its groups of characters.
 ENCODINGS = {
     "decimal": ("01234", "56789"),
     "hex": (digits, "abcdef"),
     "upper_hex": (digits, "ABCDEF"),
+    "lower_case": (VOWELS, CONSONANTS),
+    "upper_case": (VOWELS.upper(), CONSONANTS.upper()),
     "base32": (ascii_uppercase, "234567"),
     "base36": (digits, ascii_lowercase),
     "upper_base36": (digits, ascii_uppercase),
+    "letters": (ascii_uppercase, ascii_lowercase),
     "base62": (digits, ascii_uppercase, ascii_lowercase),
     "base64": (ascii_uppercase, ascii_lowercase, digits, "+/"),
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
-# These hold all letters of one case, so a string needs a digit to be told from a plain word.
-_NEED_A_DIGIT = ("base32", "base36", "upper_base36")
 
 _FITS = np.array(
     [
@@ -31,14 +35,11 @@ _FITS = np.array(
         for code in range(256)
     ]
 )
-_WITHOUT_DIGIT = sum((name not in _NEED_A_DIGIT) << bit for bit, name in enumerate(ENCODINGS))
 
 
 def infer_encodings(tokens: Ragged) -> np.ndarray:
     """The number of the smallest encoding that each non-empty token fits, or -1 if none does."""
     fitting = np.bitwise_and.reduceat(_FITS[tokens.values], tokens.bounds[:-1])
-    has_digit = tokens.sums(_FITS[tokens.values] & 1) > 0
-    fitting = np.where(has_digit, fitting, fitting & _WITHOUT_DIGIT)
     return np.frexp(fitting & -fitting)[1] - 1
 
 

@@ -1,11 +1,15 @@
 """Find and redact credentials, by their known forms and by how random they look.
 
-Every long token is put to the tests in ``randomness``. It is let off only if they show that it is
-not random. That decision is made by the Benjamini-Hochberg procedure over the whole corpus, for
-each encoding and class of lengths apart, since the tests gain power with length. So among the
-tokens let off, the expected share of truly random ones is held at ``false_discovery_rate``.
+The candidates are the long tokens and their long parts, since a key often ends a URL or follows a
+prefix. Two decisions are made about each. It is let off if the tests in ``randomness`` show that it
+is not random. Otherwise it is reported if ``ordinary_names`` shows that it is no ordinary name.
 
-The corpus is read twice, to calibrate and to scan, and only a histogram is shuffled.
+Both are made by the Benjamini-Hochberg procedure over the whole corpus, for each encoding and class
+of lengths apart, since the evidence grows with length. So ``false_discovery_rate`` bounds the
+expected share of keys among the tokens let off, and that of names among the tokens found unlike a
+name, as far as the model describes them.
+
+The corpus is read three times, to learn, to calibrate and to scan. Only histograms are shuffled.
 """
 
 import re
@@ -21,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardway.llm import frames
-from wardway.llm.arrays import Ragged, ranges, runs
+from wardway.llm.arrays import Ragged, bounds_of, covered, ranges, runs
+from wardway.llm.ordinary_names import OUTSIDE, SIGNS, STATE_OF_BYTE, STATES, NameModel, steps_of
 from wardway.llm.randomness import ENCODINGS, battery, infer_encodings
-from wardway.llm.texts import in_range, is_continuation, terminated, text_blocks
+from wardway.llm.texts import is_continuation, terminated, text_blocks
 from wardway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,31 +48,49 @@ KINDS = (*KNOWN_FORMS, RANDOM)
 # P-values are counted on a grid of levels: level l stands for 2 ** (-l / LEVELS_PER_HALVING).
 LEVELS_PER_HALVING, TOP_LEVEL = 4, 255
 
+_TESTS = ["patterned", "strange"]
+# A p-value of one in a million, for a kind of token that the calibration has not seen.
+_UNSEEN_LEVEL = 20 * LEVELS_PER_HALVING
+# A token is cut at no sign, at those that either kind of base 64 lacks, and at all.
+_SEPARATORS = ("", "+/", "-_", SIGNS)
+# The log-odds in favour of a short part next to a key belonging to it, so that none is left bare.
+PART_BONUS = 4.0
+
 
 @dataclass(frozen=True)
 class Calibration:
-    """By encoding and length class, the least level at which a token counts as not random."""
+    """The model of names, and two thresholds by encoding and length class.
+
+    From the level in ``patterned`` a token counts as not random, and from that in ``strange`` as no
+    ordinary name.
+    """
 
     min_length: int
-    levels: Mapping[tuple[int, int], int]
+    names: NameModel
+    patterned: Mapping[tuple[int, int], int]
+    strange: Mapping[tuple[int, int], int]
 
 
 def calibrate(
     docs: DataFrame, false_discovery_rate: float = 0.01, min_length: int = 20
 ) -> Calibration:
-    """Test all tokens of at least ``min_length`` characters and set the thresholds from them."""
-    tested = frames.map_batches(
-        docs.select(frames.whole_text()),
-        partial(_token_levels, min_length),
-        "encoding int, length_class int, level int",
-    )
-    # At most 256 levels for each encoding and power of two.
-    histogram = tested.groupBy(*tested.columns).count().collect()
-    strata = defaultdict(dict)
-    for encoding, length_class, level, count in histogram:
-        strata[encoding, length_class][level] = count
-    levels = {key: step_up(counts, false_discovery_rate) for key, counts in strata.items()}
-    return Calibration(min_length, levels)
+    """Learn from all tokens of under ``min_length`` characters, and set levels by the others."""
+    texts = docs.select(frames.whole_text())
+    steps = frames.map_batches(texts, partial(_count_steps, min_length), "step long, times long")
+    steps, times = (each.to_numpy() for each in steps.groupBy("step").sum("times").toArrow())
+    names = NameModel.learned(np.bincount(steps, times, STATES**2))
+
+    fields = "encoding int, length_class int, patterned int, strange int"
+    tested = frames.map_batches(texts, partial(_token_levels, min_length, names), fields)
+    levels = tested.unpivot(["encoding", "length_class"], _TESTS, "test", "level")
+    # At most 256 levels for each test, encoding and power of two.
+    histogram, strata = levels.groupBy(*levels.columns).count().collect(), defaultdict(dict)
+    for encoding, length_class, test, level, count in histogram:
+        strata[test, (encoding, length_class)][level] = count
+    thresholds = {test: {} for test in _TESTS}
+    for (test, stratum), counts in strata.items():
+        thresholds[test][stratum] = step_up(counts, false_discovery_rate)
+    return Calibration(min_length, names, **thresholds)
 
 
 def step_up(counts: Mapping[int, int], false_discovery_rate: float) -> int:
@@ -87,7 +110,7 @@ def find_secrets(
     """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each find, by start and then kind.
 
     Places count code points from 0, and ends are exclusive. Finds of the known forms may overlap
-    each other; a random token is listed unless one of them covers it. A null or empty text has no
+    each other; a random token is listed unless another find covers it. A null or empty text has no
     finds. Without a ``calibration``, one is made from ``docs``. ``redact_with`` also adds
     ``redacted``, the text with that mark in place of each find, or of several that overlap.
     """
@@ -98,38 +121,91 @@ def find_secrets(
     return frames.annotate(docs, kernel, fields)
 
 
-def _test_tokens(data: Ragged, min_length: int) -> dict[str, np.ndarray]:
-    """The byte span, encoding, length class and level of each long token of a block."""
-    values = data.values
-    inside = in_range(values | np.uint8(0x20), "a", "z") | in_range(values, "/", "9")
-    for sign in b"+-_":
-        inside |= values == sign
-    starts, ends = runs(inside)
-    starts, ends = (edge[ends - starts >= min_length] for edge in (starts, ends))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Ragged]:
+    for batch in batches:
+        for block in text_blocks(batch[0]):
+            yield Ragged.from_binary(terminated(batch[0][block]))
+
+
+def _pieces(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+    places = ranges(starts, ends - starts)
+    return Ragged(values[places.values], places.bounds)
+
 
-    def tokens(chosen: np.ndarray | slice) -> Ragged:
-        places = ranges(starts[chosen], (ends - starts)[chosen])
-        return Ragged(values[places.values], places.bounds)
+def _count_steps(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    times = np.zeros(STATES**2, np.int64)
+    for data in _blocks(batches):
+        inside = STATE_OF_BYTE.take(data.values) != OUTSIDE
+        starts, ends = runs(inside)
+        is_long = ends - starts >= min_length
+        inside &= ~covered(len(inside), starts[is_long], ends[is_long])
+        short = Ragged(data.values[inside], bounds_of((ends - starts)[~is_long]))
+        times += np.bincount(steps_of(short), minlength=len(times))
+    yield pa.record_batch({"step": np.flatnonzero(times), "times": times[times > 0]})
 
-    encodings, p_values = infer_encodings(tokens(slice(None))), np.zeros(len(starts))
+
+def _candidates(values: np.ndarray, min_length: int, names: NameModel) -> np.ndarray:
+    """The starts and the ends of the long tokens of a block and of their long parts."""
+    starts, ends = runs(STATE_OF_BYTE.take(values) != OUTSIDE)
+    # The long tokens alone, each with the character that ends it.
+    places = ranges(*(each[ends - starts >= min_length] for each in (starts, ends - starts + 1)))
+    tokens = Ragged(values[places.values], places.bounds)
+    inside = STATE_OF_BYTE.take(tokens.values) != OUTSIDE
+    spans = [runs(inside & ~np.isin(tokens.values, list(cut.encode()))) for cut in _SEPARATORS]
+    starts, ends = np.hstack([*spans, _strangest_stretches(tokens, *spans[-1], names)])
+    long = np.stack([starts, ends])[:, ends - starts >= min_length]
+    return places.values[np.unique(long, axis=1)]
+
+
+def _strangest_stretches(
+    tokens: Ragged, starts: np.ndarray, ends: np.ndarray, names: NameModel
+) -> np.ndarray:
+    """In each token, the consecutive parts that base 64 explains best compared with a name.
+
+    That frees a key from the path around it even if the key has slashes of its own.
+    """
+    as_names = names.log_likelihoods(_pieces(tokens.values, starts, ends))
+    as_keys = PART_BONUS - np.log(64) * (ends - starts)
+    gains = Ragged(as_keys - as_names, starts.searchsorted(tokens.bounds))
+    found = []
+    for token in np.flatnonzero(gains.sizes > 2).tolist():
+        totals, first = np.append(0, np.cumsum(gains[token])), gains.bounds[token]
+        last = np.argmax(totals[1:] - np.minimum.accumulate(totals[:-1]))
+        found.append((starts[first + totals[: last + 1].argmin()], ends[first + last]))
+    return np.array(found, np.int64).reshape(-1, 2).T
+
+
+def _test_tokens(data: Ragged, min_length: int, names: NameModel) -> dict[str, np.ndarray]:
+    """The byte span, encoding, length class and two levels of each candidate of a block.
+
+    By Markov's inequality, a name is r times likelier as a key with a chance of at most 1 / r. That
+    is the p-value behind the level ``strange``.
+    """
+    starts, ends = _candidates(data.values, min_length, names)
+    encodings = infer_encodings(_pieces(data.values, starts, ends))
+    starts, ends, encodings = (each[encodings >= 0] for each in (starts, ends, encodings))
+    log_p_values = np.zeros((len(_TESTS), len(starts)))
     for number, groups in enumerate(ENCODINGS.values()):
-        if number in encodings:
-            p_values[encodings == number] = battery(tokens(encodings == number), groups)
-    levels = -LEVELS_PER_HALVING * np.log2(np.clip(p_values, 1e-300, 1))
+        if (chosen := encodings == number).any():
+            tokens = _pieces(data.values, starts[chosen], ends[chosen])
+            as_key = -tokens.sizes * np.log(len("".join(groups)))
+            log_p_values[0, chosen] = np.log(np.maximum(battery(tokens, groups), 1e-300))
+            log_p_values[1, chosen] = names.log_likelihoods(tokens) - as_key
+    levels = np.clip(-LEVELS_PER_HALVING * log_p_values / np.log(2), 0, TOP_LEVEL).astype(np.int32)
     return {
         "start": starts,
         "end": ends,
         "encoding": encodings.astype(np.int32),
         "length_class": np.log2(ends - starts).astype(np.int32),
-        "level": np.minimum(levels, TOP_LEVEL).astype(np.int32),
+        **dict(zip(_TESTS, levels)),
     }
 
 
-def _token_levels(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch[0]):
-            data = Ragged.from_binary(terminated(batch[0][block]))
-            yield pa.record_batch(_test_tokens(data, min_length)).drop_columns(["start", "end"])
+def _token_levels(
+    min_length: int, names: NameModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for data in _blocks(batches):
+        yield pa.record_batch(_test_tokens(data, min_length, names)).drop_columns(["start", "end"])
 
 
 def _scan_block(calibration: Calibration, mark: str | None, block: pa.Array) -> dict:
@@ -159,9 +235,10 @@ def _between(text: str, finds: list[tuple[str, int, int]]) -> Iterator[str]:
 
 def _random_tokens(calibration: Calibration, block: pa.Array) -> Iterator[tuple[int, int, int]]:
     data = Ragged.from_binary(terminated(block))
-    tested = _test_tokens(data, calibration.min_length)
-    strata = zip(tested["encoding"].tolist(), tested["length_class"].tolist())
-    random = tested["level"] < [calibration.levels.get(key, TOP_LEVEL) for key in strata]
+    tested = _test_tokens(data, calibration.min_length, calibration.names)
+    strata = list(zip(tested["encoding"].tolist(), tested["length_class"].tolist()))
+    random = tested["patterned"] < [calibration.patterned.get(key, _UNSEEN_LEVEL) for key in strata]
+    random &= tested["strange"] >= [calibration.strange.get(key, _UNSEEN_LEVEL) for key in strata]
     starts, ends = tested["start"][random], tested["end"][random]
     rows = data.owners_at(starts)
     trailing = np.flatnonzero(is_continuation(data.values))
@@ -172,7 +249,7 @@ def _random_tokens(calibration: Calibration, block: pa.Array) -> Iterator[tuple[
 
 def _without_covered(finds: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     reached = 0
-    for kind, start, end in sorted(finds, key=lambda find: (find[1], KINDS.index(find[0]))):
+    for kind, start, end in sorted(finds, key=lambda f: (f[1], KINDS.index(f[0]), -f[2])):
         if kind != RANDOM or end > reached:
             yield kind, start, end
         reached = max(reached, end)
