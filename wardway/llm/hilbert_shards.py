@@ -2,15 +2,15 @@
 
 Each dimension is quantised by rank, which keeps its order and evens out its skew. The cells are
 ordered by a Hilbert curve, and the documents within a cell by a hash, so a crowded cell is cut like
-any other stretch of the curve. The order is planned on the metadata alone. The texts are then
-shuffled once, in runs of bounded size, and written once. Everything runs in Spark's own functions.
+any other stretch of the curve. The order is planned on the metadata alone, into two stored tables:
+where each cell starts in bytes, and where each run starts in rows. The texts are then shuffled into
+their runs and written. Only if the cells in use are too many to broadcast do the texts take a
+shuffle before that, to meet their cells. Everything runs in Spark's own functions.
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 from wardway import folders
 from wardway.llm import frames
 from wardway.operators.ordered import with_earlier
-from wardway.session import materialize, scratch_scope
+from wardway.schemas import quoted
+from wardway.session import materialize, scratch_scope, task_count
 
 SHARDS, MANIFEST = "shards", "shard_manifest"
 # The curve's table of states grows with 4 ** dimensions.
 MOST_DIMENSIONS = 6
-# Bounds on the cut points and run boundaries, which become constants of the plan.
-MOST_BITS, MOST_RUNS = 10, 500_000
+# Bounds the cut points, which become constants of the plan.
+MOST_BITS = 10
 
 
 def document_size() -> Column:
@@ -58,33 +59,26 @@ def write_shards(
         raise ValueError(
             f"use 1 to {MOST_DIMENSIONS} dimensions, 1 to {MOST_BITS} bits and at least one shard"
         )
-    spark = docs.sparkSession
-    tie = F.xxhash64("doc_id", "text")
+    spark, path = docs.sparkSession, folders.join(folder, SHARDS)
     axes = [f"axis_{number}" for number in range(len(dimensions))]
+    tie, position = frames.unused_name("tie"), frames.unused_name("position")
+    docs = docs.withColumn(tie, F.xxhash64("doc_id", "text"))
     with scratch_scope(spark):
-        metadata = docs.select(*dimensions, tie, document_size()).toDF(*axes, "tie", "size")
+        metadata = docs.select(*dimensions, tie, document_size()).toDF(*axes, tie, "size")
         metadata = materialize(metadata)
         rows, size = metadata.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
         cuts = _cut_points(metadata, axes, rows, bits)
-        key = F.struct(_curve_over(axes, cuts, bits).alias("curve"), "tie").alias("key")
-        runs = max(math.ceil(size / run_bytes), spark.sparkContext.defaultParallelism)
-        run_keys, run_rows = _runs(metadata.select(key, "size"), size, min(runs, MOST_RUNS))
-
-    tie_name, run, position = map(frames.unused_name, ("tie", "run", "position"))
-    placed = docs.withColumns({"curve_index": _curve_over(dimensions, cuts, bits), tie_name: tie})
-    key = F.struct(F.col("curve_index").alias("curve"), F.col(tie_name).alias("tie"))
-    placed = placed.withColumn(run, run_keys.count_up_to(key) - 1)
-    rows_before = _Sorted(list(map(str, accumulate(run_rows, initial=0))), LongType()).array
-    in_run = F.row_number().over(Window.partitionBy(run).orderBy("curve_index", tie_name))
-    numbered = (
-        placed.repartitionById(max(len(run_rows), 1), F.col(run))
-        .withColumn(position, rows_before[F.col(run)] + in_run - 1)
-        .withColumn("shard", F.expr(f"int({position} * {shards} div {max(rows, 1)})"))
-        .withColumn("slot", F.expr(f"{position} - (shard * {rows}L + {shards - 1}) div {shards}"))
-        .drop(tie_name, run, position)
-    )
-    path = folders.join(folder, SHARDS)
-    numbered.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+        planned = metadata.select(_curve_over(axes, cuts, bits).alias("curve_index"), tie, "size")
+        placed = docs.withColumn("curve_index", _curve_over(dimensions, cuts, bits))
+        runs = task_count(spark, size, run_bytes)
+        shard_start = F.expr(f"(shard * {rows}L + {shards - 1}) div {shards}")
+        numbered = (
+            _with_positions(placed, materialize(planned), tie, position, runs, size)
+            .withColumn("shard", F.expr(f"int({position} * {shards} div {max(rows, 1)})"))
+            .withColumn("slot", F.col(position) - shard_start)
+            .drop(tie, position)
+        )
+        numbered.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
     stored = spark.read.schema(numbered.schema).parquet(path)
     _manifest(stored, dimensions).write.parquet(folders.join(folder, MANIFEST))
     return stored
@@ -186,14 +180,34 @@ def _curve_over(names: Sequence[str], cuts: Sequence[tuple[_Sorted, Column]], bi
     return hilbert_index(cells, bits)
 
 
-def _runs(keyed: DataFrame, total_size: int, runs: int) -> tuple[_Sorted, list[int]]:
-    """Cut the order into at most ``runs`` runs of similar size: their first keys and row counts."""
-    counts = keyed.groupBy("key").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    placed = with_earlier(counts, [], ["key"], F.sum, "size", "offset")
-    run = F.expr(f"coalesce(offset, 0) div {total_size // runs + 1}")
-    found = sorted(placed.groupBy(run).agg(_json_text(F.min("key")), F.sum("rows")).collect())
-    first_keys = _Sorted([key for _, key, _ in found], keyed.schema["key"].dataType)
-    return first_keys, [rows for _, _, rows in found]
+def _with_positions(
+    docs: DataFrame, planned: DataFrame, tie: str, position: str, runs: int, total_size: int
+) -> DataFrame:
+    """Cut the order into ``runs`` of similar size, a task each, and number all rows along it.
+
+    ``planned`` has the ``curve_index``, ``tie`` and ``size`` of every document. Ties are hashes, so
+    a tie tells about how far into its cell's bytes a document lies, and thereby its run.
+    """
+    offset, length, run, before = map(frames.unused_name, ("offset", "length", "run", "before"))
+    sizes = planned.groupBy("curve_index").agg(F.sum("size").alias(length))
+    cells = materialize(with_earlier(sizes, [], ["curve_index"], F.sum, length, offset).fillna(0))
+    within = f"least(floor(({tie} / pow(2, 64) + 0.5d) * {length}), {length} - 1)"
+    number = F.expr(f"int(({offset} + {within}) div {total_size // runs + 1})")
+
+    def with_run(rows: DataFrame) -> DataFrame:
+        located = frames.look_up(rows, cells, ["curve_index"], [tie], "left")
+        return located.select(*map(quoted, rows.columns), number.alias(run))
+
+    starts = with_earlier(with_run(planned).groupBy(run).count(), [], [run], F.sum, "count", before)
+    starts = starts.select(run, before).fillna(0).repartitionById(runs, F.col(run))
+    in_run = F.row_number().over(Window.partitionBy(run).orderBy("curve_index", tie))
+    return (
+        with_run(docs)
+        .repartitionById(runs, F.col(run))
+        .join(starts.hint("shuffle_hash"), run, "left")
+        .withColumn(position, F.col(before) + in_run - 1)
+        .drop(run, before)
+    )
 
 
 def _json_text(value: Column) -> Column:
