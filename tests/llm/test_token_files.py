@@ -66,6 +66,15 @@ def test_the_cached_encoder_matches_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("added", [[], ["<sep>"], ["new york"], ["node.js"]])
+def test_added_tokens_that_span_words_make_the_encoder_take_whole_texts(added):
+    tokenizer, text = Tokenizer.from_file(WORDS), "In New York, node.js<sep> runs"
+    tokenizer.add_tokens(added)
+    assert token_files.keeps_words_apart(tokenizer) == (added in ([], ["<sep>"]))
+    ids = token_files.WordEncoder(tokenizer).encode(pa.array([text]))
+    assert ids[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_read_back_whole_and_by_range(spark, tmp_path):
     rows = [(seed * 7 % 41, corpora.prose(seed, 50)) for seed in range(41)]
     rows += [*enumerate(corpora.ODD_TEXTS, 50), (-1, corpora.prose(1, 40_000))]

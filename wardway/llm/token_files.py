@@ -12,6 +12,7 @@ The stream lies in two Parquet tables, so that any store that Spark reaches can
 Parts need not know each other's lengths, so the text is shuffled once and encoded once.
 """
 
+import json
 import os
 from collections.abc import Iterator
 from functools import partial
@@ -45,6 +46,24 @@ _PART_FIELDS = "part int, start long, n_tokens long"
 _WORDS_PER_CALL, _CACHE_BITS = 512, 21
 _SENTENCE_MARKS = b".,;:!?"
 
+# Steps of a tokenizer's configuration. These normalisers never act across the start of a word,
+# except on white space.
+_LOCAL_NORMALIZERS = [
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# These pre-tokenisers drop white space and part letters from the marks that follow them.
+_WORD_SPLITTERS = [
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+]
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, percentile: float = 90
@@ -102,8 +121,30 @@ def read_token_range(spark: SparkSession, folder: str, first: int, end: int) ->
     return frames.map_batches(segments, decode, "start long, ids binary")
 
 
+def keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Tell from its configuration whether a tokenizer encodes each word on its own."""
+    config = json.loads(tokenizer.to_str())
+    normalizer, splitter = config["normalizer"], config["pre_tokenizer"] or {}
+    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    first, *later = splitter.get("pretokenizers") or [splitter]
+
+    def may_span_words(added: dict) -> bool:
+        text = added["content"]
+        text += tokenizer.normalizer.normalize_str(text) if normalizer else ""
+        has_break = any(each.isspace() or each in _SENTENCE_MARKS.decode() for each in text)
+        return has_break or added["single_word"]
+
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and first in _WORD_SPLITTERS
+        and all(step["type"] == "ByteLevel" for step in later)
+        and not config["model"].get("dropout")
+        and not any(map(may_span_words, config["added_tokens"]))
+    )
+
+
 class WordEncoder:
-    """Runs a tokenizer once per distinct word, or on whole texts if a probe shows that it must.
+    """Runs a tokenizer once per distinct word, or on whole texts unless that is known to be alike.
 
     A word starts at ASCII white space, and at a sentence mark that follows an ASCII letter.
     """
@@ -112,9 +153,7 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._cache = tokenizer, PieceCache(_CACHE_BITS)
-        probe = "It's 12 3 ,\t. a\n\n\nb  \x0b\x0c\r   c... www.example.com, e.g. x;y:z?! "
-        whole = tokenizer.encode(probe, add_special_tokens=False).ids
-        self._by_word = self._encode_words(pa.array([probe])).values.tolist() == whole
+        self._by_word = keeps_words_apart(tokenizer)
 
     def encode(self, block: pa.Array) -> Ragged:
         """The token ids of each text."""
