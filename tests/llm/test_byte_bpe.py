@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import tracemalloc
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,25 @@ def test_long_pieces_and_ties_merge_alike(codec, library):
     assert_encodes_alike(codec, library, [unbroken, corpora.prose(2, 60_000), *runs])
 
 
+def test_a_long_piece_merges_alike_when_longer_tokens_outrank_their_parts():
+    draw = random.Random(0)
+    tokens = [bytes(each) for size in (2, 3, 4, 5) for each in product(b"ab", repeat=size)]
+    tokens = [bytes([value]) for value in range(256)] + draw.sample(tokens, 45)
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("odd", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(draw.choices("ab", k=size)) for size in range(60, 400, 7)]
+    assert_encodes_alike(byte_bpe.Codec(ranks), encoding.encode_ordinary, texts)
+
+
+def test_a_long_piece_takes_a_few_bytes_of_memory_for_each_of_its_own(codec):
+    piece = corpora.prose(1, 12_000).replace(" ", "").encode()
+    tracemalloc.start()
+    codec._merge_singly(piece)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * len(piece)
+
+
 @pytest.mark.parametrize("bits", [2, 5, 16])
 def test_a_cache_of_any_size_changes_no_result(bits):
     cache, draw, asked = PieceCache(bits), random.Random(0), []

@@ -6,6 +6,7 @@ that a worker has not seen before. Neither direction shuffles anything.
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from functools import partial
 from pathlib import Path
@@ -24,7 +25,7 @@ from wardway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Merging in step takes a round per merge, so longer pieces are merged singly, on a heap.
+# Merging in step takes a round per merge, so longer pieces are merged singly, from a queue.
 LONGEST_IN_STEP = 64
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -145,29 +146,52 @@ class Codec:
         return Ragged(ids.astype(TOKEN_ID), bounds)
 
     def _merge_singly(self, piece: bytes) -> bytes:
+        """Merge a piece of any length in flat arrays, of about 20 bytes for each of its own.
+
+        Pairs wait in one array per rank. Only a pair that outranks the merge that made it cannot
+        wait for its array's turn, and goes on a small heap.
+        """
         ranks, size = self._ranks, len(piece)
         if piece in ranks:
             return ranks[piece].to_bytes(4, "little")
-        ends = {start: start + 1 for start in range(size)}
-        starts = {start + 1: start for start in range(size)}
-        offers: list[tuple[int, int, int]] = []
+        # The end of the token at each start, or 0, and the start of the token before each end.
+        ends, starts = array("i", range(1, size + 2)), array("i", range(-1, size))
+        waiting, turns, urgent, turn = {}, [], [], -1
 
-        def offer(start: int) -> None:
-            end = ends.get(ends[start])
-            if end and piece[start:end] in ranks:
-                heapq.heappush(offers, (ranks[piece[start:end]], start, end))
+        def rank_at(start: int) -> int | None:
+            middle = ends[start]
+            return ranks.get(piece[start : ends[middle]]) if 0 < middle < size else None
 
-        for start in range(size):
-            offer(start)
-        while offers:
-            _, start, end = heapq.heappop(offers)
-            if ends.get(ends.get(start)) == end:
-                del ends[ends[start]]
-                ends[start], starts[end] = end, start
+        def offer(start: int) -> None:
+            if (rank := rank_at(start)) is None:
+                return
+            if rank <= turn:
+                heapq.heappush(urgent, (rank, start))
+            elif rank in waiting:
+                waiting[rank].append(start)
+            else:
+                waiting[rank] = array("i", [start])
+                heapq.heappush(turns, rank)
+
+        def merge(rank: int, start: int) -> None:
+            if rank_at(start) == rank:
+                middle = ends[start]
+                ends[start], ends[middle] = ends[middle], 0
+                starts[ends[start]] = start
                 offer(start)
                 if start:
                     offer(starts[start])
-        return np.array([ranks[piece[a:b]] for a, b in ends.items()], TOKEN_ID).tobytes()
+
+        for start in range(size):
+            offer(start)
+        while turns:
+            turn = heapq.heappop(turns)
+            for start in memoryview(np.sort(waiting.pop(turn))):
+                merge(turn, start)
+                while urgent:
+                    merge(*heapq.heappop(urgent))
+        tokens = (ranks[piece[start : ends[start]]] for start in range(size) if ends[start])
+        return np.fromiter(tokens, TOKEN_ID).tobytes()
 
 
 def _encode_block(codec: Codec, round_trip: bool, block: pa.Array) -> dict:
