@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given. Null and empty texts, null
-and repeated ids and ties are treated as the operator behind a stage describes, and no documents in
+input tables. All but the last return the columns that they were given, also those named like a
+result of an operator. Texts of any length are processed whole. Null and empty texts, null and
+repeated ids and ties are treated as the operator behind a stage describes, and no documents in
 means none out.
+
+However often a text was copied, exactly or nearly, one whole document of it is left.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,11 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten documents share, and drop the documents that had nothing else."""
+    """Cut the lines that ten documents share, and drop the documents that had nothing else.
+
+    Of a group of exact and near copies only the first counts, or ten copies would erase each other.
+    The copies themselves stay for the next stage to judge.
+    """
 
     def clean(rows: DataFrame) -> DataFrame:
+        bitmaps = line_dedup.keep_bitmaps(rows, copies=jaccard_join.later_copies(rows))
         untouched = F.col("n_dropped") == 0
-        kept = line_dedup.remove_repeated_lines(rows).where(untouched | F.col("text").rlike(r"\S"))
+        kept = line_dedup.apply_bitmaps(rows, bitmaps).where(untouched | F.col("text").rlike(r"\S"))
         if "n_chars" not in rows.columns:
             return kept
         length = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
