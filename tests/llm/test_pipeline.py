@@ -1,11 +1,18 @@
 """Each stage removes what was planted for it and leaves the clean documents alone."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
+from tests.llm.test_byte_bpe import PATTERN
+from tests.llm.test_decontamination import expected_leaks
+from tests.llm.test_jaccard_join import shingle_set
 from wardway.llm import byte_bpe
 from wardway.llm.corpus import BYTE_RANKS, tokenizer_file
 from wardway.operators.relational import small_table
@@ -60,6 +67,50 @@ def test_each_stage_drops_its_own_cases(spark, folder):
         assert row.decodes_to_text and text == CLEAN[row.doc_id]
 
 
+def firsts_of_groups(texts):
+    """The smallest id of each group of linked texts, found by walking from text to text."""
+    unseen, firsts = {key: shingle_set(text) for key, text in sorted(texts.items())}, []
+    while unseen:
+        firsts.append(min(unseen))
+        frontier = [unseen.pop(firsts[-1])]
+        for one in frontier:
+            linked = [key for key, two in unseen.items() if len(one & two) >= 0.75 * len(one | two)]
+            frontier += map(unseen.pop, linked)
+    return firsts
+
+
+def plain_pipeline(texts):
+    texts = {key: text for key, text in texts.items() if any(map(str.isalpha, text or ""))}
+    holders = Counter(line for key in firsts_of_groups(texts) for line in {*texts[key].split("\n")})
+    for key, text in texts.items():
+        texts[key] = "\n".join(line for line in text.split("\n") if holders[line] < 10)
+    texts = {key: texts[key] for key in firsts_of_groups(texts) if texts[key]}
+    leaked = {leak[0] for leak in expected_leaks(texts.items(), [(1, QUESTION)])}
+    return {key: text for key, text in texts.items() if key not in leaked}
+
+
+def test_one_whole_document_is_left_of_any_number_of_copies(spark, tmp_path):
+    texts = {key: f"{CLEAN[key]}\n{FOOTER}" for key in range(20)}
+    texts |= {30: None, 31: "1 2 3", 40: FOOTER, 60: f"{prose(60, 50)}\n{QUESTION}"}
+    originals = {}
+    for group, (size, is_near) in enumerate(product((9, 10, 1000), (False, True)), 1):
+        lines = [prose(1000 * group + line, 15) for line in range(8)]
+        originals[10_000 * group] = "\n".join(lines)
+        for copy in range(size):
+            edited = list(lines)
+            if is_near and copy:
+                edited[copy % 8] += f" {prose(copy, 1)}"
+            texts[10_000 * group + copy] = "\n".join([*edited, FOOTER])
+    expected = plain_pipeline(texts)
+    assert expected == {key: CLEAN[key] for key in range(20)} | originals
+
+    ranks = byte_bpe.load_ranks(tokenizer_file(BYTE_RANKS))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts.items())).collect()
+    found = sorted((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows)
+    assert found == sorted((key, library.encode_ordinary(text)) for key, text in expected.items())
+
+
 def test_no_documents_in_means_none_out(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert result.isEmpty() and result.columns[:3] == ["doc_id", "n_tokens", "ids"]

@@ -9,7 +9,7 @@ from tests import support
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from wardway.llm import jobs, labelled, quality
-from wardway.llm.boosted_trees import fit_forest
+from wardway.llm.boosted_trees import Boosting, fit_forest
 from wardway.llm.corpus import read_corpus_table
 from wardway.operators.relational import small_table
 
@@ -71,6 +71,45 @@ def test_held_out_accuracy_on_the_sample(spark):
     assert kept[0] < 0.02 and kept[1] > 0.99
 
 
+def grow_by_trying_every_split(rows, slopes, curvatures, directions, depth, low, high):
+    """Each row's leaf value, for rows of features with their first and second derivatives."""
+
+    def leaf(chosen):
+        slope, weight = slopes[chosen].sum(), curvatures[chosen].sum() + 1
+        step = min(max(-slope / weight, low), high)
+        return step, slope * step + weight * step**2 / 2
+
+    step, least = leaf(slice(None))
+    best, least = None, least - 1e-9
+    for column, direction in zip(rows.T, directions) if depth else ():
+        for left in (column <= value for value in np.unique(column)):
+            (one, one_loss), (other, other_loss) = leaf(left), leaf(~left)
+            is_heavy = min(curvatures[left].sum(), curvatures[~left].sum()) >= 0.5
+            if is_heavy and (other - one) * direction >= 0 and one_loss + other_loss < least:
+                best, least = (left, direction, (one + other) / 2), one_loss + other_loss
+    values = np.full(len(rows), step)
+    if best:
+        left, direction, middle = best
+        for side, sign in ((left, direction), (~left, -direction)):
+            limits = middle if sign < 0 else low, middle if sign > 0 else high
+            own = rows[side], slopes[side], curvatures[side]
+            values[side] = grow_by_trying_every_split(*own, directions, depth - 1, *limits)
+    return values
+
+
+def test_flat_trees_score_as_recursive_exhaustive_ones():
+    draw = np.random.default_rng(1)
+    features, directions = draw.integers(8, size=(600, 3)).astype(float), [1, -1, 0]
+    labels = (np.sin(features).sum(axis=1) + draw.normal(size=600) > 0).astype(int)
+    margins = np.full(600, np.log((labels.sum() + 1) / (601 - labels.sum())))
+    for _ in range(5):
+        chances = 1 / (1 + np.exp(-margins))
+        derivatives = chances - labels, chances * (1 - chances)
+        margins += 0.25 * grow_by_trying_every_split(features, *derivatives, directions, 3, -99, 99)
+    forest = fit_forest(features, labels, directions, Boosting(trees=5, depth=3))
+    np.testing.assert_allclose(forest.probabilities(features), 1 / (1 + np.exp(-margins)))
+
+
 def test_constraints_hold_against_data_that_breaks_them():
     draw = np.random.default_rng(0)
     features = draw.random((3000, 3))

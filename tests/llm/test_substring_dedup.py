@@ -75,7 +75,8 @@ def test_anchors_that_recur_in_every_context(spark, winnowing):
 def test_cutting_keeps_the_layout(spark):
     rows = [(1, prose(1, 13)), (2, f" Title\n\n{prose(1, 13)}\nThe  end\n"), (3, None)]
     cleaned = substring_dedup.remove_repeated_passages(documents(spark, rows))
-    assert [row.text for row in sorted(cleaned.collect())] == [rows[0][1], " Title\n\nThe  end\n", ""]
+    texts = [row.text for row in sorted(cleaned.collect())]
+    assert texts == [rows[0][1], " Title\n\nThe  end\n", ""]
 
 
 def test_an_empty_table_and_the_single_shuffle_of_the_texts(spark, monkeypatch):
