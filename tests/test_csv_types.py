@@ -152,7 +152,7 @@ def test_the_report_counts_and_compares_typed_values(spark, tmp_path):
         ("t", "time", "timestamp_ntz", 8, 2, 2, *times),
         ("t", "x", "double", 8, 0, 2, None, None),
     ]
-    assert pq.read_table(tmp_path / "t")["n"].to_pylist() == [9, 9, 10, None] * 2
+    assert pq.read_table(tmp_path / "typed/t")["n"].to_pylist() == [9, 9, 10, None] * 2
 
 
 def test_the_round_trip_keeps_record_numbers_and_reports_empty_tables(spark, tmp_path):
@@ -172,7 +172,9 @@ def test_the_round_trip_keeps_record_numbers_and_reports_empty_tables(spark, tmp
     assert (written["event_instant_local_dttm"], written["cancel_event_dttm"]) == (time, "NA")
 
 
-def test_a_file_without_a_header_is_refused(spark, tmp_path):
+def test_a_file_without_a_header_and_a_name_that_is_a_path_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     with pytest.raises(schemas.SchemaError, match="no header"):
         ingest.load_csv_export(spark, None, str(tmp_path / "a.csv"))
+    with pytest.raises(ValueError, match="not a table name"):
+        ingest.load_csv_export(spark, None, str(tmp_path / "a.csv"), "../elsewhere")
