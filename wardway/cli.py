@@ -46,7 +46,7 @@ JOBS = jobs_in(*_BATCH, *_STREAMS)
 
 _TABLE_HELP = (
     "read a table from elsewhere than --data. SOURCE is a Parquet path, catalog:NAME, csv:PATH,"
-    " files:PATTERN, sheet:PATH[#SHEET], matrix:PATH[#SHEET[#RANGE]] or"
+    " mixed-csv:PATH, files:PATTERN, sheet:PATH[#SHEET], matrix:PATH[#SHEET[#RANGE]] or"
     " jdbc:ADDRESS#TABLE[#SPLIT_COLUMN]"
 )
 
@@ -116,6 +116,7 @@ def parse_source(text: str) -> tuple[str, str | Reader]:
     reader = {
         "catalog": readers.CatalogTable,
         "csv": readers.CsvTable,
+        "mixed-csv": readers.MixedCsvTable,
         "files": readers.Files,
         "sheet": readers.WorkbookSheet,
         "matrix": readers.WorkbookMatrix,
