@@ -108,3 +108,27 @@ def test_a_block_offers_a_common_key_no_more_than_twice():
     records["key"][:1000], records["doc_id"][:1000] = 7, np.arange(1000, 0, -1)
     offered = first_holders.to_offer(records, records["doc_id"])
     assert offered[["key", "doc_id"]].tolist() == [(0, 0), (7, 1), (7, 1)]
+
+
+def test_the_first_holder_is_not_told_about_itself():
+    record = np.dtype(first_holders.KEY + first_holders.HOLDER)
+    # By block, the key and the id of each record.
+    held = [[(7, 1), (8, 1), (8, 4), (9, 1)], [(7, 2), (8, 2)], [(7, 3)]]
+    offers = []
+    for block, pairs in enumerate(held):
+        records = np.array([(*pair, 0, 0) for pair in pairs], record)
+        offered = first_holders.to_offer(records, records["doc_id"])
+        offers += first_holders.Blocks(1, 1).offers(block, offered).to_batches()
+    told = {
+        parcel["block"]: np.frombuffer(parcel["records"], record)[["key", "doc_id"]].tolist()
+        for parcel in first_holders._answer(record, iter(offers)).to_pylist()
+    }
+    assert told == {0: [(8, 1)], 1: [(7, 1), (8, 1)], 2: [(7, 1)]}
+
+
+def test_a_later_use_of_an_anchor_in_its_first_document_is_found_too(spark):
+    rows = []
+    for n in range(40):
+        first, second = f"a{n} b{n} pivot{n} c{n} d{n}", f"e{n} f{n} pivot{n} g{n} h{n}"
+        rows += [(2 * n, f"{first} {second}"), (2 * n + 1, f"f{n} pivot{n} g{n}")]
+    assert_exact(spark, rows, Winnowing(3, 1), block_bytes=200)

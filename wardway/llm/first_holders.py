@@ -56,7 +56,10 @@ class Blocks:
         return parcels(records, mix(records["key"]) % np.uint64(self.count), sender)
 
     def answers(self, offers: DataFrame, record: np.dtype) -> DataFrame:
-        """For each key with several offers, send the first one to every block that made any."""
+        """For each key with several offers, send the first one to every block that made any.
+
+        If the records name holders, a block whose only offer is that first one needs no answer.
+        """
 
         def answer(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _answer(record, received).to_batches()
@@ -64,10 +67,10 @@ class Blocks:
         return self.grouped(offers).applyInArrow(answer, PARCEL_FIELDS)
 
 
-def to_offer(records: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """The first record of each key, and that twice if the key has several ``doc_ids``."""
+def to_offer(records: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The first record of each key, and that twice if the key has several ``owners``."""
     order, firsts = _by_key(records)
-    ordered = doc_ids[order]
+    ordered = owners[order]
     several = np.minimum.reduceat(ordered, firsts) < np.maximum.reduceat(ordered, firsts)
     return records[np.repeat(order[firsts], 1 + several)]
 
@@ -88,8 +91,12 @@ def unpacked(received: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarra
 
 def sorted_by_key(records: np.ndarray) -> np.ndarray:
     """The first record of each key, in ascending order of the keys."""
+    return records[_first_places(records)]
+
+
+def _first_places(records: np.ndarray) -> np.ndarray:
     order, firsts = _by_key(records)
-    return records[order[firsts]]
+    return order[firsts]
 
 
 def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,15 +108,18 @@ def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _answer(record: np.dtype, received: Iterator[pa.RecordBatch]) -> pa.Table:
     """Keep only who asked for what and each batch's first holders, so that hot keys stay small."""
-    keys, senders, holders = [], [], []
+    kept = []
     for batch in received:
         offered = unpacked(batch, record)
         counts = Ragged.from_binary(batch["records"]).sizes // record.itemsize
-        keys.append(offered["key"].copy())
-        senders.append(np.repeat(batch["sender"].to_numpy(), counts))
-        holders.append(sorted_by_key(offered))
-    keys, senders = np.concatenate(keys), np.concatenate(senders)
+        senders, firsts = np.repeat(batch["sender"].to_numpy(), counts), _first_places(offered)
+        kept.append((offered["key"].copy(), senders, offered[firsts], senders[firsts]))
+    keys, senders, holders, homes = map(np.concatenate, zip(*kept))
     _, numbers, offers = np.unique(keys, return_inverse=True, return_counts=True)
+    firsts = _first_places(holders)[numbers]
     is_new = differs_from_previous(keys) | differs_from_previous(senders)
-    asked = np.flatnonzero(is_new & (offers[numbers] > 1))
-    return parcels(sorted_by_key(np.concatenate(holders))[numbers[asked]], senders[asked], 0)
+    asked = is_new & (offers[numbers] > 1)
+    if "doc_id" in record.names:
+        is_only_offer = np.roll(is_new, -1)
+        asked &= ~(is_only_offer & (senders == homes[firsts]))
+    return parcels(holders[firsts[asked]], senders[asked], 0)

@@ -129,7 +129,10 @@ class _Search:
         return self._offers(docs, np.concatenate(anchors), np.concatenate(doc_ids))
 
     def seeds(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """Offer the seeds of the shared anchors with their flanks."""
+        """Offer the seeds of the shared anchors with their flanks.
+
+        Every seed but the very first needs its partner, even if both lie in one document.
+        """
         shared, found = HashLookup(np.sort(unpacked(answers, _ANCHOR)["key"])), []
         for part, seeds in self._parts(docs):
             chosen, _ = shared.find(seeds.anchors)
@@ -138,7 +141,7 @@ class _Search:
             records["flanks"] = seeds.flanks(seeds.places[chosen])
             found.append(records)
         records = np.concatenate(found)
-        return self._offers(docs, records, records["doc_id"])
+        return self._offers(docs, records, np.arange(len(records)))
 
     def extend(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Extend each seed against its partner: the long ``matches``, and the windows left open.
@@ -193,8 +196,8 @@ class _Search:
             for rows in text_blocks(batch["text"]):
                 yield batch[rows], Seeds(batch["text"][rows], self.winnowing)
 
-    def _offers(self, rows: pa.Table, records: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
-        return self.blocks.offers(rows["block"][0].as_py(), to_offer(records, doc_ids))
+    def _offers(self, rows: pa.Table, records: np.ndarray, owners: np.ndarray) -> pa.Table:
+        return self.blocks.offers(rows["block"][0].as_py(), to_offer(records, owners))
 
 
 def _records(kind: np.dtype, docs: pa.RecordBatch, seeds: Seeds, places: np.ndarray) -> np.ndarray:
