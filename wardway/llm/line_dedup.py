@@ -73,7 +73,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     words = frames.unused_name("words")
     run = f"array_append(array_repeat({_KEEP_ALL}, word.skipped), word.bits)"
     unpacked = F.expr(f"flatten(transform(keep_bitmap, word -> {run}))")
-    verdicts = bitmaps.select(*DOCUMENT_KEY, "n_dropped", unpacked.alias(words))
+    # Unpacked bitmaps can be far larger than the stored size by which Spark would broadcast them.
+    verdicts = bitmaps.select(*DOCUMENT_KEY, "n_dropped", unpacked.alias(words)).hint("merge")
     text = frames.whole_text()
 
     def stays(_: Column, position: Column) -> Column:
