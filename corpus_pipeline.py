@@ -6,7 +6,8 @@ result of an operator. Texts of any length are processed whole. Null and empty t
 repeated ids and ties are treated as the operator behind a stage describes, and no documents in
 means none out.
 
-However often a text was copied, exactly or nearly, one whole document of it is left.
+However often a text was copied, one whole document of it is left. That also holds for the near
+copies that ``line_copies.later_copies`` describes.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardway.llm import byte_bpe, decontamination, jaccard_join, line_dedup
+from wardway.llm import byte_bpe, decontamination, jaccard_join, line_copies, line_dedup
 from wardway.llm.corpus import BYTE_RANKS, read_corpus_table, tokenizer_file
 from wardway.llm.frames import unused_name
 from wardway.llm.language_id import fit_language_model, identify_languages
@@ -35,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
 
     def clean(rows: DataFrame) -> DataFrame:
-        bitmaps = line_dedup.keep_bitmaps(rows, copies=jaccard_join.later_copies(rows))
+        bitmaps = line_dedup.keep_bitmaps(rows, copies=line_copies.later_copies(rows))
         untouched = F.col("n_dropped") == 0
         kept = line_dedup.apply_bitmaps(rows, bitmaps).where(untouched | F.col("text").rlike(r"\S"))
         if "n_chars" not in rows.columns:

@@ -114,13 +114,6 @@ def drop_near_duplicates(
     return kept.drop(stays)
 
 
-def later_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Each ``doc_id`` and ``text_hash`` of which ``drop_near_duplicates`` would keep no row."""
-    return _verdicts(docs, similarity, block_rows).where("NOT stays").drop("stays")
-
-
 def _verdicts(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """For each ``DOCUMENT_KEY`` that loses a row, whether one of its rows ``stays``."""
     with _incidence(docs, similarity, block_rows, every_link=False) as (matrix, keep):

@@ -95,6 +95,12 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
+def repeated_uses(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
+    """Each ``doc_id`` and ``text_hash`` with the hash of each repeated ``line`` that it holds."""
+    repeated = _repeated(materialize(_hashed_lines(docs, min_length)), min_documents)
+    return repeated.selectExpr(*DOCUMENT_KEY, "hash_high AS line").distinct()
+
+
 def _lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
