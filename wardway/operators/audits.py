@@ -15,6 +15,7 @@ from wardway.operators.events import (
     has_status,
     timed,
 )
+from wardway.operators.grouping import Census
 from wardway.operators.ordered import with_neighbours
 from wardway.operators.pairs import PAIR
 from wardway.operators.relational import COPIES_PER_CHUNK, aggregate, join_both_ends
@@ -23,25 +24,28 @@ from wardway.schemas import EVENT_COLUMNS
 from wardway.session import materialize
 from wardway.settings import Settings
 
-_BANDS_PER_TASK = 16
-
 
 def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
     """Every row of the log with its ``outcome``: 'accepted', or the first reason against it.
 
-    Whole rows are scanned once and shuffled once, in an aggregation that lists the loads of each
-    event. Only the events of crowded requests take a second shuffle, which spreads their copies.
+    Whole rows are scanned once and shuffled once, by request, for an aggregation that lists the
+    loads of each event. The events of crowded requests are spread instead, and counted apart for
+    each partition of the log. Only those counts are shuffled again.
     """
-    crowded = _crowded_requests(log)
+    census = Census.take(log, [REQUEST])
+    crowded = census.crowded
     rows = log.selectExpr(
         f"struct({', '.join(EVENT_COLUMNS)}) AS event",
         "loaded_at",
         f"{crowded or 'false'} AS is_crowded",
     )
-    # The hash leads so that sorting seldom has to compare whole events.
+    lot = f"event.{REQUEST}"
+    if crowded:
+        lot = f"IF(is_crowded, xxhash64(event, spark_partition_id()), {lot})"
+    # The hash comes before the event so that sorting seldom has to compare whole events.
     events = aggregate(
-        rows,
-        ["xxhash64(event)", "event", "IF(is_crowded, loaded_at, NULL) AS loaded_at"],
+        census.deal(rows.withColumn("lot", F.expr(lot)), ["lot"]),
+        ["lot", "xxhash64(event)", "event", "IF(is_crowded, loaded_at, NULL) AS loaded_at"],
         copies="count(*)",
         loads="collect_list(IF(is_crowded, NULL, struct(isnull(loaded_at) AS last, loaded_at)))",
     )
@@ -54,7 +58,8 @@ def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
         .selectExpr(*carried, "load.loaded_at", "copy > 0 AS is_repeat")
     )
     if crowded:
-        counted = placed.where("size(loads) < copies").select(*carried, "loaded_at", "copies")
+        parts = placed.where("size(loads) < copies")
+        counted = aggregate(parts, [*carried, "loaded_at"], copies="sum(copies)")
         copies = copies.unionByName(expand_copies(counted))
     outcome = f"""CASE
         WHEN is_repeat THEN 'repeat'
@@ -67,18 +72,6 @@ def classify_rows(log: DataFrame, locations: DataFrame) -> DataFrame:
     return copies.select("event.*", "*").selectExpr(*log.columns, f"{outcome} AS outcome")
 
 
-def _crowded_requests(log: DataFrame) -> str | None:
-    """SQL that holds for every request with a large share of a task's rows, if there is any.
-
-    It comes from a histogram of the request ids alone, whose size the session's partitions bound.
-    """
-    bands = _BANDS_PER_TASK * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    band = f"pmod(xxhash64({REQUEST}), {bands})"
-    numbers, sizes = (each.to_numpy() for each in aggregate(log, [band], n="count(*)").toArrow())
-    crowded = numbers[sizes > 2 * sizes.sum() / bands + COPIES_PER_CHUNK]
-    return f"{band} IN ({', '.join(map(str, crowded))})" if len(crowded) else None
-
-
 def expand_copies(loads: DataFrame) -> DataFrame:
     """Write out the ``copies`` of each ``event`` and load, and add ``is_repeat``.
 
