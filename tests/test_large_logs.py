@@ -73,3 +73,15 @@ def test_validation_accepts_the_earliest_of_copies_in_many_files(spark, crowded,
     assert_same_rows(rows_of(checked.select(log.columns)), rows_of(log))
     kept = checked.where("assignment_status = 'Pending' AND outcome != 'repeat'")
     assert rows_of(kept.select(REQUEST, "loaded_at")) == [(CROWDED, at("21:00"))]
+
+
+def test_trips_are_assembled_in_small_tasks(spark, ordinary, capsys):
+    assert_dealt_by_request(JOBS["trips_by_id"](spark, ordinary), "order_id", capsys)
+
+
+@pytest.mark.parametrize("name", ["trips_by_id", "trips_by_name", "trip_attrition", "status_pivot"])
+def test_trips_do_not_depend_on_the_size_of_a_task(spark, crowded, name):
+    with mock.patch.object(grouping, "ROWS_PER_TASK", 10**6):
+        expected = rows_of(JOBS[name](spark, crowded))
+    assert expected
+    assert_same_rows(rows_of(JOBS[name](spark, crowded)), expected)

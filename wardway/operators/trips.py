@@ -1,8 +1,9 @@
 """From status events to timed trips.
 
 One aggregation keeps the newest event of each status for every request. It is the only shuffle of
-the log, and because ``min`` also runs before the shuffle, a request with any number of events
-leaves each input partition as a single row. Everything after it works within that row.
+the log, and runs in tasks of a bounded number of events. A request with very many events is reduced
+before the shuffle, so it leaves each input partition as a single row. Everything after the
+aggregation works within a request's row.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,6 +27,7 @@ from wardway.operators.events import (
     with_clean_names,
     with_departments,
 )
+from wardway.operators.grouping import reduce_by
 from wardway.operators.relational import aggregate, join_both_ends, narrow_to
 from wardway.schemas import EXTRACT_COLUMNS
 from wardway.session import materialize
@@ -57,18 +59,24 @@ def latest_per_status(
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
     rank: Callable[[str, Sequence[str]], Column] = newest_first,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """One row per request (``order_id``) with the newest event of each status as a struct.
 
     ``rank`` makes each struct from the time and the ``details``, which also break ties. ``by`` adds
-    grouping columns and ``also`` adds aggregates. ``events`` may be a stream.
+    grouping columns and ``also`` adds aggregates. ``events`` may be a stream. ``sized_by`` may
+    hold the events as they were before any lookups, which makes them cheaper to count.
     """
     newest = [
         F.expr(f"min(_event) FILTER (WHERE {STATUS} = '{status}') AS {stage_name(status)}")
         for status in statuses
     ]
-    ranked = events.withColumn("_event", rank(TIME, details))
-    return ranked.groupBy(F.expr(f"{REQUEST} AS order_id"), *by).agg(*newest, *also)
+
+    def per_request(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("_event", rank(TIME, details))
+        return ranked.groupBy(F.expr(f"{REQUEST} AS order_id"), *by).agg(*newest, *also)
+
+    return reduce_by(events, [REQUEST], per_request, sized_by)
 
 
 def latest_events(events: DataFrame) -> DataFrame:
@@ -157,7 +165,7 @@ def request_outcomes(events: DataFrame, departments: DataFrame, settings: Settin
     )
     seen = [F.expr(f"any({_wanted(settings)}) AS wanted"), F.expr(f"any({usable}) AS mapped")]
     details = _varying_details(settings)
-    latest = latest_per_status(placed, _TRIP_STAGES, details, also=seen, rank=youngest_first)
+    latest = latest_per_status(placed, _TRIP_STAGES, details, (), seen, youngest_first, events)
     return _assess(latest, departments, settings).selectExpr(
         "order_id",
         "CASE WHEN mapped THEN outcome WHEN wanted THEN 'unmapped' ELSE 'not_completed' END"
@@ -226,7 +234,7 @@ def _latest_usable(
     usable = events.where(f"{_wanted(settings)} AND {timed(*_TRIP_STAGES)}")
     placed = with_departments(usable, departments).where(_MAPPED)
     details = _varying_details(settings)
-    return latest_per_status(placed, _TRIP_STAGES, details, by, also, youngest_first)
+    return latest_per_status(placed, _TRIP_STAGES, details, by, also, youngest_first, usable)
 
 
 def _varying_details(settings: Settings) -> list[str]:
