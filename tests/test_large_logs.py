@@ -85,3 +85,9 @@ def test_trips_do_not_depend_on_the_size_of_a_task(spark, crowded, name):
         expected = rows_of(JOBS[name](spark, crowded))
     assert expected
     assert_same_rows(rows_of(JOBS[name](spark, crowded)), expected)
+
+
+def test_the_log_is_compacted_in_small_tasks(spark, ordinary, crowded, capsys):
+    name = "latest_status_events"
+    assert_dealt_by_request(JOBS[name](spark, ordinary), REQUEST, capsys)
+    assert_matches_sql(JOBS[name](spark, crowded), connect(crowded), statements.load(name))

@@ -81,7 +81,8 @@ def latest_per_status(
 
 def latest_events(events: DataFrame) -> DataFrame:
     """The whole newest row of each request and status, whatever the status is called."""
-    newest = events.groupBy(REQUEST, STATUS).agg(F.min(newest_first(TIME, _DETAILS)).alias("kept"))
+    kept = F.min(newest_first(TIME, _DETAILS)).alias("kept")
+    newest = reduce_by(events, [REQUEST], lambda part: part.groupBy(REQUEST, STATUS).agg(kept))
     details = [f"kept.details.{name}" for name in _DETAILS]
     rows = newest.selectExpr(REQUEST, STATUS, f"kept.at AS {TIME}", *details)
     return rows.select(EXTRACT_COLUMNS)
