@@ -91,3 +91,16 @@ def test_the_log_is_compacted_in_small_tasks(spark, ordinary, crowded, capsys):
     name = "latest_status_events"
     assert_dealt_by_request(JOBS[name](spark, ordinary), REQUEST, capsys)
     assert_matches_sql(JOBS[name](spark, crowded), connect(crowded), statements.load(name))
+
+
+def test_a_large_batch_of_the_feed_is_stored_by_request(spark, ordinary, tmp_path):
+    stored = JOBS["stream_event_ingest"](spark, ordinary, tmp_path)
+    files = stored.select(REQUEST, F.input_file_name()).distinct()
+    assert len(stored.inputFiles()) >= 8
+    assert files.count() == stored.select(REQUEST).distinct().count()
+
+
+def test_the_feed_stores_a_much_copied_event_once(spark, crowded, tmp_path):
+    stored = JOBS["stream_event_ingest"](spark, crowded, tmp_path)
+    log = read_table(spark, crowded, "transport_events")
+    assert_same_rows(rows_of(stored), set(rows_of(log.drop("loaded_at"))))

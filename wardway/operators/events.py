@@ -81,7 +81,8 @@ def enrich_by_id(events: DataFrame, location_map: DataFrame, rules: DataFrame) -
     them after the join but keeps the descriptions out of the shuffle.
     """
     places = location_map.select("loc", "dept", "loc_desc", "dept_desc", "unit").distinct()
-    placed = with_departments(distinct_rows(events.selectExpr(*EXTRACT_COLUMNS)), places)
+    distinct = distinct_rows(events.selectExpr(*EXTRACT_COLUMNS), [REQUEST])
+    placed = with_departments(distinct, places)
     known = [f"{name} IS NOT NULL" for name in ("from_dept", "to_dept", "from_unit", "to_unit")]
     eligible = " AND ".join([OF_COMPLETED_REQUEST, f"{STATUS} != 'Pending'", *known])
     return (
@@ -93,7 +94,8 @@ def enrich_by_id(events: DataFrame, location_map: DataFrame, rules: DataFrame) -
 
 def enrich_by_name(events: DataFrame, location_map: DataFrame, settings: Settings) -> DataFrame:
     """Distinct events with cleaned names, every matching department and an ``eligible`` mark."""
-    cleaned = distinct_rows(with_clean_names(events.selectExpr(*SNAPSHOT_COLUMNS), settings))
+    named = with_clean_names(events.selectExpr(*SNAPSHOT_COLUMNS), settings)
+    cleaned = distinct_rows(named, [REQUEST])
     marks = {
         "addl_requirements_flag": presence_flag("additional_requirements"),
         "eligible": F.expr(f"({OF_PLAIN_PATIENT_TRIP}) IS TRUE"),

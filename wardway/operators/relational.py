@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardway.operators.grouping import reduce_by
 from wardway.schemas import as_struct
 from wardway.session import materialize, task_count
 
@@ -27,9 +28,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*named)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """``distinct`` for wide rows. Spark groups by one struct much faster than by many texts."""
-    return rows.selectExpr("struct(*) AS whole").distinct().select("whole.*")
+def distinct_rows(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``distinct`` for wide rows. Spark groups by one struct much faster than by many texts.
+
+    ``keys`` are columns that similar rows share. With them the rows are counted first, and then
+    compared in tasks of bounded size.
+    """
+
+    def each_once(part: DataFrame) -> DataFrame:
+        return part.selectExpr(*keys, "struct(*) AS whole").distinct().select("whole.*")
+
+    return reduce_by(rows, keys, each_once) if keys else each_once(rows)
 
 
 def lookup_join(

@@ -108,9 +108,9 @@ class DistinctTable:
         return restrict(rows, keys) if batches else rows
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Append the rows that the table does not hold yet, and return them."""
+        """Append the rows that the table does not hold yet, and return them. Reads them twice."""
         if self._batches.needs(batch):
-            rows = distinct_rows(rows)
+            rows = distinct_rows(rows, self._locate_by)
             if self._batches.finished():
                 rows = materialize(rows)
                 seen = self.matching(rows.select(self._locate_by), batch)
