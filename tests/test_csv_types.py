@@ -4,9 +4,11 @@ import csv
 import gzip
 import random
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import event, write_tables
 from tests.support import assert_same_rows, configured, rows_of
@@ -14,7 +16,7 @@ from wardway import cli, schemas
 from wardway.operators.profiles import profile_columns
 from wardway.operators.relational import small_table
 from wardway.plans import ingest
-from wardway.sources import sinks
+from wardway.sources import csv_types, sinks
 from wardway.sources.readers import CsvTable, read_csv
 
 # The fields of a column, its type and the values that it loads as.
@@ -81,6 +83,33 @@ def test_the_last_record_of_the_last_file_has_a_say(spark, tmp_path):
     assert table.count() == 18_001
 
 
+def test_the_pass_over_all_records_matches_no_known_text_against_notations(spark):
+    texts = spark.range(5000).selectExpr("concat('room ', id) AS room", "'2020-01-01' AS day")
+    frame = type(texts)
+    with mock.patch.object(frame, "agg", autospec=True, side_effect=frame.agg) as passes:
+        assert csv_types.infer_schema(texts).simpleString() == "struct<room:string,day:date>"
+    rows, room, day = passes.call_args.args
+    assert rows is texts and "rlike" not in str(room).lower()
+    assert str(day).index("[0-9]{4}") < str(day).index("true|false")
+
+
+def test_a_late_value_overrules_the_preview(spark):
+    cases = [
+        ("1", "0.5", "double"),
+        ("0.5", "1", "double"),
+        ("1", str(2**63), "double"),
+        ("T", "1", "string"),
+        (None, "1", "bigint"),
+        ("word", "1", "string"),
+        ("2020-01-01", "2019-02-29", "string"),
+        ("2020-01-01 10:00:00", "2020-01-01", "string"),
+    ]
+    columns = [F.when(F.col("id") < 4999, usual).otherwise(late) for usual, late, _ in cases]
+    texts = spark.range(5000, numPartitions=1).select(columns).toDF(*"abcdefgh")
+    types = [field.dataType.simpleString() for field in csv_types.infer_schema(texts)]
+    assert types == [kind for _, _, kind in cases]
+
+
 def test_a_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
     records = [(number, 'say "hi", twice') for number in range(2000)]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
